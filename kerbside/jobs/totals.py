@@ -1,0 +1,28 @@
+"""Keep a partitioned table of totals current without recomputing it."""
+
+from collections.abc import Callable
+from typing import Any
+
+from pyspark.sql import DataFrame
+
+from kerbside.session import cached
+from kerbside.sources.warehouse import Table, Values
+
+
+def partition_sizes(rows: DataFrame, column: str) -> dict[Any, int]:
+    """The number of rows per value of a partition column: one entry for each folder they would go to."""
+    return dict(rows.groupBy(column).count().collect())
+
+
+def add_to_totals(
+    table: Table, additions: DataFrame, combine: Callable[[DataFrame], DataFrame], properties: Values
+) -> None:
+    """Fold ``additions`` into the table, reading and rewriting only the partitions that they touch.
+
+    ``combine`` reduces stored and added rows together to one row per key.
+    """
+    with cached(additions):
+        touched = partition_sizes(additions, table.commit().partition_by)
+        if touched:
+            totals = combine(table.read(partitions=touched).unionByName(additions))
+            table.replace_partitions(totals, "add_to_totals", properties)
