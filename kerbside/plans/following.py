@@ -1,0 +1,49 @@
+"""The archive's files taken in as streams. Each plan returns the stored table once its stream has caught up."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from kerbside.plans.archive import Archive
+from kerbside.streaming import air, trips
+from kerbside.streaming.runner import MONTH
+from kerbside.tables import AIR_QUALITY, TRIPS, ZONES
+
+
+def stream_trip_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean trips, plus one copy of each arriving update row that they did not hold."""
+    archive = Archive(spark, data_dir)
+    warehouse = archive.new_warehouse(TRIPS)
+    trips.stream_updates(warehouse, archive.deliver_updates(TRIPS)).awaitTermination()
+    return warehouse.read(TRIPS)
+
+
+def stream_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips validated and de-duplicated as they arrive, with the rejected rows set aside."""
+    archive = Archive(spark, data_dir)
+    warehouse = archive.new_warehouse()
+    trips.stream_clean_trips(warehouse, archive.deliver(TRIPS)).awaitTermination()
+    return warehouse.read(trips.CLEAN_TRIPS).drop(MONTH)
+
+
+def stream_enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid trip report with the zones, air reading and weather that it was given on arrival."""
+    archive = Archive(spark, data_dir)
+    warehouse = archive.new_warehouse()
+    trips.stream_enriched_trips(warehouse, archive.deliver(TRIPS), archive.lookups()).awaitTermination()
+    return warehouse.read(trips.WIDE_TRIPS)
+
+
+def stream_hourly_county_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per hour and pickup county, kept current as reports arrive, late and repeated ones included."""
+    archive = Archive(spark, data_dir)
+    warehouse = archive.new_warehouse(ZONES)
+    trips.stream_hourly_demand(warehouse, archive.deliver(TRIPS), warehouse.read(ZONES)).awaitTermination()
+    return warehouse.read(trips.HOURLY_DEMAND).drop(MONTH)
+
+
+def stream_county_air_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each county's first air reading per hour, kept current as the source's and the updates' CSV files arrive."""
+    archive = Archive(spark, data_dir)
+    warehouse = archive.new_warehouse()
+    folders = [archive.deliver(AIR_QUALITY), archive.deliver_updates(AIR_QUALITY)]
+    air.stream_county_readings(warehouse, folders).awaitTermination()
+    return warehouse.read(air.COUNTY_READINGS).drop(MONTH)

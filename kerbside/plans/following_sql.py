@@ -1,0 +1,13 @@
+"""What the streaming plans return, in DuckDB's SQL."""
+
+from kerbside.plans.archive_sql import TRIP_RULES, invalid, wide, with_stages
+
+STREAM_TRIP_UPDATES_SQL = with_stages("FROM clean_trips UNION ALL SELECT DISTINCT * FROM inserted_trips")
+
+STREAM_ENRICH_TRIPS_SQL = with_stages(
+    wide(f"(FROM typed_trips WHERE NOT {invalid(TRIP_RULES)})", "clean_weather", "clean_air")
+)
+
+STREAM_HOURLY_COUNTY_DEMAND_SQL = with_stages("""
+    SELECT date_trunc('hour', pu_datetime) AS hour_start, pu_county, count(*) AS demand
+    FROM located_trips WHERE pu_datetime IS NOT NULL AND pu_county IS NOT NULL GROUP BY ALL""")
