@@ -19,6 +19,14 @@ def convert(raw: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFr
     return raw.select(*(_converted(column, field_types).alias(column.name) for column in spec.columns), *keep)
 
 
+def parsed_once(converted: DataFrame) -> DataFrame:
+    """The same rows, behind a step that Spark pushes no filter through.
+
+    A filter on a converted column would otherwise get its own copy of the conversion and parse the text again.
+    """
+    return converted.selectExpr("inline(array(struct(*)))")
+
+
 def conversion_losses(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Per converted column, how many values were never there, were lost in conversion, or were read."""
     field_types = _field_types(raw)

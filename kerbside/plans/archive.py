@@ -5,17 +5,18 @@ import dataclasses
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.config import TableSpec, table_specs, update_specs
-from kerbside.operators.conversion import convert
-from kerbside.operators.dedupe import clean_rows
+from kerbside.operators.conversion import convert, parsed_once
+from kerbside.operators.dedupe import keep_least
 from kerbside.operators.enrichment import Lookups, enrich, prepare_lookups, with_zones
 from kerbside.operators.rules import valid_rows
 from kerbside.session import run_together, scratch_folder
-from kerbside.sources.files import export_files
+from kerbside.sources.files import export_files, read_source
 from kerbside.sources.warehouse import Warehouse
 from kerbside.tables import AIR_QUALITY, TRIPS, WEATHER, ZONES
 
 SOURCES = {TRIPS: "raw_trips", ZONES: "raw_zones", WEATHER: "raw_weather", AIR_QUALITY: "raw_air_quality"}
 UPDATES = {TRIPS: "trip_updates", WEATHER: "weather_updates", AIR_QUALITY: "air_quality_updates"}
+KEPT_AS_TEXT = (WEATHER, AIR_QUALITY)
 DROP_NO = "drop_no"
 
 
@@ -38,17 +39,20 @@ class Archive:
         return self.read(SOURCES[table])
 
     def converted(self, table: str) -> DataFrame:
-        return convert(self.raw(table), self.specs[table])
+        spec = self._in_place(self.specs[table], SOURCES[table])
+        return convert(read_source(self.spark, spec), spec)
 
     def valid(self, table: str) -> DataFrame:
-        return valid_rows(self.converted(table), self.specs[table])
+        rows = self.converted(table)
+        return valid_rows(parsed_once(rows) if table in KEPT_AS_TEXT else rows, self.specs[table])
 
     def clean(self, table: str) -> DataFrame:
-        return clean_rows(self.converted(table), self.specs[table])
+        return keep_least(self.valid(table), self.specs[table].primary_keys)
 
     def converted_updates(self, table: str) -> DataFrame:
         """The table's update rows, each with the number of its drop."""
-        return convert(self.read(UPDATES[table]), self.update_specs[table], keep=[DROP_NO])
+        spec = self._in_place(self.update_specs[table], UPDATES[table])
+        return convert(read_source(self.spark, spec), spec, keep=[DROP_NO])
 
     def located_trips(self) -> DataFrame:
         """Clean trips with their pickup zone and county."""
@@ -83,10 +87,13 @@ class Archive:
 
     def _as_delivered(self, spec: TableSpec, name: str) -> TableSpec:
         if spec.format == "parquet":
-            return dataclasses.replace(spec, source=self._path(name))
+            return self._in_place(spec, name)
         folder = scratch_folder(self.spark, name)
         export_files(self.read(name).drop(DROP_NO), folder, spec.format)
         return dataclasses.replace(spec, source=folder)
 
+    def _in_place(self, spec: TableSpec, name: str) -> TableSpec:
+        return dataclasses.replace(spec, source=self._path(name), format="parquet")
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

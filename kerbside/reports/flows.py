@@ -27,7 +27,9 @@ def county_trip_flow(totals: DataFrame) -> DataFrame:
             F.expr("sum(trips) FILTER (WHERE end_of_trip = 'pu_county') AS leaving"),
             F.expr("sum(trips) FILTER (WHERE end_of_trip = 'do_county') AS entering"),
         )
-        .selectExpr("county", "zeroifnull(leaving) AS exits", "zeroifnull(entering) AS entries", "leaving - entering AS net")
+        .selectExpr(
+            "county", "zeroifnull(leaving) AS exits", "zeroifnull(entering) AS entries", "leaving - entering AS net"
+        )
     )
 
 
@@ -40,7 +42,7 @@ def rank_locations(routes: DataFrame, steps: int = RANK_STEPS, damping: float =
     links = _link_shares(materialize(routes))
     # Partitioned by origin once, the links stay where they are while only the scores move.
     with cached(links.repartition("location_id")) as links:
-        scores = _spread_remainder(links.select("location_id", F.lit(0.0).alias("received")).distinct())
+        scores = _spread_remainder(links.selectExpr("location_id", "0D AS received").distinct())
         for _ in range(steps):
             received = (
                 links.join(scores, "location_id")

@@ -15,6 +15,14 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# In force whenever the library writes rows, also in a session that was built elsewhere.
+WRITE_SETTINGS = {
+    # The default encoding of timestamps has no min/max statistics, so time filters could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # This is also the smallest split. The default of 4 MB can hold millions of well-compressed readings.
+    "spark.sql.files.openCostInBytes": "524288",
+}
+
 # Results depend on none of these; every job also runs in a session that was built elsewhere.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -24,6 +32,7 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    **WRITE_SETTINGS,
 }
 
 
@@ -74,13 +83,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with session_settings(rows.sparkSession, WRITE_SETTINGS):
+        return rows.checkpoint()
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in memory and on disk within the block; lost blocks are recomputed."""
-    rows.persist()
+    # Otherwise a cached shuffle keeps its full width, however few rows it has.
+    with session_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:
@@ -89,6 +101,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def run_together(spark: SparkSession, task: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent Spark work at once, so that small tables don't wait behind large ones."""
-    with ThreadPoolExecutor() as pool:
+    # Held around all tasks, so that the first to finish does not take the settings away from the others.
+    with session_settings(spark, WRITE_SETTINGS), ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(task), item) for item in items]
         return [future.result() for future in running]

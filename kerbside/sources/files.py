@@ -7,9 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 from kerbside.config import TableSpec
+from kerbside.session import WRITE_SETTINGS, session_settings
 
 CSV_DIALECT = {"header": True, "escape": '"'}
 # Quoted fields may hold line breaks, and a file whose header differs from the others' is an error rather
@@ -17,11 +18,16 @@ CSV_DIALECT = {"header": True, "escape": '"'}
 # comes as a few huge files "options": {"multiLine": false} to have them split.
 CSV_READING = {**CSV_DIALECT, "multiLine": True, "enforceSchema": False}
 CSV_WRITING = {**CSV_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_ROWS_PER_FILE = 200_000
 
 
 def read_source(spark: SparkSession, spec: TableSpec) -> DataFrame:
     """All rows of the spec's file, folder or glob, unconverted. CSV fields are text."""
-    return spark.read.format(spec.format).options(**_reading_options(spec)).load(spec.source)
+    reader = spark.read.format(spec.format).options(**_reading_options(spec))
+    rows = reader.load(spec.source)
+    # Asked for instants, the Parquet reader takes zone-less times as UTC, which spares converting each row.
+    fields = [StructField(f.name, TimestampType()) if f.dataType == TimestampNTZType() else f for f in rows.schema]
+    return rows if fields == rows.schema.fields else reader.schema(StructType(fields)).load(spec.source)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -51,11 +57,12 @@ def export_files(
     partition_by: Sequence[str] = (),
     files: int | None = None,
 ) -> None:
-    """Write ``rows`` to a new folder, as ``files`` files or else one per task. Text survives exactly."""
+    """Write ``rows`` to a new folder, as ``files`` files if that is given. Text survives exactly."""
     writer = (rows.repartition(files) if files else rows).write.format(file_format)
     if file_format == "csv":
-        writer = writer.options(**CSV_WRITING)
-    writer.partitionBy(*partition_by).save(folder)
+        writer = writer.options(**CSV_WRITING, maxRecordsPerFile=0 if files else CSV_ROWS_PER_FILE)
+    with session_settings(rows.sparkSession, WRITE_SETTINGS):
+        writer.partitionBy(*partition_by).save(folder)
 
 
 def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from kerbside.session import session_settings
+from kerbside.session import WRITE_SETTINGS, session_settings
 from kerbside.sources.files import list_files
 from kerbside.sources.storage import FileSystem, VersionedFolder, VersionLog
 
@@ -29,8 +29,8 @@ HISTORY_SCHEMA = (
     "table_name string, table_version bigint, operation string, "
     "rows_added bigint, rows_removed bigint, rows_after bigint, committed_at timestamp"
 )
-# Spark's default timestamp encoding has no min/max statistics, so time filters could skip nothing.
-WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# Opening a file per partition takes longer than writing a few rows to it, so even small writes use all cores.
+PARTITIONED_WRITE_SETTINGS = {**WRITE_SETTINGS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 Values = Mapping[str, Any]
 
@@ -223,7 +223,7 @@ class Table:
             rows = rows.hint("rebalance", partition_by)
         # Observed in the writing stage, where a retried task is counted once.
         written = Observation()
-        with session_settings(rows.sparkSession, WRITE_SETTINGS):
+        with session_settings(rows.sparkSession, PARTITIONED_WRITE_SETTINGS if partition_by else WRITE_SETTINGS):
             rows.observe(written, F.count("*").alias("rows")).write.parquet(
                 f"{self._data}/{folder}", partitionBy=partition_by, compression="zstd"
             )
