@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
+SECONDS_PER_WEEK = 604_800
 
 
 def hour_start(time: Column | str) -> Column:
@@ -28,6 +29,11 @@ def calendar_date(time: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / SECONDS_PER_DAY).cast("int"))
 
 
+def epoch_week(time: Column | str) -> Column:
+    """The number of whole weeks since the epoch."""
+    return F.floor(F.unix_seconds(time) / SECONDS_PER_WEEK)
+
+
 def month_start(time: Column | str) -> Column:
     """The first date of the timestamp's month."""
     return F.trunc(calendar_date(time), "month")

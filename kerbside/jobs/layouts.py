@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import calendar_date
-from kerbside.jobs.ledgers import measure_storage
 from kerbside.operators.enrichment import with_zones
 from kerbside.operators.reshape import stack
 from kerbside.reports import trips as trip_reports
+from kerbside.reports.storage import measure_table
 from kerbside.sources.warehouse import Commit, Warehouse
 from kerbside.tables import TRIPS
 
@@ -71,7 +71,7 @@ def report_date_range(warehouse: Warehouse, zones: DataFrame, first: date, last:
 
 def compare_storage(warehouse: Warehouse) -> DataFrame:
     """Rows, partitions, files and bytes of each layout."""
-    return stack("layout", {layout: measure_storage(warehouse.table(name)) for layout, name in LAYOUT_TABLES.items()})
+    return stack("layout", {layout: measure_table(warehouse.table(name)) for layout, name in LAYOUT_TABLES.items()})
 
 
 def compare_reports(warehouse: Warehouse, zones: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The warehouse's own records: the schema registry, the load monitor, commit history and storage use.
+"""The warehouse's own records: the schema registry, the load monitor and the commit history.
 
 Registry and monitor are append-only tables with one row per schema change or load.
 """
@@ -6,15 +6,14 @@ Registry and monitor are append-only tables with one row per schema change or lo
 import hashlib
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
-from typing import Any
+from itertools import groupby
 
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from kerbside.operators.reshape import stack, union_all
+from kerbside.operators.reshape import union_all
 from kerbside.sources.files import from_records
-from kerbside.sources.warehouse import Commit, Table, Warehouse
+from kerbside.sources.warehouse import Commit, Table, Values, Warehouse
 
 MERGE = "merge"
 
@@ -46,27 +45,23 @@ def read_monitor(warehouse: Warehouse) -> DataFrame:
     return open_ledger(warehouse, MONITOR, MONITOR_COLUMNS).read()
 
 
-def register_schemas(warehouse: Warehouse, names: Sequence[str]) -> dict[str, int]:
-    """Give each table a new schema version if its column names, order or types changed; return all versions."""
+def register_schemas(warehouse: Warehouse, names: Iterable[str]) -> None:
+    """Add a registry row for each schema version of these tables that has none yet.
+
+    The registry's commit notes each table's last registered version, so registering again adds nothing.
+    """
     registry = open_ledger(warehouse, REGISTRY, REGISTRY_COLUMNS)
-    latest = _latest_entries(registry, names)
-    versions, entries = {}, []
-    for name in names:
-        commit = warehouse.table(name).commit()
-        known = latest.get(name)
-        if known and known.schema_json == commit.schema_json:
-            versions[name] = known.schema_version
-        else:
-            versions[name] = known.schema_version + 1 if known else 0
-            entries.append(_registry_entry(commit, versions[name]))
-    if entries:
-        append_records(registry, entries, REGISTRY_COLUMNS)
-    return versions
+    registered = registry.commit().properties
+    changes = [commit for name in names for commit in _schema_changes(warehouse.table(name), registered.get(name, -1))]
+    if changes:
+        progress = {commit.table_name: commit.schema_version for commit in changes}
+        append_records(registry, map(_registry_entry, changes), progress)
 
 
 def current_schema_version(warehouse: Warehouse, name: str) -> int:
     """The version of the table's present schema, which is registered first if it is new."""
-    return register_schemas(warehouse, [name])[name]
+    register_schemas(warehouse, [name])
+    return warehouse.table(name).commit().schema_version
 
 
 def log_loads(warehouse: Warehouse, names: Sequence[str]) -> None:
@@ -75,7 +70,7 @@ def log_loads(warehouse: Warehouse, names: Sequence[str]) -> None:
     A merge's commit holds all that its row needs, and the monitor's commit notes how far each table is
     logged. So a stop between merging and logging loses nothing, and no load is logged twice.
     """
-    schema_versions = register_schemas(warehouse, names)
+    register_schemas(warehouse, names)
     monitor = open_ledger(warehouse, MONITOR, MONITOR_COLUMNS)
     logged_up_to = monitor.commit().properties
     merges = [
@@ -85,16 +80,14 @@ def log_loads(warehouse: Warehouse, names: Sequence[str]) -> None:
         if commit.operation == MERGE
     ]
     if merges:
-        entries = [_monitor_entry(commit, schema_versions[commit.table_name]) for commit in merges]
         progress = {commit.table_name: commit.table_version for commit in merges}
-        append_records(monitor, entries, MONITOR_COLUMNS, progress)
+        append_records(monitor, map(_monitor_entry, merges), progress)
 
 
-def append_records(
-    ledger: Table, records: Sequence[dict[str, Any]], columns: str, properties: dict[str, Any] | None = None
-) -> None:
-    """Add a handful of records to a ledger, as one file and one commit."""
-    ledger.append(from_records(ledger.spark, records, columns).coalesce(1), properties=properties)
+def append_records(ledger: Table, records: Iterable[Values], progress: Values) -> None:
+    """Add a handful of records to a ledger, as one file and in one commit with the ``progress`` they make."""
+    rows = from_records(ledger.spark, records, ledger.commit().schema.toDDL())
+    ledger.append(rows.coalesce(1), properties=progress)
 
 
 def commit_history(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
@@ -102,34 +95,18 @@ def commit_history(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
     return union_all(warehouse.table(name).history() for name in names)
 
 
-def measure_storage(table: Table) -> DataFrame:
-    """One row: the rows, partitions, data files and bytes that the table's current version really has."""
-    partition_by = table.commit().partition_by
-    # Wrapped in a struct, null counts as a value.
-    partitions = F.count_distinct(F.struct(partition_by)) if partition_by else F.lit(0).cast("bigint")
-    figures = union_all(
-        [
-            table.read().agg(F.count("*").alias("row_count"), partitions.alias("partition_count")),
-            table.data_files().agg(F.count("*").alias("file_count"), F.sum("length").alias("size_bytes")),
-        ]
-    )
-    return figures.agg(*(F.zeroifnull(F.max(name)).alias(name) for name in figures.columns))
-
-
-def storage_report(warehouse: Warehouse) -> DataFrame:
-    """``measure_storage`` for every table of the warehouse."""
-    return stack("table_name", {table.name: measure_storage(table) for table in warehouse.tables()})
-
-
-def _latest_entries(registry: Table, names: Sequence[str]) -> dict[str, Row]:
-    newest = F.max(F.struct("schema_version", "schema_json"))
-    return dict(registry.read().where(F.col("table_name").isin(*names)).groupBy("table_name").agg(newest).collect())
+def _schema_changes(table: Table, registered_version: int) -> list[Commit]:
+    """The commits that brought each schema version after the registered one."""
+    if table.commit().schema_version == registered_version:
+        return []
+    by_version = groupby(table.commits_after(-1), key=lambda commit: commit.schema_version)
+    return [next(commits) for version, commits in by_version if version > registered_version]
 
 
-def _registry_entry(commit: Commit, schema_version: int) -> dict[str, Any]:
+def _registry_entry(commit: Commit) -> Values:
     return {
         "table_name": commit.table_name,
-        "schema_version": schema_version,
+        "schema_version": commit.schema_version,
         "table_version": commit.table_version,
         "column_count": len(commit.schema),
         "schema_hash": hashlib.sha256(commit.schema_json.encode("utf-8")).hexdigest(),
@@ -138,7 +115,7 @@ def _registry_entry(commit: Commit, schema_version: int) -> dict[str, Any]:
     }
 
 
-def _monitor_entry(merge: Commit, schema_version: int) -> dict[str, Any]:
+def _monitor_entry(merge: Commit) -> Values:
     return {
         "table_name": merge.table_name,
         "execution_start_time": datetime.fromisoformat(merge.metrics["started_at"]),
@@ -147,6 +124,6 @@ def _monitor_entry(merge: Commit, schema_version: int) -> dict[str, Any]:
         "inserted_records": merge.rows_added,
         "rejected_records": merge.metrics["batch_rows"] - merge.rows_added,
         "validation_failures": merge.metrics["invalid_rows"],
-        "schema_version": schema_version,
+        "schema_version": merge.schema_version,
         "table_version": merge.table_version,
     }

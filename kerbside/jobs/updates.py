@@ -69,7 +69,7 @@ def merge_batch(
         if once_each:
             batch = batch.distinct()
         commit = table.append(
-            new_rows(batch, table.read(), found.rows),
+            new_rows(batch, table.read()),
             ledgers.MERGE,
             properties=properties,
             metrics={"started_at": started_at, "batch_rows": found.rows, "invalid_rows": found.invalid_rows},
@@ -146,5 +146,5 @@ def load_drops(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
             continue
         merged = store_drop(warehouse, spec, drop_no)
         entry = {"drop_no": drop_no, "rejected_records": merged.rejected_records, **dataclasses.asdict(merged)}
-        ledgers.append_records(drop_log, [entry], DROP_LOG_COLUMNS, {str(drop_no): origin})
+        ledgers.append_records(drop_log, [entry], {str(drop_no): origin})
     return drop_log.read()

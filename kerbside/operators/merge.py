@@ -1,55 +1,86 @@
-"""Find the rows of a batch that a table does not hold yet."""
+"""Find the rows of a batch that a table does not hold yet.
 
-from collections.abc import Sequence
+The table is far larger than the batch, so it is narrowed before anything is shuffled: first to the weeks in
+which the batch has rows, then to the rows that can match. Both steps only ever keep too much; the last one
+compares the values themselves.
+"""
 
-from pyspark.sql import DataFrame
+import heapq
+import operator
+from collections.abc import Collection, Sequence
+from functools import reduce
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Up to this many 8-byte row hashes are broadcast.
-MAX_BROADCAST_HASHES = 4_000_000
+from kerbside.functions.clock import SECONDS_PER_WEEK, epoch_week
+from kerbside.operators.broadcast import BROADCAST_BYTES, WORD_BYTES, broadcast_if_small
+
+HASH_ROW_BYTES = 2 * WORD_BYTES
+# Wrong clocks scatter a batch over many weeks; its time filter is kept to this many ranges.
+MAX_TIME_RANGES = 16
 
 
-def new_rows(
-    batch: DataFrame,
-    target: DataFrame,
-    batch_rows: int,
-    max_broadcast_hashes: int = MAX_BROADCAST_HASHES,
-) -> DataFrame:
+def new_rows(batch: DataFrame, target: DataFrame, max_broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """The batch's rows that equal no target row in all of the target's columns, null equalling null.
 
     Columns that only the batch has are carried along but not compared; those it lacks count as null. Repeats
-    within the batch all stay. ``batch_rows`` is the batch's row count, or a bound on it. The batch is read
-    twice, so cache it if that is costly.
-    """
-    compared = target.columns
-    lacking = {field.name: F.lit(None).cast(field.dataType) for field in target.schema if field.name not in batch.columns}
-    batch = batch.withColumns(lacking)
-    if batch_rows <= max_broadcast_hashes:
-        held = _with_equal_hash(target, batch, compared)
-    else:
-        held = _on_both_sides(target, batch, compared)
-    held = held.toDF(*(f"held_{place}" for place in range(len(compared))))
-    same_row = [F.equal_null(ours, theirs) for ours, theirs in zip(compared, held.columns, strict=True)]
-    return batch.join(held, same_row, "left_anti")
-
-
-def _with_equal_hash(target: DataFrame, batch: DataFrame, compared: Sequence[str]) -> DataFrame:
-    """The target rows that may match a small batch. The target is scanned but not shuffled.
-
-    A hash collision only lets a needless row through to the exact comparison.
+    within the batch all stay. The batch is read three times, so cache it if that is costly.
     """
-    row_hash = F.xxhash64(*compared)
+    lacking = [field for field in target.schema if field.name not in batch.columns]
+    batch = batch.withColumns({field.name: F.lit(None).cast(field.dataType) for field in lacking})
+    target, batch_rows = _in_same_weeks(target, batch)
+    narrow = _with_equal_hash if batch_rows * HASH_ROW_BYTES <= max_broadcast_bytes else _on_both_sides
+    held = narrow(target, batch).toDF(*(f"held_{name}" for name in target.columns))
+    same_row = [F.equal_null(name, f"held_{name}") for name in target.columns]
+    return batch.join(broadcast_if_small(held, max_broadcast_bytes), same_row, "left_anti")
+
+
+def within_weeks(time: str, weeks: Collection[int | None]) -> Column:
+    """A filter that keeps at least these epoch weeks, in a form that Parquet answers from its statistics."""
+    ranges = [
+        (F.col(time) >= F.timestamp_seconds(F.lit(first * SECONDS_PER_WEEK)))
+        & (F.col(time) < F.timestamp_seconds(F.lit((last + 1) * SECONDS_PER_WEEK)))
+        for first, last in _covering_ranges(sorted(week for week in weeks if week is not None))
+    ]
+    return reduce(operator.or_, ranges, F.isnull(time) if None in weeks else F.lit(False))
+
+
+def _covering_ranges(numbers: Sequence[int]) -> list[tuple[int, int]]:
+    """Few ranges that hold all the sorted numbers, parted at the widest gaps."""
+    if not numbers:
+        return []
+    gaps = [(before, after) for before, after in pairwise(numbers) if after - before > 1]
+    cuts = sorted(heapq.nlargest(MAX_TIME_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    firsts = [numbers[0], *(after for _, after in cuts)]
+    lasts = [*(before for before, _ in cuts), numbers[-1]]
+    return list(zip(firsts, lasts, strict=True))
+
+
+def _in_same_weeks(target: DataFrame, batch: DataFrame) -> tuple[DataFrame, int]:
+    """The target narrowed by its first timestamp column, if it has one, and the batch's row count."""
+    time = next((name for name, sql_type in target.dtypes if sql_type == "timestamp"), None)
+    if time is None:
+        return target, batch.count()
+    rows_per_week = dict(batch.groupBy(epoch_week(time)).count().collect())
+    return target.where(within_weeks(time, rows_per_week)), sum(rows_per_week.values())
+
+
+def _with_equal_hash(target: DataFrame, batch: DataFrame) -> DataFrame:
+    """The target rows that may match a small batch. The target is scanned but not shuffled."""
+    row_hash = F.xxhash64(*target.columns)
     hashes = F.broadcast(batch.select(row_hash.alias("batch_hash")))
     return target.join(hashes, row_hash == F.col("batch_hash"), "left_semi").distinct()
 
 
-def _on_both_sides(target: DataFrame, batch: DataFrame, compared: Sequence[str]) -> DataFrame:
+def _on_both_sides(target: DataFrame, batch: DataFrame) -> DataFrame:
     """The rows that a large batch shares with the target, in one shuffle that combines copies map-side."""
     sides = target.withColumn("in_target", F.lit(True)).unionByName(
-        batch.select(*compared, F.lit(False).alias("in_target"))
+        batch.select(*target.columns, F.lit(False).alias("in_target"))
     )
     return (
-        sides.groupBy(*compared)
+        sides.groupBy(*target.columns)
         .agg((F.max("in_target") != F.min("in_target")).alias("shared"))
         .where("shared")
         .drop("shared")

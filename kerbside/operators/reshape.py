@@ -15,9 +15,7 @@ def aggregate_to_rows(rows: DataFrame, records: Iterable[Record], by: Sequence[s
     A record maps output columns to aggregates or to fixed text. Without ``by`` every record gets its row even
     if the input is empty.
     """
-    structs = [
-        F.named_struct(*(F.lit(part) for entry in record.items() for part in entry)) for record in records
-    ]
+    structs = [F.named_struct(*(F.lit(part) for entry in record.items() for part in entry)) for record in records]
     return rows.groupBy(*by).agg(F.array(*structs).alias("records")).select(*by, F.inline("records"))
 
 
@@ -26,6 +24,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def side_by_side(*single_rows: DataFrame) -> DataFrame:
+    """One row with the columns of all the one-row frames."""
+    rows = union_all(single_rows)
+    return rows.agg(*(F.max(name).alias(name) for name in rows.columns))
+
+
 def stack(label: str, frames: Mapping[str, DataFrame] | Mapping[int, DataFrame]) -> DataFrame:
     """The union of the frames, with each one's name in a first column called ``label``."""
     return union_all(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())

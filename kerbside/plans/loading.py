@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.jobs import build, cleaning, ledgers
+from kerbside.jobs import build, cleaning
 from kerbside.operators.conversion import conversion_losses
 from kerbside.operators.dedupe import repeated_keys
 from kerbside.operators.enrichment import enrich_with_county_air
@@ -12,6 +12,7 @@ from kerbside.operators.rules import cleaning_rules, count_violations
 from kerbside.operators.validation import check_table
 from kerbside.plans.archive import SOURCES, UPDATES, Archive
 from kerbside.reports.reconciliation import reconcile
+from kerbside.reports.storage import measure_warehouse
 from kerbside.session import run_together
 from kerbside.tables import AIR_QUALITY, BASE_TABLES, TRIPS, WEATHER, WIDE_TRIPS, ZONES
 
@@ -129,7 +130,7 @@ def warehouse_storage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, files and bytes of the four stored base tables and the wide table."""
     warehouse = Archive(spark, data_dir).new_warehouse(*BASE_TABLES)
     build.build_wide_table(warehouse)
-    return ledgers.storage_report(warehouse)
+    return measure_warehouse(warehouse)
 
 
 def _ingested(archive: Archive, table: str) -> DataFrame:

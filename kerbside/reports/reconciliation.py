@@ -3,23 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.operators.reshape import union_all
+from kerbside.operators.reshape import side_by_side
 
 WEATHER_VALUES = ("temp", "rhum", "prcp", "snwd", "wdir", "wspd", "cldc", "coco")
 
 
 def reconcile(trips: DataFrame, wide: DataFrame) -> DataFrame:
     """One row: the sizes of both tables, counted separately, and the wide rows that lack each kind of match."""
-    counts = union_all(
-        [
-            trips.agg(F.count("*").alias("base_rows")),
-            wide.agg(
-                F.count("*").alias("wide_rows"),
-                F.count_if(F.isnull("pu_county")).alias("without_pu_county"),
-                F.count_if(F.isnull("do_county")).alias("without_do_county"),
-                F.count_if(F.isnull("measurement")).alias("without_measurement"),
-                F.count_if(F.isnull(F.coalesce(*WEATHER_VALUES))).alias("without_weather"),
-            ),
-        ]
+    return side_by_side(
+        trips.agg(F.count("*").alias("base_rows")),
+        wide.agg(
+            F.count("*").alias("wide_rows"),
+            F.count_if(F.isnull("pu_county")).alias("without_pu_county"),
+            F.count_if(F.isnull("do_county")).alias("without_do_county"),
+            F.count_if(F.isnull("measurement")).alias("without_measurement"),
+            F.count_if(F.isnull(F.coalesce(*WEATHER_VALUES))).alias("without_weather"),
+        ),
     )
-    return counts.agg(*(F.max(name).alias(name) for name in counts.columns))

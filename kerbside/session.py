@@ -1,7 +1,6 @@
 """The Spark session, its shared scratch space, and ways to reuse or overlap work in it."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -10,17 +9,23 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.sources.storage import FileSystem
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# In force whenever the library writes rows, also in a session that was built elsewhere.
+# In force while the library stores rows, also in a session that was built elsewhere.
 WRITE_SETTINGS = {
     # The default encoding of timestamps has no min/max statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # This is also the smallest split. The default of 4 MB can hold millions of well-compressed readings.
     "spark.sql.files.openCostInBytes": "524288",
+    # Split a hot join key even where the next step must then shuffle again.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Otherwise a cached shuffle keeps its full width, however few rows it has.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 # Results depend on none of these; every job also runs in a session that was built elsewhere.
@@ -38,11 +43,7 @@ DEFAULT_SETTINGS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the default settings; master and memory come from ``spark-submit`` or ``settings``."""
-    return (
-        SparkSession.builder.appName("kerbside")
-        .config(map={**DEFAULT_SETTINGS, **(settings or {})})
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName("kerbside").config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager
@@ -76,8 +77,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unused path in the shared folder."""
-    return f"{shared_folder(spark)}/kerbside/{purpose}-{uuid.uuid4().hex}"
+    """A new, unused path in the shared folder. What is written there lasts until the application ends."""
+    shared = shared_folder(spark)
+    return f"{FileSystem(spark, shared).new_temporary_folder(shared)}/{purpose}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -90,8 +92,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in memory and on disk within the block; lost blocks are recomputed."""
-    # Otherwise a cached shuffle keeps its full width, however few rows it has.
-    with session_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+    with session_settings(rows.sparkSession, WRITE_SETTINGS):
         rows.persist()
     try:
         yield rows

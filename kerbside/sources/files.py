@@ -1,6 +1,7 @@
 """Read and write delivery files: Parquet, or CSV with a header."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from typing import Any
 
 import pyarrow as pa
@@ -67,7 +68,15 @@ def export_files(
 
 def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Path, length and modification time of the data files under ``paths``. No content is read."""
-    return spark.read.format("binaryFile").load(list(paths)).select("path", "length", "modificationTime")
+    with bundled_listing(spark):
+        files = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
+    return files.select("path", "length", "modificationTime")
+
+
+def bundled_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block Spark lists many folders with one task per core, not with one per folder."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
 
 def fingerprint_files(spark: SparkSession, path: str) -> str | None:

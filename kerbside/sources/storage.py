@@ -21,15 +21,24 @@ class FileSystem:
 
     def exists(self, pattern: str) -> bool:
         """Whether the path, or anything that matches the glob, is there."""
-        return bool(self._fs.globStatus(self._path(pattern)))
+        return self.count(pattern) > 0
 
-    def count(self, folder: str) -> int:
-        """The number of entries in a folder, 0 if it is absent."""
-        return len(self._entries(folder))
+    def count(self, pattern: str) -> int:
+        """The number of files and folders that match the glob."""
+        return len(self._fs.globStatus(self._path(pattern)) or ())
 
     def subfolders(self, folder: str) -> list[str]:
-        """The sorted names of the folders directly within ``folder``."""
-        return sorted(entry.getPath().getName() for entry in self._entries(folder) if entry.isDirectory())
+        """The sorted names of the folders directly within ``folder``; none if it is absent."""
+        path = self._path(folder)
+        entries = self._fs.listStatus(path) if self._fs.exists(path) else ()
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
+    def new_temporary_folder(self, parent: str) -> str:
+        """Make a folder of a unique name. It alone is removed when the application ends."""
+        folder = f"{parent}/kerbside-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._path(folder))
+        self._fs.deleteOnExit(self._path(folder))
+        return folder
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
@@ -52,10 +61,6 @@ class FileSystem:
         self._fs.mkdirs(destination.getParent())
         return not self._fs.exists(destination) and self._fs.rename(self._path(source), destination)
 
-    def _entries(self, folder: str) -> Any:
-        path = self._path(folder)
-        return self._fs.listStatus(path) if self._fs.exists(path) else []
-
 
 class VersionLog:
     """JSON records numbered from 0, one file each. A record appears whole or not at all."""
@@ -66,7 +71,7 @@ class VersionLog:
         self.folder = f"{location}/versions"
 
     def __len__(self) -> int:
-        return self._files.count(self.folder)
+        return self._files.count(f"{self.folder}/*.json")
 
     def get(self, version: int) -> dict[str, Any]:
         return json.loads(self._files.read_text(self._file(version)))

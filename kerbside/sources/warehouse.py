@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from kerbside.session import WRITE_SETTINGS, session_settings
-from kerbside.sources.files import list_files
+from kerbside.sources.files import bundled_listing, list_files
 from kerbside.sources.storage import FileSystem, VersionedFolder, VersionLog
 
 DROPPED = "drop"
@@ -48,15 +48,17 @@ class Commit:
     """One version of a table, and the write that led to it.
 
     ``properties`` belong to the table: they are handed on from commit to commit until the table is replaced,
-    which last happened at ``origin_version``. ``metrics`` describe this commit alone.
+    which last happened at ``origin_version``. ``metrics`` describe this commit alone. ``schema_version`` rises
+    by one with each commit that changes the names, order or types of the columns.
     """
 
     table_name: str
     table_version: int
     origin_version: int
+    schema_version: int
     schema_json: str
-    partition_by: str | None
-    committed_at: str
+    partition_by: str | None = None
+    committed_at: str = ""
     operation: str = "create"
     folders: Sequence[str] = ()
     rows_added: int = 0
@@ -70,6 +72,9 @@ class Commit:
         return StructType.fromJson(json.loads(self.schema_json))
 
 
+_BEFORE_FIRST_COMMIT = Commit(table_name="", table_version=-1, origin_version=-1, schema_version=-1, schema_json="")
+
+
 class Table:
     """A handle on one stored table. It holds no state, so it always sees the latest commit."""
 
@@ -120,6 +125,12 @@ class Table:
         """One row per current data file, with its length."""
         return list_files(self.spark, self._paths(self.commit().folders))
 
+    def retired_files(self) -> DataFrame:
+        """The data files that only earlier versions or unfinished writes have, for a retention job to remove."""
+        if not self._files.exists(self._data):
+            return self.data_files()
+        return list_files(self.spark, [self._data]).join(self.data_files(), "path", "left_anti")
+
     def create_if_absent(self, schema: StructType, partition_by: str | None = None) -> Commit:
         """Start the table empty, unless it is there already."""
         return self.commit() if self.exists() else self._publish(self._fresh_start(schema, partition_by))
@@ -135,9 +146,8 @@ class Table:
     ) -> Commit:
         """Make ``rows`` the whole table. Other columns than before are refused unless ``change_schema``."""
         start = self._fresh_start(rows.schema, partition_by)
-        if not change_schema and self.exists() and self.commit().schema_json != start.schema_json:
-            stored = self.commit().schema.simpleString()
-            raise SchemaChangeError(f"{self.name} holds {stored}, not {rows.schema.simpleString()}")
+        if not change_schema and self.exists() and (stored := self.commit()).schema_json != start.schema_json:
+            raise SchemaChangeError(f"{self.name} holds {stored.schema.toDDL()}, not {start.schema.toDDL()}")
         folders, count = self._write(rows, partition_by)
         return self._publish(
             start,
@@ -163,11 +173,16 @@ class Table:
         """
         base = self.commit()
         schema_json = _schema_json(self._widened(base.schema, rows.schema))
+        adds_columns = schema_json != base.schema_json
         folders, count = self._write(rows, base.partition_by)
-        if count == 0 and schema_json == base.schema_json:
+        if count == 0 and not adds_columns:
             return None
-        follower = _follower(base, operation, [*base.folders, *folders], count, 0, properties)
-        return self._publish(follower, schema_json=schema_json, metrics=metrics or {})
+        return self._publish(
+            _next_commit(base, operation, [*base.folders, *folders], count, 0, properties),
+            schema_json=schema_json,
+            schema_version=base.schema_version + adds_columns,
+            metrics=metrics or {},
+        )
 
     def retain(self, rows: DataFrame, operation: str) -> Commit | None:
         """Keep only ``rows``, a selection of the table's own. If all are kept, nothing is committed."""
@@ -175,7 +190,7 @@ class Table:
         folders, count = self._write(rows, base.partition_by)
         if count == base.rows_after:
             return None
-        return self._publish(_follower(base, operation, folders, 0, base.rows_after - count))
+        return self._publish(_next_commit(base, operation, folders, 0, base.rows_after - count))
 
     def replace_partitions(self, rows: DataFrame, operation: str, properties: Values | None = None) -> Commit:
         """Replace the partitions for which ``rows`` has rows and keep the others' files."""
@@ -187,24 +202,28 @@ class Table:
         replaced = [folder for folder in base.folders if _partition_of(folder) in written]
         kept = [folder for folder in base.folders if _partition_of(folder) not in written]
         removed = self._scan(base, replaced).count() if replaced else 0
-        return self._publish(_follower(base, operation, [*kept, *folders], count, removed, properties))
+        return self._publish(_next_commit(base, operation, [*kept, *folders], count, removed, properties))
 
     def drop(self) -> None:
         """Retire the table; harmless if it is absent. Its history stays, and versions go on counting."""
         if self.exists():
             base = self.commit()
-            self._publish(_follower(base, DROPPED, [], 0, base.rows_after))
+            self._publish(_next_commit(base, DROPPED, [], 0, base.rows_after))
 
     def _fresh_start(self, schema: StructType, partition_by: str | None) -> Commit:
-        last = self._log.latest() or {"table_version": -1, "rows_after": 0, "committed_at": ""}
+        """The draft of a commit that keeps none of the table's rows and properties."""
+        record = self._log.latest()
+        last = Commit(**record) if record else _BEFORE_FIRST_COMMIT
+        schema_json = _schema_json(schema)
         return Commit(
             table_name=self.name,
-            table_version=last["table_version"] + 1,
-            origin_version=last["table_version"] + 1,
-            schema_json=_schema_json(schema),
+            table_version=last.table_version + 1,
+            origin_version=last.table_version + 1,
+            schema_version=last.schema_version + (schema_json != last.schema_json),
+            schema_json=schema_json,
             partition_by=partition_by,
-            committed_at=last["committed_at"],
-            rows_removed=last["rows_after"],
+            committed_at=last.committed_at,
+            rows_removed=last.rows_after,
         )
 
     def _publish(self, draft: Commit, **changes: Any) -> Commit:
@@ -236,7 +255,8 @@ class Table:
         reader = self.spark.read.schema(commit.schema)
         if commit.partition_by and folders:
             reader = reader.option("basePath", self._data)
-        return reader.parquet(*self._paths(folders)).select(commit.schema.names)
+        with bundled_listing(self.spark):
+            return reader.parquet(*self._paths(folders)).select(commit.schema.names)
 
     def _paths(self, folders: Sequence[str]) -> list[str]:
         return [f"{self._data}/{folder}" for folder in folders]
@@ -265,10 +285,10 @@ class Warehouse:
     def folder(self, name: str) -> VersionedFolder:
         return VersionedFolder(self._files, f"{self.root}/folders/{name}")
 
-    def tables(self) -> list[Table]:
-        """All tables that exist, by name."""
+    def tables(self, include_dropped: bool = False) -> list[Table]:
+        """All tables, by name."""
         tables = [self.table(name) for name in self._files.subfolders(f"{self.root}/tables")]
-        return [table for table in tables if table.exists()]
+        return [table for table in tables if include_dropped or table.exists()]
 
     def register_views(self) -> None:
         """Make the current version of each table available to ``spark.sql`` and ``spark.table`` by name."""
@@ -276,7 +296,7 @@ class Warehouse:
             table.read().createOrReplaceTempView(table.name)
 
 
-def _follower(
+def _next_commit(
     base: Commit,
     operation: str,
     folders: Sequence[str],
