@@ -8,10 +8,11 @@ import json
 import posixpath
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
-from pathlib import Path
+from importlib import resources
+from importlib.resources.abc import Traversable
 from typing import Any
 
-SHIPPED_CONFIGS = Path(__file__).parent
+SHIPPED_CONFIGS = resources.files(__package__)
 FORMATS = ("csv", "parquet")
 
 Config = Mapping[str, Any]
@@ -28,6 +29,8 @@ class ColumnSpec:
     expr: str | None = None
 
     def __post_init__(self) -> None:
+        if not (self.name.isascii() and self.name.isidentifier()):
+            raise ValueError(f"{self.name!r}: a stored column's name has only letters, digits and underscores")
         if len(self.sources) > 1 and self.type != "timestamp":
             raise ValueError(f"{self.name}: only a timestamp can have several sources, not a {self.type}")
         if len(self.sources) not in (1, 2, 4):
@@ -64,17 +67,21 @@ class TableSpec:
     def column_names(self) -> list[str]:
         return [column.name for column in self.columns]
 
+    @property
+    def column_types(self) -> list[tuple[str, str]]:
+        return [(column.name, column.type) for column in self.columns]
+
     @property
     def required_columns(self) -> list[str]:
         return [column.name for column in self.columns if not column.nullable]
 
 
-def table_specs(landing: str = "", configs: Path = SHIPPED_CONFIGS) -> dict[str, TableSpec]:
+def table_specs(landing: str = "", configs: Traversable = SHIPPED_CONFIGS) -> dict[str, TableSpec]:
     """The base tables by name, with relative sources taken to lie under ``landing``."""
     return {config["name"]: parse_spec(config, landing) for config in _read_all(configs / "tables")}
 
 
-def update_specs(landing: str = "", configs: Path = SHIPPED_CONFIGS) -> dict[str, TableSpec]:
+def update_specs(landing: str = "", configs: Traversable = SHIPPED_CONFIGS) -> dict[str, TableSpec]:
     """The update folders by table name, each completed with its table's columns, keys and rules."""
     bases = {config["name"]: config for config in _read_all(configs / "tables")}
     return {
@@ -124,6 +131,7 @@ def _numbered(conditions: list[str]) -> dict[str, str]:
     return {f"row:{number}": condition for number, condition in enumerate(conditions, start=1)}
 
 
-def _read_all(folder: Path) -> Iterator[Config]:
-    for path in sorted(folder.glob("*.json")):
-        yield json.loads(path.read_text(encoding="utf-8"))
+def _read_all(folder: Traversable) -> Iterator[Config]:
+    for entry in sorted(folder.iterdir() if folder.is_dir() else (), key=lambda entry: entry.name):
+        if entry.name.endswith(".json"):
+            yield json.loads(entry.read_text(encoding="utf-8"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions import clock
 from kerbside.functions.draws import DEFAULT_SEED
+from kerbside.operators.profiling import quartile_summary
 from kerbside.operators.sampling import split_train_test
 
 KEYS = ("pu_date", "pu_hour", "pu_county")
@@ -29,6 +30,11 @@ def demand_features(hours: DataFrame) -> DataFrame:
     )
 
 
+def summarize_features(features: DataFrame) -> DataFrame:
+    """Count, mean, deviation, range and quartiles of the numeric columns."""
+    return quartile_summary(features, ["pu_hour", *WEATHER_INPUTS, LABEL])
+
+
 def split_features(features: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Mark four fifths of the labelled rows as 'train' and the rest as 'test'."""
     return split_train_test(features.where(F.isnotnull(LABEL)), KEYS, TEST_SHARE, seed)

@@ -1,23 +1,31 @@
-"""Train, apply and judge the random forest that predicts demand."""
+"""The random forest that predicts demand.
 
+A forest's trees are independent, so it is grown as groves of a few trees, each a Spark ML forest of its own.
+Spark grows a forest one level at a time and leaves the executors idle between levels. Groves that grow at once
+fill those gaps, and forests of different sizes can share them.
+"""
+
+import dataclasses
+import random
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.forecast.features import KEYS, LABEL
 from kerbside.forecast.preparation import VECTOR, fit_preparation
 from kerbside.functions.draws import DEFAULT_SEED
-from kerbside.operators.reshape import aggregate_to_rows
-from kerbside.session import materialize
+from kerbside.session import materialize, run_together
+from kerbside.sources.storage import FileSystem
 
-SPLITS = ("train", "test")
+TREES_PER_GROVE = 10
 
 # Each tree's sample follows the partitions, so their number depends on the rows and not on the cluster.
-MIN_TRAINING_PARTITIONS = 8
-ROWS_PER_TRAINING_PARTITION = 50_000
+MIN_TRAINING_PARTITIONS = 2
+ROWS_PER_TRAINING_PARTITION = 25_000
 
 
 @dataclass(frozen=True)
@@ -25,62 +33,73 @@ class ForestSettings:
     num_trees: int = 80
     max_depth: int = 25
     min_rows_per_leaf: int = 5
-    inputs_per_split: str = "onethird"
     seed: int = DEFAULT_SEED
 
+    def groves(self) -> list[Self]:
+        """The settings of each grove. A larger forest starts with the same groves as a smaller one."""
+        seeds = random.Random(self.seed)
+        sizes = [min(TREES_PER_GROVE, left) for left in range(self.num_trees, 0, -TREES_PER_GROVE)]
+        return [dataclasses.replace(self, num_trees=size, seed=seeds.getrandbits(31)) for size in sizes]
+
 
 DEFAULT_FOREST = ForestSettings()
 
 
-def train_forest(split_rows: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> PipelineModel | None:
+@dataclass(frozen=True)
+class DemandModel:
+    """The learnt input preparation and the forest's groves, each of which adds a column with its vote."""
+
+    preparation: PipelineModel
+    groves: Sequence[RandomForestRegressionModel]
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write every part, in Spark ML's format, below a new folder."""
+        parts = {f"groves/{number:04d}": grove for number, grove in enumerate(self.groves)}
+        parts = {"preparation": self.preparation, **parts}
+        run_together(spark, lambda name: parts[name].save(f"{path}/{name}"), parts)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        numbers = FileSystem(spark, path).subfolders(f"{path}/groves")
+        kinds = {"preparation": PipelineModel, **{f"groves/{each}": RandomForestRegressionModel for each in numbers}}
+        preparation, *groves = run_together(spark, lambda name: kinds[name].load(f"{path}/{name}"), kinds)
+        return cls(preparation, groves)
+
+
+def train_forest(split_rows: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> DemandModel | None:
     """Learn input preparation and forest from the 'train' rows alone; None if there are none."""
+    return train_forests(split_rows, [settings]).get(settings)
+
+
+def train_forests(split_rows: DataFrame, forests: Sequence[ForestSettings]) -> dict[ForestSettings, DemandModel]:
+    """A model for each of the settings, or none without 'train' rows. A grove that several share is grown once."""
     training = split_rows.where("split = 'train'")
     count = training.count()
     if count == 0:
-        return None
+        return {}
     # Trees refuse NaN; an input that is 0 in every row is simply never split on.
     preparation = fit_preparation(training, fallback=0.0)
     partitions = max(MIN_TRAINING_PARTITIONS, count // ROWS_PER_TRAINING_PARTITION)
     in_fixed_order = training.repartition(partitions, *KEYS).sortWithinPartitions(*KEYS)
     vectors = materialize(preparation.transform(in_fixed_order).select(VECTOR, LABEL))
-    forest = RandomForestRegressor(
+
+    # The deepest take longest, so they start first.
+    wanted = sorted({grove for forest in forests for grove in forest.groves()}, key=lambda grove: -grove.max_depth)
+    grown = dict(run_together(vectors.sparkSession, lambda grove: (grove, _grow(grove, vectors)), wanted))
+    return {forest: DemandModel(preparation, [grown[grove] for grove in forest.groves()]) for forest in forests}
+
+
+def _grow(grove: ForestSettings, vectors: DataFrame) -> RandomForestRegressionModel:
+    return RandomForestRegressor(
         featuresCol=VECTOR,
         labelCol=LABEL,
-        numTrees=settings.num_trees,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_rows_per_leaf,
-        featureSubsetStrategy=settings.inputs_per_split,
-        seed=settings.seed,
-        # Executors remember each row's place in the trees, instead of being sent the growing forest at each level.
+        predictionCol="_".join(map(str, ("vote", *dataclasses.astuple(grove)))),
+        numTrees=grove.num_trees,
+        maxDepth=grove.max_depth,
+        minInstancesPerNode=grove.min_rows_per_leaf,
+        # Spark's default for regression forests, but not for a grove of a single tree.
+        featureSubsetStrategy="onethird",
+        seed=grove.seed,
+        # Executors remember each row's place in the trees, instead of being sent the growing trees at each level.
         cacheNodeIds=True,
     ).fit(vectors)
-    return PipelineModel([*preparation.stages, forest])
-
-
-def predict(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
-    """Add ``prediction``, and ``prediction_count``, which is that as a whole number of trips.
-
-    Without a model no trip has been learnt from, and none is expected.
-    """
-    scored = model.transform(rows) if model else rows.withColumn("prediction", F.lit(0.0))
-    count = F.expr("CAST(greatest(round(prediction), 0) AS int) AS prediction_count")
-    return scored.select(*rows.columns, "prediction", count)
-
-
-def prediction_errors(predicted: DataFrame) -> DataFrame:
-    """Row count, RMSE, MAE and R² of both splits, from one scoring pass. Undefined figures are null."""
-    records = []
-    for split in SPLITS:
-        actual = F.when(F.col("split") == split, F.col(LABEL))
-        error = F.col("prediction") - actual
-        mean_square = F.avg(error * error)
-        records.append(
-            {
-                "split": split,
-                "row_count": F.count(actual),
-                "rmse": F.sqrt(mean_square),
-                "mae": F.avg(F.abs(error)),
-                "r2": 1 - F.try_divide(mean_square, F.var_pop(actual)),
-            }
-        )
-    return aggregate_to_rows(predicted, records)

@@ -37,7 +37,9 @@ def fit_median_fill(features: DataFrame, fallback: float | None = None) -> Pipel
     """Learn to add ``<input>_imputed`` for the numeric inputs. An input without any value gets ``fallback``."""
     counts = features.agg(*(F.count(name).alias(name) for name in NUMERIC_INPUTS)).first()
     measured = [name for name in NUMERIC_INPUTS if counts[name]]
-    stages = [Imputer(strategy="median", inputCols=measured, outputCols=_named(measured, "imputed"))] if measured else []
+    stages = []
+    if measured:
+        stages.append(Imputer(strategy="median", inputCols=measured, outputCols=_named(measured, "imputed")))
     for name in NUMERIC_INPUTS:
         if name not in measured:
             value = name if fallback is None else f"CAST('{fallback}' AS double)"

@@ -1,24 +1,22 @@
-"""Compare forest sizes and depths at the price of training only the largest forest.
+"""Compare forest sizes and depths.
 
-Trees are grown independently, so the first k trees of a forest are a forest of k trees. They are grown
-greedily from the root, so a tree cut off at depth d is the tree that a limit of d would have produced, with
-the means of its inner nodes as leaves. Every forest of the grid is thus part of the largest one.
+Smaller forests consist of the first groves of larger ones, so each depth costs only as much as its largest
+forest, both to train and to score.
 """
 
 import dataclasses
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import chain
+from operator import itemgetter
+from typing import Any
 
-import pandas as pd
-from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.forecast.features import KEYS, LABEL
-from kerbside.forecast.forest import DEFAULT_FOREST, SPLITS, ForestSettings, train_forest
-from kerbside.operators.broadcast import broadcast_if_small
-from kerbside.session import scratch_folder
+from kerbside.forecast.features import LABEL
+from kerbside.forecast.forest import DEFAULT_FOREST, DemandModel, ForestSettings, train_forests
+from kerbside.forecast.scoring import SPLITS, mean_vote, with_votes
+from kerbside.session import run_together
 from kerbside.sources.files import from_records
 
 TREE_COUNTS = (10, 20, 30, 40, 50, 60, 70, 80)
@@ -34,66 +32,29 @@ def search_grid(
     depths: Sequence[int] = DEPTHS,
     settings: ForestSettings = DEFAULT_FOREST,
 ) -> DataFrame:
-    """Training and test RMSE per forest size and depth, with the best of each marked; empty if a split is."""
-    if split_rows.select("split").distinct().count() < len(SPLITS):
-        return from_records(split_rows.sparkSession, [], GRID_COLUMNS)
-    largest = train_forest(split_rows, dataclasses.replace(settings, num_trees=max(tree_counts), max_depth=max(depths)))
-    forests = F.array(
-        *(F.expr(f"struct({count} AS num_trees, avg(IF(tree < {count}, vote, NULL)) AS prediction)") for count in tree_counts)
-    )
-    errors = (
-        _votes(largest, split_rows, depths)
-        .groupBy(*KEYS, "split", LABEL, "max_depth")
-        .agg(forests.alias("forests"))
-        .select("split", LABEL, "max_depth", F.inline("forests"))
-        .groupBy("num_trees", "max_depth")
-        .agg(*(_rmse(split).alias(f"{split}_rmse") for split in SPLITS))
-    )
-    return errors.withColumns({"best_on_test": _is_least("test_rmse"), "best_on_train": _is_least("train_rmse")})
-
-
-def _votes(model: PipelineModel, rows: DataFrame, depths: Sequence[int]) -> DataFrame:
-    """For each row, tree and depth limit: what that tree predicts."""
-    *preparation, forest = model.stages
-    reached = forest.setLeafCol("leaves").transform(PipelineModel(preparation).transform(rows))
-    leaves = F.posexplode(vector_to_array(F.col("leaves")).cast("array<int>")).alias("tree", "leaf")
-    vote_per_depth = F.explode(F.map_from_arrays(F.lit(list(depths)), "votes")).alias("max_depth", "vote")
-    return (
-        reached.select(*KEYS, "split", LABEL, leaves)
-        .join(broadcast_if_small(_leaf_votes(rows.sparkSession, forest, depths)), ["tree", "leaf"])
-        .select(*KEYS, "split", LABEL, "tree", vote_per_depth)
-    )
-
-
-def _leaf_votes(spark: SparkSession, forest: RandomForestRegressionModel, depths: Sequence[int]) -> DataFrame:
-    """Per tree and leaf: the prediction of the node at which each depth limit ends the way to that leaf."""
-    saved = scratch_folder(spark, "forest")
-    forest.save(saved)
-
-    def walk(tree: pd.DataFrame) -> pd.DataFrame:
-        # Node ids and leaf numbers both follow a depth-first walk, so parents come before their children.
-        ways = {0: []}
-        votes = []
-        for node in tree.sort_values("id").itertuples():
-            way = [*ways.pop(node.id), node.prediction]
-            if node.leftChild < 0:
-                votes.append([way[min(depth, len(way) - 1)] for depth in depths])
-            else:
-                ways[node.leftChild] = ways[node.rightChild] = way
-        return pd.DataFrame({"tree": tree["treeID"].iloc[0], "leaf": range(len(votes)), "votes": votes})
+    """Training and test RMSE per forest size and depth; no rows if a split is empty.
 
-    return (
-        spark.read.parquet(f"{saved}/data")
-        .select("treeID", "nodeData.id", "nodeData.prediction", "nodeData.leftChild", "nodeData.rightChild")
-        .groupBy("treeID")
-        .applyInPandas(walk, "tree int, leaf int, votes array<double>")
-    )
-
-
-def _rmse(split: str) -> Column:
-    return F.expr(f"sqrt(avg(IF(split = '{split}', pow(prediction - {LABEL}, 2), NULL)))")
-
-
-def _is_least(error: str) -> Column:
-    """Ties go to fewer trees, then to less depth. The window holds one row per grid point."""
-    return F.row_number().over(Window.orderBy(error, "num_trees", "max_depth")) == 1
+    The best on each split is marked. Ties go to fewer trees, then to less depth.
+    """
+    spark = split_rows.sparkSession
+    if split_rows.select("split").distinct().count() < len(SPLITS):
+        return from_records(spark, [], GRID_COLUMNS)
+    grid = [dataclasses.replace(settings, num_trees=size, max_depth=depth) for depth in depths for size in tree_counts]
+    models = train_forests(split_rows, grid)
+    by_depth = [{forest: models[forest] for forest in grid if forest.max_depth == depth} for depth in depths]
+    points = list(chain.from_iterable(run_together(spark, lambda alike: _score(alike, split_rows), by_depth)))
+    for split in SPLITS:
+        best = min(points, key=itemgetter(f"{split}_rmse", "num_trees", "max_depth"))
+        for point in points:
+            point[f"best_on_{split}"] = point is best
+    return from_records(spark, points, GRID_COLUMNS)
+
+
+def _score(models: Mapping[ForestSettings, DemandModel], split_rows: DataFrame) -> list[dict[str, Any]]:
+    """One grid point per model, all from one pass over the rows."""
+    errors = [F.sqrt(F.avg(F.pow(mean_vote(model) - F.col(LABEL), 2))) for model in models.values()]
+    points = [{"num_trees": forest.num_trees, "max_depth": forest.max_depth} for forest in models]
+    for split, *figures in with_votes(split_rows, list(models.values())).groupBy("split").agg(*errors).collect():
+        for point, rmse in zip(points, figures, strict=True):
+            point[f"{split}_rmse"] = rmse
+    return points

@@ -13,9 +13,10 @@ from kerbside.operators.broadcast import broadcast_if_small
 from kerbside.operators.sampling import sample_file_rows
 from kerbside.operators.synthesis import ROW_NO, look_alike_rows, with_random_row
 from kerbside.reports import sources
-from kerbside.sources.files import export_files
+from kerbside.sources.files import export_files, read_as_delivered
 from kerbside.sources.storage import VersionedFolder
 from kerbside.sources.warehouse import Warehouse
+from kerbside.tables import AIR_QUALITY, TRIPS, WEATHER
 
 SOURCE_ROWS_PER_NEW_ROW = 10
 RESENT_SHARE = 0.02
@@ -79,6 +80,12 @@ def air_quality_batch(raw_air: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame
     )
 
 
+def write_rehearsal_batch(warehouse: Warehouse, source: TableSpec, update: TableSpec, seed: int = DEFAULT_SEED) -> str:
+    """Profile a source and replace its table's rehearsal update folder by a new batch; return where that lies."""
+    make_batch = {TRIPS: trip_batch, WEATHER: weather_batch, AIR_QUALITY: air_quality_batch}[source.name]
+    return replace_update_folder(warehouse, update, make_batch(read_as_delivered(warehouse.spark, source), seed)).source
+
+
 def replace_update_folder(warehouse: Warehouse, spec: TableSpec, batch: DataFrame) -> TableSpec:
     """Make ``batch`` the table's rehearsal update folder; return the update spec that reads it.
 

@@ -9,15 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.config import TableSpec
-from kerbside.operators.conversion import convert
+from kerbside.operators.conversion import read_converted
 from kerbside.operators.dedupe import clean_rows
-from kerbside.operators.enrichment import BaseTables, enrich, prepare_lookups
+from kerbside.operators.enrichment import BaseTables, Lookups, enrich, prepare_lookups
 from kerbside.operators.reshape import union_all
 from kerbside.operators.validation import audit
 from kerbside.session import cached, run_together
-from kerbside.sources.files import read_source
 from kerbside.sources.warehouse import Commit, Warehouse
-from kerbside.tables import BASE_TABLES, TRIPS, WIDE_TRIPS
+from kerbside.tables import AIR_QUALITY, BASE_TABLES, TRIPS, WEATHER, WIDE_TRIPS, ZONES
 
 
 @dataclass(frozen=True)
@@ -40,7 +39,7 @@ def build_warehouse(warehouse: Warehouse, specs: Iterable[TableSpec]) -> DataFra
 
 def ingest_table(warehouse: Warehouse, spec: TableSpec, change_schema: bool = False) -> Commit:
     """Replace a table by its source's rows, typed but not cleaned."""
-    rows = convert(read_source(warehouse.spark, spec), spec)
+    rows = read_converted(warehouse.spark, spec)
     return warehouse.table(spec.name).replace(rows, "ingest", change_schema=change_schema)
 
 
@@ -53,15 +52,18 @@ def read_base_tables(warehouse: Warehouse) -> BaseTables:
     return BaseTables(*(warehouse.read(name) for name in BASE_TABLES))
 
 
+def stored_lookups(warehouse: Warehouse) -> Lookups:
+    return prepare_lookups(warehouse.read(ZONES), warehouse.read(WEATHER), warehouse.read(AIR_QUALITY))
+
+
 def build_wide_table(warehouse: Warehouse) -> Commit:
     """Replace the wide table from the stored base tables, which must be clean."""
-    base = read_base_tables(warehouse)
-    wide = enrich(base.trips, prepare_lookups(base.zones, base.weather, base.air))
+    wide = enrich(warehouse.read(TRIPS), stored_lookups(warehouse))
     return warehouse.table(WIDE_TRIPS).replace(wide, "enrich", change_schema=True)
 
 
 def _load_clean_table(warehouse: Warehouse, spec: TableSpec) -> Loaded:
-    rows = convert(read_source(warehouse.spark, spec), spec)
+    rows = read_converted(warehouse.spark, spec)
     # Parsing CSV costs more than keeping its few typed columns; Parquet is cheaper to scan again.
     with cached(rows) if spec.format == "csv" else nullcontext():
         found = audit(rows, spec)

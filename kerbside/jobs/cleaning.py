@@ -54,8 +54,10 @@ def quarantine_of(warehouse: Warehouse, table_name: str) -> Table:
     return warehouse.table(f"{table_name}_quarantine")
 
 
-def store_with_quarantine(warehouse: Warehouse, converted: DataFrame, spec: TableSpec) -> None:
-    """Replace the table by the valid rows, and its quarantine by the others with their reasons."""
+def store_with_quarantine(warehouse: Warehouse, converted: DataFrame, spec: TableSpec) -> DataFrame:
+    """Replace the table by the valid rows, and its quarantine by the others with their reasons. Returns those."""
+    quarantine = quarantine_of(warehouse, spec.name)
     # The quarantine goes first: after a stop, no rejected row is gone without having been kept.
-    quarantine_of(warehouse, spec.name).replace(rejected_rows(converted, spec), "quarantine", change_schema=True)
+    quarantine.replace(rejected_rows(converted, spec), "quarantine", change_schema=True)
     warehouse.table(spec.name).replace(valid_rows(converted, spec), "ingest")
+    return quarantine.read()

@@ -3,15 +3,14 @@
 import logging
 from collections.abc import Callable
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.forecast.features import WEATHER_INPUTS, demand_features, forecast_inputs, split_features
-from kerbside.forecast.forest import DEFAULT_FOREST, ForestSettings, predict, prediction_errors, train_forest
+from kerbside.forecast.forest import DEFAULT_FOREST, DemandModel, ForestSettings, train_forest
+from kerbside.forecast.scoring import predict, prediction_errors
 from kerbside.operators.enrichment import with_weather
-from kerbside.reports.suite import county_hours
-from kerbside.reports.trips import hourly_totals
+from kerbside.reports.trips import county_hours, hourly_totals
 from kerbside.session import materialize
 from kerbside.sources.warehouse import Warehouse
 from kerbside.tables import WIDE_TRIPS
@@ -55,16 +54,16 @@ def train_demand_model(
     for errors in prediction_errors(predicted).collect():
         log.info("Demand model errors: %s", errors.asDict())
     if model:
-        warehouse.folder(MODEL).replace(model.save)
+        warehouse.folder(MODEL).replace(lambda folder: model.save(warehouse.spark, folder))
     else:
         log.warning("There are no training rows, so no demand model was saved")
     return predicted
 
 
-def load_demand_model(warehouse: Warehouse) -> PipelineModel | None:
+def load_demand_model(warehouse: Warehouse) -> DemandModel | None:
     """The saved forest with its input preparation; None if training never had any rows."""
     saved = warehouse.folder(MODEL)
-    return PipelineModel.load(saved.path()) if saved.exists() else None
+    return DemandModel.load(warehouse.spark, saved.path()) if saved.exists() else None
 
 
 def forecast_demand(warehouse: Warehouse, delivered: DataFrame, known: DataFrame, zones: DataFrame) -> DataFrame:

@@ -11,11 +11,12 @@ from kerbside.operators.reshape import stack
 from kerbside.reports import trips as trip_reports
 from kerbside.reports.storage import measure_table
 from kerbside.sources.warehouse import Commit, Warehouse
-from kerbside.tables import TRIPS
+from kerbside.tables import TRIPS, ZONES
 
 PLAIN = "plain"
 BY_DATE = "by_date"
 BY_COUNTY = "by_county"
+COPIES = (BY_DATE, BY_COUNTY)
 LAYOUT_TABLES = {
     PLAIN: TRIPS,
     BY_DATE: "taxi_trips_partitioned_by_date",
@@ -48,10 +49,17 @@ def partition_by_county(warehouse: Warehouse, trips: DataFrame, zones: DataFrame
     return _replace_copy(warehouse, BY_COUNTY, located, "county")
 
 
+def store_copy(warehouse: Warehouse, layout: str) -> Commit:
+    """Replace a partitioned copy from the stored trips."""
+    _require_copy(layout)
+    if layout == BY_DATE:
+        return partition_by_date(warehouse, warehouse.read(TRIPS))
+    return partition_by_county(warehouse, warehouse.read(TRIPS), warehouse.read(ZONES))
+
+
 def drop_copy(warehouse: Warehouse, layout: str) -> None:
     """Retire a partitioned copy; harmless if it is absent."""
-    if layout == PLAIN:
-        raise ValueError("The plain layout is the trip table itself, not a copy")
+    _require_copy(layout)
     warehouse.table(LAYOUT_TABLES[layout]).drop()
 
 
@@ -79,6 +87,11 @@ def compare_reports(warehouse: Warehouse, zones: DataFrame) -> DataFrame:
     return stack("layout", {layout: _reports(_with_county(warehouse, layout, zones)) for layout in LAYOUT_TABLES})
 
 
+def _require_copy(layout: str) -> None:
+    if layout not in COPIES:
+        raise ValueError(f"The trips have the copies {COPIES}, not {layout!r}")
+
+
 def _replace_copy(warehouse: Warehouse, layout: str, rows: DataFrame, column: str) -> Commit:
     return warehouse.table(LAYOUT_TABLES[layout]).replace(rows, "partition", partition_by=column, change_schema=True)
 

@@ -15,8 +15,7 @@ from kerbside.operators.merge import new_rows
 from kerbside.operators.reshape import stack, union_all
 from kerbside.reports import demand
 from kerbside.reports.flows import county_trip_flow
-from kerbside.reports.suite import county_hours
-from kerbside.reports.trips import hourly_totals
+from kerbside.reports.trips import county_hours, hourly_totals
 from kerbside.session import cached, materialize, run_together
 from kerbside.sources.warehouse import Commit, Table, Values, Warehouse
 from kerbside.tables import WIDE_TRIPS
@@ -106,7 +105,7 @@ def add_trips_to_daily_demand(
     before = table.commit()
     if delivery not in before.properties:
         with cached(clean_rows(delivered, spec)) as trips:
-            unseen = new_rows(trips, counted.select(*spec.primary_keys), trips.count())
+            unseen = new_rows(trips, counted.select(*spec.primary_keys))
             additions = with_lineage(DAILY_DEMAND.build(county_hours(unseen, zones)), DAILY_DEMAND)
             add_to_totals(table, additions, _sum_daily_demand, {delivery: before.table_version + 1})
     return _daily_changes(table.read(before.table_version), table.read())

@@ -8,21 +8,26 @@ from pyspark.sql import DataFrame
 from kerbside.session import cached
 from kerbside.sources.warehouse import Table, Values
 
+ADD_TO_TOTALS = "add_to_totals"
 
-def partition_sizes(rows: DataFrame, column: str) -> dict[Any, int]:
-    """The number of rows per value of a partition column: one entry for each folder they would go to."""
-    return dict(rows.groupBy(column).count().collect())
+
+def partition_values(rows: DataFrame, column: str) -> list[Any]:
+    """The values of a partition column: one for each folder that the rows would go to."""
+    return [value for (value,) in rows.select(column).distinct().collect()]
 
 
 def add_to_totals(
     table: Table, additions: DataFrame, combine: Callable[[DataFrame], DataFrame], properties: Values
 ) -> None:
-    """Fold ``additions`` into the table, reading and rewriting only the partitions that they touch.
+    """Fold ``additions``, one row per key, into the table. Only the partitions that they touch are rewritten.
 
     ``combine`` reduces stored and added rows together to one row per key.
     """
+    if table.is_empty():
+        table.append(additions, ADD_TO_TOTALS, properties=properties)
+        return
     with cached(additions):
-        touched = partition_sizes(additions, table.commit().partition_by)
+        touched = partition_values(additions, table.commit().partition_by)
         if touched:
             totals = combine(table.read(partitions=touched).unionByName(additions))
-            table.replace_partitions(totals, "add_to_totals", properties)
+            table.replace_partitions(totals, ADD_TO_TOTALS, properties)

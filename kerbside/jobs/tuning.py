@@ -1,33 +1,34 @@
 """Time the standard questions under different layouts, join methods and settings, to choose among them.
 
-Every run evaluates the whole answer and discards it. Runs go one at a time, and the alternatives take turns,
-so that neither a warming JVM nor a busy spell of the cluster favours one of them.
+Every run evaluates the whole answer and discards it. Runs go one at a time, and a question's alternatives take
+turns, so that neither a warming JVM nor a busy spell of the cluster favours one of them.
 """
 
 import dataclasses
 import itertools
+import statistics
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
-from typing import Any
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from kerbside.jobs.build import read_base_tables
 from kerbside.jobs.layouts import BY_DATE, PLAIN, read_layout
 from kerbside.operators.broadcast import broadcast_if_small
 from kerbside.operators.enrichment import BaseTables, with_zones
-from kerbside.reports.suite import QUESTIONS
+from kerbside.reports.suite import WITHOUT_JOIN, answer_each
 from kerbside.reports.trips import zone_month_trips
 from kerbside.session import cached, materialize, session_settings
 from kerbside.sources.files import from_records
-from kerbside.sources.warehouse import Warehouse
+from kerbside.sources.warehouse import Values, Warehouse
 from kerbside.tables import TRIPS, ZONES
 
 RUNS = 5
 SPLIT_MEGABYTES = (64, 128, 256, 512)
 SHUFFLE_WIDTHS = (100, 200, 400, 800)
+TIMING_COLUMNS = "runs int, mean_seconds double, min_seconds double, max_seconds double"
 
 # Both methods read the lookups from a checkpoint, so that they differ in nothing but the join.
 JOIN_METHODS: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -36,78 +37,113 @@ JOIN_METHODS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
+@dataclass(frozen=True)
+class Alternative:
+    """One way to get an answer: the labels of its result row, its plan, and the settings it runs under."""
+
+    labels: Values
+    answer: DataFrame
+    settings: Mapping[str, str] = field(default_factory=dict)
+
+    def seconds(self) -> float:
+        """Compute every row. Each write is planned afresh, so no shuffle of an earlier run is reused."""
+        with session_settings(self.answer.sparkSession, self.settings):
+            started = time.perf_counter()
+            self.answer.write.format("noop").mode("overwrite").save()
+            return time.perf_counter() - started
+
+
+def time_in_turns(alternatives: Sequence[Alternative], runs: int) -> list[Values]:
+    """One record of labels and timings per alternative."""
+    turns = [[alternative.seconds() for alternative in alternatives] for _ in range(runs)]
+    return [
+        {
+            **alternative.labels,
+            "runs": runs,
+            "mean_seconds": statistics.fmean(seconds),
+            "min_seconds": min(seconds),
+            "max_seconds": max(seconds),
+        }
+        for alternative, *seconds in zip(alternatives, *turns, strict=True)
+    ]
+
+
 def benchmark_layouts(warehouse: Warehouse, runs: int = RUNS) -> DataFrame:
     """Seconds per question on the plain and on the date-partitioned trips, both of which must be stored."""
     base = read_base_tables(warehouse)
-    layouts = {layout: dataclasses.replace(base, trips=read_layout(warehouse, layout)) for layout in (PLAIN, BY_DATE)}
-    answers = {(name, layout): ask(layouts[layout]) for name, ask in QUESTIONS.items() for layout in layouts}
-    timings = [
-        {"query_name": name, "layout": layout, "seconds": time_run(answer)}
-        for _ in range(runs)
-        for (name, layout), answer in answers.items()
-    ]
-    return _summarize(warehouse.spark, timings, "query_name string, layout string")
+    answers = {
+        PLAIN: answer_each(base),
+        BY_DATE: answer_each(dataclasses.replace(base, trips=read_layout(warehouse, BY_DATE))),
+    }
+    timings = []
+    for name in answers[PLAIN]:
+        layouts = [Alternative({"query_name": name, "layout": layout}, answers[layout][name]) for layout in answers]
+        timings += time_in_turns(layouts, runs)
+    return from_records(warehouse.spark, timings, f"query_name string, layout string, {TIMING_COLUMNS}")
 
 
 def benchmark_joins_and_cache(warehouse: Warehouse, runs: int = 3) -> DataFrame:
     """Seconds per question with lookups broadcast or shuffled, and with the base tables in memory or not.
 
-    A lookup that proves too large to broadcast is shuffled under either method.
+    A lookup that proves too large to broadcast is left to Spark. Questions without a join have no join method.
     """
     base = read_base_tables(warehouse)
-    variants = {
-        method: BaseTables(base.trips, prepare(base.zones), prepare(base.weather), prepare(base.air))
+    lookups = {
+        method: [prepare(rows) for rows in (base.zones, base.weather, base.air)]
         for method, prepare in JOIN_METHODS.items()
     }
-    frames = [base.trips, *(rows for each in variants.values() for rows in (each.zones, each.weather, each.air))]
-    answers = {(name, method): ask(variants[method]) for name, ask in QUESTIONS.items() for method in variants}
+    timings = _time_join_methods(base.trips, lookups, {"cached": False}, runs)
+    with ExitStack() as caches:
+        for rows in itertools.chain([base.trips], *lookups.values()):
+            caches.enter_context(cached(rows)).count()
+        timings += _time_join_methods(base.trips, lookups, {"cached": True}, runs)
+    labels = "query_name string, join_method string, cached boolean"
+    return from_records(warehouse.spark, timings, f"{labels}, {TIMING_COLUMNS}")
+
+
+def benchmark_adaptive_execution(warehouse: Warehouse, runs: int = 3) -> DataFrame:
+    """Seconds per question with adaptive execution off and on. No lookup is broadcast, so every join shuffles."""
     timings = []
-    for in_memory in (False, True):
-        with ExitStack() as caches:
-            if in_memory:
-                for rows in frames:
-                    caches.enter_context(cached(rows)).count()
-            timings += [
-                {"query_name": name, "join_method": method, "cached": in_memory, "seconds": time_run(answer)}
-                for _ in range(runs)
-                for (name, method), answer in answers.items()
-            ]
-    return _summarize(warehouse.spark, timings, "query_name string, join_method string, cached boolean")
+    for name, answer in answer_each(read_base_tables(warehouse)).items():
+        modes = [
+            Alternative(
+                {"query_name": name, "adaptive": adaptive},
+                answer,
+                {"spark.sql.adaptive.enabled": str(adaptive).lower(), "spark.sql.autoBroadcastJoinThreshold": "-1"},
+            )
+            for adaptive in (False, True)
+        ]
+        timings += time_in_turns(modes, runs)
+    return from_records(warehouse.spark, timings, f"query_name string, adaptive boolean, {TIMING_COLUMNS}")
 
 
 def sweep_scan_and_shuffle(
     warehouse: Warehouse,
+    runs: int = RUNS,
     split_megabytes: Sequence[int] = SPLIT_MEGABYTES,
     shuffle_widths: Sequence[int] = SHUFFLE_WIDTHS,
-    runs: int = RUNS,
 ) -> DataFrame:
     """Seconds for the zone and month report per input split size and shuffle width. Settings are put back."""
     answer = zone_month_trips(with_zones(warehouse.read(TRIPS), warehouse.read(ZONES)))
-    timings = []
-    for _, megabytes, width in itertools.product(range(runs), split_megabytes, shuffle_widths):
-        settings = {"spark.sql.files.maxPartitionBytes": f"{megabytes}m", "spark.sql.shuffle.partitions": str(width)}
-        with session_settings(warehouse.spark, settings):
-            timings.append({"split_megabytes": megabytes, "shuffle_partitions": width, "seconds": time_run(answer)})
-    return _summarize(warehouse.spark, timings, "split_megabytes int, shuffle_partitions int")
-
-
-def time_run(answer: DataFrame) -> float:
-    """Seconds to compute every row. Each write is planned afresh, so no shuffle of an earlier run is reused."""
-    started = time.perf_counter()
-    answer.write.format("noop").mode("overwrite").save()
-    return time.perf_counter() - started
-
-
-def _summarize(spark: SparkSession, timings: list[dict[str, Any]], labels: str) -> DataFrame:
-    rows = from_records(spark, timings, f"{labels}, seconds double")
-    keys = rows.columns[:-1]
-    return (
-        rows.groupBy(*keys)
-        .agg(
-            F.count("*").alias("runs"),
-            F.avg("seconds").alias("mean_seconds"),
-            F.min("seconds").alias("min_seconds"),
-            F.max("seconds").alias("max_seconds"),
+    grid = [
+        Alternative(
+            {"split_megabytes": megabytes, "shuffle_partitions": width},
+            answer,
+            {"spark.sql.files.maxPartitionBytes": f"{megabytes}m", "spark.sql.shuffle.partitions": str(width)},
         )
-        .orderBy(*keys)
-    )
+        for megabytes, width in itertools.product(split_megabytes, shuffle_widths)
+    ]
+    labels = "split_megabytes int, shuffle_partitions int"
+    return from_records(warehouse.spark, time_in_turns(grid, runs), f"{labels}, {TIMING_COLUMNS}")
+
+
+def _time_join_methods(
+    trips: DataFrame, lookups: Mapping[str, Sequence[DataFrame]], labels: Values, runs: int
+) -> list[Values]:
+    answers = {method: answer_each(BaseTables(trips, *prepared)) for method, prepared in lookups.items()}
+    timings = []
+    for name, answer in answers["broadcast"].items():
+        ways = {None: answer} if name in WITHOUT_JOIN else {method: answers[method][name] for method in answers}
+        methods = [Alternative({"query_name": name, "join_method": way, **labels}, ways[way]) for way in ways]
+        timings += time_in_turns(methods, runs)
+    return timings

@@ -16,12 +16,12 @@ from kerbside.config import TableSpec
 from kerbside.jobs import ledgers
 from kerbside.jobs.build import build_wide_table
 from kerbside.jobs.cleaning import clean_tables
-from kerbside.operators.conversion import convert
+from kerbside.operators.conversion import read_converted
 from kerbside.operators.merge import new_rows
 from kerbside.operators.rules import valid_rows
 from kerbside.operators.validation import audit
 from kerbside.session import cached, run_together
-from kerbside.sources.files import fingerprint_files, read_source
+from kerbside.sources.files import fingerprint_files
 from kerbside.sources.storage import FileSystem
 from kerbside.sources.warehouse import Table, Values, Warehouse
 from kerbside.tables import WIDE_TRIPS
@@ -86,7 +86,7 @@ def merge_once(table: Table, spec: TableSpec, load_name: str, only_valid: bool =
     if load_name in current.properties:
         earlier = table.commit(current.properties[load_name])
         return Merged(earlier.metrics["batch_rows"], earlier.rows_added, earlier.rows_after)
-    batch = convert(read_source(table.spark, spec), spec)
+    batch = read_converted(table.spark, spec)
     return merge_batch(table, batch, spec, properties={load_name: current.table_version + 1}, only_valid=only_valid)
 
 

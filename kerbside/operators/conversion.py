@@ -2,17 +2,23 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.config import ColumnSpec, TableSpec
 from kerbside.functions import parsing
 from kerbside.operators.reshape import aggregate_to_rows
+from kerbside.sources.files import read_source
 
 INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 FLOAT_TYPES = ("float", "double")
 
 
+def read_converted(spark: SparkSession, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
+    """The rows of the spec's files in its table's columns and types."""
+    return convert(read_source(spark, spec), spec, keep)
+
+
 def convert(raw: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
     """One typed row per source row. Unreadable values become null; fields not in ``keep`` are dropped."""
     field_types = _field_types(raw)

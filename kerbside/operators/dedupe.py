@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.config import TableSpec
-from kerbside.functions.parsing import quoted
 from kerbside.operators.rules import valid_rows
 
 
@@ -16,7 +15,7 @@ def least_row(columns: Sequence[str]) -> Column:
     Unlike ``row_number`` over a window, an aggregate sends one row per key and task into the shuffle however
     hot the key is, and Spark drops it from the plan when nothing reads its columns.
     """
-    fields = (f"{quoted(name)} IS NULL AS _null_{place}, {quoted(name)}" for place, name in enumerate(columns))
+    fields = (f"{name} IS NULL AS {name}_is_null, {name}" for name in columns)
     return F.expr(f"min(struct({', '.join(fields)}))")
 
 
@@ -27,8 +26,9 @@ def keep_least(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         return rows
     if not values:
         return rows.distinct()
-    survivors = rows.groupBy(*keys).agg(least_row(values).alias("survivor"))
-    return survivors.selectExpr(*(quoted(name) if name in keys else f"survivor.{quoted(name)}" for name in rows.columns))
+    # The first value is a plain minimum, which Spark finds by hashing. Only reading the others makes it sort.
+    survivors = rows.groupBy(*keys).agg(F.min(values[0]).alias(values[0]), least_row(values).alias("survivor"))
+    return survivors.selectExpr(*(f"survivor.{name}" if name in values[1:] else name for name in rows.columns))
 
 
 def clean_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:

@@ -81,4 +81,4 @@ def with_air(trips: DataFrame, hourly_air: DataFrame) -> DataFrame:
 
 def _look_up(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     added = [name for name in lookup.columns if name not in keys]
-    return rows.join(lookup, keys, how).select(*rows.columns, *added)
+    return rows.join(lookup, keys, how).selectExpr(*rows.columns, *added)

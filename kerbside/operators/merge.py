@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import SECONDS_PER_WEEK, epoch_week
-from kerbside.operators.broadcast import BROADCAST_BYTES, WORD_BYTES, broadcast_if_small
+from kerbside.operators.broadcast import BROADCAST_BYTES, WORD_BYTES
+from kerbside.operators.reshape import with_all_columns
 
 HASH_ROW_BYTES = 2 * WORD_BYTES
 # Wrong clocks scatter a batch over many weeks; its time filter is kept to this many ranges.
@@ -28,13 +29,13 @@ def new_rows(batch: DataFrame, target: DataFrame, max_broadcast_bytes: int = BRO
     Columns that only the batch has are carried along but not compared; those it lacks count as null. Repeats
     within the batch all stay. The batch is read three times, so cache it if that is costly.
     """
-    lacking = [field for field in target.schema if field.name not in batch.columns]
-    batch = batch.withColumns({field.name: F.lit(None).cast(field.dataType) for field in lacking})
+    batch = with_all_columns(batch, target.dtypes)
     target, batch_rows = _in_same_weeks(target, batch)
     narrow = _with_equal_hash if batch_rows * HASH_ROW_BYTES <= max_broadcast_bytes else _on_both_sides
     held = narrow(target, batch).toDF(*(f"held_{name}" for name in target.columns))
     same_row = [F.equal_null(name, f"held_{name}") for name in target.columns]
-    return batch.join(broadcast_if_small(held, max_broadcast_bytes), same_row, "left_anti")
+    # Held rows are distinct, so adaptive execution can split a batch row's copies over as many tasks as it needs.
+    return batch.join(held, same_row, "left_anti")
 
 
 def within_weeks(time: str, weeks: Collection[int | None]) -> Column:

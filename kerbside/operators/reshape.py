@@ -1,4 +1,4 @@
-"""Turn many measures of one scan into report rows."""
+"""Turn many measures of one scan into report rows, and put frames together."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -24,6 +24,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def with_all_columns(rows: DataFrame, column_types: Iterable[tuple[str, str]]) -> DataFrame:
+    """Add as null those of the named and typed columns that ``rows`` lacks."""
+    lacking = {name: F.lit(None).cast(sql_type) for name, sql_type in column_types if name not in rows.columns}
+    return rows.withColumns(lacking) if lacking else rows
+
+
 def side_by_side(*single_rows: DataFrame) -> DataFrame:
     """One row with the columns of all the one-row frames."""
     rows = union_all(single_rows)

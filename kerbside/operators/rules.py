@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.config import TableSpec
-from kerbside.functions.parsing import quoted
 from kerbside.operators.reshape import aggregate_to_rows
 
 
@@ -68,8 +67,8 @@ def count_violations(rows: DataFrame, rules: Sequence[Rule], by: Sequence[str] =
 
 
 def _present(column: str) -> Rule:
-    return Rule(f"missing:{column}", f"{quoted(column)} IS NOT NULL")
+    return Rule(f"missing:{column}", f"{column} IS NOT NULL")
 
 
 def _and_present(condition: str, column: str) -> str:
-    return f"({condition}) AND {quoted(column)} IS NOT NULL"
+    return f"({condition}) AND {column} IS NOT NULL"

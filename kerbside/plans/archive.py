@@ -5,14 +5,15 @@ import dataclasses
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.config import TableSpec, table_specs, update_specs
-from kerbside.operators.conversion import convert, parsed_once
+from kerbside.operators.conversion import parsed_once, read_converted
 from kerbside.operators.dedupe import keep_least
 from kerbside.operators.enrichment import Lookups, enrich, prepare_lookups, with_zones
 from kerbside.operators.rules import valid_rows
+from kerbside.reports.trips import county_hours
 from kerbside.session import run_together, scratch_folder
-from kerbside.sources.files import export_files, read_source
+from kerbside.sources.files import export_files
 from kerbside.sources.warehouse import Warehouse
-from kerbside.tables import AIR_QUALITY, TRIPS, WEATHER, ZONES
+from kerbside.tables import AIR_QUALITY, TRIPS, WEATHER, WIDE_TRIPS, ZONES
 
 SOURCES = {TRIPS: "raw_trips", ZONES: "raw_zones", WEATHER: "raw_weather", AIR_QUALITY: "raw_air_quality"}
 UPDATES = {TRIPS: "trip_updates", WEATHER: "weather_updates", AIR_QUALITY: "air_quality_updates"}
@@ -39,8 +40,7 @@ class Archive:
         return self.read(SOURCES[table])
 
     def converted(self, table: str) -> DataFrame:
-        spec = self._in_place(self.specs[table], SOURCES[table])
-        return convert(read_source(self.spark, spec), spec)
+        return read_converted(self.spark, self._in_place(self.specs[table], SOURCES[table]))
 
     def valid(self, table: str) -> DataFrame:
         rows = self.converted(table)
@@ -52,12 +52,16 @@ class Archive:
     def converted_updates(self, table: str) -> DataFrame:
         """The table's update rows, each with the number of its drop."""
         spec = self._in_place(self.update_specs[table], UPDATES[table])
-        return convert(read_source(self.spark, spec), spec, keep=[DROP_NO])
+        return read_converted(self.spark, spec, keep=[DROP_NO])
 
     def located_trips(self) -> DataFrame:
         """Clean trips with their pickup zone and county."""
         return with_zones(self.clean(TRIPS), self.clean(ZONES))
 
+    def county_hours(self) -> DataFrame:
+        """Totals of the clean trips per hour and pickup county."""
+        return county_hours(self.clean(TRIPS), self.clean(ZONES))
+
     def lookups(self) -> Lookups:
         return prepare_lookups(self.clean(ZONES), self.clean(WEATHER), self.valid(AIR_QUALITY))
 
@@ -85,6 +89,12 @@ class Archive:
         run_together(self.spark, lambda name: warehouse.table(name).replace(self.clean(name), "load"), clean_tables)
         return warehouse
 
+    def warehouse_of_wide_trips(self) -> Warehouse:
+        """A scratch warehouse that holds only the wide table."""
+        warehouse = self.new_warehouse()
+        warehouse.table(WIDE_TRIPS).replace(self.wide_trips(), "enrich")
+        return warehouse
+
     def _as_delivered(self, spec: TableSpec, name: str) -> TableSpec:
         if spec.format == "parquet":
             return self._in_place(spec, name)

@@ -66,7 +66,8 @@ def clean_air_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every configured check of the four converted sources, passed or not."""
     archive = Archive(spark, data_dir)
-    return stack("table_name", {name: check_table(archive.converted(name), archive.specs[name]) for name in BASE_TABLES})
+    checks = {name: check_table(archive.converted(name), archive.specs[name]) for name in BASE_TABLES}
+    return stack("table_name", checks)
 
 
 def rule_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,9 +91,7 @@ def unreadable_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored quarantine: the trips that cleaning rejects, each with the rules it broke."""
     archive = Archive(spark, data_dir)
-    warehouse = archive.new_warehouse()
-    cleaning.store_with_quarantine(warehouse, archive.converted(TRIPS), archive.specs[TRIPS])
-    return cleaning.quarantine_of(warehouse, TRIPS).read()
+    return cleaning.store_with_quarantine(archive.new_warehouse(), archive.converted(TRIPS), archive.specs[TRIPS])
 
 
 def duplicate_trip_keys(spark: SparkSession, data_dir: str) -> DataFrame:

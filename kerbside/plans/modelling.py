@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.forecast import preparation
-from kerbside.forecast.features import KEYS, LABEL, WEATHER_INPUTS, split_features
-from kerbside.forecast.forest import predict, prediction_errors, train_forest
+from kerbside.forecast.features import KEYS, LABEL, split_features, summarize_features
+from kerbside.forecast.forest import train_forest
+from kerbside.forecast.scoring import predict, prediction_errors
 from kerbside.forecast.search import search_grid
 from kerbside.jobs import forecasting, updates
 from kerbside.operators.dedupe import clean_rows
-from kerbside.operators.profiling import quartile_summary
 from kerbside.plans.archive import Archive
 from kerbside.plans.updating import apply_updates
 from kerbside.sources.warehouse import Warehouse
@@ -25,7 +25,7 @@ def demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summarize_demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, range and quartiles of the numeric feature columns."""
-    return quartile_summary(demand_features(spark, data_dir), ["pu_hour", *WEATHER_INPUTS, LABEL])
+    return summarize_features(demand_features(spark, data_dir))
 
 
 def impute_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:

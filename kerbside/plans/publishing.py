@@ -8,20 +8,19 @@ from kerbside.operators.reshape import stack
 from kerbside.plans.archive import DROP_NO, UPDATES, Archive
 from kerbside.plans.updating import apply_updates
 from kerbside.reports import demand, flows
-from kerbside.reports.suite import county_hours
 from kerbside.reports.trips import hourly_totals
-from kerbside.tables import BASE_TABLES, TRIPS, WEATHER, WIDE_TRIPS, ZONES
+from kerbside.tables import BASE_TABLES, TRIPS, WEATHER, ZONES
 
 
 def daily_county_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per day and pickup county."""
-    return demand.daily_county_demand(_county_hours(Archive(spark, data_dir)))
+    return demand.daily_county_demand(Archive(spark, data_dir).county_hours())
 
 
 def weather_impact_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per active hour for each weather class and pickup county. Hours without weather are 'moderate'."""
     archive = Archive(spark, data_dir)
-    return demand.weather_impact_demand(with_weather(_county_hours(archive), archive.clean(WEATHER)))
+    return demand.weather_impact_demand(with_weather(archive.county_hours(), archive.clean(WEATHER)))
 
 
 def weekday_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,10 +37,7 @@ def county_trip_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the products from the stored wide table, with lineage columns; one row about each."""
-    archive = Archive(spark, data_dir)
-    warehouse = archive.new_warehouse()
-    warehouse.table(WIDE_TRIPS).replace(archive.wide_trips(), "enrich")
-    return products.publish_products(warehouse)
+    return products.publish_products(Archive(spark, data_dir).warehouse_of_wide_trips())
 
 
 def refresh_stale_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +57,7 @@ def daily_demand_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the delivered trips to the stored daily product; returns the counts that changed, late days included."""
     archive = Archive(spark, data_dir)
     warehouse = archive.new_warehouse()
-    products.store_product(warehouse, products.DAILY_DEMAND, _county_hours(archive))
+    products.store_product(warehouse, products.DAILY_DEMAND, archive.county_hours())
     return products.add_trips_to_daily_demand(
         warehouse,
         delivered=archive.converted_updates(TRIPS).drop(DROP_NO),
@@ -70,7 +66,3 @@ def daily_demand_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
         spec=archive.specs[TRIPS],
         delivery=UPDATES[TRIPS],
     )
-
-
-def _county_hours(archive: Archive) -> DataFrame:
-    return county_hours(archive.clean(TRIPS), archive.clean(ZONES))

@@ -19,7 +19,10 @@ _PRODUCTS = {
                {per_hour_rounded("count(*)", _ACTIVE_HOURS)} AS trips_per_hour
         FROM {{wide}} GROUP BY ALL HAVING pu_county IS NOT NULL""",
     ),
-    "weekday_demand": ("trips", "SELECT strftime(pu_datetime, '%a') AS day, count(*) AS trips FROM {wide} GROUP BY ALL"),
+    "weekday_demand": (
+        "trips",
+        "SELECT strftime(pu_datetime, '%a') AS day, count(*) AS trips FROM {wide} GROUP BY ALL",
+    ),
     "county_trip_flow": (
         "exits",
         """

@@ -10,7 +10,7 @@ from kerbside.operators.enrichment import with_air, with_weather
 from kerbside.operators.readings import first_reading_per_hour
 from kerbside.plans.archive import Archive
 from kerbside.reports import demand, flows, suite, trips
-from kerbside.tables import AIR_QUALITY, BASE_TABLES, TRIPS, WEATHER, ZONES
+from kerbside.tables import AIR_QUALITY, BASE_TABLES, TRIPS, WEATHER, WIDE_TRIPS, ZONES
 
 
 def trips_per_county(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,18 +46,18 @@ def one_zone_monthly_trips(spark: SparkSession, data_dir: str, zone: str = "Tess
 
 def weekday_hour_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per weekday and hour of day, which shows the peaks."""
-    return trips.weekday_hour_trips(Archive(spark, data_dir).clean(TRIPS))
+    return demand.weekday_hour_trips(trips.hourly_totals(Archive(spark, data_dir).clean(TRIPS)))
 
 
 def month_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per calendar month."""
-    return trips.month_trips(Archive(spark, data_dir).clean(TRIPS))
+    return demand.month_trips(trips.hourly_totals(Archive(spark, data_dir).clean(TRIPS)))
 
 
 def wet_dry_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and mean distance of trips in wet and in dry hours."""
     archive = Archive(spark, data_dir)
-    return suite.wet_dry_trips(archive.clean(TRIPS), archive.clean(WEATHER))
+    return demand.wet_dry_trips(with_weather(trips.hourly_totals(archive.clean(TRIPS)), archive.clean(WEATHER)))
 
 
 def precipitation_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,21 +76,20 @@ def precipitation_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_demand_observed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per active hour for each county and weather class, counting only hours with an observation."""
     archive = Archive(spark, data_dir)
-    return suite.weather_demand_observed_hours(archive.clean(TRIPS), archive.clean(ZONES), archive.clean(WEATHER))
+    return suite.weather_demand_observed_hours(archive.county_hours(), archive.clean(WEATHER))
 
 
 def trips_per_air_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per air-quality value as the wide table has it: each hour's first reading, where there is one."""
     archive = Archive(spark, data_dir)
-    hours = suite.county_hours(archive.clean(TRIPS), archive.clean(ZONES))
-    measured = with_air(hours, first_reading_per_hour(archive.valid(AIR_QUALITY))).where("measurement IS NOT NULL")
-    return demand.trips_per_measurement(measured)
+    hours = with_air(archive.county_hours(), first_reading_per_hour(archive.valid(AIR_QUALITY)))
+    return demand.trips_per_known_measurement(hours)
 
 
 def trips_per_last_air_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per air-quality value going by each hour's last reading, the unknown value included."""
     archive = Archive(spark, data_dir)
-    return suite.trips_per_last_air_reading(archive.clean(TRIPS), archive.clean(ZONES), archive.valid(AIR_QUALITY))
+    return suite.trips_per_last_air_reading(archive.county_hours(), archive.valid(AIR_QUALITY))
 
 
 def demand_query_suite(spark: SparkSession, data_dir: str, by_date: bool = False) -> DataFrame:
@@ -103,8 +102,12 @@ def demand_query_suite(spark: SparkSession, data_dir: str, by_date: bool = False
     return suite.answer_all(base)
 
 
+def wide_table_query_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six standard questions as analysts ask them of the stored wide table, without any join."""
+    return suite.answer_from_wide_table(Archive(spark, data_dir).warehouse_of_wide_trips().read(WIDE_TRIPS))
+
+
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where taxis gather when they follow the observed trips again and again."""
     archive = Archive(spark, data_dir)
-    scores = flows.rank_locations(flows.route_totals(archive.clean(TRIPS)))
-    return scores.join(archive.clean(ZONES), "location_id", "left").select("location_id", "zone", "county", "score")
+    return flows.rank_zones(archive.clean(TRIPS), archive.clean(ZONES))

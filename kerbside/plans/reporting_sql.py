@@ -1,6 +1,7 @@
 """What the reporting plans return, in DuckDB's SQL."""
 
 from kerbside.plans.archive_sql import WEATHER_CLASS, per_hour_rounded, union_of, with_stages
+from kerbside.plans.publishing_sql import WEATHER_IMPACT_DEMAND_SQL
 
 _WITH_WEATHER = "JOIN clean_weather ON datetime = date_trunc('hour', pu_datetime)"
 _COUNT_AND_DISTANCE = "count(*) AS cnt, avg(trip_distance) AS avg_trip_distance"
@@ -65,6 +66,18 @@ TRIPS_PER_AIR_READING_SQL = with_stages(
     "SELECT measurement, count(*) AS trips FROM wide_trips WHERE measurement IS NOT NULL GROUP BY ALL"
 )
 
+WIDE_TABLE_QUERY_SUITE_SQL = union_of(
+    f"SELECT '{name}' AS query_name, * FROM ({question})"
+    for name, question in {
+        "zone_month_trips": ZONE_MONTH_TRIPS_SQL,
+        "wet_dry_trips": WET_DRY_TRIPS_SQL,
+        "trips_per_air_reading": TRIPS_PER_AIR_READING_SQL,
+        "weather_impact_demand": WEATHER_IMPACT_DEMAND_SQL,
+        "weekday_hour_trips": WEEKDAY_HOUR_TRIPS_SQL,
+        "month_trips": with_stages(_QUESTIONS["month_trips"]),
+    }.items()
+)
+
 ZONE_FLOW_RANK_SQL = with_stages("""
     WITH RECURSIVE
     places AS (SELECT pu_location_id AS location_id FROM clean_trips UNION SELECT do_location_id FROM clean_trips),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.jobs import layouts, tuning
 from kerbside.plans.archive import Archive
+from kerbside.session import run_together
 from kerbside.sources.warehouse import Warehouse
 from kerbside.tables import BASE_TABLES, TRIPS, ZONES
 
@@ -50,7 +51,7 @@ def reports_across_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 def layout_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean seconds of five runs of each standard question, on the plain and the date-partitioned trips."""
     warehouse = Archive(spark, data_dir).new_warehouse(*BASE_TABLES)
-    layouts.partition_by_date(warehouse, warehouse.read(TRIPS))
+    layouts.store_copy(warehouse, layouts.BY_DATE)
     return tuning.benchmark_layouts(warehouse)
 
 
@@ -59,6 +60,11 @@ def join_and_cache_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.benchmark_joins_and_cache(Archive(spark, data_dir).new_warehouse(*BASE_TABLES))
 
 
+def adaptive_execution_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds of each standard question with adaptive execution off and on, when every join shuffles."""
+    return tuning.benchmark_adaptive_execution(Archive(spark, data_dir).new_warehouse(*BASE_TABLES))
+
+
 def scan_shuffle_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean seconds of five runs of the zone and month report, for each input split size and shuffle width."""
     return tuning.sweep_scan_and_shuffle(Archive(spark, data_dir).new_warehouse(TRIPS, ZONES))
@@ -66,6 +72,5 @@ def scan_shuffle_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_all_layouts(archive: Archive) -> Warehouse:
     warehouse = archive.new_warehouse(TRIPS, ZONES)
-    layouts.partition_by_date(warehouse, warehouse.read(TRIPS))
-    layouts.partition_by_county(warehouse, warehouse.read(TRIPS), warehouse.read(ZONES))
+    run_together(archive.spark, lambda layout: layouts.store_copy(warehouse, layout), layouts.COPIES)
     return warehouse

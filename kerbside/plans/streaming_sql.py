@@ -1,6 +1,6 @@
 """What the streaming plans return, in DuckDB's SQL."""
 
-from kerbside.plans.archive_sql import TRIP_RULES, invalid, wide, with_stages
+from kerbside.plans.archive_sql import AIR_RULES, TRIP_RULES, invalid, wide, with_stages
 
 STREAM_TRIP_UPDATES_SQL = with_stages("FROM clean_trips UNION ALL SELECT DISTINCT * FROM inserted_trips")
 
@@ -11,3 +11,8 @@ STREAM_ENRICH_TRIPS_SQL = with_stages(
 STREAM_HOURLY_COUNTY_DEMAND_SQL = with_stages("""
     SELECT date_trunc('hour', pu_datetime) AS hour_start, pu_county, count(*) AS demand
     FROM located_trips WHERE pu_datetime IS NOT NULL AND pu_county IS NOT NULL GROUP BY ALL""")
+
+STREAM_COUNTY_AIR_READINGS_SQL = with_stages(f"""
+    SELECT county, date_trunc('hour', datetime) AS hour_start, min(datetime) AS reading_time,
+           first(measurement ORDER BY datetime, measurement) AS measurement, count(*) AS readings
+    FROM (FROM typed_air UNION ALL BY NAME FROM batch_air) WHERE NOT {invalid(AIR_RULES)} GROUP BY ALL""")

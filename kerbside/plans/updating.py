@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.jobs import build, cleaning, ledgers, updates
-from kerbside.operators.reshape import stack
+from kerbside.operators.reshape import stack, with_all_columns
 from kerbside.operators.rules import count_violations, reported_rules
 from kerbside.plans.archive import DROP_NO, Archive
 from kerbside.session import run_together
@@ -48,8 +48,9 @@ def load_weather_drops_in_order(spark: SparkSession, data_dir: str) -> DataFrame
     """The stored weather after loading drop by drop; the first adds ``humidity``, which later ones compare."""
     archive = Archive(spark, data_dir)
     warehouse = archive.new_warehouse(WEATHER)
-    updates.load_drops(warehouse, archive.deliver_drops(WEATHER))
-    return warehouse.read(WEATHER)
+    spec = archive.deliver_drops(WEATHER)
+    updates.load_drops(warehouse, spec)
+    return with_all_columns(warehouse.read(WEATHER), spec.column_types)
 
 
 def resume_trip_loads(spark: SparkSession, data_dir: str) -> DataFrame:

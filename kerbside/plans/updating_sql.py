@@ -13,7 +13,11 @@ from kerbside.plans.archive_sql import (
 )
 
 # Per table: the ending of its stages' names, and its rules.
-_TABLES = {"taxi_trips": ("trips", TRIP_RULES), "weather": ("weather", WEATHER_RULES), "air_quality": ("air", AIR_RULES)}
+_TABLES = {
+    "taxi_trips": ("trips", TRIP_RULES),
+    "weather": ("weather", WEATHER_RULES),
+    "air_quality": ("air", AIR_RULES),
+}
 _WARNINGS = {"taxi_trips": {"missing:pu_datetime": "pu_datetime IS NULL", "missing:do_datetime": "do_datetime IS NULL"}}
 
 MERGE_TRIP_UPDATES_SQL = with_stages("FROM merged_trips")

@@ -1,4 +1,4 @@
-"""Demand by day, weather and air quality.
+"""Demand by time, weather and air quality.
 
 Each report sums ``hourly_totals`` that carry the county, weather or air columns it speaks of.
 """
@@ -24,6 +24,21 @@ def weekday_demand(hours: DataFrame) -> DataFrame:
     return hours.groupBy(clock.weekday_name("hour_start").alias("day")).agg(F.sum("trips").alias("trips"))
 
 
+def weekday_hour_trips(hours: DataFrame) -> DataFrame:
+    """Trips per weekday and hour of day; days alphabetically, each day's busiest hour first."""
+    return (
+        hours.groupBy(clock.weekday_name("hour_start").alias("day"), clock.hour_of_day("hour_start").alias("hour"))
+        .agg(F.sum("trips").alias("trips"))
+        .orderBy("day", F.desc("trips"))
+    )
+
+
+def month_trips(hours: DataFrame) -> DataFrame:
+    """Trips per month name, alphabetically, all years together."""
+    month = F.monthname(clock.calendar_date("hour_start")).alias("month")
+    return hours.groupBy(month).agg(F.sum("trips").alias("trips")).orderBy("month")
+
+
 def weather_impact_demand(hours: DataFrame) -> DataFrame:
     """Per weather class and known pickup county: trips, hours in which any started, and their ratio."""
     return (
@@ -68,6 +83,11 @@ def trips_per_measurement(hours: DataFrame) -> DataFrame:
     )
 
 
+def trips_per_known_measurement(hours: DataFrame) -> DataFrame:
+    """Trips per air-quality value, leaving out those without one."""
+    return trips_per_measurement(hours.where("measurement IS NOT NULL"))
+
+
 def _count_and_distance(hours: DataFrame, group: Column) -> DataFrame:
     return hours.groupBy(group).agg(
         F.sum("trips").alias("cnt"),

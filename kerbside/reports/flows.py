@@ -33,6 +33,12 @@ def county_trip_flow(totals: DataFrame) -> DataFrame:
     )
 
 
+def rank_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """The score of every location at either end of a trip, with its zone and county where they are known."""
+    scores = rank_locations(route_totals(trips))
+    return scores.join(zones, "location_id", "left").select("location_id", "zone", "county", "score")
+
+
 def rank_locations(routes: DataFrame, steps: int = RANK_STEPS, damping: float = DAMPING) -> DataFrame:
     """PageRank over ``route_totals``: the share of taxis at each location after following trips ``steps`` times.
 

@@ -1,48 +1,68 @@
-"""The six standard demand questions, answered from the base tables."""
+"""The six standard demand questions, answered from the base tables or from the wide table."""
 
-from collections.abc import Callable
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from kerbside.functions.weather import CLASS_INPUTS
 from kerbside.operators.enrichment import BaseTables, with_air, with_weather, with_zones
 from kerbside.operators.readings import last_reading_per_hour
 from kerbside.operators.reshape import stack
 from kerbside.reports import demand
-from kerbside.reports.trips import hourly_totals, month_trips, weekday_hour_trips, zone_month_trips
+from kerbside.reports.trips import county_hours, hourly_totals, zone_month_trips
+from kerbside.session import materialize
 
+WITHOUT_JOIN = ("weekday_hour_trips", "month_trips")
 
-def wet_dry_trips(trips: DataFrame, weather: DataFrame) -> DataFrame:
-    """Number and mean distance of trips in wet hours and in all others."""
-    return demand.wet_dry_trips(with_weather(hourly_totals(trips), weather))
 
-
-def trips_per_last_air_reading(trips: DataFrame, zones: DataFrame, air: DataFrame) -> DataFrame:
+def trips_per_last_air_reading(hours: DataFrame, air: DataFrame) -> DataFrame:
     """Trips per air-quality value, going by each hour's last reading in the country."""
-    return demand.trips_per_measurement(with_air(county_hours(trips, zones), last_reading_per_hour(air)))
+    return demand.trips_per_measurement(with_air(hours, last_reading_per_hour(air)))
 
 
-def weather_demand_observed_hours(trips: DataFrame, zones: DataFrame, weather: DataFrame) -> DataFrame:
+def weather_demand_observed_hours(hours: DataFrame, weather: DataFrame) -> DataFrame:
     """Trips per active hour by county and weather class, leaving out hours without an observation."""
-    return demand.weather_demand_ranking(with_weather(county_hours(trips, zones), weather, how="inner"))
+    return demand.weather_demand_ranking(with_weather(hours, weather, how="inner"))
+
 
+def answer_each(base: BaseTables) -> dict[str, DataFrame]:
+    """The answers by name, each with a scan of its own that reads no more than it needs."""
+    return _answers(base, hourly_totals(base.trips), county_hours(base.trips, base.zones))
 
-def county_hours(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """``hourly_totals`` per pickup county."""
-    return hourly_totals(with_zones(trips, zones), "pu_county")
 
+def answer_all(base: BaseTables) -> DataFrame:
+    """The rows of all six answers, named in ``query_name``. Five of them share one scan of the trips."""
+    hours = materialize(county_hours(base.trips, base.zones))
+    return _together(_answers(base, hours, hours))
 
-QUESTIONS: dict[str, Callable[[BaseTables], DataFrame]] = {
-    "zone_month_trips": lambda base: zone_month_trips(with_zones(base.trips, base.zones)),
-    "wet_dry_trips": lambda base: wet_dry_trips(base.trips, base.weather),
-    "trips_per_last_air_reading": lambda base: trips_per_last_air_reading(base.trips, base.zones, base.air),
-    "weather_demand_observed_hours": lambda base: weather_demand_observed_hours(
-        base.trips, base.zones, base.weather
-    ),
-    "weekday_hour_trips": lambda base: weekday_hour_trips(base.trips),
-    "month_trips": lambda base: month_trips(base.trips).withColumnRenamed("month", "month_name"),
-}
 
+def answer_from_wide_table(wide: DataFrame) -> DataFrame:
+    """Like ``answer_all``, but the wide table has each hour's first air reading, and hours without weather."""
+    hours = materialize(hourly_totals(wide, "pu_county", "measurement", *CLASS_INPUTS))
+    return _together(
+        {
+            "zone_month_trips": zone_month_trips(wide),
+            "wet_dry_trips": demand.wet_dry_trips(hours),
+            "trips_per_air_reading": demand.trips_per_known_measurement(hours),
+            "weather_impact_demand": demand.weather_impact_demand(hours),
+            "weekday_hour_trips": demand.weekday_hour_trips(hours),
+            "month_trips": demand.month_trips(hours),
+        }
+    )
 
-def answer_all(base: BaseTables) -> DataFrame:
-    """The rows of all six answers, named in ``query_name``; each row fills only its own question's columns."""
-    return stack("query_name", {name: question(base) for name, question in QUESTIONS.items()})
+
+def _answers(base: BaseTables, hours: DataFrame, hours_per_county: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "zone_month_trips": zone_month_trips(with_zones(base.trips, base.zones)),
+        "wet_dry_trips": demand.wet_dry_trips(with_weather(hours, base.weather)),
+        "trips_per_last_air_reading": trips_per_last_air_reading(hours_per_county, base.air),
+        "weather_demand_observed_hours": weather_demand_observed_hours(hours_per_county, base.weather),
+        "weekday_hour_trips": demand.weekday_hour_trips(hours),
+        "month_trips": demand.month_trips(hours),
+    }
+
+
+def _together(answers: Mapping[str, DataFrame]) -> DataFrame:
+    """Each row fills only its own question's columns. Months have a number in one answer and a name in another."""
+    named_months = answers["month_trips"].withColumnRenamed("month", "month_name")
+    return stack("query_name", {**answers, "month_trips": named_months})

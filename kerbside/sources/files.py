@@ -22,13 +22,17 @@ CSV_WRITING = {**CSV_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingW
 CSV_ROWS_PER_FILE = 200_000
 
 
-def read_source(spark: SparkSession, spec: TableSpec) -> DataFrame:
+def read_as_delivered(spark: SparkSession, spec: TableSpec, schema: StructType | None = None) -> DataFrame:
     """All rows of the spec's file, folder or glob, unconverted. CSV fields are text."""
-    reader = spark.read.format(spec.format).options(**_reading_options(spec))
-    rows = reader.load(spec.source)
-    # Asked for instants, the Parquet reader takes zone-less times as UTC, which spares converting each row.
+    return spark.read.load(spec.source, spec.format, schema, **_reading_options(spec))
+
+
+def read_source(spark: SparkSession, spec: TableSpec) -> DataFrame:
+    """The rows as delivered, but with times that have no zone taken as UTC."""
+    rows = read_as_delivered(spark, spec)
+    # Asked for instants, the Parquet reader does that by itself, which spares converting each row.
     fields = [StructField(f.name, TimestampType()) if f.dataType == TimestampNTZType() else f for f in rows.schema]
-    return rows if fields == rows.schema.fields else reader.schema(StructType(fields)).load(spec.source)
+    return rows if fields == rows.schema.fields else read_as_delivered(spark, spec, StructType(fields))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

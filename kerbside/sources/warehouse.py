@@ -90,6 +90,9 @@ class Table:
         record = self._log.latest()
         return record is not None and record["operation"] != DROPPED
 
+    def is_empty(self) -> bool:
+        return self.commit().rows_after == 0
+
     def commit(self, version: int | None = None) -> Commit:
         """The current commit, or that of an earlier version."""
         record = self._log.latest() if version is None else self._log.get(version)

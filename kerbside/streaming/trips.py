@@ -8,7 +8,7 @@ from kerbside.config import TableSpec
 from kerbside.functions.clock import hour_start, month_start
 from kerbside.jobs.cleaning import quarantine_of
 from kerbside.jobs.ledgers import log_loads
-from kerbside.jobs.totals import add_to_totals, partition_sizes
+from kerbside.jobs.totals import add_to_totals, partition_values
 from kerbside.jobs.updates import merge_batch
 from kerbside.operators.dedupe import clean_rows
 from kerbside.operators.enrichment import Lookups, enrich, with_zones
@@ -89,12 +89,13 @@ def stream_hourly_demand(
 
 def _append_unseen(batch: MicroBatch, table: Table, trips: DataFrame, spec: TableSpec) -> None:
     """Append those of ``trips``, one per key, whose key the table does not have."""
-    if batch.is_in(table):
-        return
-    with cached(_with_month(trips)) as trips:
-        months = partition_sizes(trips, MONTH)
-        known = table.read(partitions=months).select(*spec.primary_keys)
-        batch.append_once(table, new_rows(trips, known, sum(months.values())))
+    trips = _with_month(trips)
+    if table.is_empty():
+        batch.append_once(table, trips)
+    elif not batch.is_in(table):
+        with cached(trips):
+            known = table.read(partitions=partition_values(trips, MONTH)).select(*spec.primary_keys)
+            batch.append_once(table, new_rows(trips, known))
 
 
 def _with_month(trips: DataFrame) -> DataFrame:

@@ -1,14 +1,38 @@
-"""Compare Spark's results with DuckDB's."""
+"""Compare results with each other and with DuckDB's."""
 
+from collections import Counter
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import DataFrame
 
 
+def bag(rows: DataFrame) -> Counter:
+    """How often each row occurs."""
+    return Counter(map(tuple, rows.collect()))
+
+
+def stands_near(value, values, share: float, tolerance: float) -> bool:
+    """Whether ``value`` has a place among the sorted values within ``tolerance`` of the ``share``-th."""
+    places = [place for place, each in enumerate(sorted(values), start=1) if each == value]
+    return any(abs(place - share * len(values)) <= tolerance * len(values) + 1 for place in places)
+
+
+def assert_summarizes(summary, values) -> None:
+    """The summary row has the exact count, moments and range of the values that aren't null, and their quartiles."""
+    values = [float(value) for value in values if value is not None]
+    assert summary.value_count == len(values)
+    assert (summary.min_value, summary.max_value) == (min(values, default=None), max(values, default=None))
+    assert summary.mean == (pytest.approx(np.mean(values)) if values else None)
+    assert summary.stddev == (pytest.approx(np.std(values, ddof=1)) if len(values) > 1 else None)
+    for share, quartile in [(0.25, summary.p25), (0.5, summary.p50), (0.75, summary.p75)]:
+        assert stands_near(quartile, values, share, 0.001) if values else quartile is None
+
+
 def run_sql(archive: str, query: str) -> pa.Table:
     """The query's result, with each of the archive's tables as a view."""
     with duckdb.connect() as connection:
@@ -19,8 +43,12 @@ def run_sql(archive: str, query: str) -> pa.Table:
 
 
 def assert_matches_sql(result: DataFrame, archive: str, query: str) -> None:
+    assert_same_table(result.toArrow(), run_sql(archive, query))
+
+
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows, in any order. Doubles may differ by the order of their additions."""
-    actual, expected = _canonical(result.toArrow()), _canonical(run_sql(archive, query))
+    actual, expected = _canonical(actual), _canonical(expected)
     assert actual.schema == expected.schema, f"{actual.schema}\n--- expected:\n{expected.schema}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, expected {expected.num_rows}"
     for name, got, wanted in zip(actual.column_names, actual.columns, expected.columns, strict=True):
