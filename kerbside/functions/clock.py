@@ -5,7 +5,7 @@ The warehouse keeps local clock readings as if they were UTC. Spark's ``date_tru
 gives the same answer in every session and spares a zone lookup per row.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
@@ -14,6 +14,11 @@ SECONDS_PER_DAY = 86_400
 SECONDS_PER_WEEK = 604_800
 
 
+def time_column(rows: DataFrame) -> str | None:
+    """The name of the first timestamp column, by which a table's files are arranged and searched."""
+    return next((name for name, sql_type in rows.dtypes if sql_type == "timestamp"), None)
+
+
 def hour_start(time: Column | str) -> Column:
     """The timestamp with its minutes and seconds cut off."""
     return F.timestamp_seconds(_epoch_hour(time) * SECONDS_PER_HOUR)

@@ -14,7 +14,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import SECONDS_PER_WEEK, epoch_week
+from kerbside.functions.clock import SECONDS_PER_WEEK, epoch_week, time_column
 from kerbside.operators.broadcast import BROADCAST_BYTES, WORD_BYTES
 from kerbside.operators.reshape import with_all_columns
 
@@ -61,7 +61,7 @@ def _covering_ranges(numbers: Sequence[int]) -> list[tuple[int, int]]:
 
 def _in_same_weeks(target: DataFrame, batch: DataFrame) -> tuple[DataFrame, int]:
     """The target narrowed by its first timestamp column, if it has one, and the batch's row count."""
-    time = next((name for name, sql_type in target.dtypes if sql_type == "timestamp"), None)
+    time = time_column(target)
     if time is None:
         return target, batch.count()
     rows_per_week = dict(batch.groupBy(epoch_week(time)).count().collect())

@@ -11,10 +11,10 @@ from kerbside.functions.draws import DEFAULT_SEED, uniform
 def sample_file_rows(scan: DataFrame, fraction: float, seed: int = DEFAULT_SEED) -> DataFrame:
     """Take each row of a Parquet scan with probability ``fraction``.
 
-    The draw hangs on the row's content and its place in its file. So copies of a row are drawn separately,
-    and neither the split size nor the number of executors changes the sample.
+    The draw hangs on the row's file and its place there. So copies of a row are drawn separately, and neither
+    the split size nor the number of executors changes the sample.
     """
-    identity = ("_metadata.file_name", "_metadata.row_index", "*")
+    identity = ("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
     return scan.where(uniform(seed, "sample", *identity) < fraction)
 
 

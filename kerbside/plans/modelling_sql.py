@@ -11,6 +11,12 @@ _FEATURES = """
 
 DEMAND_FEATURES_SQL = with_stages(_FEATURES)
 
+# What a model learns from once the updates are in the wide table.
+UPDATED_HOURLY_DEMAND_SQL = with_stages("""
+    SELECT CAST(pu_datetime AS DATE) AS pu_date, CAST(hour(pu_datetime) AS INTEGER) AS pu_hour, pu_county,
+           count(*) AS demand
+    FROM updated_wide_trips GROUP BY ALL""")
+
 # The row of weight 0 makes the null category appear even where no feature row has it.
 _CATEGORY_COUNTS = union_of(
     f"""

@@ -41,13 +41,13 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
 
 
 def watch_source(spark: SparkSession, spec: TableSpec, files_per_batch: int) -> DataFrame:
-    """The spec's files as a stream, with the declared schema."""
+    """The spec's files as a stream, those in subfolders included, with the declared schema."""
     if spec.source_schema is None:
         raise ValueError(f"{spec.name}: a streamed source must declare its source_fields")
     return (
         spark.readStream.format(spec.format)
         .schema(spec.source_schema)
-        .options(**_reading_options(spec), maxFilesPerTrigger=files_per_batch)
+        .options(**_reading_options(spec), maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
         # By default Spark overlooks a file that is a week older than the newest it has seen.
         .option("maxFileAge", "36500d")
         .load(_as_glob(spec.source))

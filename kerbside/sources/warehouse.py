@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from kerbside.functions.clock import epoch_week, time_column
 from kerbside.session import WRITE_SETTINGS, session_settings
 from kerbside.sources.files import bundled_listing, list_files
 from kerbside.sources.storage import FileSystem, VersionedFolder, VersionLog
@@ -125,8 +126,8 @@ class Table:
         return self.spark.read.schema(HISTORY_SCHEMA).json(self._log.folder)
 
     def data_files(self) -> DataFrame:
-        """One row per current data file, with its length."""
-        return list_files(self.spark, self._paths(self.commit().folders))
+        """One row per current data file, with its length. A dropped table has none."""
+        return list_files(self.spark, self._paths(self.commit().folders if self.exists() else ()))
 
     def retired_files(self) -> DataFrame:
         """The data files that only earlier versions or unfinished writes have, for a retention job to remove."""
@@ -241,8 +242,7 @@ class Table:
         # Named like a partition, so that one scan can read the partitions of many writes.
         folder = f"write_id=w{uuid.uuid4().hex}"
         if partition_by:
-            # Rebalancing gathers a small partition value in one file and splits a hot one over many tasks.
-            rows = rows.hint("rebalance", partition_by)
+            rows = _arranged_for_files(rows, partition_by)
         # Observed in the writing stage, where a retried task is counted once.
         written = Observation()
         with session_settings(rows.sparkSession, PARTITIONED_WRITE_SETTINGS if partition_by else WRITE_SETTINGS):
@@ -299,6 +299,14 @@ class Warehouse:
             table.read().createOrReplaceTempView(table.name)
 
 
+def _arranged_for_files(rows: DataFrame, partition_by: str) -> DataFrame:
+    """Gather each week of a partition in one file. Rebalancing splits a week that is still too large for a task."""
+    time = time_column(rows)
+    if time is None:
+        return rows.hint("rebalance", partition_by)
+    return rows.withColumn("_week", epoch_week(time)).hint("rebalance", partition_by, "_week").drop("_week")
+
+
 def _next_commit(
     base: Commit,
     operation: str,
