@@ -1,15 +1,21 @@
-"""The reports that a built warehouse can answer, by name. None of them changes a table's rows."""
+"""The reports on a built warehouse and the profiles of a source, by name. None of them changes a table's rows."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from kerbside.config import TableSpec
 from kerbside.forecast.features import summarize_features
+from kerbside.functions.clock import time_column
 from kerbside.functions.weather import CLASS_INPUTS
 from kerbside.jobs import layouts, ledgers
 from kerbside.jobs.build import read_base_tables
 from kerbside.jobs.forecasting import FEATURES
-from kerbside.reports import demand, flows, monitoring, storage, suite, trips
+from kerbside.operators import profiling
+from kerbside.operators.conversion import conversion_losses, convert
+from kerbside.operators.dedupe import repeated_keys
+from kerbside.operators.rules import cleaning_rules, count_violations, valid_rows
+from kerbside.reports import demand, flows, monitoring, sources, storage, suite, trips
 from kerbside.reports.reconciliation import reconcile
 from kerbside.sources.warehouse import Warehouse
 from kerbside.tables import TRIPS, WIDE_TRIPS, ZONES
@@ -25,6 +31,14 @@ def _of_hourly_totals(report: Callable[[DataFrame], DataFrame], *by: str) -> Rep
     return lambda warehouse: report(trips.hourly_totals(warehouse.read(WIDE_TRIPS), *by))
 
 
+def _time_coverage(raw: DataFrame, spec: TableSpec) -> DataFrame:
+    rows = convert(raw, spec)
+    time = time_column(rows)
+    if time is None:
+        raise ValueError(f"{spec.name} has no timestamp column")
+    return profiling.time_coverage(rows, time)
+
+
 REPORTS: dict[str, Report] = {
     "trips_per_county": _of_wide_table(trips.trips_per_county),
     "mean_fare_per_county": _of_wide_table(trips.mean_fare_per_county),
@@ -52,3 +66,15 @@ REPORTS: dict[str, Report] = {
     "layout_storage": layouts.compare_storage,
     "layout_answers": lambda warehouse: layouts.compare_reports(warehouse, warehouse.read(ZONES)),
 }
+
+# Each takes a source's unconverted rows and its configuration.
+PROFILES: dict[str, Callable[[DataFrame, TableSpec], DataFrame]] = {
+    "decimals": lambda raw, spec: sources.profile_decimals(raw, spec.name),
+    "categories": lambda raw, spec: sources.profile_categories(raw, spec.name),
+    "distinct_values": lambda raw, _: profiling.distinct_estimates(raw),
+    "types": lambda raw, _: profiling.infer_column_types(raw),
+    "time_coverage": _time_coverage,
+    "unreadable_values": conversion_losses,
+    "rule_violations": lambda raw, spec: count_violations(convert(raw, spec), cleaning_rules(spec)),
+    "repeated_keys": lambda raw, spec: repeated_keys(valid_rows(convert(raw, spec), spec), spec.primary_keys),
+}

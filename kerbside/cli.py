@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbside.catalogue import REPORTS
+from kerbside.catalogue import PROFILES, REPORTS
 from kerbside.config import SHIPPED_CONFIGS, TableSpec, table_specs, update_specs
 from kerbside.forecast.features import split_features
 from kerbside.forecast.forest import DEFAULT_FOREST, ForestSettings
@@ -22,7 +22,7 @@ from kerbside.jobs import batches, build, cleaning, forecasting, layouts, ledger
 from kerbside.operators.conversion import read_converted
 from kerbside.operators.dedupe import clean_rows
 from kerbside.session import build_session, run_together
-from kerbside.sources.files import export_files
+from kerbside.sources.files import export_files, read_source
 from kerbside.sources.warehouse import Warehouse
 from kerbside.streaming import air as air_streams
 from kerbside.streaming import trips as trip_streams
@@ -70,6 +70,12 @@ BENCHMARKS = {
 }
 
 
+def run_profile(site: Site, options: Options) -> DataFrame:
+    """Describe a source as it was delivered, before anything is loaded."""
+    spec = site.sources[options.table]
+    return PROFILES[options.name](read_source(site.warehouse.spark, spec), spec)
+
+
 def run_build(site: Site, _: Options) -> DataFrame:
     """Load, validate, clean and store all sources, then build the wide trip table."""
     return build.build_warehouse(site.warehouse, site.sources.values())
@@ -107,6 +113,12 @@ def run_enrich(site: Site, _: Options) -> DataFrame:
     return ledgers.commit_history(site.warehouse, [WIDE_TRIPS])
 
 
+def run_validate_updates(site: Site, options: Options) -> DataFrame:
+    """Check a table's update folder by the table's rules, without loading it."""
+    spec = site.updates[options.table]
+    return updates.validate_batch(read_converted(site.warehouse.spark, spec), spec)
+
+
 def run_update(site: Site, options: Options) -> DataFrame:
     """Merge every update folder, version the schemas and log each load."""
     specs = site.updates.values()
@@ -137,6 +149,11 @@ def run_partition(site: Site, options: Options) -> None:
     (layouts.drop_copy if options.drop else layouts.store_copy)(site.warehouse, options.layout)
 
 
+def run_compact(site: Site, options: Options) -> None:
+    """Rewrite the many small files that streams and merges have added to a table as a few large ones."""
+    site.warehouse.table(options.table).compact()
+
+
 def run_report(site: Site, options: Options) -> DataFrame:
     """Answer a standard question about the trips or about the warehouse itself."""
     return REPORTS[options.name](site.warehouse)
@@ -203,6 +220,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--show", type=int, default=50, metavar="ROWS", help="how many result rows to print")
     parser.add_argument("--export", metavar="FOLDER", help="write the whole result to this new folder instead")
     parser.add_argument("--format", choices=("csv", "parquet"), default="csv", help="of the exported files")
+    parser.add_argument("--files", type=int, help="how many files to export; by default one per task")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def add(name: str, command: Command) -> argparse.ArgumentParser:
@@ -210,6 +228,9 @@ def build_parser() -> argparse.ArgumentParser:
         options.set_defaults(run=command)
         return options
 
+    profile = add("profile", run_profile)
+    profile.add_argument("table")
+    profile.add_argument("name", choices=PROFILES)
     add("build", run_build)
     ingest = add("ingest", run_ingest)
     ingest.add_argument("--change-schema", action="store_true", help="accept other columns than the stored ones")
@@ -218,6 +239,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("quarantine", run_quarantine).add_argument("table")
     add("enrich", run_enrich)
 
+    add("validate-updates", run_validate_updates).add_argument("table")
     update = add("update", run_update)
     update.add_argument("--only-valid", action="store_true", help="leave out rows that break a cleaning rule")
     update.add_argument("--rehearsal", action="store_true", help="load the synthesized batches, not the deliveries")
@@ -228,6 +250,7 @@ def build_parser() -> argparse.ArgumentParser:
     partition = add("partition", run_partition)
     partition.add_argument("layout", choices=layouts.COPIES)
     partition.add_argument("--drop", action="store_true")
+    add("compact", run_compact).add_argument("table")
 
     add("report", run_report).add_argument("name", choices=REPORTS)
     days = add("days", run_days)
@@ -267,7 +290,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     started = time.perf_counter()
     result = options.run(site, options)
     if result is not None and options.export:
-        export_files(result, options.export, options.format)
+        export_files(result, options.export, options.format, files=options.files)
     elif result is not None:
         result.show(options.show, truncate=False)
     log.info("%s took %.1f seconds", options.command, time.perf_counter() - started)

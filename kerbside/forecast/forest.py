@@ -9,10 +9,12 @@ import dataclasses
 import random
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.forecast.features import KEYS, LABEL
@@ -22,6 +24,8 @@ from kerbside.session import materialize, run_together
 from kerbside.sources.storage import FileSystem
 
 TREES_PER_GROVE = 10
+# From fewer rows a tree might draw none at all and predict 0, so every tree then learns from them all.
+MIN_ROWS_TO_RESAMPLE = 25
 
 # Each tree's sample follows the partitions, so their number depends on the rows and not on the cluster.
 MIN_TRAINING_PARTITIONS = 2
@@ -53,17 +57,16 @@ class DemandModel:
     groves: Sequence[RandomForestRegressionModel]
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write every part, in Spark ML's format, below a new folder."""
-        parts = {f"groves/{number:04d}": grove for number, grove in enumerate(self.groves)}
-        parts = {"preparation": self.preparation, **parts}
-        run_together(spark, lambda name: parts[name].save(f"{path}/{name}"), parts)
+        """Write all stages at once, each in Spark ML's format, to numbered folders below a new one."""
+        stages = [*self.preparation.stages, *self.groves]
+        run_together(spark, lambda number: stages[number].save(f"{path}/{number:04d}"), range(len(stages)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        numbers = FileSystem(spark, path).subfolders(f"{path}/groves")
-        kinds = {"preparation": PipelineModel, **{f"groves/{each}": RandomForestRegressionModel for each in numbers}}
-        preparation, *groves = run_together(spark, lambda name: kinds[name].load(f"{path}/{name}"), kinds)
-        return cls(preparation, groves)
+        folders = [f"{path}/{number}" for number in FileSystem(spark, path).subfolders(path)]
+        stages = run_together(spark, lambda folder: DefaultParamsReader.loadParamsInstance(folder, spark), folders)
+        groves = [stage for stage in stages if isinstance(stage, RandomForestRegressionModel)]
+        return cls(PipelineModel(stages[: -len(groves)]), groves)
 
 
 def train_forest(split_rows: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> DemandModel | None:
@@ -81,15 +84,17 @@ def train_forests(split_rows: DataFrame, forests: Sequence[ForestSettings]) -> d
     preparation = fit_preparation(training, fallback=0.0)
     partitions = max(MIN_TRAINING_PARTITIONS, count // ROWS_PER_TRAINING_PARTITION)
     in_fixed_order = training.repartition(partitions, *KEYS).sortWithinPartitions(*KEYS)
-    vectors = materialize(preparation.transform(in_fixed_order).select(VECTOR, LABEL))
+    # Without their labels the one-hot places split just the same, and Spark asks for no least number of rows.
+    vectors = materialize(preparation.transform(in_fixed_order).select(VECTOR, LABEL).withMetadata(VECTOR, {}))
+    grow = partial(_grow, vectors=vectors, resample=count >= MIN_ROWS_TO_RESAMPLE)
 
     # The deepest take longest, so they start first.
     wanted = sorted({grove for forest in forests for grove in forest.groves()}, key=lambda grove: -grove.max_depth)
-    grown = dict(run_together(vectors.sparkSession, lambda grove: (grove, _grow(grove, vectors)), wanted))
+    grown = dict(zip(wanted, run_together(vectors.sparkSession, grow, wanted), strict=True))
     return {forest: DemandModel(preparation, [grown[grove] for grove in forest.groves()]) for forest in forests}
 
 
-def _grow(grove: ForestSettings, vectors: DataFrame) -> RandomForestRegressionModel:
+def _grow(grove: ForestSettings, vectors: DataFrame, resample: bool) -> RandomForestRegressionModel:
     return RandomForestRegressor(
         featuresCol=VECTOR,
         labelCol=LABEL,
@@ -99,6 +104,7 @@ def _grow(grove: ForestSettings, vectors: DataFrame) -> RandomForestRegressionMo
         minInstancesPerNode=grove.min_rows_per_leaf,
         # Spark's default for regression forests, but not for a grove of a single tree.
         featureSubsetStrategy="onethird",
+        bootstrap=resample,
         seed=grove.seed,
         # Executors remember each row's place in the trees, instead of being sent the growing trees at each level.
         cacheNodeIds=True,

@@ -15,7 +15,7 @@ from kerbside.operators.enrichment import BaseTables, Lookups, enrich, prepare_l
 from kerbside.operators.reshape import union_all
 from kerbside.operators.validation import audit
 from kerbside.session import cached, run_together
-from kerbside.sources.warehouse import Commit, Warehouse
+from kerbside.sources.warehouse import Commit, Warehouse, in_time_order
 from kerbside.tables import AIR_QUALITY, BASE_TABLES, TRIPS, WEATHER, WIDE_TRIPS, ZONES
 
 
@@ -67,7 +67,7 @@ def _load_clean_table(warehouse: Warehouse, spec: TableSpec) -> Loaded:
     # Parsing CSV costs more than keeping its few typed columns; Parquet is cheaper to scan again.
     with cached(rows) if spec.format == "csv" else nullcontext():
         found = audit(rows, spec)
-        commit = warehouse.table(spec.name).replace(clean_rows(rows, spec), "load", change_schema=True)
+        commit = warehouse.table(spec.name).replace(in_time_order(clean_rows(rows, spec)), "load", change_schema=True)
     return Loaded(spec.name, found.rows, found.invalid_rows, found.rows - found.invalid_rows - commit.rows_after)
 
 

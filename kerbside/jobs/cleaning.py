@@ -10,7 +10,7 @@ from kerbside.operators.reshape import stack
 from kerbside.operators.rules import rejected_rows, valid_rows
 from kerbside.operators.validation import check_table
 from kerbside.session import run_together
-from kerbside.sources.warehouse import Commit, Table, Warehouse
+from kerbside.sources.warehouse import Commit, Table, Warehouse, in_time_order
 
 
 def validate_tables(warehouse: Warehouse, specs: Iterable[TableSpec]) -> DataFrame:
@@ -28,7 +28,7 @@ def clean_table(warehouse: Warehouse, spec: TableSpec) -> Commit | None:
     rows = table.read()
     if rejected_rows(rows, spec).isEmpty() and not has_repeated_keys(rows, spec.primary_keys):
         return None
-    return table.retain(clean_rows(rows, spec), "clean")
+    return table.retain(in_time_order(clean_rows(rows, spec)), "clean")
 
 
 def delete_invalid(warehouse: Warehouse, spec: TableSpec) -> Commit | None:
@@ -46,7 +46,7 @@ def deduplicate(warehouse: Warehouse, spec: TableSpec) -> Commit | None:
     rows = table.read()
     if not has_repeated_keys(rows, spec.primary_keys):
         return None
-    return table.retain(keep_least(rows, spec.primary_keys), "deduplicate")
+    return table.retain(in_time_order(keep_least(rows, spec.primary_keys)), "deduplicate")
 
 
 def quarantine_of(warehouse: Warehouse, table_name: str) -> Table:

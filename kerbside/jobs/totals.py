@@ -1,7 +1,6 @@
 """Keep a partitioned table of totals current without recomputing it."""
 
 from collections.abc import Callable
-from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -11,9 +10,9 @@ from kerbside.sources.warehouse import Table, Values
 ADD_TO_TOTALS = "add_to_totals"
 
 
-def partition_values(rows: DataFrame, column: str) -> list[Any]:
-    """The values of a partition column: one for each folder that the rows would go to."""
-    return [value for (value,) in rows.select(column).distinct().collect()]
+def partition_values(rows: DataFrame, column: str) -> list[str | None]:
+    """The values of a partition column as text: one for each folder that the rows would go to."""
+    return [value for (value,) in rows.select(rows[column].cast("string")).distinct().collect()]
 
 
 def add_to_totals(

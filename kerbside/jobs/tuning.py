@@ -8,7 +8,7 @@ import dataclasses
 import itertools
 import statistics
 import time
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, field
 
@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame
 
 from kerbside.jobs.build import read_base_tables
 from kerbside.jobs.layouts import BY_DATE, PLAIN, read_layout
-from kerbside.operators.broadcast import broadcast_if_small
+from kerbside.operators.broadcast import BROADCAST_BYTES
 from kerbside.operators.enrichment import BaseTables, with_zones
 from kerbside.reports.suite import WITHOUT_JOIN, answer_each
 from kerbside.reports.trips import zone_month_trips
-from kerbside.session import cached, materialize, session_settings
+from kerbside.session import cached, session_settings
 from kerbside.sources.files import from_records
 from kerbside.sources.warehouse import Values, Warehouse
 from kerbside.tables import TRIPS, ZONES
@@ -30,10 +30,11 @@ SPLIT_MEGABYTES = (64, 128, 256, 512)
 SHUFFLE_WIDTHS = (100, 200, 400, 800)
 TIMING_COLUMNS = "runs int, mean_seconds double, min_seconds double, max_seconds double"
 
-# Both methods read the lookups from a checkpoint, so that they differ in nothing but the join.
-JOIN_METHODS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "broadcast": broadcast_if_small,
-    "shuffle": lambda lookup: materialize(lookup).hint("merge"),
+# Spark broadcasts a side only if its files, or its measured shuffle, stay below these limits.
+BROADCAST_LIMITS = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+JOIN_METHODS = {
+    "broadcast": dict.fromkeys(BROADCAST_LIMITS, str(BROADCAST_BYTES)),
+    "shuffle": dict.fromkeys(BROADCAST_LIMITS, "-1"),
 }
 
 
@@ -83,37 +84,27 @@ def benchmark_layouts(warehouse: Warehouse, runs: int = RUNS) -> DataFrame:
 
 
 def benchmark_joins_and_cache(warehouse: Warehouse, runs: int = 3) -> DataFrame:
-    """Seconds per question with lookups broadcast or shuffled, and with the base tables in memory or not.
+    """Seconds per question with small tables broadcast or shuffled, and with the base tables in memory or not.
 
-    A lookup that proves too large to broadcast is left to Spark. Questions without a join have no join method.
+    Questions without a join have no join method.
     """
     base = read_base_tables(warehouse)
-    lookups = {
-        method: [prepare(rows) for rows in (base.zones, base.weather, base.air)]
-        for method, prepare in JOIN_METHODS.items()
-    }
-    timings = _time_join_methods(base.trips, lookups, {"cached": False}, runs)
+    timings = _time_join_methods(base, {"cached": False}, runs)
     with ExitStack() as caches:
-        for rows in itertools.chain([base.trips], *lookups.values()):
+        for rows in (base.trips, base.zones, base.weather, base.air):
             caches.enter_context(cached(rows)).count()
-        timings += _time_join_methods(base.trips, lookups, {"cached": True}, runs)
+        timings += _time_join_methods(base, {"cached": True}, runs)
     labels = "query_name string, join_method string, cached boolean"
     return from_records(warehouse.spark, timings, f"{labels}, {TIMING_COLUMNS}")
 
 
 def benchmark_adaptive_execution(warehouse: Warehouse, runs: int = 3) -> DataFrame:
-    """Seconds per question with adaptive execution off and on. No lookup is broadcast, so every join shuffles."""
+    """Seconds per question with adaptive execution off and on. Nothing is broadcast, so every join shuffles."""
+    modes = {on: {**JOIN_METHODS["shuffle"], "spark.sql.adaptive.enabled": str(on).lower()} for on in (False, True)}
     timings = []
     for name, answer in answer_each(read_base_tables(warehouse)).items():
-        modes = [
-            Alternative(
-                {"query_name": name, "adaptive": adaptive},
-                answer,
-                {"spark.sql.adaptive.enabled": str(adaptive).lower(), "spark.sql.autoBroadcastJoinThreshold": "-1"},
-            )
-            for adaptive in (False, True)
-        ]
-        timings += time_in_turns(modes, runs)
+        both = [Alternative({"query_name": name, "adaptive": on}, answer, modes[on]) for on in modes]
+        timings += time_in_turns(both, runs)
     return from_records(warehouse.spark, timings, f"query_name string, adaptive boolean, {TIMING_COLUMNS}")
 
 
@@ -137,13 +128,13 @@ def sweep_scan_and_shuffle(
     return from_records(warehouse.spark, time_in_turns(grid, runs), f"{labels}, {TIMING_COLUMNS}")
 
 
-def _time_join_methods(
-    trips: DataFrame, lookups: Mapping[str, Sequence[DataFrame]], labels: Values, runs: int
-) -> list[Values]:
-    answers = {method: answer_each(BaseTables(trips, *prepared)) for method, prepared in lookups.items()}
+def _time_join_methods(base: BaseTables, labels: Values, runs: int) -> list[Values]:
     timings = []
-    for name, answer in answers["broadcast"].items():
-        ways = {None: answer} if name in WITHOUT_JOIN else {method: answers[method][name] for method in answers}
-        methods = [Alternative({"query_name": name, "join_method": way, **labels}, ways[way]) for way in ways]
-        timings += time_in_turns(methods, runs)
+    for name, answer in answer_each(base).items():
+        methods = {None: {}} if name in WITHOUT_JOIN else JOIN_METHODS
+        ways = [
+            Alternative({"query_name": name, "join_method": method, **labels}, answer, settings)
+            for method, settings in methods.items()
+        ]
+        timings += time_in_turns(ways, runs)
     return timings

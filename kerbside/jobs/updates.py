@@ -6,7 +6,7 @@ name is stored in the same commit as its rows, which is how a restarted job know
 
 import dataclasses
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -18,9 +18,9 @@ from kerbside.jobs.build import build_wide_table
 from kerbside.jobs.cleaning import clean_tables
 from kerbside.operators.conversion import read_converted
 from kerbside.operators.merge import new_rows
-from kerbside.operators.rules import valid_rows
+from kerbside.operators.rules import count_violations, reported_rules, valid_rows
 from kerbside.operators.validation import audit
-from kerbside.session import cached, run_together
+from kerbside.session import cached, materialize, run_together
 from kerbside.sources.files import fingerprint_files
 from kerbside.sources.storage import FileSystem
 from kerbside.sources.warehouse import Table, Values, Warehouse
@@ -47,6 +47,14 @@ class Merged:
         return self.processed_records - self.inserted_records
 
 
+def validate_batch(converted: DataFrame, spec: TableSpec, by: Sequence[str] = ()) -> DataFrame:
+    """Count and warn about the batch's violations of each rule, in each group of ``by``. No row is removed."""
+    counts = materialize(count_violations(converted, reported_rules(spec), by))
+    if broken := dict(counts.where("violations > 0").groupBy("rule_name").sum("violations").collect()):
+        log.warning("%s: the update rows break these rules: %s", spec.name, broken)
+    return counts
+
+
 def merge_batch(
     table: Table,
     converted: DataFrame,
@@ -93,7 +101,7 @@ def merge_once(table: Table, spec: TableSpec, load_name: str, only_valid: bool =
 def merge_update_folder(warehouse: Warehouse, spec: TableSpec, only_valid: bool = False) -> Merged | None:
     """Merge all files of an update folder as one batch; None if nothing has been delivered."""
     spark = warehouse.spark
-    fingerprint = FileSystem(spark, spec.source).exists(spec.source) and fingerprint_files(spark, spec.source)
+    fingerprint = FileSystem(spark, spec.source).matches(spec.source) and fingerprint_files(spark, spec.source)
     if not fingerprint:
         log.info("%s: no update files in %s", spec.name, spec.source)
         return None

@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import SECONDS_PER_WEEK, epoch_week, time_column
-from kerbside.operators.broadcast import BROADCAST_BYTES, WORD_BYTES
+from kerbside.operators.broadcast import BROADCAST_BYTES
 from kerbside.operators.reshape import with_all_columns
 
-HASH_ROW_BYTES = 2 * WORD_BYTES
+# What one hash takes up in a broadcast table, slots and row included.
+HASH_ROW_BYTES = 64
 # Wrong clocks scatter a batch over many weeks; its time filter is kept to this many ranges.
 MAX_TIME_RANGES = 16
 

@@ -12,7 +12,7 @@ from kerbside.operators.rules import valid_rows
 from kerbside.reports.trips import county_hours
 from kerbside.session import run_together, scratch_folder
 from kerbside.sources.files import export_files
-from kerbside.sources.warehouse import Warehouse
+from kerbside.sources.warehouse import Warehouse, in_time_order
 from kerbside.tables import AIR_QUALITY, TRIPS, WEATHER, WIDE_TRIPS, ZONES
 
 SOURCES = {TRIPS: "raw_trips", ZONES: "raw_zones", WEATHER: "raw_weather", AIR_QUALITY: "raw_air_quality"}
@@ -86,7 +86,11 @@ class Archive:
     def new_warehouse(self, *clean_tables: str) -> Warehouse:
         """A scratch warehouse that starts with the clean rows of these tables."""
         warehouse = Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))
-        run_together(self.spark, lambda name: warehouse.table(name).replace(self.clean(name), "load"), clean_tables)
+
+        def load(table: str) -> None:
+            warehouse.table(table).replace(in_time_order(self.clean(table)), "load")
+
+        run_together(self.spark, load, clean_tables)
         return warehouse
 
     def warehouse_of_wide_trips(self) -> Warehouse:

@@ -17,19 +17,14 @@ from kerbside.tables import AIR_QUALITY, TRIPS, WEATHER
 def profile_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation and range of every decimal column of the raw sources."""
     archive = Archive(spark, data_dir)
-    numbers = {
-        TRIPS: sources.decimal_columns(archive.raw(TRIPS)),
-        WEATHER: sources.weather_values(archive.raw(WEATHER)).select(*sources.WEATHER_DECIMALS),
-        AIR_QUALITY: sources.air_values(archive.raw(AIR_QUALITY)),
-    }
-    return _per_source({table: profiling.numeric_profile(rows) for table, rows in numbers.items()})
+    tables = (TRIPS, WEATHER, AIR_QUALITY)
+    return _per_source({table: sources.profile_decimals(archive.raw(table), table) for table in tables})
 
 
 def profile_category_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct values of every integer and text column of the raw trips and weather, with their frequencies."""
     archive = Archive(spark, data_dir)
-    typed = {TRIPS: archive.raw(TRIPS), WEATHER: sources.weather_values(archive.raw(WEATHER))}
-    return _per_source({table: profiling.value_counts(sources.category_columns(rows)) for table, rows in typed.items()})
+    return _per_source({table: sources.profile_categories(archive.raw(table), table) for table in (TRIPS, WEATHER)})
 
 
 def profile_time_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

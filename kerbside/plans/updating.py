@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.jobs import build, cleaning, ledgers, updates
 from kerbside.operators.reshape import stack, with_all_columns
-from kerbside.operators.rules import count_violations, reported_rules
 from kerbside.plans.archive import DROP_NO, Archive
 from kerbside.session import run_together
 from kerbside.sources.warehouse import Warehouse
@@ -35,13 +34,11 @@ def merge_air_quality_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_update_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each drop break each rule that it inherits from its table."""
     archive = Archive(spark, data_dir)
-    return stack(
-        "table_name",
-        {
-            name: count_violations(archive.converted_updates(name), reported_rules(spec), by=[DROP_NO])
-            for name, spec in archive.update_specs.items()
-        },
-    )
+
+    def validate(name: str) -> tuple[str, DataFrame]:
+        return name, updates.validate_batch(archive.converted_updates(name), archive.update_specs[name], by=[DROP_NO])
+
+    return stack("table_name", dict(run_together(spark, validate, UPDATED_TABLES)))
 
 
 def load_weather_drops_in_order(spark: SparkSession, data_dir: str) -> DataFrame:

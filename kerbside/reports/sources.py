@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 
 from kerbside.functions import parsing
 from kerbside.operators.numbering import number_rows
+from kerbside.operators.profiling import numeric_profile, value_counts
+from kerbside.tables import AIR_QUALITY, WEATHER
 
 TRIP_TIMES = ("tpep_pickup_datetime", "tpep_dropoff_datetime")
 
@@ -59,17 +61,28 @@ def air_values(raw_air: DataFrame) -> DataFrame:
     return raw_air.select(*(parsing.number_from_text(name).alias(name) for name in AIR_DECIMALS))
 
 
-def decimal_columns(typed: DataFrame) -> DataFrame:
-    """The double columns, with values that are not finite as null."""
-    return typed.select(*(parsing.finite(name).alias(name) for name, kind in typed.dtypes if kind == "double"))
+def profile_decimals(raw: DataFrame, table: str) -> DataFrame:
+    """Count, mean, deviation and range of each decimal field. Values that are not finite are skipped."""
+    typed = _typed(raw, table)
+    names = [name for name, sql_type in typed.dtypes if sql_type == "double"]
+    return numeric_profile(typed.select(*(parsing.finite(name).alias(name) for name in names)))
 
 
-def category_columns(typed: DataFrame) -> DataFrame:
-    """The integer and text columns as text, with empty text as null."""
-    names = [name for name, kind in typed.dtypes if kind in ("int", "bigint", "string")]
-    return typed.select(*(parsing.text_or_null(name).alias(name) for name in names))
+def profile_categories(raw: DataFrame, table: str) -> DataFrame:
+    """The distinct values of each integer and text field, with their frequencies. Empty text is null."""
+    typed = _typed(raw, table)
+    names = [name for name, sql_type in typed.dtypes if sql_type in ("int", "bigint", "string")]
+    return value_counts(typed.select(*(parsing.text_or_null(name).alias(name) for name in names)))
 
 
 def number_monitors(raw_air: DataFrame) -> DataFrame:
     """The distinct monitor descriptions, numbered from 0 in ``idx``."""
     return number_rows(raw_air.select(*(parsing.text_or_null(name).alias(name) for name in MONITOR_FIELDS)).distinct())
+
+
+def _typed(raw: DataFrame, table: str) -> DataFrame:
+    if table == WEATHER:
+        return weather_values(raw)
+    if table == AIR_QUALITY:
+        return raw.withColumns({name: parsing.number_from_text(name) for name in AIR_DECIMALS})
+    return raw

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable
 from typing import Any
 
@@ -19,13 +20,12 @@ class FileSystem:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def exists(self, pattern: str) -> bool:
-        """Whether the path, or anything that matches the glob, is there."""
-        return self.count(pattern) > 0
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
 
-    def count(self, pattern: str) -> int:
-        """The number of files and folders that match the glob."""
-        return len(self._fs.globStatus(self._path(pattern)) or ())
+    def matches(self, pattern: str) -> bool:
+        """Whether the path, or anything that matches the glob, is there."""
+        return bool(self._fs.globStatus(self._path(pattern)))
 
     def subfolders(self, folder: str) -> list[str]:
         """The sorted names of the folders directly within ``folder``; none if it is absent."""
@@ -71,7 +71,11 @@ class VersionLog:
         self.folder = f"{location}/versions"
 
     def __len__(self) -> int:
-        return self._files.count(f"{self.folder}/*.json")
+        """Found by bisection, since a stream's history soon has too many records to list for every batch."""
+        limit = 1
+        while not self._is_free(limit - 1):
+            limit *= 2
+        return bisect_left(range(limit - 1), True, lo=limit // 2, key=self._is_free)
 
     def get(self, version: int) -> dict[str, Any]:
         return json.loads(self._files.read_text(self._file(version)))
@@ -86,6 +90,9 @@ class VersionLog:
         if not self._files.rename_if_free(draft, self._file(version)):
             raise ConcurrentWriteError(f"Version {version} in {self.folder} was taken by another writer")
 
+    def _is_free(self, version: int) -> bool:
+        return not self._files.exists(self._file(version))
+
     def _file(self, version: int) -> str:
         return f"{self.folder}/{version:012d}.json"
 

@@ -208,6 +208,15 @@ class Table:
         removed = self._scan(base, replaced).count() if replaced else 0
         return self._publish(_next_commit(base, operation, [*kept, *folders], count, removed, properties))
 
+    def compact(self) -> Commit:
+        """Write the same rows to files of a good size. Streams and loads go on from where they were."""
+        base = self.commit()
+        rows = self._scan(base, base.folders)
+        if base.partition_by is None:
+            rows = in_time_order(rows.hint("rebalance"))
+        folders, _ = self._write(rows, base.partition_by)
+        return self._publish(_next_commit(base, "compact", folders, 0, 0))
+
     def drop(self) -> None:
         """Retire the table; harmless if it is absent. Its history stays, and versions go on counting."""
         if self.exists():
@@ -299,6 +308,12 @@ class Warehouse:
             table.read().createOrReplaceTempView(table.name)
 
 
+def in_time_order(rows: DataFrame) -> DataFrame:
+    """Sort each task's rows by time, without a shuffle. In files written so, a merge skips the other weeks' pages."""
+    time = time_column(rows)
+    return rows.sortWithinPartitions(time) if time else rows
+
+
 def _arranged_for_files(rows: DataFrame, partition_by: str) -> DataFrame:
     """Gather each week of a partition in one file. Rebalancing splits a week that is still too large for a task."""
     time = time_column(rows)

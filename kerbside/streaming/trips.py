@@ -81,8 +81,9 @@ def stream_hourly_demand(
     def handle(batch: MicroBatch) -> None:
         _append_unseen(batch, counted, batch.rows.distinct(), spec)
         for commit in counted.commits_after(demand.commit().properties.get(COUNTED_TRIPS, first_version)):
-            additions = _hourly_demand(counted.read_written(commit.table_version), zones)
-            add_to_totals(demand, additions, _sum_demand, {COUNTED_TRIPS: commit.table_version})
+            if commit.rows_added:
+                additions = _hourly_demand(counted.read_written(commit.table_version), zones)
+                add_to_totals(demand, additions, _sum_demand, {COUNTED_TRIPS: commit.table_version})
 
     return start_stream("demand", arriving, counted, handle, pace)
 

@@ -17,8 +17,13 @@ from tests import odd_rows
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[8]",
+            # Each task gets a second attempt, as on a cluster.
+            "spark.master": "local[8,2]",
             "spark.driver.memory": "4g",
+            # Thousands of tiny jobs end before an optimizing compiler or a class loader per session pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.buffer.pageSize": "1m",
             "spark.default.parallelism": "3",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

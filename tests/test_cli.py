@@ -4,7 +4,7 @@ import itertools
 
 import pytest
 
-from kerbside.catalogue import REPORTS
+from kerbside.catalogue import PROFILES, REPORTS
 from kerbside.cli import main
 from kerbside.config import table_specs, update_specs
 from kerbside.plans import loading_sql, modelling_sql, publishing_sql, reporting_sql, storing_sql, updating_sql
@@ -62,6 +62,7 @@ def test_from_the_first_load_to_refreshed_products(new_site, odd_dir):
     run("enrich")
     assert_matches_sql(run("publish", "--all"), odd_dir, publishing_sql.PUBLISH_PRODUCTS_SQL)
 
+    assert run("validate-updates", "weather").where("violations > 0").count() == 2
     assert run("update").count() == run("report", "load_failures").count() == 3
     assert {row.action for row in run("publish").collect()} == {"skipped"}
     run("enrich")
@@ -88,6 +89,12 @@ def test_every_report_runs_and_matches_its_sql_where_it_has_some(built, odd_dir,
         assert_matches_sql(report, odd_dir, REPORT_SQL[name])
 
 
+@pytest.mark.parametrize("table", ["taxi_trips", "air_quality"])
+@pytest.mark.parametrize("name", PROFILES)
+def test_every_profile_describes_parquet_and_csv_sources(new_site, name, table):
+    assert not new_site()("profile", table, name).isEmpty()
+
+
 def test_a_range_of_days(built, odd_dir):
     assert_matches_sql(built("days", "2024-03-04", "2024-03-10"), odd_dir, storing_sql.DATE_RANGE_REPORT_SQL)
 

@@ -122,6 +122,12 @@ def test_held_out_rows_have_no_part_in_learning(features, predicted):
     assert bag(predict(train_forest(spoilt, SMALL), split_rows)) == bag(predicted)
 
 
+@pytest.mark.parametrize("count", [1, 3])
+def test_even_a_few_rows_give_predictions_within_their_range(spark, records, count):
+    rows = from_records(spark, records[:count], COLUMNS).withColumns({"split": F.lit("train"), "demand": F.lit(7)})
+    assert bag(predict(train_forest(rows, SMALL), rows).select("prediction")) == {(7.0,): count}
+
+
 def test_the_errors_are_those_worked_out_by_hand(predicted):
     for errors in prediction_errors(predicted).collect():
         rows = predicted.where(F.col("split") == errors.split).collect()

@@ -90,6 +90,17 @@ def test_each_trip_is_counted_once(odd, trip_files, run_with_a_stop, commits):
     assert_matches_sql(stored, odd.folder, streaming_sql.STREAM_HOURLY_COUNTY_DEMAND_SQL)
 
 
+def test_compacting_between_two_runs_counts_no_trip_again(odd, trip_files, stopped_after):
+    warehouse = odd.new_warehouse(ZONES)
+    with stopped_after(commits=5):
+        trips.stream_hourly_demand(warehouse, trip_files, warehouse.read(ZONES), FILE_BY_FILE).awaitTermination()
+    for name in (trips.COUNTED_TRIPS, trips.HOURLY_DEMAND):
+        warehouse.table(name).compact()
+    trips.stream_hourly_demand(warehouse, trip_files, warehouse.read(ZONES), FILE_BY_FILE).awaitTermination()
+    stored = warehouse.read(trips.HOURLY_DEMAND).drop(MONTH)
+    assert_matches_sql(stored, odd.folder, streaming_sql.STREAM_HOURLY_COUNTY_DEMAND_SQL)
+
+
 @pytest.mark.parametrize("commits", [2, 3])
 def test_readings_from_two_folders_are_folded_in_once(odd, warehouse, tmp_path, run_with_a_stop, commits):
     specs = [

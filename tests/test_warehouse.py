@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from kerbside.reports.storage import measure_warehouse, retired_files
 from kerbside.sources.storage import ConcurrentWriteError, FileSystem, VersionLog
@@ -29,6 +30,26 @@ def test_a_write_that_fails_midway_changes_nothing(spark, table, write):
     assert (ids(table.read()), table.commit().table_version) == ([0, 1, 2, 3], 0)
 
 
+@pytest.mark.parametrize("partition_by", [None, "odd"])
+def test_the_rows_of_a_retried_task_are_stored_and_counted_once(spark, warehouse, partition_by):
+    def fail_at_the_end_of_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    rows = spark.range(50_000).selectExpr("id", "id % 2 AS odd")
+    table = warehouse.table("retried")
+    table.replace(rows.mapInArrow(fail_at_the_end_of_the_first_attempt, rows.schema), partition_by=partition_by)
+    assert table.commit().rows_after == table.read().count() == 50_000
+
+
+def test_compaction_keeps_rows_and_progress_in_fewer_files(spark, table):
+    table.append(spark.range(3), properties={"stream": 7})
+    before = bag(table.read())
+    assert table.compact().properties == {"stream": 7}
+    assert (bag(table.read()), len(table.read().inputFiles())) == (before, 1)
+
+
 def test_a_table_can_be_rewritten_from_itself_while_readers_keep_their_version(table):
     earlier = table.read()
     table.retain(table.read().where("id > 1"), "delete")
@@ -90,6 +111,13 @@ def test_storage_is_measured_from_the_current_files_alone(spark, warehouse, tabl
     assert measure_warehouse(warehouse).collect() == [("numbers", 100, 0, len(sizes), sum(sizes))]
 
 
+def test_a_log_knows_its_length_at_every_size(spark, tmp_path):
+    log = VersionLog(FileSystem(spark, str(tmp_path)), str(tmp_path))
+    for version in range(20):
+        assert len(log) == version
+        log.add(version, {})
+
+
 def test_a_version_cannot_be_committed_twice(spark, tmp_path):
     log = VersionLog(FileSystem(spark, str(tmp_path)), str(tmp_path))
     log.add(0, {"writer": "first"})
