@@ -23,7 +23,7 @@ from kerbside.operators.conversion import read_converted
 from kerbside.operators.dedupe import clean_rows
 from kerbside.session import build_session, run_together
 from kerbside.sources.files import export_files, read_source
-from kerbside.sources.warehouse import Warehouse
+from kerbside.sources.warehouse import SchemaChangeError, TableNotFoundError, Warehouse
 from kerbside.streaming import air as air_streams
 from kerbside.streaming import trips as trip_streams
 from kerbside.streaming.runner import CATCH_UP, Pace
@@ -40,25 +40,31 @@ class Site:
     sources: dict[str, TableSpec]
     updates: dict[str, TableSpec]
 
+    def source(self, name: str) -> TableSpec:
+        return _configured(self.sources, name)
+
+    def update(self, name: str) -> TableSpec:
+        return _configured(self.updates, name)
+
     def named_sources(self, names: Sequence[str]) -> list[TableSpec]:
         """The sources of these tables; all of them if none is named."""
-        return [self.sources[name] for name in names or self.sources]
+        return [self.source(name) for name in names or self.sources]
 
 
 Options = argparse.Namespace
 Command = Callable[[Site, Options], DataFrame | None]
 
 STREAMS: dict[str, Callable[[Site, Pace], StreamingQuery]] = {
-    "trip_updates": lambda site, pace: trip_streams.stream_updates(site.warehouse, site.updates[TRIPS], pace),
-    "clean_trips": lambda site, pace: trip_streams.stream_clean_trips(site.warehouse, site.sources[TRIPS], pace),
+    "trip_updates": lambda site, pace: trip_streams.stream_updates(site.warehouse, site.update(TRIPS), pace),
+    "clean_trips": lambda site, pace: trip_streams.stream_clean_trips(site.warehouse, site.source(TRIPS), pace),
     "enriched_trips": lambda site, pace: trip_streams.stream_enriched_trips(
-        site.warehouse, site.sources[TRIPS], build.stored_lookups(site.warehouse), pace
+        site.warehouse, site.source(TRIPS), build.stored_lookups(site.warehouse), pace
     ),
     "hourly_demand": lambda site, pace: trip_streams.stream_hourly_demand(
-        site.warehouse, site.sources[TRIPS], site.warehouse.read(ZONES), pace
+        site.warehouse, site.source(TRIPS), site.warehouse.read(ZONES), pace
     ),
     "county_readings": lambda site, pace: air_streams.stream_county_readings(
-        site.warehouse, [site.sources[AIR_QUALITY], site.updates[AIR_QUALITY]], pace
+        site.warehouse, [site.source(AIR_QUALITY), site.update(AIR_QUALITY)], pace
     ),
 }
 
@@ -72,7 +78,7 @@ BENCHMARKS = {
 
 def run_profile(site: Site, options: Options) -> DataFrame:
     """Describe a source as it was delivered, before anything is loaded."""
-    spec = site.sources[options.table]
+    spec = site.source(options.table)
     return PROFILES[options.name](read_source(site.warehouse.spark, spec), spec)
 
 
@@ -103,7 +109,7 @@ def run_clean(site: Site, options: Options) -> DataFrame:
 
 def run_quarantine(site: Site, options: Options) -> DataFrame:
     """Store a source's valid rows as its table, and the others with their reasons in a quarantine."""
-    spec = site.sources[options.table]
+    spec = site.source(options.table)
     return cleaning.store_with_quarantine(site.warehouse, read_converted(site.warehouse.spark, spec), spec)
 
 
@@ -115,7 +121,7 @@ def run_enrich(site: Site, _: Options) -> DataFrame:
 
 def run_validate_updates(site: Site, options: Options) -> DataFrame:
     """Check a table's update folder by the table's rules, without loading it."""
-    spec = site.updates[options.table]
+    spec = site.update(options.table)
     return updates.validate_batch(read_converted(site.warehouse.spark, spec), spec)
 
 
@@ -129,13 +135,13 @@ def run_update(site: Site, options: Options) -> DataFrame:
 
 def run_load_drops(site: Site, options: Options) -> DataFrame:
     """Merge a table's numbered deliveries (drop_no=N folders) in order, skipping those that are done."""
-    return updates.load_drops(site.warehouse, site.updates[options.table])
+    return updates.load_drops(site.warehouse, site.update(options.table))
 
 
 def run_synthesize(site: Site, options: Options) -> None:
     """Draw update batches that look like the sources, for 'update --rehearsal' to load."""
     for name, update in site.updates.items():
-        folder = batches.write_rehearsal_batch(site.warehouse, site.sources[name], update, options.seed)
+        folder = batches.write_rehearsal_batch(site.warehouse, site.source(name), update, options.seed)
         log.info("The rehearsal batch of %s is in %s", name, folder)
 
 
@@ -179,7 +185,7 @@ def run_features(site: Site, options: Options) -> DataFrame:
     """Rebuild the demand model's training table from the wide table."""
     if not options.from_sources:
         return forecasting.feature_table(site.warehouse, rebuild=True)
-    clean = [_clean_source(site, site.sources[name]) for name in (TRIPS, ZONES, WEATHER)]
+    clean = [_clean_source(site, site.source(name)) for name in (TRIPS, ZONES, WEATHER)]
     return forecasting.feature_table(site.warehouse, lambda: forecasting.features_from_sources(*clean), rebuild=True)
 
 
@@ -198,7 +204,7 @@ def run_search(site: Site, options: Options) -> DataFrame:
 def run_forecast(site: Site, _: Options) -> DataFrame:
     """Forecast trips per county for the delivered weather hours that the warehouse does not hold yet."""
     warehouse = site.warehouse
-    delivered = _clean_source(site, site.updates[WEATHER])
+    delivered = _clean_source(site, site.update(WEATHER))
     return forecasting.forecast_demand(warehouse, delivered, warehouse.read(WEATHER), warehouse.read(ZONES))
 
 
@@ -288,7 +294,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         update_specs(options.landing, options.configs),
     )
     started = time.perf_counter()
-    result = options.run(site, options)
+    try:
+        result = options.run(site, options)
+    except (TableNotFoundError, SchemaChangeError, FileNotFoundError) as error:
+        raise SystemExit(f"kerbside {options.command}: {error}") from error
     if result is not None and options.export:
         export_files(result, options.export, options.format, files=options.files)
     elif result is not None:
@@ -296,5 +305,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     log.info("%s took %.1f seconds", options.command, time.perf_counter() - started)
 
 
+def _configured(specs: dict[str, TableSpec], name: str) -> TableSpec:
+    if name not in specs:
+        raise TableNotFoundError(f"{name} is not among the configured tables: {', '.join(specs)}")
+    return specs[name]
+
+
 def _clean_source(site: Site, spec: TableSpec) -> DataFrame:
     return clean_rows(read_converted(site.warehouse.spark, spec), spec)

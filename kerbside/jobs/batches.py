@@ -11,8 +11,9 @@ from kerbside.functions import clock, draws, parsing
 from kerbside.functions.draws import DEFAULT_SEED
 from kerbside.operators.broadcast import broadcast_if_small
 from kerbside.operators.sampling import sample_file_rows
-from kerbside.operators.synthesis import ROW_NO, look_alike_rows, with_random_row
+from kerbside.operators.synthesis import ROW_NO, look_alike_rows, profile_table, with_random_row
 from kerbside.reports import sources
+from kerbside.session import at_once
 from kerbside.sources.files import export_files, read_as_delivered
 from kerbside.sources.storage import VersionedFolder
 from kerbside.sources.warehouse import Warehouse
@@ -32,9 +33,11 @@ def trip_batch(raw_trips: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """
     pickup, dropoff = sources.TRIP_TIMES
     duration = F.unix_micros(parsing.clock_reading(dropoff)) - F.unix_micros(parsing.clock_reading(pickup))
-    count, mean_seconds = raw_trips.agg(F.count("*"), F.round(F.avg(duration) / clock.MICROS_PER_SECOND)).first()
+    spark = raw_trips.sparkSession
+    totals = raw_trips.agg(F.count("*"), F.round(F.avg(duration) / clock.MICROS_PER_SECOND))
+    (count, mean_seconds), profile = at_once(spark, totals.first, lambda: profile_table(raw_trips.drop(dropoff)))
 
-    drawn = look_alike_rows(raw_trips.drop(dropoff), count // SOURCE_ROWS_PER_NEW_ROW, seed)
+    drawn = look_alike_rows(spark, profile, count // SOURCE_ROWS_PER_NEW_ROW, seed)
     new = drawn.withColumn(dropoff, F.timestamp_add("SECOND", F.lit(mean_seconds).cast("bigint"), pickup))
     resent = sample_file_rows(raw_trips, RESENT_SHARE, seed)
     return new.select(*raw_trips.columns, F.lit("new").alias("origin")).unionByName(
@@ -44,11 +47,16 @@ def trip_batch(raw_trips: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 
 def weather_batch(raw_weather: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """As many snow-free hours as the source has rows, from its last day on, with the new column ``humidity``."""
-    count, last_day = _size_and_last_day(raw_weather, sources.weather_time())
+    spark = raw_weather.sparkSession
+    (count, last_day), profile = at_once(
+        spark,
+        lambda: _size_and_last_day(raw_weather, sources.weather_time()),
+        lambda: profile_table(sources.weather_values(raw_weather).drop("snwd")),
+    )
     day, hour = _day_and_hour(last_day, F.col(ROW_NO))
     calendar = zip(sources.WEATHER_TIME_PARTS, (F.year(day), F.month(day), F.day(day), hour), strict=True)
     return (
-        look_alike_rows(sources.weather_values(raw_weather).drop("snwd"), count, seed)
+        look_alike_rows(spark, profile, count, seed)
         .withColumns({**dict(calendar), "snwd": F.lit(0.0), "humidity": draws.clamp(F.col("rhum"), *HUMIDITY_RANGE)})
         .select(*raw_weather.columns, "humidity")
     )
@@ -59,9 +67,14 @@ def air_quality_batch(raw_air: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame
 
     Each comes from a monitor that really exists, since its describing fields only make sense together.
     """
-    count, last_day = _size_and_last_day(raw_air, sources.air_time())
-    monitors = broadcast_if_small(sources.number_monitors(raw_air))
-    readings = look_alike_rows(sources.air_values(raw_air), count // SOURCE_ROWS_PER_NEW_ROW, seed)
+    spark = raw_air.sparkSession
+    (count, last_day), profile, monitors = at_once(
+        spark,
+        lambda: _size_and_last_day(raw_air, sources.air_time()),
+        lambda: profile_table(sources.air_values(raw_air)),
+        lambda: broadcast_if_small(sources.number_monitors(raw_air)),
+    )
+    readings = look_alike_rows(spark, profile, count // SOURCE_ROWS_PER_NEW_ROW, seed)
     gmt_day, gmt_hour = _day_and_hour(last_day, F.col(ROW_NO))
     local_day, local_hour = _day_and_hour(last_day, F.col(ROW_NO) - LOCAL_HOURS_BEHIND_GMT)
     return (

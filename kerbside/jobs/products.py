@@ -14,7 +14,7 @@ from kerbside.operators.dedupe import clean_rows
 from kerbside.operators.merge import new_rows
 from kerbside.operators.reshape import stack, union_all
 from kerbside.reports import demand
-from kerbside.reports.flows import county_trip_flow
+from kerbside.reports.flows import county_trip_flow, route_totals
 from kerbside.reports.trips import county_hours, hourly_totals
 from kerbside.session import cached, materialize, run_together
 from kerbside.sources.warehouse import Commit, Table, Values, Warehouse
@@ -23,13 +23,14 @@ from kerbside.tables import WIDE_TRIPS
 
 @dataclass(frozen=True)
 class Product:
-    """A table made from hourly trip totals. ``total_column`` is the one that counts trips."""
+    """A table made from trip totals per hour, or ``per_route``. ``total_column`` is the one that counts trips."""
 
     name: str
     build: Callable[[DataFrame], DataFrame]
     total_column: str
     schema_version: str = "1.0.0"
     partition_by: str | None = None
+    per_route: bool = False
 
 
 DAILY_DEMAND = Product("daily_county_demand", demand.daily_county_demand, "total_trips", "1.1.0", "trip_date")
@@ -37,7 +38,7 @@ PRODUCTS = (
     DAILY_DEMAND,
     Product("weather_impact_demand", demand.weather_impact_demand, "trips"),
     Product("weekday_demand", demand.weekday_demand, "trips"),
-    Product("county_trip_flow", county_trip_flow, "exits"),
+    Product("county_trip_flow", county_trip_flow, "exits", per_route=True),
 )
 
 
@@ -70,10 +71,10 @@ def is_stale(product: Table, source: Values) -> bool:
     )
 
 
-def store_product(warehouse: Warehouse, product: Product, hours: DataFrame, stamps: Values | None = None) -> Commit:
+def store_product(warehouse: Warehouse, product: Product, totals: DataFrame, stamps: Values | None = None) -> Commit:
     """Replace one product. The stamps are part of the commit, so only a completely written product has them."""
     return warehouse.table(product.name).replace(
-        with_lineage(product.build(hours), product),
+        with_lineage(product.build(totals), product),
         "publish",
         partition_by=product.partition_by,
         change_schema=True,
@@ -119,11 +120,14 @@ def _source_stamps(warehouse: Warehouse) -> Values:
 
 
 def _rebuild(warehouse: Warehouse, products: Sequence[Product], stamps: Values) -> None:
-    # One scan of the wide table serves all products: each is a sum over these totals.
     wide = warehouse.table(WIDE_TRIPS).read(stamps["source_version"])
-    hours = hourly_totals(wide, "pu_county", "do_county", *CLASS_INPUTS)
-    hours = materialize(hours.drop("distance_sum", "distance_count"))
-    run_together(warehouse.spark, lambda product: store_product(warehouse, product, hours, stamps), products)
+    # Computed once, since all products but the flow are sums over these.
+    hours = materialize(hourly_totals(wide, "pu_county", *CLASS_INPUTS).drop("distance_sum", "distance_count"))
+
+    def rebuild(product: Product) -> None:
+        store_product(warehouse, product, route_totals(wide, "county") if product.per_route else hours, stamps)
+
+    run_together(warehouse.spark, rebuild, products)
 
 
 def _contents(table: Table, product: Product) -> DataFrame:

@@ -116,7 +116,7 @@ def run_update_cycle(warehouse: Warehouse, specs: Iterable[TableSpec], only_vali
     ledgers.log_loads(warehouse, names)
     run_together(warehouse.spark, lambda spec: merge_update_folder(warehouse, spec, only_valid), specs)
     ledgers.log_loads(warehouse, names)
-    return ledgers.read_monitor(warehouse)
+    return ledgers.read_monitor(warehouse).orderBy("table_name", "table_version")
 
 
 def rebuild_wide_table(warehouse: Warehouse, specs: Iterable[TableSpec]) -> int:

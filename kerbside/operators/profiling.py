@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.clock import calendar_date, hour_start
 from kerbside.functions.parsing import integer_from_text, is_number_text, quoted, text_or_null
-from kerbside.operators.reshape import aggregate_to_rows
+from kerbside.operators.reshape import aggregate_to_rows, union_all
 
-# A quartile's rank is off by at most one part in this many.
-QUARTILE_ACCURACY = 10_000
+# A quartile's rank is off by at most one part in this many. Each task sends sketches of about this many values.
+QUARTILE_ACCURACY = 2_000
 # 2**16 sketch buckets give a standard error of 0.4 %.
 SKETCH_BITS = 16
+# The tasks' sketches are first merged in this many groups, so that no one task has to read them all.
+SKETCH_GROUPS = 256
+TEXT_KINDS = ("empty", "integer", "decimal", "text")
 
 
 def numeric_profile(numbers: DataFrame) -> DataFrame:
@@ -53,12 +56,7 @@ def quartile_summary(rows: DataFrame, columns: Sequence[str], by: Sequence[str]
 
 def value_counts(rows: DataFrame) -> DataFrame:
     """Per column and distinct value as text, null included: the number of rows."""
-    return (
-        rows.selectExpr(*(f"CAST({quoted(name)} AS string)" for name in rows.columns))
-        .unpivot([], None, "column_name", "value_text")
-        .groupBy("column_name", "value_text")
-        .agg(F.count("*").alias("row_count"))
-    )
+    return _as_text_values(rows).groupBy("column_name", "value_text").agg(F.count("*").alias("row_count"))
 
 
 def time_coverage(rows: DataFrame, column: str) -> DataFrame:
@@ -80,42 +78,48 @@ def time_coverage(rows: DataFrame, column: str) -> DataFrame:
 
 def distinct_estimates(rows: DataFrame) -> DataFrame:
     """Per column: its number of values, and an estimate of how many differ. Only sketches are shuffled."""
+    columns = [quoted(name) for name in rows.columns]
     # Hashing lets one kind of sketch serve all types, and gives NaN and both zeros one value each.
-    hashes = rows.selectExpr(*(f"nvl2({name}, xxhash64({name}), NULL) AS {name}" for name in map(quoted, rows.columns)))
+    hashes = rows.selectExpr(*(f"nvl2({column}, xxhash64({column}), NULL) AS {column}" for column in columns))
+    summary = "struct(count({0}) AS value_count, hll_sketch_agg({0}, {1}) AS sketch) AS {0}"
+    groups = hashes.groupBy(F.spark_partition_id() % SKETCH_GROUPS).agg(
+        *(F.expr(summary.format(column, SKETCH_BITS)) for column in columns)
+    )
     return aggregate_to_rows(
-        hashes,
+        groups,
         (
             {
                 "column_name": name,
-                "value_count": F.count(quoted(name)),
-                "distinct_estimate": F.hll_sketch_estimate(F.hll_sketch_agg(quoted(name), SKETCH_BITS)),
+                "value_count": F.expr(f"zeroifnull(sum({column}.value_count))"),
+                "distinct_estimate": F.expr(f"hll_sketch_estimate(hll_union_agg({column}.sketch))"),
             }
-            for name in rows.columns
+            for name, column in zip(rows.columns, columns, strict=True)
         ),
     )
 
 
 def infer_column_types(text_rows: DataFrame) -> DataFrame:
     """Per text column: the narrowest of int, double and string that fits, and its values of each kind."""
-    kinds = text_rows.select(*(_kind_of_text(name).alias(name) for name in text_rows.columns))
-    counts = aggregate_to_rows(
-        kinds,
-        (
-            {
-                "column_name": name,
-                **{
-                    f"{kind}_count": F.expr(f"count_if({quoted(name)} = '{kind}')")
-                    for kind in ("empty", "integer", "decimal", "text")
-                },
-            }
-            for name in kinds.columns
-        ),
-    )
-    inferred = F.expr(
-        "CASE WHEN text_count > 0 OR integer_count + decimal_count = 0 THEN 'string' "
-        "WHEN decimal_count > 0 THEN 'double' ELSE 'int' END"
+    kinds = _as_text_values(text_rows).select("column_name", _kind_of_text("value_text").alias("kind"))
+    # Rows of no kind count for nothing, but give a table without rows its answer too.
+    names = text_rows.sparkSession.tvf.explode(F.lit(text_rows.columns)).toDF("column_name")
+    counts = [F.count_if(F.col("kind") == kind).alias(f"{kind}_count") for kind in TEXT_KINDS]
+    return (
+        union_all([kinds, names])
+        .groupBy("column_name")
+        .agg(*counts)
+        .selectExpr(
+            "column_name",
+            "CASE WHEN text_count > 0 OR integer_count + decimal_count = 0 THEN 'string' "
+            "WHEN decimal_count > 0 THEN 'double' ELSE 'int' END AS inferred_type",
+            "* EXCEPT (column_name)",
+        )
     )
-    return counts.select("column_name", inferred.alias("inferred_type"), *counts.columns[1:])
+
+
+def _as_text_values(rows: DataFrame) -> DataFrame:
+    as_text = rows.selectExpr(*(f"CAST({quoted(name)} AS string)" for name in rows.columns))
+    return as_text.unpivot([], None, "column_name", "value_text")
 
 
 def _kind_of_text(name: str) -> Column:

@@ -1,18 +1,21 @@
 """Draw rows that look like a table's, column by column."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kerbside.functions import draws
 from kerbside.functions.clock import MICROS_PER_SECOND
+from kerbside.functions.draws import DEFAULT_SEED
 from kerbside.functions.parsing import clock_reading, finite
 from kerbside.operators.broadcast import broadcast_if_small
 from kerbside.operators.numbering import number_rows
 from kerbside.operators.profiling import numeric_profile, value_counts
+from kerbside.session import at_once
 
 ROW_NO = "row_no"
 
@@ -21,24 +24,50 @@ TIME_TYPES = (T.TimestampType, T.TimestampNTZType)
 SUPPORTED_TYPES = (*CATEGORY_TYPES, *TIME_TYPES, T.FractionalType)
 
 
-def look_alike_rows(source: DataFrame, count: int, seed: int = draws.DEFAULT_SEED) -> DataFrame:
-    """``count`` rows numbered in ``row_no``, with each of the source's columns drawn on its own.
+@dataclass(frozen=True)
+class Categories:
+    """The distinct values of some columns, numbered within each in ``idx``, and how many each column has.
 
-    Integers and text are uniform over the distinct values, null included. Decimals are normal and clamped to
-    the observed range. Times are uniform, in whole seconds, over the observed range. Other types are refused.
+    The values stay in a table and are joined in, since a column may have any number of them.
     """
+
+    values: DataFrame
+    counts: Mapping[str, int]
+
+
+@dataclass(frozen=True)
+class TableProfile:
+    """All that is needed to draw rows like a table's. ``measures`` describes its decimal and time columns."""
+
+    schema: T.StructType
+    measures: Mapping[str, Row]
+    categories: Categories | None
+
+
+def profile_table(source: DataFrame) -> TableProfile:
+    """Profile every column by its type. Types other than text, numbers and times are refused."""
     unsupported = [field.simpleString() for field in source.schema if not isinstance(field.dataType, SUPPORTED_TYPES)]
     if unsupported:
         raise TypeError(f"Cannot profile {', '.join(unsupported)}")
-    categories = [field for field in source.schema if isinstance(field.dataType, CATEGORY_TYPES)]
-    measures = [field for field in source.schema if field not in categories]
+    measures, categories = at_once(source.sparkSession, lambda: _measures(source), lambda: _categories(source))
+    return TableProfile(source.schema, measures, categories)
 
-    rows = source.sparkSession.range(count).toDF(ROW_NO)
-    if measures:
-        rows = rows.withColumns(_draw_measures(source, measures, seed))
-    if categories:
-        rows = _with_categories(rows, source, categories, seed)
-    return rows.select(ROW_NO, *source.columns)
+
+def look_alike_rows(spark: SparkSession, profile: TableProfile, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """``count`` rows numbered in ``row_no``, with each of the profiled columns drawn on its own.
+
+    Integers and text are uniform over the distinct values, null included. Decimals are normal and clamped to
+    the observed range. Times are uniform, in whole seconds, over the observed range.
+    """
+    rows = spark.range(count).toDF(ROW_NO)
+    drawn = {}
+    for field in profile.schema:
+        if isinstance(field.dataType, CATEGORY_TYPES):
+            rows = _with_category(rows, field, profile.categories, seed)
+        else:
+            draw = _uniform_time if isinstance(field.dataType, TIME_TYPES) else _clamped_normal
+            drawn[field.name] = draw(field, profile.measures[field.name], seed).cast(field.dataType)
+    return rows.withColumns(drawn).select(ROW_NO, *profile.schema.names)
 
 
 def with_random_row(rows: DataFrame, numbered: DataFrame, choices: int, label: str, seed: int) -> DataFrame:
@@ -47,27 +76,28 @@ def with_random_row(rows: DataFrame, numbered: DataFrame, choices: int, label: s
     return rows.join(numbered, pick == F.col("idx"), "left").drop("idx")
 
 
-def _with_categories(rows: DataFrame, source: DataFrame, fields: Sequence[T.StructField], seed: int) -> DataFrame:
-    """The distinct values stay in a table and are joined in, since a column may have any number of them."""
-    values = value_counts(source.select(*(field.name for field in fields))).drop("row_count")
-    values = broadcast_if_small(number_rows(values, within=["column_name"]))
-    choices = dict(values.groupBy("column_name").count().collect())
-    for field in fields:
-        own_values = values.where(F.col("column_name") == field.name).select(
-            "idx", F.col("value_text").try_cast(field.dataType).alias(field.name)
-        )
-        rows = with_random_row(rows, own_values, choices.get(field.name, 0), field.name, seed)
-    return rows
+def _measures(source: DataFrame) -> dict[str, Row]:
+    fields = [field for field in source.schema if not isinstance(field.dataType, CATEGORY_TYPES)]
+    if not fields:
+        return {}
+    numbers = source.select(*(_as_number(field).alias(field.name) for field in fields))
+    return {profile.column_name: profile for profile in numeric_profile(numbers).collect()}
+
 
+def _categories(source: DataFrame) -> Categories | None:
+    names = [field.name for field in source.schema if isinstance(field.dataType, CATEGORY_TYPES)]
+    if not names:
+        return None
+    distinct = value_counts(source.select(*names)).drop("row_count")
+    values = broadcast_if_small(number_rows(distinct, within=["column_name"]))
+    return Categories(values, dict(values.groupBy("column_name").count().collect()))
 
-def _draw_measures(source: DataFrame, fields: Sequence[T.StructField], seed: int) -> dict[str, Column]:
-    numbers = source.select(*(_as_number(field).alias(field.name) for field in fields))
-    profiles = {profile.column_name: profile for profile in numeric_profile(numbers).collect()}
-    drawn = {}
-    for field in fields:
-        draw = _uniform_time if isinstance(field.dataType, TIME_TYPES) else _clamped_normal
-        drawn[field.name] = draw(field, profiles[field.name], seed).cast(field.dataType)
-    return drawn
+
+def _with_category(rows: DataFrame, field: T.StructField, categories: Categories, seed: int) -> DataFrame:
+    own_values = categories.values.where(F.col("column_name") == field.name).select(
+        "idx", F.col("value_text").try_cast(field.dataType).alias(field.name)
+    )
+    return with_random_row(rows, own_values, categories.counts.get(field.name, 0), field.name, seed)
 
 
 def _as_number(field: T.StructField) -> Column:

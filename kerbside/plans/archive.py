@@ -1,6 +1,7 @@
 """A folder that keeps each raw source, and each source's updates, as one Parquet table."""
 
 import dataclasses
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,7 @@ from kerbside.operators.dedupe import keep_least
 from kerbside.operators.enrichment import Lookups, enrich, prepare_lookups, with_zones
 from kerbside.operators.rules import valid_rows
 from kerbside.reports.trips import county_hours
-from kerbside.session import run_together, scratch_folder
+from kerbside.session import at_once, run_together, scratch_folder
 from kerbside.sources.files import export_files
 from kerbside.sources.warehouse import Warehouse, in_time_order
 from kerbside.tables import AIR_QUALITY, TRIPS, WEATHER, WIDE_TRIPS, ZONES
@@ -93,6 +94,12 @@ class Archive:
         run_together(self.spark, load, clean_tables)
         return warehouse
 
+    def warehouse_and_updates(self, *clean_tables: str) -> tuple[Warehouse, list[TableSpec]]:
+        """``new_warehouse``, and the specs of the update folders that wait to be merged into its tables."""
+        deliveries = (partial(self.deliver_updates, table) for table in clean_tables if table in UPDATES)
+        *specs, warehouse = at_once(self.spark, *deliveries, partial(self.new_warehouse, *clean_tables))
+        return warehouse, specs
+
     def warehouse_of_wide_trips(self) -> Warehouse:
         """A scratch warehouse that holds only the wide table."""
         warehouse = self.new_warehouse()

@@ -10,7 +10,6 @@ from kerbside.forecast.search import search_grid
 from kerbside.jobs import forecasting, updates
 from kerbside.operators.dedupe import clean_rows
 from kerbside.plans.archive import Archive
-from kerbside.plans.updating import apply_updates
 from kerbside.sources.warehouse import Warehouse
 from kerbside.tables import BASE_TABLES, TRIPS, WEATHER, ZONES
 
@@ -68,10 +67,9 @@ def demand_model_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrain_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take in the updates, rebuild the wide and the feature table, and train afresh; returns the predictions."""
-    archive = Archive(spark, data_dir)
-    warehouse = archive.new_warehouse(*BASE_TABLES)
-    apply_updates(archive, warehouse)
-    updates.rebuild_wide_table(warehouse, archive.update_specs.values())
+    warehouse, deliveries = Archive(spark, data_dir).warehouse_and_updates(*BASE_TABLES)
+    updates.run_update_cycle(warehouse, deliveries)
+    updates.rebuild_wide_table(warehouse, deliveries)
     features = forecasting.feature_table(warehouse, rebuild=True)
     return forecasting.train_demand_model(warehouse, features).select(*PREDICTION_COLUMNS)
 

@@ -6,7 +6,6 @@ from kerbside.jobs import build, products, updates
 from kerbside.operators.enrichment import with_weather, with_zones
 from kerbside.operators.reshape import stack
 from kerbside.plans.archive import DROP_NO, UPDATES, Archive
-from kerbside.plans.updating import apply_updates
 from kerbside.reports import demand, flows
 from kerbside.reports.trips import hourly_totals
 from kerbside.tables import BASE_TABLES, TRIPS, WEATHER, ZONES
@@ -42,13 +41,12 @@ def publish_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_stale_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a refresh does at first, when nothing changed, after merges alone, and after a new wide table."""
-    archive = Archive(spark, data_dir)
-    warehouse = archive.new_warehouse(*BASE_TABLES)
+    warehouse, deliveries = Archive(spark, data_dir).warehouse_and_updates(*BASE_TABLES)
     build.build_wide_table(warehouse)
     runs = [products.refresh_products(warehouse), products.refresh_products(warehouse)]
-    apply_updates(archive, warehouse)
+    updates.run_update_cycle(warehouse, deliveries)
     runs.append(products.refresh_products(warehouse))
-    updates.rebuild_wide_table(warehouse, archive.update_specs.values())
+    updates.rebuild_wide_table(warehouse, deliveries)
     runs.append(products.refresh_products(warehouse))
     return stack("run_no", dict(enumerate(runs, start=1)))
 

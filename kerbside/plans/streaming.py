@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.plans.archive import Archive
+from kerbside.session import at_once
 from kerbside.streaming import air, trips
 from kerbside.streaming.runner import MONTH
 from kerbside.tables import AIR_QUALITY, TRIPS, ZONES
@@ -44,6 +45,6 @@ def stream_county_air_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each county's first air reading per hour, kept current as the source's and the updates' CSV files arrive."""
     archive = Archive(spark, data_dir)
     warehouse = archive.new_warehouse()
-    folders = [archive.deliver(AIR_QUALITY), archive.deliver_updates(AIR_QUALITY)]
+    folders = at_once(spark, lambda: archive.deliver(AIR_QUALITY), lambda: archive.deliver_updates(AIR_QUALITY))
     air.stream_county_readings(warehouse, folders).awaitTermination()
     return warehouse.read(air.COUNTY_READINGS).drop(MONTH)

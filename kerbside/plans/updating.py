@@ -2,18 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.config import TableSpec
 from kerbside.jobs import build, cleaning, ledgers, updates
 from kerbside.operators.reshape import stack, with_all_columns
 from kerbside.plans.archive import DROP_NO, Archive
-from kerbside.session import run_together
+from kerbside.session import at_once, run_together
 from kerbside.sources.warehouse import Warehouse
 from kerbside.tables import AIR_QUALITY, BASE_TABLES, TRIPS, UPDATED_TABLES, WEATHER, WIDE_TRIPS
 
 
 def run_update_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the three update folders into the clean tables and version their schemas; returns the load monitor."""
-    archive = Archive(spark, data_dir)
-    return apply_updates(archive, archive.new_warehouse(*UPDATED_TABLES))
+    warehouse, deliveries = Archive(spark, data_dir).warehouse_and_updates(*UPDATED_TABLES)
+    return updates.run_update_cycle(warehouse, deliveries)
 
 
 def merge_trip_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,18 +44,14 @@ def validate_update_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_weather_drops_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored weather after loading drop by drop; the first adds ``humidity``, which later ones compare."""
-    archive = Archive(spark, data_dir)
-    warehouse = archive.new_warehouse(WEATHER)
-    spec = archive.deliver_drops(WEATHER)
+    warehouse, spec = _awaiting_drops(Archive(spark, data_dir), WEATHER)
     updates.load_drops(warehouse, spec)
     return with_all_columns(warehouse.read(WEATHER), spec.column_types)
 
 
 def resume_trip_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop with the first trip drop stored but not logged, then restart. Returns the log."""
-    archive = Archive(spark, data_dir)
-    stopped = archive.new_warehouse(TRIPS)
-    spec = archive.deliver_drops(TRIPS)
+    stopped, spec = _awaiting_drops(Archive(spark, data_dir), TRIPS)
     if drops := updates.delivered_drops(stopped, spec):
         updates.store_drop(stopped, spec, drops[0])
     restarted = Warehouse(spark, stopped.root)
@@ -63,22 +60,20 @@ def resume_trip_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebuild_wide_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored wide table after an update cycle and another cleaning, with ``aqi`` and ``humidity``."""
-    archive = Archive(spark, data_dir)
-    warehouse = archive.new_warehouse(*BASE_TABLES)
+    warehouse, deliveries = Archive(spark, data_dir).warehouse_and_updates(*BASE_TABLES)
     build.build_wide_table(warehouse)
-    apply_updates(archive, warehouse)
-    updates.rebuild_wide_table(warehouse, archive.update_specs.values())
+    updates.run_update_cycle(warehouse, deliveries)
+    updates.rebuild_wide_table(warehouse, deliveries)
     return warehouse.read(WIDE_TRIPS)
 
 
 def register_schema_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schema registry after registering the updated tables and the wide table before and after a cycle."""
-    archive = Archive(spark, data_dir)
-    warehouse = archive.new_warehouse(*BASE_TABLES)
+    warehouse, deliveries = Archive(spark, data_dir).warehouse_and_updates(*BASE_TABLES)
     build.build_wide_table(warehouse)
     registered = [*UPDATED_TABLES, WIDE_TRIPS]
     ledgers.register_schemas(warehouse, registered)
-    apply_updates(archive, warehouse)
+    updates.run_update_cycle(warehouse, deliveries)
     ledgers.register_schemas(warehouse, registered)
     return ledgers.read_registry(warehouse)
 
@@ -99,12 +94,12 @@ def record_commit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledgers.commit_history(warehouse, UPDATED_TABLES)
 
 
-def apply_updates(archive: Archive, warehouse: Warehouse) -> DataFrame:
-    """Deliver the archive's updates and run one update cycle on them."""
-    return updates.run_update_cycle(warehouse, run_together(archive.spark, archive.deliver_updates, UPDATED_TABLES))
-
-
 def _merged(archive: Archive, table: str) -> DataFrame:
-    warehouse = archive.new_warehouse(table)
-    updates.merge_update_folder(warehouse, archive.deliver_updates(table))
+    warehouse, (delivery,) = archive.warehouse_and_updates(table)
+    updates.merge_update_folder(warehouse, delivery)
     return warehouse.read(table)
+
+
+def _awaiting_drops(archive: Archive, table: str) -> tuple[Warehouse, TableSpec]:
+    spec, warehouse = at_once(archive.spark, lambda: archive.deliver_drops(table), lambda: archive.new_warehouse(table))
+    return warehouse, spec

@@ -9,13 +9,13 @@ DAMPING = 0.85
 RANK_STEPS = 20
 
 
-def route_totals(trips: DataFrame) -> DataFrame:
-    """Trips per pair of pickup and dropoff location that occurs."""
-    return trips.groupBy("pu_location_id", "do_location_id").agg(F.count("*").alias("trips"))
+def route_totals(trips: DataFrame, place: str = "location_id") -> DataFrame:
+    """Trips per pair of pickup and dropoff ``place`` that occurs."""
+    return trips.groupBy(f"pu_{place}", f"do_{place}").agg(F.count("*").alias("trips"))
 
 
 def county_trip_flow(totals: DataFrame) -> DataFrame:
-    """Trips that leave and enter each county, from ``trips`` per ``pu_county`` and ``do_county``.
+    """Trips that leave and enter each county, from ``route_totals`` that name the counties at both ends.
 
     ``net`` is exits minus entries, but unknown for a county with traffic in one direction only.
     """

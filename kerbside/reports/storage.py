@@ -1,10 +1,12 @@
 """How much room the stored tables take, measured from their files."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators.reshape import side_by_side, stack
-from kerbside.sources.warehouse import Table, Warehouse
+from kerbside.sources.warehouse import Table, TableNotFoundError, Warehouse
 
 
 def measure_table(table: Table) -> DataFrame:
@@ -20,10 +22,15 @@ def measure_table(table: Table) -> DataFrame:
 
 def measure_warehouse(warehouse: Warehouse) -> DataFrame:
     """``measure_table`` for every table, ledgers and products included."""
-    return stack("table_name", {table.name: measure_table(table) for table in warehouse.tables()})
+    return _per_table(measure_table, warehouse.tables())
 
 
 def retired_files(warehouse: Warehouse) -> DataFrame:
     """The data files that no current table needs. The warehouse never removes any itself."""
-    tables = warehouse.tables(include_dropped=True)
-    return stack("table_name", {table.name: table.retired_files() for table in tables})
+    return _per_table(Table.retired_files, warehouse.tables(include_dropped=True))
+
+
+def _per_table(report: Callable[[Table], DataFrame], tables: Sequence[Table]) -> DataFrame:
+    if not tables:
+        raise TableNotFoundError("The warehouse has no tables")
+    return stack("table_name", {table.name: report(table) for table in tables})

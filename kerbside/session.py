@@ -1,10 +1,11 @@
 """The Spark session, its shared scratch space, and ways to reuse or overlap work in it."""
 
+import operator
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -108,3 +109,8 @@ def run_together(spark: SparkSession, task: Callable[[Item], Result], items: Ite
     with session_settings(spark, WRITE_SETTINGS), ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(task), item) for item in items]
         return [future.result() for future in running]
+
+
+def at_once(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """``run_together`` for steps that have nothing in common."""
+    return run_together(spark, operator.call, steps)

@@ -122,7 +122,9 @@ class Table:
         return self._scan(commit, [folder for folder in commit.folders if folder not in before])
 
     def history(self) -> DataFrame:
-        """One row per commit, with its operation and row metrics."""
+        """One row per commit, with its operation and row metrics. A dropped table keeps its history."""
+        if len(self._log) == 0:
+            raise TableNotFoundError(f"There has never been a table {self.name} at {self.location}")
         return self.spark.read.schema(HISTORY_SCHEMA).json(self._log.folder)
 
     def data_files(self) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.config import TableSpec
-from kerbside.operators.conversion import convert
+from kerbside.operators.conversion import convert, parsed_once
 from kerbside.sources.files import watch_source
 from kerbside.sources.warehouse import Table, Values
 
@@ -54,7 +54,8 @@ class MicroBatch:
 
 def arriving_rows(spark: SparkSession, spec: TableSpec, pace: Pace) -> DataFrame:
     """The converted rows of the spec's files, as they arrive."""
-    return convert(watch_source(spark, spec, pace.files_per_batch), spec)
+    rows = convert(watch_source(spark, spec, pace.files_per_batch), spec)
+    return parsed_once(rows) if spec.format == "csv" else rows
 
 
 def start_stream(

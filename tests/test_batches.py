@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from kerbside.operators.synthesis import look_alike_rows
+from kerbside.operators.synthesis import look_alike_rows, profile_table
 from kerbside.plans import profiling
 from kerbside.reports import sources
 from kerbside.tables import AIR_QUALITY, TRIPS, WEATHER
@@ -99,9 +99,9 @@ def test_an_empty_source_gives_an_empty_batch(spark, empty_dir, synthesize):
 
 def test_an_undefined_statistic_gives_nulls(spark):
     source = spark.range(2).selectExpr("IF(id = 0, 1.5D, double('NaN')) AS once", "CAST(NULL AS timestamp) AS never")
-    assert bag(look_alike_rows(source, 3).drop("row_no")) == {(None, None): 3}
+    assert bag(look_alike_rows(spark, profile_table(source), 3).drop("row_no")) == {(None, None): 3}
 
 
 def test_columns_of_other_types_are_refused(spark):
     with pytest.raises(TypeError, match="flags:array<boolean>"):
-        look_alike_rows(spark.range(1).selectExpr("array(true) AS flags"), 1)
+        profile_table(spark.range(1).selectExpr("array(true) AS flags"))

@@ -113,6 +113,21 @@ def test_a_stream_takes_in_each_file_once(built, odd_dir):
     assert_matches_sql(stored, odd_dir, STREAM_COUNTY_AIR_READINGS_SQL)
 
 
+@pytest.mark.parametrize(
+    ("command", "complaint"),
+    [
+        (["ingest", "ferries"], "not among the configured tables"),
+        (["report", "month_trips"], "There is no table integrated_taxi_trips"),
+        (["history", "ferries"], "never been a table"),
+        (["report", "storage"], "has no tables"),
+        (["update", "--rehearsal"], "Nothing has been saved"),
+    ],
+)
+def test_a_command_that_cannot_run_says_why(warehouse, command, complaint):
+    with pytest.raises(SystemExit, match=complaint):
+        main(["--warehouse", warehouse.root, *command])
+
+
 def test_a_result_is_printed_unless_it_is_exported(warehouse, capsys):
     main(["--warehouse", warehouse.root, "sql", "SELECT 6 * 7 AS answer"])
     assert "|42    |" in capsys.readouterr().out
