@@ -19,10 +19,12 @@ from kerbside.forecast.scoring import prediction_errors
 from kerbside.forecast.search import DEPTHS, TREE_COUNTS, search_grid
 from kerbside.functions.draws import DEFAULT_SEED
 from kerbside.jobs import batches, build, cleaning, forecasting, layouts, ledgers, products, tuning, updates
+from kerbside.operators.broadcast import WORD_BYTES
 from kerbside.operators.conversion import read_converted
 from kerbside.operators.dedupe import clean_rows
-from kerbside.session import build_session, run_together
+from kerbside.session import build_session, run_together, size_shuffles
 from kerbside.sources.files import export_files, read_source
+from kerbside.sources.storage import FileSystem
 from kerbside.sources.warehouse import SchemaChangeError, TableNotFoundError, Warehouse
 from kerbside.streaming import air as air_streams
 from kerbside.streaming import trips as trip_streams
@@ -50,6 +52,14 @@ class Site:
         """The sources of these tables; all of them if none is named."""
         return [self.source(name) for name in names or self.sources]
 
+    def largest_input_bytes(self) -> int:
+        """About how large the largest delivery folder or stored base table is."""
+        specs = [*self.sources.values(), *self.updates.values()]
+        delivered = [FileSystem(self.warehouse.spark, spec.source).size(spec.source) for spec in specs]
+        commits = [table.commit() for table in map(self.warehouse.table, self.sources) if table.exists()]
+        stored = [commit.rows_after * len(commit.schema) * WORD_BYTES for commit in commits]
+        return max(delivered + stored, default=0)
+
 
 Options = argparse.Namespace
 Command = Callable[[Site, Options], DataFrame | None]
@@ -293,6 +303,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         table_specs(options.landing, options.configs),
         update_specs(options.landing, options.configs),
     )
+    size_shuffles(site.warehouse.spark, site.largest_input_bytes)
     started = time.perf_counter()
     try:
         result = options.run(site, options)

@@ -24,6 +24,7 @@ def category_index(features: DataFrame) -> DataFrame:
     unknown = aggregate_to_rows(
         categories, ({"column_name": name, "row_count": F.count_if(F.isnull(name))} for name in CATEGORY_INPUTS)
     )
+    # The window sees one row per category, not one per feature row.
     by_frequency = Window.partitionBy("column_name").orderBy(F.isnull("value_text"), F.desc("row_count"), "value_text")
     return union_all([known, unknown]).select(
         "column_name",

@@ -28,25 +28,23 @@ def clean_table(warehouse: Warehouse, spec: TableSpec) -> Commit | None:
     rows = table.read()
     if rejected_rows(rows, spec).isEmpty() and not has_repeated_keys(rows, spec.primary_keys):
         return None
-    return table.retain(in_time_order(clean_rows(rows, spec)), "clean")
+    return table.retain(lambda stored: in_time_order(clean_rows(stored, spec)), "clean")
 
 
 def delete_invalid(warehouse: Warehouse, spec: TableSpec) -> Commit | None:
     """The first half of cleaning as a commit of its own."""
     table = warehouse.table(spec.name)
-    rows = table.read()
-    if rejected_rows(rows, spec).isEmpty():
+    if rejected_rows(table.read(), spec).isEmpty():
         return None
-    return table.retain(valid_rows(rows, spec), "delete_invalid")
+    return table.retain(lambda stored: valid_rows(stored, spec), "delete_invalid")
 
 
 def deduplicate(warehouse: Warehouse, spec: TableSpec) -> Commit | None:
     """The second half of cleaning as a commit of its own."""
     table = warehouse.table(spec.name)
-    rows = table.read()
-    if not has_repeated_keys(rows, spec.primary_keys):
+    if not has_repeated_keys(table.read(), spec.primary_keys):
         return None
-    return table.retain(in_time_order(keep_least(rows, spec.primary_keys)), "deduplicate")
+    return table.retain(lambda stored: in_time_order(keep_least(stored, spec.primary_keys)), "deduplicate")
 
 
 def quarantine_of(warehouse: Warehouse, table_name: str) -> Table:

@@ -1,14 +1,12 @@
 """Find the rows of a batch that a table does not hold yet.
 
-The table is far larger than the batch, so it is narrowed before anything is shuffled: first to the weeks in
-which the batch has rows, then to the rows that can match. Both steps only ever keep too much; the last one
+The table is far larger than the batch, so it is narrowed before the two are joined: first to the weeks in which
+the batch has rows, then to one copy of each row that can match. Both steps only ever keep too much; the join
 compares the values themselves.
 """
 
 import heapq
-import operator
 from collections.abc import Collection, Sequence
-from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -42,11 +40,11 @@ def new_rows(batch: DataFrame, target: DataFrame, max_broadcast_bytes: int = BRO
 def within_weeks(time: str, weeks: Collection[int | None]) -> Column:
     """A filter that keeps at least these epoch weeks, in a form that Parquet answers from its statistics."""
     ranges = [
-        (F.col(time) >= F.timestamp_seconds(F.lit(first * SECONDS_PER_WEEK)))
-        & (F.col(time) < F.timestamp_seconds(F.lit((last + 1) * SECONDS_PER_WEEK)))
+        f"{time} >= timestamp_seconds({first * SECONDS_PER_WEEK}) "
+        f"AND {time} < timestamp_seconds({(last + 1) * SECONDS_PER_WEEK})"
         for first, last in _covering_ranges(sorted(week for week in weeks if week is not None))
     ]
-    return reduce(operator.or_, ranges, F.isnull(time) if None in weeks else F.lit(False))
+    return F.expr(" OR ".join([f"{time} IS NULL" if None in weeks else "false", *ranges]))
 
 
 def _covering_ranges(numbers: Sequence[int]) -> list[tuple[int, int]]:

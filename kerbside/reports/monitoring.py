@@ -54,6 +54,7 @@ def schema_versions(commits: DataFrame, versions_per_block: int = VERSIONS_PER_B
 
     One table may own a large part of all commits, so no window spans a whole history. Changes are found and
     numbered within blocks of versions; a second window over one summary row per block stitches them together.
+    Where versions count in large steps, raise ``versions_per_block`` in proportion.
     """
     block_keys = ["table_name", "block"]
     in_block = Window.partitionBy(*block_keys).orderBy("table_version")

@@ -16,6 +16,10 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_WIDTH_SETTING = "spark.sql.shuffle.partitions"
+BYTES_PER_SHUFFLE_PARTITION = 128 * 2**20
+# Beyond this, keeping track of the shuffle's blocks costs more than letting larger partitions spill.
+MAX_SHUFFLE_WIDTH = 200_000
 
 # In force while the library stores rows, also in a session that was built elsewhere.
 WRITE_SETTINGS = {
@@ -49,6 +53,16 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("kerbside").config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, measure_input: Callable[[], int]) -> None:
+    """Unless a width has been chosen, make shuffles wide enough for the measured bytes and for all cores.
+
+    Adaptive execution merges the partitions of smaller shuffles, but it never adds any to an aggregation.
+    """
+    if spark.conf.get(SHUFFLE_WIDTH_SETTING, None) is None:
+        needed = min(measure_input() // BYTES_PER_SHUFFLE_PARTITION, MAX_SHUFFLE_WIDTH)
+        spark.conf.set(SHUFFLE_WIDTH_SETTING, max(needed, spark.sparkContext.defaultParallelism))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` within the block, then put back those that it had to change."""

@@ -27,6 +27,14 @@ class FileSystem:
         """Whether the path, or anything that matches the glob, is there."""
         return bool(self._fs.globStatus(self._path(pattern)))
 
+    def size(self, pattern: str) -> int:
+        """The bytes in and below everything that matches the glob."""
+        matches = self._fs.globStatus(self._path(pattern)) or ()
+        return sum(
+            match.getLen() if match.isFile() else self._fs.getContentSummary(match.getPath()).getLength()
+            for match in matches
+        )
+
     def subfolders(self, folder: str) -> list[str]:
         """The sorted names of the folders directly within ``folder``; none if it is absent."""
         path = self._path(folder)

@@ -9,7 +9,7 @@ Each table is meant to have one writer at a time.
 import dataclasses
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from typing import Any
@@ -190,10 +190,13 @@ class Table:
             metrics=metrics or {},
         )
 
-    def retain(self, rows: DataFrame, operation: str) -> Commit | None:
-        """Keep only ``rows``, a selection of the table's own. If all are kept, nothing is committed."""
+    def retain(self, select: Callable[[DataFrame], DataFrame], operation: str) -> Commit | None:
+        """Keep only the rows that ``select`` picks. If all are kept, nothing is committed.
+
+        Should another writer commit meanwhile, this write fails rather than lose the other's rows.
+        """
         base = self.commit()
-        folders, count = self._write(rows, base.partition_by)
+        folders, count = self._write(select(self._scan(base, base.folders)), base.partition_by)
         if count == base.rows_after:
             return None
         return self._publish(_next_commit(base, operation, folders, 0, base.rows_after - count))

@@ -53,7 +53,10 @@ def stream_clean_trips(warehouse: Warehouse, spec: TableSpec, pace: Pace = CATCH
 def stream_enriched_trips(
     warehouse: Warehouse, spec: TableSpec, lookups: Lookups, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Append every valid report, repeats included, with its zones, air reading and weather."""
+    """Append every valid report, repeats included, with its zones, air reading and weather.
+
+    The lookups stay as they were given, so restart the stream to have it see newer weather and readings.
+    """
     arriving = valid_rows(arriving_rows(warehouse.spark, spec, pace), spec)
     wide = warehouse.table(WIDE_TRIPS)
     wide.create_if_absent(enrich(arriving, lookups).schema)

@@ -5,7 +5,7 @@ import itertools
 import pytest
 
 from kerbside.catalogue import PROFILES, REPORTS
-from kerbside.cli import main
+from kerbside.cli import Site, main
 from kerbside.config import table_specs, update_specs
 from kerbside.plans import loading_sql, modelling_sql, publishing_sql, reporting_sql, storing_sql, updating_sql
 from kerbside.plans.archive import DROP_NO, UPDATES
@@ -128,6 +128,16 @@ def test_a_command_that_cannot_run_says_why(warehouse, command, complaint):
         main(["--warehouse", warehouse.root, *command])
 
 
+def test_the_input_is_as_large_as_its_largest_delivery_or_table(spark, warehouse, tmp_path):
+    site = Site(warehouse, table_specs(str(tmp_path)), update_specs(str(tmp_path)))
+    assert site.largest_input_bytes() == 0
+    (tmp_path / "weather/2024").mkdir(parents=True)
+    (tmp_path / "weather/2024/may.csv").write_text("x" * 500)
+    assert site.largest_input_bytes() == 500
+    warehouse.table("taxi_trips").replace(spark.range(100))
+    assert site.largest_input_bytes() == 800
+
+
 def test_a_result_is_printed_unless_it_is_exported(warehouse, capsys):
     main(["--warehouse", warehouse.root, "sql", "SELECT 6 * 7 AS answer"])
     assert "|42    |" in capsys.readouterr().out

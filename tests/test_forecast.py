@@ -174,6 +174,20 @@ def test_the_wide_table_gives_the_same_features_which_are_reused_until_a_rebuild
     assert forecasting.feature_table(warehouse, rebuild=True).inputFiles() != stored.inputFiles()
 
 
+@pytest.mark.parametrize(
+    "plan",
+    [
+        modelling.impute_feature_medians,
+        modelling.encode_feature_vectors,
+        modelling.split_demand_features,
+        modelling.train_demand_model,
+    ],
+)
+def test_no_step_loses_a_feature_row_whose_time_or_county_is_unknown(spark, odd_dir, plan):
+    keys = f"SELECT {', '.join(KEYS)} FROM ({modelling_sql.DEMAND_FEATURES_SQL})"
+    assert_matches_sql(plan(spark, odd_dir).select(*KEYS), odd_dir, keys)
+
+
 def test_every_county_gets_a_forecast_for_every_new_hour(spark, odd):
     forecast = modelling.forecast_demand(spark, odd.folder).toArrow().to_pylist()
     counties = {row.county for row in odd.clean(ZONES).collect()}

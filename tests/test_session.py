@@ -7,11 +7,13 @@ import pytest
 
 from kerbside.session import (
     CHECKPOINT_SETTING,
+    SHUFFLE_WIDTH_SETTING,
     materialize,
     run_together,
     scratch_folder,
     session_settings,
     shared_folder,
+    size_shuffles,
 )
 
 
@@ -32,6 +34,15 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_folder(cluster)
 
 
+@pytest.mark.parametrize(("input_bytes", "width"), [(0, 3), (2**40, 8_192), (100 * 2**40, 200_000)])
+def test_shuffles_widen_with_the_input_unless_a_width_was_chosen(spark, input_bytes, width):
+    session = spark.newSession()
+    session.conf.unset(SHUFFLE_WIDTH_SETTING)
+    size_shuffles(session, lambda: input_bytes)
+    size_shuffles(session, lambda: 2**35)
+    assert session.conf.get(SHUFFLE_WIDTH_SETTING) == str(width)
+
+
 def test_settings_are_put_back_after_a_failure(spark):
     before = spark.conf.getAll
     changes = {"spark.sql.shuffle.partitions": "17", "spark.sql.files.maxPartitionBytes": "1m"}

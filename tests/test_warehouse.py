@@ -26,7 +26,7 @@ def ids(rows):
 def test_a_write_that_fails_midway_changes_nothing(spark, table, write):
     failing = spark.range(9).selectExpr("IF(id = 8, raise_error('executor lost'), id) AS id")
     with pytest.raises(Exception, match="executor lost"):
-        getattr(table, write)(failing, write)
+        getattr(table, write)((lambda _: failing) if write == "retain" else failing, write)
     assert (ids(table.read()), table.commit().table_version) == ([0, 1, 2, 3], 0)
 
 
@@ -52,11 +52,21 @@ def test_compaction_keeps_rows_and_progress_in_fewer_files(spark, table):
 
 def test_a_table_can_be_rewritten_from_itself_while_readers_keep_their_version(table):
     earlier = table.read()
-    table.retain(table.read().where("id > 1"), "delete")
+    table.retain(lambda rows: rows.where("id > 1"), "delete")
     assert ids(table.read()) == [2, 3]
     assert ids(earlier) == ids(table.read(version=0)) == [0, 1, 2, 3]
 
 
+def test_a_rewrite_never_loses_rows_that_arrive_meanwhile(spark, table):
+    def select_while_a_stream_appends(rows):
+        table.append(spark.range(9, 10))
+        return rows.where("id > 1")
+
+    with pytest.raises(ConcurrentWriteError):
+        table.retain(select_while_a_stream_appends, "delete")
+    assert ids(table.read()) == [0, 1, 2, 3, 9]
+
+
 def test_another_schema_is_refused_unless_it_is_asked_for(spark, table):
     text = spark.range(1).selectExpr("'one' AS id")
     for write in (table.replace, table.append):
@@ -74,9 +84,9 @@ def test_appended_columns_are_null_in_the_rows_that_lack_them(spark, table):
 
 def test_the_history_has_only_the_writes_that_changed_something(spark, table):
     assert table.append(spark.range(0)) is None
-    assert table.retain(table.read(), "delete") is None
+    assert table.retain(lambda rows: rows, "delete") is None
     table.append(spark.range(2))
-    table.retain(table.read().where("id > 0"), "delete")
+    table.retain(lambda rows: rows.where("id > 0"), "delete")
     history = table.history().orderBy("committed_at").drop("table_name", "committed_at").collect()
     assert history == [(0, "replace", 4, 0, 4), (1, "append", 2, 0, 6), (2, "delete", 0, 2, 4)]
 
