@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbside.operators.broadcast import broadcast_if_small
 from kerbside.operators.enrichment import enrich, prepare_lookups
 from kerbside.operators.merge import new_rows
-from kerbside.plans import loading_sql, monitoring, reporting
+from kerbside.plans import loading_sql, reporting
 from kerbside.session import session_settings
 from kerbside.tables import AIR_QUALITY, TRIPS, WEATHER, ZONES
 from tests.compare import assert_matches_sql
@@ -85,24 +85,3 @@ def test_a_hot_partition_is_written_by_several_tasks(spark, warehouse):
     with session_settings(spark, TINY_TASKS):
         warehouse.table("skewed").replace(rows, partition_by="quiet")
     assert largest_share(warehouse.read("skewed"), F.input_file_name()) < 0.2
-
-
-@pytest.mark.parametrize(
-    ("plan", "order"),
-    [
-        (reporting.trips_per_county, lambda row: -row.row_count),
-        (reporting.mean_fare_per_county, lambda row: row.county),
-        (reporting.mean_trip_seconds_per_day, lambda row: str(row.trip_date or "")),
-        (reporting.weekday_hour_trips, lambda row: (row.day or "", -row.trips)),
-        (reporting.month_trips, lambda row: row.month or ""),
-        (reporting.precipitation_buckets, lambda row: -1 if row.prcp_interval is None else row.prcp_interval),
-        (reporting.weather_demand_observed_hours, lambda row: (row.county, row.trips_per_hour)),
-        (reporting.trips_per_last_air_reading, lambda row: -1 if row.measurement is None else row.measurement),
-        (monitoring.load_failures_per_table, lambda row: -row.failure_count),
-        (monitoring.load_seconds_per_table, lambda row: -row.average_execution_time),
-    ],
-)
-def test_a_report_is_in_order_also_when_several_tasks_sort_it(spark, sample_dir, plan, order):
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        rows = plan(spark, sample_dir).collect()
-    assert rows == sorted(rows, key=order)

@@ -1,6 +1,11 @@
 """Streams give the same table however the rows are cut into files, and wherever they are stopped."""
 
 import dataclasses
+import os
+import shutil
+import time
+from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,6 +80,24 @@ def test_the_cleaning_stream_keeps_the_keys_that_the_batch_job_keeps(spark, samp
     assert_one_valid_row_per_key(streaming.stream_clean_trips(spark, sample.folder), sample)
 
 
+def test_a_running_stream_takes_in_files_that_arrive_later_however_old_they_look(odd, warehouse, trip_files, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    spec = dataclasses.replace(trip_files, source=str(inbox))
+    stream = trips.stream_clean_trips(warehouse, spec, Pace(interval="100 milliseconds"))
+    try:
+        for years_old, original in enumerate(Path(trip_files.source).parent.glob("*/*.parquet")):
+            upload = Path(shutil.copy(original, tmp_path))
+            os.utime(upload, (0, time.time() - timedelta(days=365 * years_old).total_seconds()))
+            upload.rename(inbox / upload.name)
+            stream.processAllAvailable()
+        # A look for files that began before the last one arrived may have ended the wait.
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert_one_valid_row_per_key(warehouse.read(trips.CLEAN_TRIPS).drop(MONTH), odd)
+
+
 def test_each_report_is_enriched_once(odd, warehouse, trip_files, run_with_a_stop):
     lookups = odd.lookups()
     run_with_a_stop(lambda: trips.stream_enriched_trips(warehouse, trip_files, lookups, FILE_BY_FILE), commits=3)
