@@ -40,6 +40,9 @@ def stream_clean_trips(warehouse: Warehouse, spec: TableSpec, pace: Pace = CATCH
     """Append each valid trip the first time its key arrives, and each invalid row to the quarantine."""
     arriving = arriving_rows(warehouse.spark, spec, pace)
     trips, quarantine = warehouse.table(CLEAN_TRIPS), quarantine_of(warehouse, CLEAN_TRIPS)
+    if not trips.exists():
+        # All files are about to be read from the start, so rows set aside earlier would come again.
+        quarantine.drop()
     trips.create_if_absent(_with_month(arriving).schema, partition_by=MONTH)
     quarantine.create_if_absent(rejected_rows(arriving, spec).schema)
 
@@ -73,21 +76,28 @@ def stream_hourly_demand(
     """Keep the trips per pickup hour and county current. A repeat never counts twice, however late it comes.
 
     A second table remembers the keys of the counted trips. The totals follow it commit by commit and note how
-    far they are, so a stop between the two writes is made good by the next batch.
+    far they are, so a stop between the two writes is made good at the next start.
     """
     arriving = arriving_rows(warehouse.spark, spec, pace)
     arriving = valid_rows(arriving, spec).where("pu_datetime IS NOT NULL").select(*spec.primary_keys)
     counted, demand = warehouse.table(COUNTED_TRIPS), warehouse.table(HOURLY_DEMAND)
+    if not counted.exists():
+        # All files are about to be read from the start, so earlier totals would be counted again.
+        demand.drop()
     first_version = counted.create_if_absent(_with_month(arriving).schema, partition_by=MONTH).origin_version
     demand.create_if_absent(_hourly_demand(counted.read(partitions=[]), zones).schema, partition_by=MONTH)
 
-    def handle(batch: MicroBatch) -> None:
-        _append_unseen(batch, counted, batch.rows.distinct(), spec)
+    def update_totals() -> None:
         for commit in counted.commits_after(demand.commit().properties.get(COUNTED_TRIPS, first_version)):
             if commit.rows_added:
                 additions = _hourly_demand(counted.read_written(commit.table_version), zones)
                 add_to_totals(demand, additions, _sum_demand, {COUNTED_TRIPS: commit.table_version})
 
+    def handle(batch: MicroBatch) -> None:
+        _append_unseen(batch, counted, batch.rows.distinct(), spec)
+        update_totals()
+
+    update_totals()
     return start_stream("demand", arriving, counted, handle, pace)
 
 

@@ -113,6 +113,23 @@ def test_each_trip_is_counted_once(odd, trip_files, run_with_a_stop, commits):
     assert_matches_sql(stored, odd.folder, streaming_sql.STREAM_HOURLY_COUNTY_DEMAND_SQL)
 
 
+def test_dropping_either_demand_table_starts_the_count_over(odd, trip_files):
+    warehouse = odd.new_warehouse(ZONES)
+    trips.stream_hourly_demand(warehouse, trip_files, warehouse.read(ZONES)).awaitTermination()
+    for name in (trips.COUNTED_TRIPS, trips.HOURLY_DEMAND):
+        warehouse.table(name).drop()
+        trips.stream_hourly_demand(warehouse, trip_files, warehouse.read(ZONES)).awaitTermination()
+        stored = warehouse.read(trips.HOURLY_DEMAND).drop(MONTH)
+        assert_matches_sql(stored, odd.folder, streaming_sql.STREAM_HOURLY_COUNTY_DEMAND_SQL)
+
+
+def test_dropping_the_streamed_trips_starts_their_quarantine_over(odd, warehouse, trip_files):
+    for _ in range(2):
+        warehouse.table(trips.CLEAN_TRIPS).drop()
+        trips.stream_clean_trips(warehouse, trip_files).awaitTermination()
+    assert_matches_sql(quarantine_of(warehouse, trips.CLEAN_TRIPS).read(), odd.folder, loading_sql.QUARANTINE_TRIPS_SQL)
+
+
 def test_compacting_between_two_runs_counts_no_trip_again(odd, trip_files, stopped_after):
     warehouse = odd.new_warehouse(ZONES)
     with stopped_after(commits=5):
