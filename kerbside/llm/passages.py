@@ -63,8 +63,7 @@ def cut_repeated_passages(docs: DataFrame, *, min_words: int = 50, anchor_words:
     """The rows with the texts that ``find_repeated_passages`` leaves, less those that lost every word."""
     lost_all = (F.col("cut.n_words") > 0) & (F.col("cut.n_removed_words") == F.col("cut.n_words"))
     row = F.col("row").withField("text", F.col("cut.text"))
-    # A filter would be pushed below the cut, which would then be computed twice.
-    return _cut(docs, min_words, anchor_words).select(F.inline(F.when(~lost_all, F.array(row))))
+    return _cut(docs, min_words, anchor_words).where(~lost_all).select(row.alias("row")).select("row.*")
 
 
 def _cut(docs: DataFrame, window: int, anchor: int) -> DataFrame:
@@ -80,7 +79,8 @@ def _cut(docs: DataFrame, window: int, anchor: int) -> DataFrame:
     cells = suffixes.repartition("cell").sortWithinPartitions("cell")
     spans = _spans(store(map_slices(cells, partial(_match_cells, window=window), MATCH_SCHEMA)))
 
-    cut = text_function(docs.sparkSession, _remove_spans, CUT_TYPE)
+    # Marked so that a filter on its result is not pushed below it, which would cut every text twice.
+    cut = text_function(docs.sparkSession, _remove_spans, CUT_TYPE).asNondeterministic()
     rows = docs.select(F.struct("*").alias("row"), row_key(docs).alias("key")).join(spans, "key", "left")
     return rows.select("row", cut(F.col("row.text").cast("string"), "spans").alias("cut"))
 
