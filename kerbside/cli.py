@@ -15,13 +15,14 @@ from kerbside.catalogue import PROFILES, REPORTS
 from kerbside.config import SHIPPED_CONFIGS, TableSpec, table_specs, update_specs
 from kerbside.forecast.features import split_features
 from kerbside.forecast.forest import DEFAULT_FOREST, ForestSettings
-from kerbside.forecast.scoring import prediction_errors
+from kerbside.forecast.scoring import ModelNotFoundError, prediction_errors
 from kerbside.forecast.search import DEPTHS, TREE_COUNTS, search_grid
 from kerbside.functions.draws import DEFAULT_SEED
-from kerbside.jobs import batches, build, cleaning, forecasting, layouts, ledgers, products, tuning, updates
-from kerbside.operators.broadcast import WORD_BYTES
+from kerbside.jobs import batches, build, cleaning, cycles, forecasting, layouts, ledgers, products, tuning, updates
+from kerbside.operators.broadcast import JOIN_METHODS, WORD_BYTES
 from kerbside.operators.conversion import read_converted
 from kerbside.operators.dedupe import clean_rows
+from kerbside.reports import suite
 from kerbside.session import build_session, run_together, size_shuffles
 from kerbside.sources.files import export_files, read_source
 from kerbside.sources.storage import FileSystem
@@ -80,6 +81,7 @@ STREAMS: dict[str, Callable[[Site, Pace], StreamingQuery]] = {
 
 BENCHMARKS = {
     "layouts": tuning.benchmark_layouts,
+    "county_layout": lambda warehouse, _: tuning.benchmark_county_layout(warehouse.read(TRIPS), warehouse.read(ZONES)),
     "joins_and_cache": tuning.benchmark_joins_and_cache,
     "adaptive_execution": tuning.benchmark_adaptive_execution,
     "scan_and_shuffle": tuning.sweep_scan_and_shuffle,
@@ -148,6 +150,11 @@ def run_load_drops(site: Site, options: Options) -> DataFrame:
     return updates.load_drops(site.warehouse, site.update(options.table))
 
 
+def run_cycles(site: Site, _: Options) -> DataFrame:
+    """For each new numbered delivery: merge it, clean, and bring the wide table and the products up to date."""
+    return cycles.run_delivery_cycles(site.warehouse, site.updates.values())
+
+
 def run_synthesize(site: Site, options: Options) -> None:
     """Draw update batches that look like the sources, for 'update --rehearsal' to load."""
     for name, update in site.updates.items():
@@ -165,9 +172,9 @@ def run_partition(site: Site, options: Options) -> None:
     (layouts.drop_copy if options.drop else layouts.store_copy)(site.warehouse, options.layout)
 
 
-def run_compact(site: Site, options: Options) -> None:
-    """Rewrite the many small files that streams and merges have added to a table as a few large ones."""
-    site.warehouse.table(options.table).compact()
+def run_ask(site: Site, options: Options) -> DataFrame:
+    """Answer one standard demand question from the base tables, with the join method of your choice."""
+    return suite.answer(build.read_base_tables(site.warehouse), options.question, options.join)
 
 
 def run_report(site: Site, options: Options) -> DataFrame:
@@ -218,11 +225,21 @@ def run_forecast(site: Site, _: Options) -> DataFrame:
     return forecasting.forecast_demand(warehouse, delivered, warehouse.read(WEATHER), warehouse.read(ZONES))
 
 
+def run_backtest(site: Site, _: Options) -> DataFrame:
+    """Compare the saved model with the trips of the wide table's days that its training table lacks."""
+    return forecasting.backtest_model(site.warehouse, forecasting.features_from_wide_table(site.warehouse))
+
+
 def run_stream(site: Site, options: Options) -> None:
     """Take in the files that have arrived since the stream last ran, or keep following them."""
     STREAMS[options.name](site, Pace(options.files_per_batch, options.every)).awaitTermination()
 
 
+def run_fold(site: Site, _: Options) -> None:
+    """Fold all readings that the county_readings stream has taken in into their stored table."""
+    air_streams.fold_county_readings(site.warehouse)
+
+
 def run_benchmark(site: Site, options: Options) -> DataFrame:
     """Time the standard questions under different layouts, join methods or settings."""
     return BENCHMARKS[options.name](site.warehouse, options.runs)
@@ -260,14 +277,17 @@ def build_parser() -> argparse.ArgumentParser:
     update.add_argument("--only-valid", action="store_true", help="leave out rows that break a cleaning rule")
     update.add_argument("--rehearsal", action="store_true", help="load the synthesized batches, not the deliveries")
     add("load-drops", run_load_drops).add_argument("table")
+    add("cycles", run_cycles)
     add("synthesize", run_synthesize).add_argument("--seed", type=int, default=DEFAULT_SEED)
 
     add("publish", run_publish).add_argument("--all", action="store_true", help="rebuild fresh products too")
     partition = add("partition", run_partition)
     partition.add_argument("layout", choices=layouts.COPIES)
     partition.add_argument("--drop", action="store_true")
-    add("compact", run_compact).add_argument("table")
 
+    ask = add("ask", run_ask)
+    ask.add_argument("question", choices=suite.QUESTIONS)
+    ask.add_argument("--join", choices=JOIN_METHODS, help="by default Spark decides")
     add("report", run_report).add_argument("name", choices=REPORTS)
     days = add("days", run_days)
     days.add_argument("first", type=date.fromisoformat)
@@ -283,11 +303,13 @@ def build_parser() -> argparse.ArgumentParser:
     search.add_argument("--trees", type=int, nargs="+", default=TREE_COUNTS)
     search.add_argument("--depths", type=int, nargs="+", default=DEPTHS)
     add("forecast", run_forecast)
+    add("backtest", run_backtest)
 
     stream = add("stream", run_stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", metavar="INTERVAL", help="keep running and look for files this often: '1 minute'")
     stream.add_argument("--files-per-batch", type=int, default=CATCH_UP.files_per_batch)
+    add("fold", run_fold)
     benchmark = add("benchmark", run_benchmark)
     benchmark.add_argument("name", choices=BENCHMARKS)
     benchmark.add_argument("--runs", type=int, default=tuning.RUNS)
@@ -307,7 +329,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     started = time.perf_counter()
     try:
         result = options.run(site, options)
-    except (TableNotFoundError, SchemaChangeError, FileNotFoundError) as error:
+    except (TableNotFoundError, ModelNotFoundError, SchemaChangeError, FileNotFoundError) as error:
         raise SystemExit(f"kerbside {options.command}: {error}") from error
     if result is not None and options.export:
         export_files(result, options.export, options.format, files=options.files)

@@ -43,7 +43,8 @@ class TableSpec:
 
     ``primary_keys`` identify a row. ``foreign_keys`` link it to other tables, so a row without them is
     invalid. ``row_rules`` are named SQL conditions across columns. ``source_schema`` declares the files'
-    fields for streams, which must know them before the first file arrives.
+    fields for streams, which must know them before the first file arrives. ``line_breaks`` declares that quoted
+    CSV fields may hold some; such files cannot be split among tasks. ``files`` narrows the source to those files.
     """
 
     name: str
@@ -55,6 +56,8 @@ class TableSpec:
     row_rules: Mapping[str, str] = field(default_factory=dict)
     options: Mapping[str, Any] = field(default_factory=dict)
     source_schema: str | None = None
+    line_breaks: bool = False
+    files: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if self.format not in FORMATS:
@@ -113,6 +116,7 @@ def parse_spec(config: Config, landing: str = "") -> TableSpec:
         row_rules=row_rules if isinstance(row_rules, Mapping) else _numbered(row_rules),
         options=config.get("options", {}),
         source_schema=", ".join(fields) or None,
+        line_breaks=config.get("line_breaks", False),
     )
 
 

@@ -1,6 +1,6 @@
 """The rows that the demand model learns from and is asked about."""
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions import clock
@@ -15,9 +15,6 @@ NUMERIC_INPUTS = ("temp", "rhum", "prcp")
 CATEGORY_INPUTS = ("pu_weekday", "pu_hour", "pu_county", "cldc")
 TEST_SHARE = 0.2
 
-# Every category takes a place in each feature vector, so the model is not meant for more than this.
-MAX_CATEGORIES = 20_000
-
 
 def demand_features(hours: DataFrame) -> DataFrame:
     """One training row for each of the ``hourly_totals`` per county, which carry their hour's weather."""
@@ -42,18 +39,10 @@ def split_features(features: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 
 def forecast_inputs(weather: DataFrame, zones: DataFrame) -> DataFrame:
     """The model's inputs for each hour of clean ``weather`` in each county that has a zone."""
-    counties = [row.county for row in few_categories(zones.select("county").distinct())]
+    counties = [row.county for row in zones.select("county").distinct().collect()]
     county = F.explode(F.lit(counties).cast("array<string>")).alias("pu_county")
     return weather.select("datetime", *_time_inputs("datetime"), county, *WEATHER_INPUTS)
 
 
-def few_categories(categories: DataFrame) -> list[Row]:
-    """Collect the rows, refusing more than a model can hold."""
-    rows = categories.take(MAX_CATEGORIES + 1)
-    if len(rows) > MAX_CATEGORIES:
-        raise ValueError(f"The demand model takes at most {MAX_CATEGORIES} categories")
-    return rows
-
-
 def _time_inputs(time: str) -> list[Column]:
     return [clock.weekday_name(time).alias("pu_weekday"), clock.hour_of_day(time).alias("pu_hour")]

@@ -13,19 +13,18 @@ from functools import partial
 from typing import Self
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.ml.util import DefaultParamsReader
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kerbside.forecast.features import KEYS, LABEL
 from kerbside.forecast.preparation import VECTOR, fit_preparation
 from kerbside.functions.draws import DEFAULT_SEED
 from kerbside.session import materialize, run_together
-from kerbside.sources.storage import FileSystem
 
 TREES_PER_GROVE = 10
-# From fewer rows a tree might draw none at all and predict 0, so every tree then learns from them all.
-MIN_ROWS_TO_RESAMPLE = 25
+PREDICTION = "prediction"
 
 # Each tree's sample follows the partitions, so their number depends on the rows and not on the cluster.
 MIN_TRAINING_PARTITIONS = 2
@@ -51,33 +50,36 @@ DEFAULT_FOREST = ForestSettings()
 
 @dataclass(frozen=True)
 class DemandModel:
-    """The learnt input preparation and the forest's groves, each of which adds a column with its vote."""
+    """The learnt input preparation, and the forest's groves, each of which adds a column with its vote."""
 
     preparation: PipelineModel
     groves: Sequence[RandomForestRegressionModel]
+    least_demand: float
+    greatest_demand: float
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write all stages at once, each in Spark ML's format, to numbered folders below a new one."""
-        stages = [*self.preparation.stages, *self.groves]
-        run_together(spark, lambda number: stages[number].save(f"{path}/{number:04d}"), range(len(stages)))
+    @property
+    def prediction(self) -> str:
+        """SQL for the mean over all trees, kept within the training range, since a tree that drew no row votes 0."""
+        trees = {grove.getPredictionCol(): grove.getOrDefault("numTrees") for grove in self.groves}
+        total = " + ".join(f"{count} * {vote}" for vote, count in trees.items())
+        return f"least(greatest(({total}) / {sum(trees.values())}, {self.least_demand}D), {self.greatest_demand}D)"
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Self:
-        folders = [f"{path}/{number}" for number in FileSystem(spark, path).subfolders(path)]
-        stages = run_together(spark, lambda folder: DefaultParamsReader.loadParamsInstance(folder, spark), folders)
-        groves = [stage for stage in stages if isinstance(stage, RandomForestRegressionModel)]
-        return cls(PipelineModel(stages[: -len(groves)]), groves)
+    def pipeline(self) -> PipelineModel:
+        """The whole model from standard stages, so that any Spark ML application can load and apply it."""
+        mean = SQLTransformer(statement=f"SELECT *, {self.prediction} AS {PREDICTION} FROM __THIS__")
+        return PipelineModel([*self.preparation.stages, *self.groves, mean])
 
 
-def train_forest(split_rows: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> DemandModel | None:
+def train_forest(split_rows: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> PipelineModel | None:
     """Learn input preparation and forest from the 'train' rows alone; None if there are none."""
-    return train_forests(split_rows, [settings]).get(settings)
+    model = train_forests(split_rows, [settings]).get(settings)
+    return model and model.pipeline()
 
 
 def train_forests(split_rows: DataFrame, forests: Sequence[ForestSettings]) -> dict[ForestSettings, DemandModel]:
     """A model for each of the settings, or none without 'train' rows. A grove that several share is grown once."""
     training = split_rows.where("split = 'train'")
-    count = training.count()
+    count, *demand_range = training.agg(F.count("*"), F.min(LABEL), F.max(LABEL)).first()
     if count == 0:
         return {}
     # Trees refuse NaN; an input that is 0 in every row is simply never split on.
@@ -86,15 +88,15 @@ def train_forests(split_rows: DataFrame, forests: Sequence[ForestSettings]) -> d
     in_fixed_order = training.repartition(partitions, *KEYS).sortWithinPartitions(*KEYS)
     # Without their labels the one-hot places split just the same, and Spark asks for no least number of rows.
     vectors = materialize(preparation.transform(in_fixed_order).select(VECTOR, LABEL).withMetadata(VECTOR, {}))
-    grow = partial(_grow, vectors=vectors, resample=count >= MIN_ROWS_TO_RESAMPLE)
+    grow = partial(_grow, vectors=vectors)
 
     # The deepest take longest, so they start first.
     wanted = sorted({grove for forest in forests for grove in forest.groves()}, key=lambda grove: -grove.max_depth)
     grown = dict(zip(wanted, run_together(vectors.sparkSession, grow, wanted), strict=True))
-    return {forest: DemandModel(preparation, [grown[grove] for grove in forest.groves()]) for forest in forests}
+    return {each: DemandModel(preparation, [grown[grove] for grove in each.groves()], *demand_range) for each in forests}
 
 
-def _grow(grove: ForestSettings, vectors: DataFrame, resample: bool) -> RandomForestRegressionModel:
+def _grow(grove: ForestSettings, vectors: DataFrame) -> RandomForestRegressionModel:
     return RandomForestRegressor(
         featuresCol=VECTOR,
         labelCol=LABEL,
@@ -104,7 +106,6 @@ def _grow(grove: ForestSettings, vectors: DataFrame, resample: bool) -> RandomFo
         minInstancesPerNode=grove.min_rows_per_leaf,
         # Spark's default for regression forests, but not for a grove of a single tree.
         featureSubsetStrategy="onethird",
-        bootstrap=resample,
         seed=grove.seed,
         # Executors remember each row's place in the trees, instead of being sent the growing trees at each level.
         cacheNodeIds=True,

@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.forecast.features import CATEGORY_INPUTS, KEYS, LABEL, NUMERIC_INPUTS, few_categories
+from kerbside.forecast.features import CATEGORY_INPUTS, KEYS, LABEL, NUMERIC_INPUTS
 from kerbside.operators.profiling import value_counts
 from kerbside.operators.reshape import aggregate_to_rows, union_all
 
@@ -53,9 +53,9 @@ def fit_preparation(features: DataFrame, fallback: float) -> PipelineModel:
     stages = list(fit_median_fill(features, fallback).stages)
     labels = _category_labels(features)
     seen = [name for name in CATEGORY_INPUTS if name in labels]
-    for name in seen:
-        stages.append(StringIndexerModel.from_labels(labels[name], name, f"{name}_index", handleInvalid="keep"))
     if seen:
+        known = [labels[name] for name in seen]
+        stages.append(StringIndexerModel.from_arrays_of_labels(known, seen, _named(seen, "index"), handleInvalid="keep"))
         # The dropped last place is that of null and unseen values, which thus become all zeros.
         stages.append(OneHotEncoder(inputCols=_named(seen, "index"), outputCols=_named(seen, "places"), dropLast=True))
     parts = [*_named(NUMERIC_INPUTS, "imputed"), *_named(seen, "places")]
@@ -78,7 +78,7 @@ def encode_vectors(features: DataFrame) -> DataFrame:
 
 def _category_labels(features: DataFrame) -> dict[str, list[str]]:
     labels = defaultdict(list)
-    index = few_categories(category_index(features).where("category IS NOT NULL"))
+    index = category_index(features).where("category IS NOT NULL").collect()
     for entry in sorted(index, key=lambda entry: entry.category_index):
         labels[entry.column_name].append(entry.category)
     return labels

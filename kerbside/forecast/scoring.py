@@ -1,51 +1,55 @@
 """Apply the demand model, and measure how far off it is."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.forecast.features import LABEL
-from kerbside.forecast.forest import DemandModel
+from kerbside.forecast.forest import PREDICTION
 from kerbside.operators.reshape import aggregate_to_rows
 
 SPLITS = ("train", "test")
 
 
-def predict(model: DemandModel | None, rows: DataFrame) -> DataFrame:
+class ModelNotFoundError(LookupError):
+    """Predictions are due, but no model has been trained."""
+
+
+def predict(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
     """Add ``prediction``, and ``prediction_count``, which is that as a whole number of trips.
 
-    Without a model no trip has been learnt from, and none is expected.
+    Only an empty table can do without a model.
     """
-    voted, prediction = (with_votes(rows, [model]), mean_vote(model)) if model else (rows, F.lit(0.0))
-    return voted.select(*rows.columns, prediction.alias("prediction")).withColumn(
-        "prediction_count", F.expr("CAST(greatest(round(prediction), 0) AS int)")
+    if model is None and not rows.isEmpty():
+        raise ModelNotFoundError("There is no demand model: none was trained, or there were no training rows")
+    scored = model.transform(over_all_cores(rows)) if model else rows.withColumn(PREDICTION, F.lit(None).cast("double"))
+    whole_trips = F.greatest(F.round(PREDICTION), F.lit(0)).cast("int")
+    return scored.select(*rows.columns, PREDICTION, whole_trips.alias("prediction_count"))
+
+
+def over_all_cores(rows: DataFrame) -> DataFrame:
+    """Walking the trees costs far more than reading a row, so even a small table is worth spreading."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def daily_errors(predicted: DataFrame) -> DataFrame:
+    """Per date and county: the scored hours, their actual and predicted trips, and the hourly RMSE and MAE."""
+    error = F.col(PREDICTION) - F.col(LABEL)
+    return predicted.groupBy("pu_date", "pu_county").agg(
+        F.count("*").alias("hours"),
+        F.sum(LABEL).alias("trips"),
+        F.sum(PREDICTION).alias("predicted_trips"),
+        F.sqrt(F.avg(error * error)).alias("rmse"),
+        F.avg(F.abs(error)).alias("mae"),
     )
 
 
-def with_votes(rows: DataFrame, models: Sequence[DemandModel]) -> DataFrame:
-    """Add the vote of each grove of models that were trained together."""
-    # Walking the trees costs far more than reading a row, so even a small table is spread over all cores.
-    spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    voted = models[0].preparation.transform(spread)
-    for grove in {grove.uid: grove for model in models for grove in model.groves}.values():
-        voted = grove.transform(voted)
-    return voted
-
-
-def mean_vote(model: DemandModel) -> Column:
-    """The mean over all of the model's trees, from the columns that ``with_votes`` adds."""
-    trees = {grove.getPredictionCol(): grove.getOrDefault("numTrees") for grove in model.groves}
-    total = " + ".join(f"{count} * {vote}" for vote, count in trees.items())
-    return F.expr(f"({total}) / {sum(trees.values())}")
-
-
 def prediction_errors(predicted: DataFrame) -> DataFrame:
     """Row count, RMSE, MAE and R² of both splits, from one scoring pass. Undefined figures are null."""
     records = []
     for split in SPLITS:
         actual = F.when(F.col("split") == split, F.col(LABEL))
-        error = F.col("prediction") - actual
+        error = F.col(PREDICTION) - actual
         mean_square = F.avg(error * error)
         records.append(
             {

@@ -10,12 +10,13 @@ from itertools import chain
 from operator import itemgetter
 from typing import Any
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.forecast.features import LABEL
 from kerbside.forecast.forest import DEFAULT_FOREST, DemandModel, ForestSettings, train_forests
-from kerbside.forecast.scoring import SPLITS, mean_vote, with_votes
+from kerbside.forecast.scoring import SPLITS, over_all_cores
 from kerbside.session import run_together
 from kerbside.sources.files import from_records
 
@@ -52,9 +53,15 @@ def search_grid(
 
 def _score(models: Mapping[ForestSettings, DemandModel], split_rows: DataFrame) -> list[dict[str, Any]]:
     """One grid point per model, all from one pass over the rows."""
-    errors = [F.sqrt(F.avg(F.pow(mean_vote(model) - F.col(LABEL), 2))) for model in models.values()]
+    errors = [F.sqrt(F.avg(F.pow(F.expr(model.prediction) - F.col(LABEL), 2))) for model in models.values()]
     points = [{"num_trees": forest.num_trees, "max_depth": forest.max_depth} for forest in models]
-    for split, *figures in with_votes(split_rows, list(models.values())).groupBy("split").agg(*errors).collect():
+    for split, *figures in _with_votes(split_rows, list(models.values())).groupBy("split").agg(*errors).collect():
         for point, rmse in zip(points, figures, strict=True):
             point[f"{split}_rmse"] = rmse
     return points
+
+
+def _with_votes(rows: DataFrame, models: Sequence[DemandModel]) -> DataFrame:
+    """Add the vote of each grove of models that were trained together, once however many of them share it."""
+    groves = {grove.uid: grove for model in models for grove in model.groves}
+    return PipelineModel([*models[0].preparation.stages, *groves.values()]).transform(over_all_cores(rows))

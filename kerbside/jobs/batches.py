@@ -110,7 +110,7 @@ def replace_update_folder(warehouse: Warehouse, spec: TableSpec, batch: DataFram
 
 def rehearsal_spec(warehouse: Warehouse, spec: TableSpec) -> TableSpec:
     """The update spec, turned to the table's latest rehearsal batch."""
-    return dataclasses.replace(spec, source=_update_folder(warehouse, spec).path())
+    return dataclasses.replace(spec, source=_update_folder(warehouse, spec).path(), line_breaks=True)
 
 
 def _update_folder(warehouse: Warehouse, spec: TableSpec) -> VersionedFolder:

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.config import TableSpec
-from kerbside.operators.conversion import read_converted
+from kerbside.operators.conversion import convert_what_fits, read_converted
 from kerbside.operators.dedupe import clean_rows
 from kerbside.operators.enrichment import BaseTables, Lookups, enrich, prepare_lookups
-from kerbside.operators.reshape import union_all
+from kerbside.operators.reshape import union_all, with_all_columns
 from kerbside.operators.validation import audit
 from kerbside.session import cached, run_together
-from kerbside.sources.warehouse import Commit, Warehouse, in_time_order
+from kerbside.sources.files import read_source
+from kerbside.sources.warehouse import Commit, SchemaChangeError, Warehouse, in_time_order
 from kerbside.tables import AIR_QUALITY, BASE_TABLES, TRIPS, WEATHER, WIDE_TRIPS, ZONES
 
 
@@ -63,11 +64,15 @@ def build_wide_table(warehouse: Warehouse) -> Commit:
 
 
 def _load_clean_table(warehouse: Warehouse, spec: TableSpec) -> Loaded:
-    rows = read_converted(warehouse.spark, spec)
+    """A missing column is reported and loaded as null, unless the table cannot do without it."""
+    rows = convert_what_fits(read_source(warehouse.spark, spec), spec)
+    if lacking := {*spec.primary_keys, *spec.foreign_keys, *spec.required_columns} - set(rows.columns):
+        raise SchemaChangeError(f"{spec.source} lacks the source of {', '.join(sorted(lacking))}")
     # Parsing CSV costs more than keeping its few typed columns; Parquet is cheaper to scan again.
     with cached(rows) if spec.format == "csv" else nullcontext():
         found = audit(rows, spec)
-        commit = warehouse.table(spec.name).replace(in_time_order(clean_rows(rows, spec)), "load", change_schema=True)
+        clean = clean_rows(with_all_columns(rows, spec.column_types).select(spec.column_names), spec)
+        commit = warehouse.table(spec.name).replace(in_time_order(clean), "load", change_schema=True)
     return Loaded(spec.name, found.rows, found.invalid_rows, found.rows - found.invalid_rows - commit.rows_after)
 
 

@@ -3,15 +3,15 @@
 import logging
 from collections.abc import Callable
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from kerbside.forecast.features import WEATHER_INPUTS, demand_features, forecast_inputs, split_features
-from kerbside.forecast.forest import DEFAULT_FOREST, DemandModel, ForestSettings, train_forest
-from kerbside.forecast.scoring import predict, prediction_errors
+from kerbside.forecast.forest import DEFAULT_FOREST, ForestSettings, train_forest
+from kerbside.forecast.scoring import daily_errors, predict, prediction_errors
 from kerbside.operators.enrichment import with_weather
 from kerbside.reports.trips import county_hours, hourly_totals
-from kerbside.session import materialize
+from kerbside.session import at_once, materialize
 from kerbside.sources.warehouse import Warehouse
 from kerbside.tables import WIDE_TRIPS
 
@@ -50,27 +50,32 @@ def train_demand_model(
     """
     split_rows = split_features(features)
     model = train_forest(split_rows, settings)
-    predicted = materialize(predict(model, split_rows))
+    if model is None:
+        log.warning("There are no training rows, so no demand model was saved")
+        return predict(model, split_rows)
+    predicted, _ = at_once(
+        warehouse.spark,
+        lambda: materialize(predict(model, split_rows)),
+        lambda: warehouse.folder(MODEL).replace(model.save),
+    )
     for errors in prediction_errors(predicted).collect():
         log.info("Demand model errors: %s", errors.asDict())
-    if model:
-        warehouse.folder(MODEL).replace(lambda folder: model.save(warehouse.spark, folder))
-    else:
-        log.warning("There are no training rows, so no demand model was saved")
     return predicted
 
 
-def load_demand_model(warehouse: Warehouse) -> DemandModel | None:
-    """The saved forest with its input preparation; None if training never had any rows."""
+def load_demand_model(warehouse: Warehouse) -> PipelineModel | None:
+    """The saved forest with its input preparation; None if none was ever saved."""
     saved = warehouse.folder(MODEL)
-    return DemandModel.load(warehouse.spark, saved.path()) if saved.exists() else None
+    return PipelineModel.load(saved.path()) if saved.exists() else None
 
 
 def forecast_demand(warehouse: Warehouse, delivered: DataFrame, known: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips per county that the saved model expects in each hour of clean ``delivered`` weather not yet ``known``."""
     inputs = forecast_inputs(delivered.join(known, "datetime", "left_anti"), zones)
-    model = load_demand_model(warehouse)
-    if model is None:
-        log.warning("No demand model has been saved, so nothing can be forecast")
-        inputs = inputs.where(F.lit(False))
-    return predict(model, inputs).select("datetime", "pu_county", "prediction", "prediction_count")
+    return predict(load_demand_model(warehouse), inputs).select("datetime", "pu_county", "prediction", "prediction_count")
+
+
+def backtest_model(warehouse: Warehouse, current: DataFrame) -> DataFrame:
+    """The saved model's daily errors on the ``current`` feature rows of dates that the training table lacks."""
+    new_days = current.where("pu_date IS NOT NULL").join(warehouse.read(FEATURES), "pu_date", "left_anti")
+    return daily_errors(predict(load_demand_model(warehouse), new_days))

@@ -1,8 +1,8 @@
 """Stored layouts of the clean trips: plain, partitioned by pickup date, and partitioned by pickup county."""
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import calendar_date
@@ -22,9 +22,7 @@ LAYOUT_TABLES = {
     BY_DATE: "taxi_trips_partitioned_by_date",
     BY_COUNTY: "taxi_trips_partitioned_by_county",
 }
-
-# Text that every file system accepts as a folder name and hands back unchanged, once Spark has escaped it.
-FOLDER_SAFE_TEXT = r"^[A-Za-z0-9 ./'-]{1,64}\z"
+COUNTY_KEY = "county_key"
 
 
 def partition_by_date(warehouse: Warehouse, trips: DataFrame) -> Commit:
@@ -34,19 +32,16 @@ def partition_by_date(warehouse: Warehouse, trips: DataFrame) -> Commit:
 
 
 def partition_by_county(warehouse: Warehouse, trips: DataFrame, zones: DataFrame) -> Commit:
-    """Replace the copy that is partitioned by ``county``. It has no distances, and no trips of unknown zones.
-
-    A county whose name cannot be a folder's is filed under a digest, with the name in ``county_text``.
-    """
-    safe = F.col("pu_county").rlike(FOLDER_SAFE_TEXT)
-    located = (
-        with_zones(trips.drop("trip_distance"), zones)
-        .where("pu_county IS NOT NULL")
-        .withColumn("county_text", F.when(~safe, F.col("pu_county")))
-        .withColumn("county", F.when(safe, F.col("pu_county")).otherwise(F.expr("'~' || sha2(pu_county, 256)")))
-        .drop("pu_zone", "pu_county")
-    )
-    return _replace_copy(warehouse, BY_COUNTY, located, "county")
+    """Replace the copy that has one partition per ``county``. It has no distances, and no trips of unknown zones."""
+    counties = zones.where("county IS NOT NULL").withColumn(COUNTY_KEY, county_key(F.col("county")))
+    located = trips.join(counties, trips["pu_location_id"] == counties["location_id"])
+    return _replace_copy(warehouse, BY_COUNTY, located.drop("trip_distance", "location_id", "zone"), COUNTY_KEY)
+
+
+def county_key(county: Column) -> Column:
+    """The county's partition. Not every name can be a folder's, so each gets a readable stub and its hash."""
+    stub = F.regexp_replace(F.substring(county, 1, 24), "[^A-Za-z0-9]", "_")
+    return F.concat_ws("-", stub, F.hex(F.xxhash64(county)))
 
 
 def store_copy(warehouse: Warehouse, layout: str) -> Commit:
@@ -64,27 +59,40 @@ def drop_copy(warehouse: Warehouse, layout: str) -> None:
 
 
 def read_layout(warehouse: Warehouse, layout: str) -> DataFrame:
-    trips = warehouse.read(LAYOUT_TABLES[layout])
-    if layout == BY_COUNTY:
-        return trips.withColumn("county", F.coalesce("county_text", "county")).drop("county_text")
-    return trips
+    return warehouse.read(LAYOUT_TABLES[layout]).drop(COUNTY_KEY)
+
+
+def read_county(warehouse: Warehouse, county: str) -> DataFrame:
+    """One county's trips. No other county's files are opened."""
+    trips = warehouse.read(LAYOUT_TABLES[BY_COUNTY])
+    return trips.where((F.col(COUNTY_KEY) == county_key(F.lit(county))) & (F.col("county") == county)).drop(COUNTY_KEY)
 
 
 def report_date_range(warehouse: Warehouse, zones: DataFrame, first: date, last: date) -> DataFrame:
-    """The daily county report from ``first`` to ``last``, both included. No other day's folder is opened."""
-    days = (first + timedelta(days=offset) for offset in range((last - first).days + 1))
-    trips = warehouse.table(LAYOUT_TABLES[BY_DATE]).read(partitions=days)
+    """The daily county report from ``first`` to ``last``, both included. No other day's files are opened."""
+    trips = read_layout(warehouse, BY_DATE).where(F.col("trip_date").between(first, last))
     return trip_reports.daily_county_report(with_zones(trips, zones))
 
 
+def layout_reports(warehouse: Warehouse, layout: str, zones: DataFrame) -> dict[str, DataFrame]:
+    """The county count, daily duration and county fare reports, as one stored layout answers them."""
+    trips = read_layout(warehouse, layout)
+    located = trips.withColumnRenamed("county", "pu_county") if layout == BY_COUNTY else with_zones(trips, zones)
+    return {
+        "trips_per_county": trip_reports.trips_per_county(located),
+        "mean_trip_seconds_per_day": trip_reports.mean_trip_seconds_per_day(trips),
+        "mean_fare_per_county": trip_reports.mean_fare_per_county(located),
+    }
+
+
 def compare_storage(warehouse: Warehouse) -> DataFrame:
     """Rows, partitions, files and bytes of each layout."""
     return stack("layout", {layout: measure_table(warehouse.table(name)) for layout, name in LAYOUT_TABLES.items()})
 
 
 def compare_reports(warehouse: Warehouse, zones: DataFrame) -> DataFrame:
-    """The county count, daily duration and county fare reports, as each layout answers them."""
-    return stack("layout", {layout: _reports(_with_county(warehouse, layout, zones)) for layout in LAYOUT_TABLES})
+    """The rows of the ``layout_reports`` of all layouts."""
+    return stack("layout", {layout: _together(layout_reports(warehouse, layout, zones)) for layout in LAYOUT_TABLES})
 
 
 def _require_copy(layout: str) -> None:
@@ -96,17 +104,7 @@ def _replace_copy(warehouse: Warehouse, layout: str, rows: DataFrame, column: st
     return warehouse.table(LAYOUT_TABLES[layout]).replace(rows, "partition", partition_by=column, change_schema=True)
 
 
-def _with_county(warehouse: Warehouse, layout: str, zones: DataFrame) -> DataFrame:
-    trips = read_layout(warehouse, layout)
-    return trips.withColumnRenamed("county", "pu_county") if layout == BY_COUNTY else with_zones(trips, zones)
-
-
-def _reports(trips: DataFrame) -> DataFrame:
-    answers = {
-        "trips_per_county": trip_reports.trips_per_county(trips),
-        "mean_trip_seconds_per_day": trip_reports.mean_trip_seconds_per_day(trips),
-        "mean_fare_per_county": trip_reports.mean_fare_per_county(trips),
-    }
+def _together(answers: dict[str, DataFrame]) -> DataFrame:
     alike = ("CAST(group_value AS string)", "CAST(result_value AS double)")
     return stack(
         "report",

@@ -48,13 +48,13 @@ def read_monitor(warehouse: Warehouse) -> DataFrame:
 def register_schemas(warehouse: Warehouse, names: Iterable[str]) -> None:
     """Add a registry row for each schema version of these tables that has none yet.
 
-    The registry's commit notes each table's last registered version, so registering again adds nothing.
+    The registry's commit notes how far each table is registered, so registering again adds nothing.
     """
     registry = open_ledger(warehouse, REGISTRY, REGISTRY_COLUMNS)
     registered = registry.commit().properties
-    changes = [commit for name in names for commit in _schema_changes(warehouse.table(name), registered.get(name, -1))]
+    changes = [commit for name in names for commit in _schema_changes(warehouse.table(name), *registered.get(name, ()))]
     if changes:
-        progress = {commit.table_name: commit.schema_version for commit in changes}
+        progress = {commit.table_name: (commit.schema_version, commit.table_version) for commit in changes}
         append_records(registry, map(_registry_entry, changes), progress)
 
 
@@ -95,11 +95,11 @@ def commit_history(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
     return union_all(warehouse.table(name).history() for name in names)
 
 
-def _schema_changes(table: Table, registered_version: int) -> list[Commit]:
-    """The commits that brought each schema version after the registered one."""
+def _schema_changes(table: Table, registered_version: int = -1, registered_at: int = -1) -> list[Commit]:
+    """The commits that brought each schema version after the one that was registered at an earlier commit."""
     if table.commit().schema_version == registered_version:
         return []
-    by_version = groupby(table.commits_after(-1), key=lambda commit: commit.schema_version)
+    by_version = groupby(table.commits_after(registered_at), key=lambda commit: commit.schema_version)
     return [next(commits) for version, commits in by_version if version > registered_version]
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from kerbside.config import TableSpec
 from kerbside.functions.weather import CLASS_INPUTS
 from kerbside.jobs.ledgers import current_schema_version
-from kerbside.jobs.totals import add_to_totals
 from kerbside.operators.dedupe import clean_rows
 from kerbside.operators.merge import new_rows
 from kerbside.operators.reshape import stack, union_all
@@ -100,16 +99,17 @@ def add_trips_to_daily_demand(
     """Bring the daily product up to date with a delivery, without recounting the trips it already covers.
 
     ``counted`` are those trips; ``delivered`` are converted rows, of which only valid ones with a new key count.
-    Only their days are rewritten, and a delivery of the same name is never added twice. Returns the changed counts.
+    Running the latest delivery again adds nothing. Returns the changed counts.
     """
     table = warehouse.table(DAILY_DEMAND.name)
-    before = table.commit()
-    if delivery not in before.properties:
+    before = table.read()
+    if table.commit().properties.get("delivery") != delivery:
         with cached(clean_rows(delivered, spec)) as trips:
             unseen = new_rows(trips, counted.select(*spec.primary_keys))
-            additions = with_lineage(DAILY_DEMAND.build(county_hours(unseen, zones)), DAILY_DEMAND)
-            add_to_totals(table, additions, _sum_daily_demand, {delivery: before.table_version + 1})
-    return _daily_changes(table.read(before.table_version), table.read())
+            added = with_lineage(DAILY_DEMAND.build(county_hours(unseen, zones)), DAILY_DEMAND)
+            # The product has one row per day and county, so writing all of it costs less than reading the delivery.
+            table.rewrite(lambda rows: _sum_daily_demand(rows.unionByName(added)), "add_trips", {"delivery": delivery})
+    return _daily_changes(before, table.read())
 
 
 def _source_stamps(warehouse: Warehouse) -> Values:
@@ -120,7 +120,7 @@ def _source_stamps(warehouse: Warehouse) -> Values:
 
 
 def _rebuild(warehouse: Warehouse, products: Sequence[Product], stamps: Values) -> None:
-    wide = warehouse.table(WIDE_TRIPS).read(stamps["source_version"])
+    wide = warehouse.read(WIDE_TRIPS)
     # Computed once, since all products but the flow are sums over these.
     hours = materialize(hourly_totals(wide, "pu_county", *CLASS_INPUTS).drop("distance_sum", "distance_count"))
 

@@ -8,19 +8,21 @@ import dataclasses
 import itertools
 import statistics
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import DataFrame
 
+from kerbside.jobs import layouts
 from kerbside.jobs.build import read_base_tables
-from kerbside.jobs.layouts import BY_DATE, PLAIN, read_layout
-from kerbside.operators.broadcast import BROADCAST_BYTES
+from kerbside.jobs.layouts import BY_COUNTY, BY_DATE, PLAIN
+from kerbside.operators.broadcast import JOIN_METHODS, SHUFFLE
 from kerbside.operators.enrichment import BaseTables, with_zones
-from kerbside.reports.suite import WITHOUT_JOIN, answer_each
+from kerbside.reports.suite import QUESTIONS, WITHOUT_JOIN, answer_each
 from kerbside.reports.trips import zone_month_trips
-from kerbside.session import cached, session_settings
+from kerbside.session import cached, scratch_folder, session_settings
 from kerbside.sources.files import from_records
 from kerbside.sources.warehouse import Values, Warehouse
 from kerbside.tables import TRIPS, ZONES
@@ -30,13 +32,6 @@ SPLIT_MEGABYTES = (64, 128, 256, 512)
 SHUFFLE_WIDTHS = (100, 200, 400, 800)
 TIMING_COLUMNS = "runs int, mean_seconds double, min_seconds double, max_seconds double"
 
-# Spark broadcasts a side only if its files, or its measured shuffle, stay below these limits.
-BROADCAST_LIMITS = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
-JOIN_METHODS = {
-    "broadcast": dict.fromkeys(BROADCAST_LIMITS, str(BROADCAST_BYTES)),
-    "shuffle": dict.fromkeys(BROADCAST_LIMITS, "-1"),
-}
-
 
 @dataclass(frozen=True)
 class Alternative:
@@ -47,11 +42,13 @@ class Alternative:
     settings: Mapping[str, str] = field(default_factory=dict)
 
     def seconds(self) -> float:
-        """Compute every row. Each write is planned afresh, so no shuffle of an earlier run is reused."""
         with session_settings(self.answer.sparkSession, self.settings):
-            started = time.perf_counter()
-            self.answer.write.format("noop").mode("overwrite").save()
-            return time.perf_counter() - started
+            return _timed(evaluate, self.answer)[1]
+
+
+def evaluate(answer: DataFrame) -> None:
+    """Compute every row. Each write is planned afresh, so no shuffle of an earlier run is reused."""
+    answer.write.format("noop").mode("overwrite").save()
 
 
 def time_in_turns(alternatives: Sequence[Alternative], runs: int) -> list[Values]:
@@ -74,15 +71,39 @@ def benchmark_layouts(warehouse: Warehouse, runs: int = RUNS) -> DataFrame:
     base = read_base_tables(warehouse)
     answers = {
         PLAIN: answer_each(base),
-        BY_DATE: answer_each(dataclasses.replace(base, trips=read_layout(warehouse, BY_DATE))),
+        BY_DATE: answer_each(dataclasses.replace(base, trips=layouts.read_layout(warehouse, BY_DATE))),
     }
     timings = []
     for name in answers[PLAIN]:
-        layouts = [Alternative({"query_name": name, "layout": layout}, answers[layout][name]) for layout in answers]
-        timings += time_in_turns(layouts, runs)
+        both = [Alternative({"query_name": name, "layout": layout}, answers[layout][name]) for layout in answers]
+        timings += time_in_turns(both, runs)
     return from_records(warehouse.spark, timings, f"query_name string, layout string, {TIMING_COLUMNS}")
 
 
+def benchmark_county_layout(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Rows and seconds for writing stored clean trips in each layout, and for three reports on each.
+
+    The layouts go to a scratch warehouse, so that no stored copy is replaced.
+    """
+    spark = trips.sparkSession
+    trial = Warehouse(spark, scratch_folder(spark, "layouts"))
+    writes = {
+        PLAIN: lambda: trial.table(TRIPS).replace(trips),
+        BY_DATE: lambda: layouts.partition_by_date(trial, trips),
+        BY_COUNTY: lambda: layouts.partition_by_county(trial, trips, zones),
+    }
+    steps = []
+    for layout, write in writes.items():
+        commit, seconds = _timed(write)
+        steps.append({"layout": layout, "step_name": "write", "row_count": commit.rows_after, "seconds": seconds})
+    reports = {layout: layouts.layout_reports(trial, layout, zones) for layout in writes}
+    for name, layout in itertools.product(reports[PLAIN], writes):
+        # A report has one row per county or day.
+        rows, seconds = _timed(reports[layout][name].toArrow)
+        steps.append({"layout": layout, "step_name": name, "row_count": len(rows), "seconds": seconds})
+    return from_records(spark, steps, "layout string, step_name string, row_count bigint, seconds double")
+
+
 def benchmark_joins_and_cache(warehouse: Warehouse, runs: int = 3) -> DataFrame:
     """Seconds per question with small tables broadcast or shuffled, and with the base tables in memory or not.
 
@@ -100,9 +121,9 @@ def benchmark_joins_and_cache(warehouse: Warehouse, runs: int = 3) -> DataFrame:
 
 def benchmark_adaptive_execution(warehouse: Warehouse, runs: int = 3) -> DataFrame:
     """Seconds per question with adaptive execution off and on. Nothing is broadcast, so every join shuffles."""
-    modes = {on: {**JOIN_METHODS["shuffle"], "spark.sql.adaptive.enabled": str(on).lower()} for on in (False, True)}
+    modes = {on: {"spark.sql.adaptive.enabled": str(on).lower()} for on in (False, True)}
     timings = []
-    for name, answer in answer_each(read_base_tables(warehouse)).items():
+    for name, answer in answer_each(read_base_tables(warehouse), SHUFFLE).items():
         both = [Alternative({"query_name": name, "adaptive": on}, answer, modes[on]) for on in modes]
         timings += time_in_turns(both, runs)
     return from_records(warehouse.spark, timings, f"query_name string, adaptive boolean, {TIMING_COLUMNS}")
@@ -129,12 +150,17 @@ def sweep_scan_and_shuffle(
 
 
 def _time_join_methods(base: BaseTables, labels: Values, runs: int) -> list[Values]:
+    answers = {method: answer_each(base, method) for method in (None, *JOIN_METHODS)}
     timings = []
-    for name, answer in answer_each(base).items():
-        methods = {None: {}} if name in WITHOUT_JOIN else JOIN_METHODS
+    for name in QUESTIONS:
         ways = [
-            Alternative({"query_name": name, "join_method": method, **labels}, answer, settings)
-            for method, settings in methods.items()
+            Alternative({"query_name": name, "join_method": method, **labels}, answers[method][name])
+            for method in ([None] if name in WITHOUT_JOIN else JOIN_METHODS)
         ]
         timings += time_in_turns(ways, runs)
     return timings
+
+
+def _timed(step: Callable[..., Any], *arguments: Any) -> tuple[Any, float]:
+    started = time.perf_counter()
+    return step(*arguments), time.perf_counter() - started

@@ -1,7 +1,8 @@
 """Incremental loads: insert the rows that a table does not hold yet, and add the columns that it lacks.
 
-Nothing is updated or deleted, and batches are validated but not cleaned unless that is asked for. A load's
-name is stored in the same commit as its rows, which is how a restarted job knows what is already done.
+Nothing is updated or deleted, and batches are validated but not cleaned unless that is asked for. Each
+delivered file is merged once: doing so twice would bring back what cleaning has removed since, and would compare
+the file's rows on the columns that it has added itself.
 """
 
 import dataclasses
@@ -11,18 +12,18 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kerbside.config import TableSpec
 from kerbside.jobs import ledgers
 from kerbside.jobs.build import build_wide_table
 from kerbside.jobs.cleaning import clean_tables
+from kerbside.jobs.deliveries import FileLedger
 from kerbside.operators.conversion import read_converted
 from kerbside.operators.merge import new_rows
 from kerbside.operators.rules import count_violations, reported_rules, valid_rows
 from kerbside.operators.validation import audit
 from kerbside.session import cached, materialize, run_together
-from kerbside.sources.files import fingerprint_files
-from kerbside.sources.storage import FileSystem
 from kerbside.sources.warehouse import Table, Values, Warehouse
 from kerbside.tables import WIDE_TRIPS
 
@@ -85,27 +86,19 @@ def merge_batch(
     return Merged(found.rows, commit.rows_added if commit else 0, table.commit().rows_after)
 
 
-def merge_once(table: Table, spec: TableSpec, load_name: str, only_valid: bool = False) -> Merged:
-    """Merge the spec's files, unless the table has taken in a load of this name; then report that load again.
-
-    Merging twice is not harmless: once a batch has added a column, its rows are compared on that column too.
-    """
-    current = table.commit()
-    if load_name in current.properties:
-        earlier = table.commit(current.properties[load_name])
-        return Merged(earlier.metrics["batch_rows"], earlier.rows_added, earlier.rows_after)
-    batch = read_converted(table.spark, spec)
-    return merge_batch(table, batch, spec, properties={load_name: current.table_version + 1}, only_valid=only_valid)
-
-
-def merge_update_folder(warehouse: Warehouse, spec: TableSpec, only_valid: bool = False) -> Merged | None:
-    """Merge all files of an update folder as one batch; None if nothing has been delivered."""
-    spark = warehouse.spark
-    fingerprint = FileSystem(spark, spec.source).matches(spec.source) and fingerprint_files(spark, spec.source)
-    if not fingerprint:
-        log.info("%s: no update files in %s", spec.name, spec.source)
+def merge_update_folder(
+    warehouse: Warehouse, spec: TableSpec, only_valid: bool = False, labels: Values | None = None
+) -> Merged | None:
+    """Merge the files of an update folder that are not loaded yet, as one batch; None if there are none."""
+    ledger = FileLedger(warehouse, spec.name)
+    files = ledger.begin(spec.source, labels or {})
+    if not files:
+        log.info("%s: no new update files in %s", spec.name, spec.source)
         return None
-    return merge_once(warehouse.table(spec.name), spec, f"files:{fingerprint}", only_valid)
+    batch = read_converted(warehouse.spark, dataclasses.replace(spec, files=tuple(files)))
+    merged = merge_batch(warehouse.table(spec.name), batch, spec, properties=ledger.receipt, only_valid=only_valid)
+    ledger.finish(**dataclasses.asdict(merged))
+    return merged
 
 
 def run_update_cycle(warehouse: Warehouse, specs: Iterable[TableSpec], only_valid: bool = False) -> DataFrame:
@@ -131,28 +124,42 @@ def rebuild_wide_table(warehouse: Warehouse, specs: Iterable[TableSpec]) -> int:
     return ledgers.current_schema_version(warehouse, WIDE_TRIPS)
 
 
-def delivered_drops(warehouse: Warehouse, spec: TableSpec) -> list[int]:
-    """The numbers of the ``drop_no=N`` folders in the spec's source, ascending."""
-    folders = FileSystem(warehouse.spark, spec.source).subfolders(spec.source)
-    return sorted(int(name.removeprefix(DROP_FOLDER_PREFIX)) for name in folders if name.startswith(DROP_FOLDER_PREFIX))
+def waiting_drops(warehouse: Warehouse, spec: TableSpec) -> list[int]:
+    """The numbers of the ``drop_no=N`` folders in the spec's source that have unloaded files, ascending."""
+    files = FileLedger(warehouse, spec.name).unloaded(f"{spec.source}/{DROP_FOLDER_PREFIX}*")
+    number = F.regexp_extract("path", rf".*/{DROP_FOLDER_PREFIX}(-?\d+)/", 1).cast("int")
+    return sorted(drop_no for (drop_no,) in files.select(number).distinct().collect())
 
 
-def store_drop(warehouse: Warehouse, spec: TableSpec, drop_no: int) -> Merged:
-    """Merge one numbered delivery, once."""
+def store_drop(warehouse: Warehouse, spec: TableSpec, drop_no: int) -> Merged | None:
+    """Merge the unloaded files of one numbered delivery."""
     drop = dataclasses.replace(spec, source=f"{spec.source}/{DROP_FOLDER_PREFIX}{drop_no}")
-    return merge_once(warehouse.table(spec.name), drop, f"drop:{drop_no}")
+    return merge_update_folder(warehouse, drop, labels={"drop_no": drop_no})
+
+
+def load_drop(warehouse: Warehouse, spec: TableSpec, drop_no: int) -> None:
+    """Merge and log one numbered delivery, once."""
+    _log_last_drop(warehouse, spec)
+    store_drop(warehouse, spec, drop_no)
+    _log_last_drop(warehouse, spec)
 
 
 def load_drops(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
     """Merge and log numbered deliveries one after another, skipping those that are done. Returns the log."""
-    drop_log = ledgers.open_ledger(warehouse, f"{spec.name}_drops", DROP_LOG_COLUMNS)
-    logged = drop_log.commit().properties
-    # A table that was rebuilt from its source has lost its drops, and must take them in again.
-    origin = warehouse.table(spec.name).commit().origin_version
-    for drop_no in delivered_drops(warehouse, spec):
-        if logged.get(str(drop_no)) == origin:
-            continue
-        merged = store_drop(warehouse, spec, drop_no)
-        entry = {"drop_no": drop_no, "rejected_records": merged.rejected_records, **dataclasses.asdict(merged)}
-        ledgers.append_records(drop_log, [entry], {str(drop_no): origin})
-    return drop_log.read()
+    _log_last_drop(warehouse, spec)
+    for drop_no in waiting_drops(warehouse, spec):
+        load_drop(warehouse, spec, drop_no)
+    return drop_log(warehouse, spec).read()
+
+
+def drop_log(warehouse: Warehouse, spec: TableSpec) -> Table:
+    """One row per loaded drop. Its properties describe the last of them."""
+    return ledgers.open_ledger(warehouse, f"{spec.name}_drops", DROP_LOG_COLUMNS)
+
+
+def _log_last_drop(warehouse: Warehouse, spec: TableSpec) -> None:
+    """Also called before a load, for a drop that a stopped run has stored but not logged."""
+    load, drops = FileLedger(warehouse, spec.name).last_load, drop_log(warehouse, spec)
+    if "drop_no" in load and load["load_no"] != drops.commit().properties.get("load_no"):
+        rejected = load["processed_records"] - load["inserted_records"]
+        ledgers.append_records(drops, [{**load, "rejected_records": rejected}], load)

@@ -1,12 +1,13 @@
 """Broadcast the small side of a join, but only once it is known to be small."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from kerbside.session import materialize
 
 BROADCAST_BYTES = 64 * 2**20
 WORD_BYTES = 8
+JOIN_METHODS = BROADCAST, SHUFFLE = ("broadcast", "shuffle")
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
@@ -16,9 +17,21 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Dat
     hourly readings. Rows that don't fit stay unmarked: their join shuffles, and adaptive execution splits
     the partitions of hot keys.
     """
-    texts = [name for name, sql_type in rows.dtypes if sql_type in ("string", "binary")]
-    fixed_width = F.lit(WORD_BYTES * (len(rows.columns) + 1))
-    row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed_width)
     size = Observation()
-    stored = materialize(rows.observe(size, F.zeroifnull(F.sum(row_bytes)).alias("bytes")))
+    stored = materialize(rows.observe(size, _total_bytes(rows).alias("bytes")))
     return F.broadcast(stored) if size.get["bytes"] <= max_bytes else stored
+
+
+def with_join_method(lookup: DataFrame, method: str | None, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Hint how flat rows are to be joined; None leaves it to Spark. They are measured before any broadcast."""
+    if method not in (None, *JOIN_METHODS):
+        raise ValueError(f"The join methods are {JOIN_METHODS}, not {method!r}")
+    if method == BROADCAST and lookup.agg(_total_bytes(lookup)).first()[0] <= max_bytes:
+        return F.broadcast(lookup)
+    return lookup.hint("merge") if method else lookup
+
+
+def _total_bytes(rows: DataFrame) -> Column:
+    texts = [name for name, sql_type in rows.dtypes if sql_type in ("string", "binary")]
+    fixed_width = F.lit(WORD_BYTES * (len(rows.columns) + 1))
+    return F.zeroifnull(F.sum(sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed_width)))

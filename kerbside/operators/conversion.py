@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +26,22 @@ def convert(raw: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFr
     return raw.select(*(_converted(column, field_types).alias(column.name) for column in spec.columns), *keep)
 
 
+def convert_what_fits(raw: DataFrame, spec: TableSpec) -> DataFrame:
+    """``convert`` for validation. A column without its source is left out, and one that cannot be cast keeps its type."""
+    field_types = _field_types(raw)
+
+    def converted_or_given(column: ColumnSpec) -> Column:
+        converted = _converted(column, field_types)
+        try:
+            raw.select(converted)
+        except AnalysisException:
+            return F.col(parsing.quoted(column.sources[0]))
+        return converted
+
+    present = [column for column in spec.columns if all(source.lower() in field_types for source in column.sources)]
+    return raw.select([converted_or_given(column).alias(column.name) for column in present])
+
+
 def parsed_once(converted: DataFrame) -> DataFrame:
     """The same rows, behind a step that Spark pushes no filter through.
 

@@ -1,8 +1,8 @@
 """Find the rows of a batch that a table does not hold yet.
 
 The table is far larger than the batch, so it is narrowed before the two are joined: first to the weeks in which
-the batch has rows, then to one copy of each row that can match. Both steps only ever keep too much; the join
-compares the values themselves.
+the batch has rows, then by a Bloom filter of the batch. What is shuffled of it follows the batch's size. Both steps
+only ever keep too much; the join compares the values themselves.
 """
 
 import heapq
@@ -13,11 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import SECONDS_PER_WEEK, epoch_week, time_column
+from kerbside.operators.bloom import possibly_among
 from kerbside.operators.broadcast import BROADCAST_BYTES
 from kerbside.operators.reshape import with_all_columns
 
-# What one hash takes up in a broadcast table, slots and row included.
-HASH_ROW_BYTES = 64
 # Wrong clocks scatter a batch over many weeks; its time filter is kept to this many ranges.
 MAX_TIME_RANGES = 16
 
@@ -30,8 +29,8 @@ def new_rows(batch: DataFrame, target: DataFrame, max_broadcast_bytes: int = BRO
     """
     batch = with_all_columns(batch, target.dtypes)
     target, batch_rows = _in_same_weeks(target, batch)
-    narrow = _with_equal_hash if batch_rows * HASH_ROW_BYTES <= max_broadcast_bytes else _on_both_sides
-    held = narrow(target, batch).toDF(*(f"held_{name}" for name in target.columns))
+    candidates = possibly_among(target, batch, target.columns, batch_rows, max_broadcast_bytes)
+    held = candidates.distinct().toDF(*(f"held_{name}" for name in target.columns))
     same_row = [F.equal_null(name, f"held_{name}") for name in target.columns]
     # Held rows are distinct, so adaptive execution can split a batch row's copies over as many tasks as it needs.
     return batch.join(held, same_row, "left_anti")
@@ -65,23 +64,3 @@ def _in_same_weeks(target: DataFrame, batch: DataFrame) -> tuple[DataFrame, int]
         return target, batch.count()
     rows_per_week = dict(batch.groupBy(epoch_week(time)).count().collect())
     return target.where(within_weeks(time, rows_per_week)), sum(rows_per_week.values())
-
-
-def _with_equal_hash(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """The target rows that may match a small batch. The target is scanned but not shuffled."""
-    row_hash = F.xxhash64(*target.columns)
-    hashes = F.broadcast(batch.select(row_hash.alias("batch_hash")))
-    return target.join(hashes, row_hash == F.col("batch_hash"), "left_semi").distinct()
-
-
-def _on_both_sides(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """The rows that a large batch shares with the target, in one shuffle that combines copies map-side."""
-    sides = target.withColumn("in_target", F.lit(True)).unionByName(
-        batch.select(*target.columns, F.lit(False).alias("in_target"))
-    )
-    return (
-        sides.groupBy(*target.columns)
-        .agg((F.max("in_target") != F.min("in_target")).alias("shared"))
-        .where("shared")
-        .drop("shared")
-    )

@@ -1,9 +1,11 @@
 """Describe the columns of any table. Each profile reads its input once, however many columns it covers."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from kerbside.functions.clock import calendar_date, hour_start
 from kerbside.functions.parsing import integer_from_text, is_number_text, quoted, text_or_null
@@ -15,6 +17,8 @@ QUARTILE_ACCURACY = 2_000
 SKETCH_BITS = 16
 # The tasks' sketches are first merged in this many groups, so that no one task has to read them all.
 SKETCH_GROUPS = 256
+# Dividing by this is exact, and leaves even the largest double a finite square.
+HUGE = 2.0**600
 TEXT_KINDS = ("empty", "integer", "decimal", "text")
 
 
@@ -27,13 +31,25 @@ def numeric_profile(numbers: DataFrame) -> DataFrame:
                 "column_name": name,
                 "value_count": F.count(name),
                 "skipped_count": F.count_if(F.isnull(name)),
-                **_moments(name),
+                **_moments(F.col(name)),
             }
             for name in numbers.columns
         ),
     )
 
 
+def describe_columns(rows: DataFrame) -> DataFrame:
+    """Per column: its type and number of values, and for numeric ones mean, sample standard deviation and range."""
+
+    def record(column):
+        name = quoted(column.name)
+        numbers = F.col(name) if isinstance(column.dataType, NumericType) else F.lit(None)
+        counts = {"column_name": column.name, "data_type": column.dataType.simpleString(), "value_count": F.count(name)}
+        return {**counts, **_moments(numbers.cast("double"))}
+
+    return aggregate_to_rows(rows, map(record, rows.schema))
+
+
 def quartile_summary(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group and column: exact count, mean, deviation and range, and quartiles from a mergeable sketch."""
     numbers = rows.select(*by, *(F.col(name).cast("double") for name in columns))
@@ -43,7 +59,7 @@ def quartile_summary(rows: DataFrame, columns: Sequence[str], by: Sequence[str]
             {
                 "column_name": name,
                 "value_count": F.count(name),
-                **_moments(name),
+                **_moments(F.col(name)),
                 "quartiles": F.percentile_approx(name, [0.25, 0.5, 0.75], QUARTILE_ACCURACY),
             }
             for name in columns
@@ -131,5 +147,11 @@ def _kind_of_text(name: str) -> Column:
     )
 
 
-def _moments(name: str) -> dict[str, Column]:
-    return {"mean": F.avg(name), "stddev": F.stddev_samp(name), "min_value": F.min(name), "max_value": F.max(name)}
+def _moments(values: Column) -> dict[str, Column]:
+    """Where sums or squares overflow, the values are taken again on a smaller scale."""
+
+    def finite(aggregate):
+        return F.when(F.abs(aggregate(values)) < math.inf, aggregate(values)).otherwise(aggregate(values / HUGE) * HUGE)
+
+    extremes = {"min_value": F.min(values), "max_value": F.max(values)}
+    return {"mean": finite(F.avg), "stddev": finite(F.stddev_samp), **extremes}

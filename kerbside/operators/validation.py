@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from kerbside.config import TableSpec
-from kerbside.operators.reshape import aggregate_to_rows
+from kerbside.operators.reshape import aggregate_to_rows, with_all_columns
 from kerbside.operators.rules import cleaning_rules, passes_all
 
 log = logging.getLogger(__name__)
@@ -39,7 +39,7 @@ def audit(converted: DataFrame, spec: TableSpec) -> Audit:
     rules = cleaning_rules(spec)
     findings = {f"{check}:{column}": count for (check, column), count in _checks(converted, spec).items()}
     findings |= {rule.name: F.count_if(rule.broken()) for rule in rules}
-    total, invalid, *counts = converted.agg(
+    total, invalid, *counts = with_all_columns(converted, spec.column_types).agg(
         F.count("*"), F.count_if(~passes_all(rules)), *findings.values()
     ).first()
     issues = {name: count for name, count in zip(findings, counts, strict=True) if count}

@@ -6,13 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.config import TableSpec, table_specs, update_specs
-from kerbside.operators.conversion import parsed_once, read_converted
+from kerbside.operators.conversion import convert, parsed_once, read_converted
 from kerbside.operators.dedupe import keep_least
 from kerbside.operators.enrichment import Lookups, enrich, prepare_lookups, with_zones
 from kerbside.operators.rules import valid_rows
 from kerbside.reports.trips import county_hours
 from kerbside.session import at_once, run_together, scratch_folder
-from kerbside.sources.files import export_files
+from kerbside.sources.files import export_files, read_source
 from kerbside.sources.warehouse import Warehouse, in_time_order
 from kerbside.tables import AIR_QUALITY, TRIPS, WEATHER, WIDE_TRIPS, ZONES
 
@@ -25,7 +25,8 @@ DROP_NO = "drop_no"
 class Archive:
     """Gives the archive's rows at each stage of preparation, or as the files in which they were delivered.
 
-    All methods but ``read`` take the name of a warehouse table.
+    All methods but ``read`` take the name of a warehouse table. Archived text may hold anything, so it is delivered
+    as many CSV files that may have line breaks in their fields.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -40,8 +41,11 @@ class Archive:
     def raw(self, table: str) -> DataFrame:
         return self.read(SOURCES[table])
 
+    def source(self, table: str) -> DataFrame:
+        return read_source(self.spark, self._in_place(self.specs[table], SOURCES[table]))
+
     def converted(self, table: str) -> DataFrame:
-        return read_converted(self.spark, self._in_place(self.specs[table], SOURCES[table]))
+        return convert(self.source(table), self.specs[table])
 
     def valid(self, table: str) -> DataFrame:
         rows = self.converted(table)
@@ -82,7 +86,7 @@ class Archive:
         spec = self.update_specs[table]
         folder = scratch_folder(self.spark, UPDATES[table])
         export_files(self.read(UPDATES[table]), folder, spec.format, partition_by=[DROP_NO])
-        return dataclasses.replace(spec, source=folder)
+        return dataclasses.replace(spec, source=folder, line_breaks=True)
 
     def new_warehouse(self, *clean_tables: str) -> Warehouse:
         """A scratch warehouse that starts with the clean rows of these tables."""
@@ -111,7 +115,7 @@ class Archive:
             return self._in_place(spec, name)
         folder = scratch_folder(self.spark, name)
         export_files(self.read(name).drop(DROP_NO), folder, spec.format)
-        return dataclasses.replace(spec, source=folder)
+        return dataclasses.replace(spec, source=folder, line_breaks=True)
 
     def _in_place(self, spec: TableSpec, name: str) -> TableSpec:
         return dataclasses.replace(spec, source=self._path(name), format="parquet")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.jobs import build, cleaning
-from kerbside.operators.conversion import conversion_losses
+from kerbside.operators.conversion import conversion_losses, convert_what_fits
 from kerbside.operators.dedupe import repeated_keys
 from kerbside.operators.enrichment import enrich_with_county_air
 from kerbside.operators.readings import first_and_last_per_hour
@@ -64,9 +64,10 @@ def clean_air_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every configured check of the four converted sources, passed or not."""
+    """Every configured check of the four converted sources, passed or not. A missing column is a finding."""
     archive = Archive(spark, data_dir)
-    checks = {name: check_table(archive.converted(name), archive.specs[name]) for name in BASE_TABLES}
+    specs = [archive.specs[name] for name in BASE_TABLES]
+    checks = {spec.name: check_table(convert_what_fits(archive.source(spec.name), spec), spec) for spec in specs}
     return stack("table_name", checks)
 
 

@@ -7,9 +7,10 @@ from kerbside.forecast.features import KEYS, LABEL, split_features, summarize_fe
 from kerbside.forecast.forest import train_forest
 from kerbside.forecast.scoring import predict, prediction_errors
 from kerbside.forecast.search import search_grid
-from kerbside.jobs import forecasting, updates
+from kerbside.jobs import cleaning, forecasting, updates
 from kerbside.operators.dedupe import clean_rows
 from kerbside.plans.archive import Archive
+from kerbside.session import at_once
 from kerbside.sources.warehouse import Warehouse
 from kerbside.tables import BASE_TABLES, TRIPS, WEATHER, ZONES
 
@@ -84,6 +85,23 @@ def forecast_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.forecast_demand(warehouse, delivered, archive.clean(WEATHER), archive.clean(ZONES))
 
 
+def backtest_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the saved model is off on the days that the updates bring, to tell whether retraining is due."""
+    archive = Archive(spark, data_dir)
+    warehouse, deliveries = archive.warehouse_and_updates(TRIPS, ZONES, WEATHER)
+
+    def features() -> DataFrame:
+        return forecasting.features_from_sources(*map(warehouse.read, (TRIPS, ZONES, WEATHER)))
+
+    def take_in_updates() -> None:
+        updates.run_update_cycle(warehouse, deliveries)
+        cleaning.clean_tables(warehouse, deliveries)
+
+    training = forecasting.feature_table(warehouse, features)
+    at_once(spark, lambda: forecasting.train_demand_model(warehouse, training), take_in_updates)
+    return forecasting.backtest_model(warehouse, features())
+
+
 def _feature_table(archive: Archive, warehouse: Warehouse) -> DataFrame:
     return forecasting.feature_table(
         warehouse,

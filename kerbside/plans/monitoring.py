@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.plans.archive import Archive
-from kerbside.reports import monitoring
+from kerbside.reports import monitoring, schemas
 
 LOAD_RUNS = "load_runs"
 TABLE_COMMITS = "table_commits"
@@ -24,6 +24,11 @@ def schema_versions_from_history(spark: SparkSession, data_dir: str) -> DataFram
     return monitoring.schema_versions(Archive(spark, data_dir).read(TABLE_COMMITS))
 
 
+def schema_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that each commit added, removed or retyped, to tell harmless growth from what breaks readers."""
+    return schemas.column_changes(Archive(spark, data_dir).read(TABLE_COMMITS))
+
+
 def unlogged_table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's commits since its last logged load, and the rows that cleaning deleted in them."""
     archive = Archive(spark, data_dir)

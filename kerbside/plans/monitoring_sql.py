@@ -15,6 +15,30 @@ SCHEMA_VERSIONS_FROM_HISTORY_SQL = """
         FROM table_commits
         QUALIFY schema_json IS DISTINCT FROM lag(schema_json) OVER (PARTITION BY table_name ORDER BY table_version))"""
 
+SCHEMA_COLUMN_CHANGES_SQL = """
+    WITH parsed AS MATERIALIZED (
+        SELECT table_name, table_version, committed_at, TRY_CAST(schema_json AS JSON) -> '$.fields' AS listed,
+               [{'name': if(json_type(f, '$.name') = 'VARCHAR', f ->> '$.name', NULL),
+                 'type': if(json_type(f, '$.type') = 'VARCHAR', f ->> '$.type', f ->> '$.type.type')}
+                FOR f IN json_extract(listed, '$[*]')] AS fields
+        FROM table_commits
+    ), steps AS MATERIALIZED (
+        SELECT table_name, table_version, committed_at, fields,
+               lag(fields) OVER (PARTITION BY table_name ORDER BY table_version) AS earlier
+        FROM parsed
+        WHERE json_type(listed) = 'ARRAY' AND len([f FOR f IN fields IF f.name IS NULL OR f.type IS NULL]) = 0
+    ), columns AS (
+        SELECT *, unnest(list_distinct([f.name FOR f IN earlier || fields])) AS column_name
+        FROM steps WHERE earlier != fields
+    ), types AS (
+        SELECT *, [f.type FOR f IN earlier IF f.name = column_name][1] AS old_type,
+               [f.type FOR f IN fields IF f.name = column_name][1] AS new_type
+        FROM columns)
+    SELECT table_name, table_version, committed_at, column_name,
+           CASE WHEN old_type IS NULL THEN 'added' WHEN new_type IS NULL THEN 'removed' ELSE 'retyped' END
+           AS change_kind, old_type, new_type
+    FROM types WHERE old_type IS DISTINCT FROM new_type"""
+
 UNLOGGED_TABLE_CHANGES_SQL = """
     WITH commits AS (
         SELECT *, (SELECT coalesce(max(r.table_version), -1) FROM load_runs r WHERE r.table_name = c.table_name)

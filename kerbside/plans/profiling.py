@@ -51,6 +51,12 @@ def infer_weather_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.infer_column_types(read_source(spark, Archive(spark, data_dir).deliver(WEATHER)))
 
 
+def describe_inferred_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A first look at the weather CSV without a configuration: each column's inferred type, values and moments."""
+    delivered = Archive(spark, data_dir).deliver(WEATHER)
+    return profiling.describe_columns(read_csv(spark, delivered.source, line_breaks=delivered.line_breaks))
+
+
 def index_air_monitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct monitor descriptions in the air readings, numbered without gaps."""
     return sources.number_monitors(Archive(spark, data_dir).raw(AIR_QUALITY))
@@ -83,7 +89,7 @@ def synthesize_air_quality_batch(spark: SparkSession, data_dir: str) -> DataFram
 
 def _through_csv(archive: Archive, table: str, batch: DataFrame) -> DataFrame:
     written = batches.replace_update_folder(archive.new_warehouse(), archive.update_specs[table], batch)
-    return read_csv(archive.spark, written.source, batch.schema)
+    return read_csv(archive.spark, written.source, batch.schema, written.line_breaks)
 
 
 def _per_source(profiles: dict[str, DataFrame]) -> DataFrame:

@@ -55,6 +55,12 @@ def layout_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.benchmark_layouts(warehouse)
 
 
+def county_layout_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether partitioning by county pays: seconds to write each layout, and to answer three reports from it."""
+    warehouse = Archive(spark, data_dir).new_warehouse(TRIPS, ZONES)
+    return tuning.benchmark_county_layout(warehouse.read(TRIPS), warehouse.read(ZONES))
+
+
 def join_and_cache_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds of each standard question with and without broadcast lookups, and with and without caching."""
     return tuning.benchmark_joins_and_cache(Archive(spark, data_dir).new_warehouse(*BASE_TABLES))

@@ -38,7 +38,7 @@ def stream_hourly_county_demand(spark: SparkSession, data_dir: str) -> DataFrame
     archive = Archive(spark, data_dir)
     warehouse = archive.new_warehouse(ZONES)
     trips.stream_hourly_demand(warehouse, archive.deliver(TRIPS), warehouse.read(ZONES)).awaitTermination()
-    return warehouse.read(trips.HOURLY_DEMAND).drop(MONTH)
+    return warehouse.read(trips.HOURLY_DEMAND)
 
 
 def stream_county_air_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,4 +47,5 @@ def stream_county_air_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = archive.new_warehouse()
     folders = at_once(spark, lambda: archive.deliver(AIR_QUALITY), lambda: archive.deliver_updates(AIR_QUALITY))
     air.stream_county_readings(warehouse, folders).awaitTermination()
-    return warehouse.read(air.COUNTY_READINGS).drop(MONTH)
+    air.fold_county_readings(warehouse)
+    return warehouse.read(air.COUNTY_READINGS)

@@ -1,9 +1,11 @@
 """Incremental loads, and the ledgers that record them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.config import TableSpec
-from kerbside.jobs import build, cleaning, ledgers, updates
+from kerbside.jobs import build, cleaning, cycles, ledgers, products, updates
 from kerbside.operators.reshape import stack, with_all_columns
 from kerbside.plans.archive import DROP_NO, Archive
 from kerbside.session import at_once, run_together
@@ -17,6 +19,16 @@ def run_update_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.run_update_cycle(warehouse, deliveries)
 
 
+def run_weekly_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take a built warehouse through its drops one by one; returns what each cycle did to every table."""
+    archive = Archive(spark, data_dir)
+    deliveries = (partial(archive.deliver_drops, table) for table in UPDATED_TABLES)
+    *specs, warehouse = at_once(spark, *deliveries, partial(archive.new_warehouse, *BASE_TABLES))
+    build.build_wide_table(warehouse)
+    products.publish_products(warehouse)
+    return cycles.run_delivery_cycles(warehouse, specs)
+
+
 def merge_trip_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored trips after inserting the update rows that they did not hold."""
     return _merged(Archive(spark, data_dir), TRIPS)
@@ -52,7 +64,7 @@ def load_weather_drops_in_order(spark: SparkSession, data_dir: str) -> DataFrame
 def resume_trip_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop with the first trip drop stored but not logged, then restart. Returns the log."""
     stopped, spec = _awaiting_drops(Archive(spark, data_dir), TRIPS)
-    if drops := updates.delivered_drops(stopped, spec):
+    if drops := updates.waiting_drops(stopped, spec):
         updates.store_drop(stopped, spec, drops[0])
     restarted = Warehouse(spark, stopped.root)
     return updates.load_drops(restarted, spec)

@@ -5,14 +5,17 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from kerbside.functions.weather import CLASS_INPUTS
-from kerbside.operators.enrichment import BaseTables, with_air, with_weather, with_zones
+from kerbside.operators.broadcast import with_join_method
+from kerbside.operators.enrichment import BaseTables, Lookups, with_air, with_weather, with_zones
 from kerbside.operators.readings import last_reading_per_hour
 from kerbside.operators.reshape import stack
 from kerbside.reports import demand
 from kerbside.reports.trips import county_hours, hourly_totals, zone_month_trips
 from kerbside.session import materialize
 
+WITH_JOIN = ("zone_month_trips", "wet_dry_trips", "trips_per_last_air_reading", "weather_demand_observed_hours")
 WITHOUT_JOIN = ("weekday_hour_trips", "month_trips")
+QUESTIONS = WITH_JOIN + WITHOUT_JOIN
 
 
 def trips_per_last_air_reading(hours: DataFrame, air: DataFrame) -> DataFrame:
@@ -25,15 +28,21 @@ def weather_demand_observed_hours(hours: DataFrame, weather: DataFrame) -> DataF
     return demand.weather_demand_ranking(with_weather(hours, weather, how="inner"))
 
 
-def answer_each(base: BaseTables) -> dict[str, DataFrame]:
+def answer(base: BaseTables, question: str, join_method: str | None = None) -> DataFrame:
+    """One of the ``QUESTIONS``, with its lookups joined by 'broadcast', by 'shuffle', or as Spark sees fit."""
+    return answer_each(base, join_method)[question]
+
+
+def answer_each(base: BaseTables, join_method: str | None = None) -> dict[str, DataFrame]:
     """The answers by name, each with a scan of its own that reads no more than it needs."""
-    return _answers(base, hourly_totals(base.trips), county_hours(base.trips, base.zones))
+    lookups = _lookups(base, join_method)
+    return _answers(base.trips, lookups, hourly_totals(base.trips), county_hours(base.trips, lookups.zones))
 
 
 def answer_all(base: BaseTables) -> DataFrame:
     """The rows of all six answers, named in ``query_name``. Five of them share one scan of the trips."""
     hours = materialize(county_hours(base.trips, base.zones))
-    return _together(_answers(base, hours, hours))
+    return _together(_answers(base.trips, _lookups(base), hours, hours))
 
 
 def answer_from_wide_table(wide: DataFrame) -> DataFrame:
@@ -51,12 +60,17 @@ def answer_from_wide_table(wide: DataFrame) -> DataFrame:
     )
 
 
-def _answers(base: BaseTables, hours: DataFrame, hours_per_county: DataFrame) -> dict[str, DataFrame]:
+def _lookups(base: BaseTables, join_method: str | None = None) -> Lookups:
+    frames = (base.zones, base.weather, last_reading_per_hour(base.air))
+    return Lookups(*(with_join_method(rows, join_method) for rows in frames))
+
+
+def _answers(trips: DataFrame, lookups: Lookups, hours: DataFrame, per_county: DataFrame) -> dict[str, DataFrame]:
     return {
-        "zone_month_trips": zone_month_trips(with_zones(base.trips, base.zones)),
-        "wet_dry_trips": demand.wet_dry_trips(with_weather(hours, base.weather)),
-        "trips_per_last_air_reading": trips_per_last_air_reading(hours_per_county, base.air),
-        "weather_demand_observed_hours": weather_demand_observed_hours(hours_per_county, base.weather),
+        "zone_month_trips": zone_month_trips(with_zones(trips, lookups.zones)),
+        "wet_dry_trips": demand.wet_dry_trips(with_weather(hours, lookups.weather)),
+        "trips_per_last_air_reading": demand.trips_per_measurement(with_air(per_county, lookups.hourly_air)),
+        "weather_demand_observed_hours": weather_demand_observed_hours(per_county, lookups.weather),
         "weekday_hour_trips": demand.weekday_hour_trips(hours),
         "month_trips": demand.month_trips(hours),
     }

@@ -1,5 +1,6 @@
 """Read and write delivery files: Parquet, or CSV with a header."""
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from typing import Any
@@ -8,23 +9,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 from kerbside.config import TableSpec
+from kerbside.functions.parsing import quoted
 from kerbside.session import WRITE_SETTINGS, session_settings
 
 CSV_DIALECT = {"header": True, "escape": '"'}
-# Quoted fields may hold line breaks, and a file whose header differs from the others' is an error rather
-# than a shift of its columns. With line breaks allowed, a file is read by one task: give a source that
-# comes as a few huge files "options": {"multiLine": false} to have them split.
-CSV_READING = {**CSV_DIALECT, "multiLine": True, "enforceSchema": False}
+# A file whose header differs from the others' is an error rather than a shift of its columns.
+CSV_READING = {**CSV_DIALECT, "enforceSchema": False}
 CSV_WRITING = {**CSV_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 CSV_ROWS_PER_FILE = 200_000
 
 
 def read_as_delivered(spark: SparkSession, spec: TableSpec, schema: StructType | None = None) -> DataFrame:
     """All rows of the spec's file, folder or glob, unconverted. CSV fields are text."""
-    return spark.read.load(spec.source, spec.format, schema, **_reading_options(spec))
+    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in spec.files] or [spec.source]
+    return spark.read.load(paths, spec.format, schema, **_reading_options(spec))
 
 
 def read_source(spark: SparkSession, spec: TableSpec) -> DataFrame:
@@ -35,9 +36,23 @@ def read_source(spark: SparkSession, spec: TableSpec) -> DataFrame:
     return rows if fields == rows.schema.fields else read_as_delivered(spark, spec, StructType(fields))
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Header CSV files with the given schema, or else with the types that Spark infers from all rows."""
-    return spark.read.options(**CSV_READING).csv(path, schema=schema, inferSchema=schema is None)
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, line_breaks: bool = False) -> DataFrame:
+    """Header CSV files with the given schema, or else with the types that Spark infers from all rows.
+
+    Spark infers a number from some texts that it then cannot read, such as '12,5'. Their columns stay text.
+    """
+
+    def load(**options):
+        return spark.read.options(**CSV_READING, multiLine=line_breaks).csv(path, **options)
+
+    def values_per_column(rows):
+        return rows.agg(*(F.count(quoted(name)) for name in rows.columns)).first()
+
+    if schema is None:
+        typed = load(inferSchema=True)
+        counts = zip(typed.schema, values_per_column(typed), values_per_column(load()), strict=True)
+        schema = StructType([f if read == given else StructField(f.name, StringType()) for f, read, given in counts])
+    return load(schema=schema)
 
 
 def watch_source(spark: SparkSession, spec: TableSpec, files_per_batch: int) -> DataFrame:
@@ -83,13 +98,6 @@ def bundled_listing(spark: SparkSession) -> AbstractContextManager[None]:
     return session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
 
-def fingerprint_files(spark: SparkSession, path: str) -> str | None:
-    """A token that changes when a file under ``path`` comes, goes or is rewritten; None without files."""
-    files = list_files(spark, [path])
-    digest = files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0]
-    return None if digest is None else f"{digest % 2**64:016x}"
-
-
 def from_records(spark: SparkSession, records: Iterable[Mapping[str, Any]], ddl: str) -> DataFrame:
     """A few ledger or summary records as a DataFrame; going through Arrow starts no Python workers."""
     schema = StructType.fromDDL(ddl)
@@ -97,7 +105,8 @@ def from_records(spark: SparkSession, records: Iterable[Mapping[str, Any]], ddl:
 
 
 def _reading_options(spec: TableSpec) -> dict[str, Any]:
-    return {**(CSV_READING if spec.format == "csv" else {}), **spec.options}
+    csv_options = {**CSV_READING, "multiLine": spec.line_breaks}
+    return {**(csv_options if spec.format == "csv" else {}), **spec.options}
 
 
 def _as_glob(path: str) -> str:

@@ -1,4 +1,8 @@
-"""Small bookkeeping files on whatever file system Spark is set up for: local, HDFS or an object store."""
+"""Small bookkeeping files on whatever file system Spark is set up for.
+
+Writes are all or none where a rename is atomic: on HDFS, local and network disks, and object stores with a
+hierarchical namespace. Only on HDFS is it certain that a second writer at the same instant is noticed.
+"""
 
 import json
 import uuid
@@ -41,6 +45,10 @@ class FileSystem:
         entries = self._fs.listStatus(path) if self._fs.exists(path) else ()
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def make_folder(self, path: str) -> None:
+        if not self.exists(path):
+            self._fs.mkdirs(self._path(path))
+
     def new_temporary_folder(self, parent: str) -> str:
         """Make a folder of a unique name. It alone is removed when the application ends."""
         folder = f"{parent}/kerbside-{uuid.uuid4().hex}"
@@ -67,14 +75,19 @@ class FileSystem:
             stream.close()
 
     def rename_if_free(self, source: str, target: str) -> bool:
-        """Give a file its final name in one step, unless that name is taken."""
+        """Give a file or folder its final name in one step, unless that name is taken."""
         destination = self._path(target)
+        if self._fs.exists(destination):
+            return False
         self._fs.mkdirs(destination.getParent())
-        return not self._fs.exists(destination) and self._fs.rename(self._path(source), destination)
+        renamed = self._fs.rename(self._path(source), destination)
+        if not (renamed or self._fs.exists(destination)):
+            raise OSError(f"{source} could not be renamed to {target}")
+        return renamed
 
 
 class VersionLog:
-    """JSON records numbered from 0, one file each. A record appears whole or not at all."""
+    """A history as a folder of JSON rows, numbered from 0 and one file each. A row appears whole or not at all."""
 
     def __init__(self, files: FileSystem, location: str) -> None:
         self._files = files

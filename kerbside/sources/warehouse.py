@@ -1,19 +1,17 @@
-"""Stored tables: plain Parquet folders and a history that says which of them are current.
+"""Stored tables. A table is one plain Parquet folder, which any Spark job can read by its path.
 
-Spark writes the rows of every change to a new folder; then one small commit record makes that folder part
-of the table. A job that stops before the record exists has changed nothing, a table can be rewritten from a
-query over itself, and readers keep the version they started with. No file is ever overwritten or deleted.
-Each table is meant to have one writer at a time.
+Spark writes the rows of every change to a new folder, and one row in the table's history makes it current. A job
+that stops before that has changed nothing, and a table can be rewritten from a query over itself. No file is ever
+overwritten or deleted. A table takes one writer at a time, on a file system that renames atomically.
 """
 
 import dataclasses
 import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +22,6 @@ from kerbside.session import WRITE_SETTINGS, session_settings
 from kerbside.sources.files import bundled_listing, list_files
 from kerbside.sources.storage import FileSystem, VersionedFolder, VersionLog
 
-DROPPED = "drop"
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 HISTORY_SCHEMA = (
     "table_name string, table_version bigint, operation string, "
     "rows_added bigint, rows_removed bigint, rows_after bigint, committed_at timestamp"
@@ -46,11 +42,12 @@ class SchemaChangeError(ValueError):
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table, and the write that led to it.
+    """One row of a table's history.
 
-    ``properties`` belong to the table: they are handed on from commit to commit until the table is replaced,
-    which last happened at ``origin_version``. ``metrics`` describe this commit alone. ``schema_version`` rises
-    by one with each commit that changes the names, order or types of the columns.
+    ``folder`` holds the table, and ``appended`` names the subfolder that this commit added to it. ``properties`` are
+    handed on from commit to commit until the table is replaced, which last happened at ``origin_version``.
+    ``metrics`` describe this commit alone. ``schema_version`` rises by one with each commit that changes the names,
+    order or types of the columns.
     """
 
     table_name: str
@@ -61,7 +58,8 @@ class Commit:
     partition_by: str | None = None
     committed_at: str = ""
     operation: str = "create"
-    folders: Sequence[str] = ()
+    folder: str | None = None
+    appended: str | None = None
     rows_added: int = 0
     rows_removed: int = 0
     rows_after: int = 0
@@ -85,41 +83,33 @@ class Table:
         self.location = location
         self._files = files
         self._data = f"{location}/data"
+        self._staging = f"{self._data}/staging"
         self._log = VersionLog(files, location)
 
     def exists(self) -> bool:
-        record = self._log.latest()
-        return record is not None and record["operation"] != DROPPED
+        return self._latest().folder is not None
 
     def is_empty(self) -> bool:
         return self.commit().rows_after == 0
 
-    def commit(self, version: int | None = None) -> Commit:
-        """The current commit, or that of an earlier version."""
-        record = self._log.latest() if version is None else self._log.get(version)
-        if record is None or record["operation"] == DROPPED:
+    def commit(self) -> Commit:
+        """The current commit."""
+        commit = self._latest()
+        if commit.folder is None:
             raise TableNotFoundError(f"There is no table {self.name} at {self.location}")
-        return Commit(**record)
-
-    def commits_after(self, version: int) -> list[Commit]:
-        return [Commit(**self._log.get(later)) for later in range(version + 1, len(self._log))]
-
-    def read(self, version: int | None = None, partitions: Iterable[Any] | None = None) -> DataFrame:
-        """The table's rows. With ``partitions``, folders of other partition values aren't even listed."""
-        commit = self.commit(version)
-        folders = commit.folders
-        if partitions is not None:
-            if commit.partition_by is None:
-                raise ValueError(f"{self.name} is not partitioned")
-            wanted = {NULL_PARTITION if value is None else str(value) for value in partitions}
-            folders = [folder for folder in folders if _partition_of(folder) in wanted]
-        return self._scan(commit, folders)
-
-    def read_written(self, version: int) -> DataFrame:
-        """Only the rows that one commit wrote."""
-        commit = self.commit(version)
-        before = set(self._log.get(version - 1)["folders"]) if version else set()
-        return self._scan(commit, [folder for folder in commit.folders if folder not in before])
+        return commit
+
+    def commits_after(self, version: int) -> Iterator[Commit]:
+        return (Commit(**self._log.get(later)) for later in range(version + 1, len(self._log)))
+
+    def path(self) -> str:
+        """The folder that holds exactly the table's rows. It changes when the table is rewritten."""
+        return self._settled(self.commit())
+
+    def read(self) -> DataFrame:
+        commit = self.commit()
+        with bundled_listing(self.spark):
+            return self.spark.read.schema(commit.schema).parquet(self._settled(commit)).select(commit.schema.names)
 
     def history(self) -> DataFrame:
         """One row per commit, with its operation and row metrics. A dropped table keeps its history."""
@@ -129,12 +119,10 @@ class Table:
 
     def data_files(self) -> DataFrame:
         """One row per current data file, with its length. A dropped table has none."""
-        return list_files(self.spark, self._paths(self.commit().folders if self.exists() else ()))
+        return list_files(self.spark, [self.path()] if self.exists() else [])
 
     def retired_files(self) -> DataFrame:
-        """The data files that only earlier versions or unfinished writes have, for a retention job to remove."""
-        if not self._files.exists(self._data):
-            return self.data_files()
+        """The files of replaced folders and unfinished writes, for a retention job to remove."""
         return list_files(self.spark, [self._data]).join(self.data_files(), "path", "left_anti")
 
     def create_if_absent(self, schema: StructType, partition_by: str | None = None) -> Commit:
@@ -154,14 +142,9 @@ class Table:
         start = self._fresh_start(rows.schema, partition_by)
         if not change_schema and self.exists() and (stored := self.commit()).schema_json != start.schema_json:
             raise SchemaChangeError(f"{self.name} holds {stored.schema.toDDL()}, not {start.schema.toDDL()}")
-        folders, count = self._write(rows, partition_by)
+        folder, count = self._new_folder(rows, partition_by)
         return self._publish(
-            start,
-            operation=operation,
-            folders=folders,
-            rows_added=count,
-            rows_after=count,
-            properties=properties or {},
+            start, operation=operation, folder=folder, rows_added=count, rows_after=count, properties=properties or {}
         )
 
     def append(
@@ -178,61 +161,49 @@ class Table:
         there. Earlier files stay as they are.
         """
         base = self.commit()
+        self._settled(base)
         schema_json = _schema_json(self._widened(base.schema, rows.schema))
         adds_columns = schema_json != base.schema_json
-        folders, count = self._write(rows, base.partition_by)
+        written, count = _write(rows, self._staging, base.partition_by)
         if count == 0 and not adds_columns:
             return None
         return self._publish(
-            _next_commit(base, operation, [*base.folders, *folders], count, 0, properties),
+            _next_commit(base, operation, base.rows_after + count, properties),
+            appended=written,
             schema_json=schema_json,
             schema_version=base.schema_version + adds_columns,
             metrics=metrics or {},
         )
 
-    def retain(self, select: Callable[[DataFrame], DataFrame], operation: str) -> Commit | None:
-        """Keep only the rows that ``select`` picks. If all are kept, nothing is committed.
+    def rewrite(
+        self, change: Callable[[DataFrame], DataFrame], operation: str, properties: Values | None = None
+    ) -> Commit:
+        """Replace the rows by what ``change`` makes of them. The table keeps its columns and properties."""
+        return self._publish(self._rewritten(change, operation, properties))
 
-        Should another writer commit meanwhile, this write fails rather than lose the other's rows.
-        """
-        base = self.commit()
-        folders, count = self._write(select(self._scan(base, base.folders)), base.partition_by)
-        if count == base.rows_after:
-            return None
-        return self._publish(_next_commit(base, operation, folders, 0, base.rows_after - count))
+    def retain(self, select: Callable[[DataFrame], DataFrame], operation: str) -> Commit | None:
+        """Keep only the rows that ``select`` picks. If all are kept, nothing is committed."""
+        draft = self._rewritten(select, operation)
+        return self._publish(draft) if draft.rows_removed else None
 
-    def replace_partitions(self, rows: DataFrame, operation: str, properties: Values | None = None) -> Commit:
-        """Replace the partitions for which ``rows`` has rows and keep the others' files."""
-        base = self.commit()
-        if base.partition_by is None:
-            raise ValueError(f"{self.name} is not partitioned")
-        folders, count = self._write(rows, base.partition_by)
-        written = {_partition_of(folder) for folder in folders}
-        replaced = [folder for folder in base.folders if _partition_of(folder) in written]
-        kept = [folder for folder in base.folders if _partition_of(folder) not in written]
-        removed = self._scan(base, replaced).count() if replaced else 0
-        return self._publish(_next_commit(base, operation, [*kept, *folders], count, removed, properties))
-
-    def compact(self) -> Commit:
-        """Write the same rows to files of a good size. Streams and loads go on from where they were."""
+    def note(self, properties: Values) -> Commit:
+        """Change properties and no row."""
         base = self.commit()
-        rows = self._scan(base, base.folders)
-        if base.partition_by is None:
-            rows = in_time_order(rows.hint("rebalance"))
-        folders, _ = self._write(rows, base.partition_by)
-        return self._publish(_next_commit(base, "compact", folders, 0, 0))
+        self._settled(base)
+        return self._publish(_next_commit(base, "note", base.rows_after, properties))
 
     def drop(self) -> None:
-        """Retire the table; harmless if it is absent. Its history stays, and versions go on counting."""
+        """Retire the table's folder; harmless if it is absent. Its history stays, and versions go on counting."""
         if self.exists():
-            base = self.commit()
-            self._publish(_next_commit(base, DROPPED, [], 0, base.rows_after))
+            self._publish(_next_commit(self.commit(), "drop", 0), folder=None)
+
+    def _latest(self) -> Commit:
+        record = self._log.latest()
+        return Commit(**record) if record else _BEFORE_FIRST_COMMIT
 
     def _fresh_start(self, schema: StructType, partition_by: str | None) -> Commit:
         """The draft of a commit that keeps none of the table's rows and properties."""
-        record = self._log.latest()
-        last = Commit(**record) if record else _BEFORE_FIRST_COMMIT
-        schema_json = _schema_json(schema)
+        last, schema_json = self._latest(), _schema_json(schema)
         return Commit(
             table_name=self.name,
             table_version=last.table_version + 1,
@@ -241,42 +212,39 @@ class Table:
             schema_json=schema_json,
             partition_by=partition_by,
             committed_at=last.committed_at,
+            folder=uuid.uuid4().hex,
             rows_removed=last.rows_after,
         )
 
+    def _rewritten(
+        self, change: Callable[[DataFrame], DataFrame], operation: str, properties: Values | None = None
+    ) -> Commit:
+        base = self.commit()
+        folder, count = self._new_folder(change(self.read()), base.partition_by)
+        return dataclasses.replace(_next_commit(base, operation, count, properties), folder=folder)
+
+    def _new_folder(self, rows: DataFrame, partition_by: str | None) -> tuple[str, int]:
+        """A folder with the rows, and their count. Spark writes a file even for none; that one is left behind."""
+        folder = uuid.uuid4().hex
+        _, count = _write(rows, f"{self._data}/{folder}", partition_by)
+        return folder if count else uuid.uuid4().hex, count
+
     def _publish(self, draft: Commit, **changes: Any) -> Commit:
         # A draft carries its predecessor's time, so that a clock set back cannot reorder the history.
         now = max(datetime.now(UTC).isoformat(timespec="microseconds"), draft.committed_at)
         commit = dataclasses.replace(draft, committed_at=now, **changes)
         self._log.add(commit.table_version, dataclasses.asdict(commit))
+        if commit.folder:
+            self._settled(commit)
         return commit
 
-    def _write(self, rows: DataFrame, partition_by: str | None) -> tuple[list[str], int]:
-        """Write ``rows`` to a new folder; return its leaf folders and the row count."""
-        # Named like a partition, so that one scan can read the partitions of many writes.
-        folder = f"write_id=w{uuid.uuid4().hex}"
-        if partition_by:
-            rows = _arranged_for_files(rows, partition_by)
-        # Observed in the writing stage, where a retried task is counted once.
-        written = Observation()
-        with session_settings(rows.sparkSession, PARTITIONED_WRITE_SETTINGS if partition_by else WRITE_SETTINGS):
-            rows.observe(written, F.count("*").alias("rows")).write.parquet(
-                f"{self._data}/{folder}", partitionBy=partition_by, compression="zstd"
-            )
-        count = written.get["rows"]
-        if partition_by:
-            return [f"{folder}/{name}" for name in self._files.subfolders(f"{self._data}/{folder}")], count
-        return [folder] if count else [], count
-
-    def _scan(self, commit: Commit, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(commit.schema)
-        if commit.partition_by and folders:
-            reader = reader.option("basePath", self._data)
-        with bundled_listing(self.spark):
-            return reader.parquet(*self._paths(folders)).select(commit.schema.names)
-
-    def _paths(self, folders: Sequence[str]) -> list[str]:
-        return [f"{self._data}/{folder}" for folder in folders]
+    def _settled(self, commit: Commit) -> str:
+        """The path of the commit's folder. Appended rows move in only after their commit, so also after a stop."""
+        path = f"{self._data}/{commit.folder}"
+        self._files.make_folder(path)
+        if commit.appended:
+            self._files.rename_if_free(f"{self._staging}/{commit.appended}", f"{path}/{commit.appended}")
+        return path
 
     def _widened(self, stored: StructType, incoming: StructType) -> StructType:
         for column in incoming:
@@ -308,15 +276,36 @@ class Warehouse:
         return [table for table in tables if include_dropped or table.exists()]
 
     def register_views(self) -> None:
-        """Make the current version of each table available to ``spark.sql`` and ``spark.table`` by name."""
-        for table in self.tables():
-            table.read().createOrReplaceTempView(table.name)
+        """Name each table as it is now for ``spark.sql`` and ``spark.table``, and take dropped ones' names away."""
+        for table in self.tables(include_dropped=True):
+            if table.exists():
+                table.read().createOrReplaceTempView(table.name)
+            else:
+                self.spark.catalog.dropTempView(table.name)
 
 
 def in_time_order(rows: DataFrame) -> DataFrame:
-    """Sort each task's rows by time, without a shuffle. In files written so, a merge skips the other weeks' pages."""
+    """Give each file of distinct rows its own range of time, so that a filter on time skips the other files."""
     time = time_column(rows)
-    return rows.sortWithinPartitions(time) if time else rows
+    if time is None:
+        return rows
+    # The other columns let a range end within a time that very many rows have, such as null.
+    return rows.repartitionByRange(time, *(name for name in rows.columns if name != time)).sortWithinPartitions(time)
+
+
+def _write(rows: DataFrame, parent: str, partition_by: str | None) -> tuple[str, int]:
+    """Write ``rows`` to a new subfolder; return its name and the row count."""
+    # Named like a partition, so that Spark finds the files of all writes below the table's folder.
+    name = f"write_id=w{uuid.uuid4().hex}"
+    if partition_by:
+        rows = _arranged_for_files(rows, partition_by)
+    # Observed in the writing stage, where a retried task is counted once.
+    written = Observation()
+    with session_settings(rows.sparkSession, PARTITIONED_WRITE_SETTINGS if partition_by else WRITE_SETTINGS):
+        rows.observe(written, F.count("*").alias("rows")).write.parquet(
+            f"{parent}/{name}", partitionBy=partition_by, compression="zstd"
+        )
+    return name, written.get["rows"]
 
 
 def _arranged_for_files(rows: DataFrame, partition_by: str) -> DataFrame:
@@ -327,22 +316,15 @@ def _arranged_for_files(rows: DataFrame, partition_by: str) -> DataFrame:
     return rows.withColumn("_week", epoch_week(time)).hint("rebalance", partition_by, "_week").drop("_week")
 
 
-def _next_commit(
-    base: Commit,
-    operation: str,
-    folders: Sequence[str],
-    added: int,
-    removed: int,
-    properties: Values | None = None,
-) -> Commit:
+def _next_commit(base: Commit, operation: str, rows_after: int, properties: Values | None = None) -> Commit:
     return dataclasses.replace(
         base,
         table_version=base.table_version + 1,
         operation=operation,
-        folders=folders,
-        rows_added=added,
-        rows_removed=removed,
-        rows_after=base.rows_after + added - removed,
+        appended=None,
+        rows_added=max(rows_after - base.rows_after, 0),
+        rows_removed=max(base.rows_after - rows_after, 0),
+        rows_after=rows_after,
         properties={**base.properties, **(properties or {})},
         metrics={},
     )
@@ -351,7 +333,3 @@ def _next_commit(
 def _schema_json(schema: StructType) -> str:
     """Names and types only: Parquet does not keep nullability."""
     return StructType([StructField(column.name, column.dataType) for column in schema]).json()
-
-
-def _partition_of(folder: str) -> str:
-    return unquote(folder.rpartition("=")[2])

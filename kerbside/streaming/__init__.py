@@ -1,6 +1,6 @@
 """Streams that follow delivery folders.
 
 Trips and readings can arrive weeks late, and their repeats later still, so no watermark would be safe and
-Spark's state store would grow for ever. These streams keep no state there: each micro-batch is compared with,
-or folded into, the stored table, and reads only the months that it touches where the table is partitioned.
+Spark's state store would grow for ever. These streams keep no state there: each micro-batch is compared with
+the months of the stored table that it touches, or is appended as a part that is later folded into totals.
 """

@@ -1,4 +1,9 @@
-"""The stream of air readings."""
+"""The stream of air readings.
+
+Late readings fall into every day and county, so putting each batch in its place would rewrite the whole table. A
+batch's minima and sums are appended to a second table instead, and folded in once they are as many as the rows
+that are there. Each delivered row is thus written a few times at most, however large the table has grown.
+"""
 
 from collections.abc import Sequence
 
@@ -7,19 +12,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.config import TableSpec
-from kerbside.functions.clock import hour_start, month_start
-from kerbside.jobs.totals import add_to_totals
+from kerbside.functions.clock import hour_start
 from kerbside.operators.dedupe import least_row
 from kerbside.operators.reshape import union_all
 from kerbside.operators.rules import valid_rows
 from kerbside.sources.warehouse import Warehouse
-from kerbside.streaming.runner import CATCH_UP, MONTH, MicroBatch, Pace, arriving_rows, start_stream
+from kerbside.streaming.runner import CATCH_UP, MicroBatch, Pace, arriving_rows, start_stream
+from kerbside.streaming.totals import Totals
 
 COUNTY_READINGS = "county_air_readings"
+UNFOLDED_READINGS = "county_air_readings_unfolded"
 
 
 def stream_county_readings(warehouse: Warehouse, specs: Sequence[TableSpec], pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Keep each county's first valid reading per hour, and the hour's number of readings, current.
+    """Take in each county's first valid reading per hour, and the hour's number of readings.
 
     ``specs`` name the folders to follow as one stream; their order must stay the same across restarts.
     """
@@ -29,22 +35,47 @@ def stream_county_readings(warehouse: Warehouse, specs: Sequence[TableSpec], pac
         F.col("datetime").alias("reading_time"),
         "measurement",
         F.lit(1).cast("bigint").alias("readings"),
-        month_start("datetime").alias(MONTH),
     )
-    table = warehouse.table(COUNTY_READINGS)
-    table.create_if_absent(arriving.schema, partition_by=MONTH)
+    totals = _totals(warehouse)
+    if not (totals.table.exists() and totals.parts.exists()):
+        # Either table is of no use without the other, so all files are read from the start.
+        totals.table.drop()
+        totals.parts.drop()
+    totals.parts.create_if_absent(Totals.numbered(arriving, 0).schema)
+    totals.table.create_if_absent(arriving.schema)
 
     def handle(batch: MicroBatch) -> None:
-        if not batch.is_in(table):
-            add_to_totals(table, _per_county_hour(batch.rows), _per_county_hour, batch.receipt)
+        batch.append_once(totals.parts, totals.as_next_part(_per_county_hour(batch.rows)))
+        if totals.parts.commit().rows_after >= totals.table.commit().rows_after:
+            fold_county_readings(warehouse)
+
+    return start_stream("readings", arriving, totals.parts, handle, pace)
+
+
+def current_county_readings(warehouse: Warehouse) -> DataFrame:
+    """One row per county and hour with all that the stream has taken in, folded or not."""
+    return _totals(warehouse).current()
+
+
+def fold_county_readings(warehouse: Warehouse) -> None:
+    """Bring the stored table, which always has one row per county and hour, up to date now."""
+    totals = _totals(warehouse)
+    if not totals.parts.is_empty():
+        totals.fold()
+        totals.parts.retain(lambda parts: parts.limit(0), "folded")
+
+
+def _totals(warehouse: Warehouse) -> Totals:
+    def combine(stored: DataFrame, parts: DataFrame) -> DataFrame:
+        return _per_county_hour(stored.unionByName(parts))
 
-    return start_stream("readings", arriving, table, handle, pace)
+    return Totals(warehouse.table(COUNTY_READINGS), warehouse.table(UNFOLDED_READINGS), combine)
 
 
 def _per_county_hour(readings: DataFrame) -> DataFrame:
     """A minimum and a sum, so the result is the same in whatever portions the readings are folded in."""
     return (
-        readings.groupBy(MONTH, "county", "hour_start")
+        readings.groupBy("county", "hour_start")
         .agg(least_row(["reading_time", "measurement"]).alias("earliest"), F.sum("readings").alias("readings"))
-        .select("county", "hour_start", "earliest.reading_time", "earliest.measurement", "readings", MONTH)
+        .select("county", "hour_start", "earliest.reading_time", "earliest.measurement", "readings")
     )

@@ -8,7 +8,6 @@ from kerbside.config import TableSpec
 from kerbside.functions.clock import hour_start, month_start
 from kerbside.jobs.cleaning import quarantine_of
 from kerbside.jobs.ledgers import log_loads
-from kerbside.jobs.totals import add_to_totals, partition_values
 from kerbside.jobs.updates import merge_batch
 from kerbside.operators.dedupe import clean_rows
 from kerbside.operators.enrichment import Lookups, enrich, with_zones
@@ -17,6 +16,7 @@ from kerbside.operators.rules import rejected_rows, valid_rows
 from kerbside.session import cached
 from kerbside.sources.warehouse import Table, Warehouse
 from kerbside.streaming.runner import CATCH_UP, MONTH, MicroBatch, Pace, arriving_rows, start_stream
+from kerbside.streaming.totals import Totals
 
 CLEAN_TRIPS = "streamed_trips"
 WIDE_TRIPS = "streamed_wide_trips"
@@ -75,8 +75,8 @@ def stream_hourly_demand(
 ) -> StreamingQuery:
     """Keep the trips per pickup hour and county current. A repeat never counts twice, however late it comes.
 
-    A second table remembers the keys of the counted trips. The totals follow it commit by commit and note how
-    far they are, so a stop between the two writes is made good at the next start.
+    A second table remembers the keys of the counted trips. The totals have one row per hour and county however many
+    trips there are, so every batch is folded in at once.
     """
     arriving = arriving_rows(warehouse.spark, spec, pace)
     arriving = valid_rows(arriving, spec).where("pu_datetime IS NOT NULL").select(*spec.primary_keys)
@@ -84,20 +84,15 @@ def stream_hourly_demand(
     if not counted.exists():
         # All files are about to be read from the start, so earlier totals would be counted again.
         demand.drop()
-    first_version = counted.create_if_absent(_with_month(arriving).schema, partition_by=MONTH).origin_version
-    demand.create_if_absent(_hourly_demand(counted.read(partitions=[]), zones).schema, partition_by=MONTH)
-
-    def update_totals() -> None:
-        for commit in counted.commits_after(demand.commit().properties.get(COUNTED_TRIPS, first_version)):
-            if commit.rows_added:
-                additions = _hourly_demand(counted.read_written(commit.table_version), zones)
-                add_to_totals(demand, additions, _sum_demand, {COUNTED_TRIPS: commit.table_version})
+    counted.create_if_absent(_with_month(Totals.numbered(arriving, 0)).schema, partition_by=MONTH)
+    demand.create_if_absent(_hourly_demand(arriving, zones).schema)
+    totals = Totals(demand, counted, lambda stored, new: _sum_demand(stored.unionByName(_hourly_demand(new, zones))))
 
     def handle(batch: MicroBatch) -> None:
-        _append_unseen(batch, counted, batch.rows.distinct(), spec)
-        update_totals()
+        _append_unseen(batch, counted, totals.as_next_part(batch.rows.distinct()), spec)
+        totals.fold()
 
-    update_totals()
+    totals.fold()
     return start_stream("demand", arriving, counted, handle, pace)
 
 
@@ -108,7 +103,8 @@ def _append_unseen(batch: MicroBatch, table: Table, trips: DataFrame, spec: Tabl
         batch.append_once(table, trips)
     elif not batch.is_in(table):
         with cached(trips):
-            known = table.read(partitions=partition_values(trips, MONTH)).select(*spec.primary_keys)
+            months = [month for (month,) in trips.select(F.unix_date(MONTH)).distinct().collect()]
+            known = table.read().where(F.unix_date(MONTH).isin(months) | F.isnull(MONTH)).select(*spec.primary_keys)
             batch.append_once(table, new_rows(trips, known))
 
 
@@ -120,10 +116,10 @@ def _hourly_demand(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return (
         with_zones(trips, zones)
         .where("pu_county IS NOT NULL")
-        .groupBy(MONTH, hour_start("pu_datetime").alias("hour_start"), "pu_county")
+        .groupBy(hour_start("pu_datetime").alias("hour_start"), "pu_county")
         .agg(F.count("*").alias("demand"))
     )
 
 
 def _sum_demand(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(MONTH, "hour_start", "pu_county").agg(F.sum("demand").alias("demand"))
+    return rows.groupBy("hour_start", "pu_county").agg(F.sum("demand").alias("demand"))

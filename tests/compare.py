@@ -2,6 +2,7 @@
 
 from collections import Counter
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import numpy as np
@@ -16,6 +17,10 @@ def bag(rows: DataFrame) -> Counter:
     return Counter(map(tuple, rows.collect()))
 
 
+def files_of(rows: DataFrame) -> list[Path]:
+    return [Path(unquote(urlparse(name).path)) for name in rows.inputFiles()]
+
+
 def stands_near(value, values, share: float, tolerance: float) -> bool:
     """Whether ``value`` has a place among the sorted values within ``tolerance`` of the ``share``-th."""
     places = [place for place, each in enumerate(sorted(values), start=1) if each == value]

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 import pytest
 
 from kerbside.plans.archive import Archive
-from kerbside.session import CHECKPOINT_SETTING, build_session
+from kerbside.session import CHECKPOINT_SETTING, build_session, session_settings
 from kerbside.sources.storage import VersionLog
 from kerbside.sources.warehouse import Warehouse
 from tests import odd_rows
@@ -70,6 +70,16 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def plan_of(spark, capsys):
+    def explain(rows):
+        with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+            rows.explain()
+        return capsys.readouterr().out
+
+    return explain
+
+
 @pytest.fixture
 def stopped_after(monkeypatch):
     """``with stopped_after(commits=n)`` expects a job that makes n commits and then dies."""

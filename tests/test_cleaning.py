@@ -1,17 +1,22 @@
 """Cleaning keeps exactly the least valid row of each key; validation only reports."""
 
+import dataclasses
 from collections import Counter
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from kerbside.config import ColumnSpec, TableSpec
 from kerbside.jobs import build, cleaning
 from kerbside.operators.dedupe import clean_rows
 from kerbside.operators.validation import check_table
 from kerbside.plans import loading, loading_sql
-from kerbside.sources.files import from_records
-from kerbside.tables import BASE_TABLES, TRIPS, ZONES
+from kerbside.plans.archive import SOURCES
+from kerbside.sources.files import export_files, from_records
+from kerbside.sources.warehouse import SchemaChangeError
+from kerbside.tables import BASE_TABLES, TRIPS, WEATHER, ZONES
 from tests.compare import assert_matches_sql, bag
 
 SPEC = TableSpec(
@@ -59,6 +64,33 @@ def test_missing_and_mistyped_columns_are_findings(spark, odd):
     assert set(bag(failed)) == {("columns_present", "*", 1), ("column_types", "*", 1), ("not_null", "zone", 2)}
 
 
+def test_a_source_that_lost_or_retyped_a_field_is_reported(spark, odd, tmp_path):
+    changed = {
+        WEATHER: odd.raw(WEATHER).drop("coco"),
+        TRIPS: odd.raw(TRIPS).withColumn("fare_amount", F.array("fare_amount")),
+    }
+    for table, source in SOURCES.items():
+        changed.get(table, odd.raw(table)).write.parquet(f"{tmp_path}/{source}.parquet")
+    checks = loading.validate_tables(spark, str(tmp_path))
+    assert checks.count() == 20
+    assert set(bag(checks.where("check_name LIKE 'column%' AND NOT passed"))) == {
+        (WEATHER, "columns_present", "*", 1, False),
+        (TRIPS, "column_types", "*", 1, False),
+    }
+
+
+def test_a_load_warns_of_a_missing_column_but_refuses_to_go_on_without_a_key(odd, warehouse, tmp_path, caplog):
+    def load_without(field):
+        export_files(odd.raw(WEATHER).drop(field), f"{tmp_path}/{field}", "csv")
+        build.load_clean_tables(warehouse, [dataclasses.replace(odd.specs[WEATHER], source=f"{tmp_path}/{field}")])
+
+    load_without("coco")
+    with pytest.raises(SchemaChangeError, match="datetime"):
+        load_without("obs_hour")
+    assert "columns_present" in caplog.text
+    assert bag(warehouse.read(WEATHER)) == bag(odd.clean(WEATHER).withColumn("coco", F.lit(None)))
+
+
 def test_a_build_that_stopped_midway_can_simply_run_again(odd, warehouse, stopped_after, caplog):
     specs = [odd.deliver(name) for name in BASE_TABLES]
     with stopped_after(commits=2):

@@ -101,15 +101,24 @@ def test_a_range_of_days(built, odd_dir):
 
 def test_from_features_to_a_forecast(built, odd_dir):
     assert_matches_sql(built("features", "--from-sources"), odd_dir, modelling_sql.DEMAND_FEATURES_SQL)
+    with pytest.raises(SystemExit, match="There is no demand model"):
+        built("forecast")
     assert built("search", "--trees", "2", "--depths", "1", "2").count() == 2
     assert {row.split for row in built("train", "--trees", "2", "--depth", "2").collect()} == {"train", "test"}
     assert built("forecast").select("datetime").distinct().count() == 2
+    assert built("backtest").isEmpty()
+
+
+@pytest.mark.parametrize("join", ["broadcast", "shuffle"])
+def test_a_question_has_the_same_answer_by_either_join_method(built, odd_dir, join):
+    assert_matches_sql(built("ask", "wet_dry_trips", "--join", join), odd_dir, reporting_sql.WET_DRY_TRIPS_SQL)
 
 
 def test_a_stream_takes_in_each_file_once(built, odd_dir):
     for _ in range(2):
         built("stream", "county_readings")
-    stored = built("sql", "SELECT * EXCEPT (month_start) FROM county_air_readings")
+    built("fold")
+    stored = built("sql", "SELECT * FROM county_air_readings")
     assert_matches_sql(stored, odd_dir, STREAM_COUNTY_AIR_READINGS_SQL)
 
 

@@ -6,8 +6,9 @@ import itertools
 import pytest
 
 from kerbside.config import table_specs
-from kerbside.sources.files import export_files, fingerprint_files, from_records, read_csv, read_source, watch_source
-from kerbside.tables import ZONES
+from kerbside.session import session_settings
+from kerbside.sources.files import export_files, from_records, read_csv, read_source, watch_source
+from kerbside.tables import AIR_QUALITY, ZONES
 from tests.compare import bag
 
 
@@ -52,13 +53,20 @@ def test_an_export_never_replaces_a_folder(spark, tmp_path):
     assert (tmp_path / "kept.txt").exists()
 
 
-def test_a_fingerprint_changes_with_the_files(spark, tmp_path):
-    assert fingerprint_files(spark, str(tmp_path)) is None
-    (tmp_path / "a.csv").write_text("id\n1\n")
-    first = fingerprint_files(spark, str(tmp_path))
-    assert fingerprint_files(spark, str(tmp_path)) == first
-    (tmp_path / "b.csv").write_text("id\n1\n")
-    assert fingerprint_files(spark, str(tmp_path)) not in (None, first)
+def test_one_large_air_file_is_read_by_several_tasks(spark, sample, tmp_path):
+    spec, rows = table_specs(str(tmp_path))[AIR_QUALITY], sample.raw(AIR_QUALITY)
+    export_files(rows, spec.source, spec.format, files=1)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "32k"}):
+        tasks = bag(read_source(spark, spec).selectExpr("spark_partition_id()"))
+    assert len(tasks) > 3
+    assert tasks.total() == rows.count()
+
+
+def test_the_names_of_listed_files_are_not_taken_for_globs(spark, tmp_path):
+    for name in ("a", "[a]"):
+        (tmp_path / f"{name}.csv").write_text(f"id\n{name}\n")
+    spec = dataclasses.replace(table_specs()[AIR_QUALITY], files=(f"{tmp_path}/[a].csv",))
+    assert bag(read_source(spark, spec)) == {("[a]",): 1}
 
 
 def test_a_stream_needs_a_declared_schema(spark, tmp_path):

@@ -1,22 +1,25 @@
 """The demand model's inputs, its accuracy on rows that it never saw, and its way through storage."""
 
 import dataclasses
+import itertools
 import math
 from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import functions as F
 
 from kerbside.forecast import preparation
 from kerbside.forecast.features import CATEGORY_INPUTS, KEYS, NUMERIC_INPUTS, split_features, summarize_features
 from kerbside.forecast.forest import ForestSettings, train_forest
-from kerbside.forecast.scoring import predict, prediction_errors
+from kerbside.forecast.scoring import ModelNotFoundError, predict, prediction_errors
 from kerbside.forecast.search import search_grid
 from kerbside.jobs import forecasting
 from kerbside.plans import modelling, modelling_sql
 from kerbside.sources.files import from_records
-from kerbside.tables import ZONES
+from kerbside.tables import WEATHER, ZONES
 from tests.compare import assert_matches_sql, assert_summarizes, bag, stands_near
 
 SMALL = ForestSettings(num_trees=13, max_depth=6)
@@ -30,6 +33,10 @@ def key(row):
     return tuple(row[name] for name in KEYS)
 
 
+def groves_of(model):
+    return [stage for stage in model.stages if isinstance(stage, RandomForestRegressionModel)]
+
+
 def rmse(rows, guess=None):
     return math.sqrt(np.mean([((row.prediction if guess is None else guess) - row.demand) ** 2 for row in rows]))
 
@@ -122,10 +129,30 @@ def test_held_out_rows_have_no_part_in_learning(features, predicted):
     assert bag(predict(train_forest(spoilt, SMALL), split_rows)) == bag(predicted)
 
 
-@pytest.mark.parametrize("count", [1, 3])
-def test_even_a_few_rows_give_predictions_within_their_range(spark, records, count):
+@pytest.mark.parametrize("count", [1, 3, 24, 25])
+def test_even_a_few_rows_are_resampled_and_give_predictions_within_their_range(spark, records, count):
     rows = from_records(spark, records[:count], COLUMNS).withColumns({"split": F.lit("train"), "demand": F.lit(7)})
-    assert bag(predict(train_forest(rows, SMALL), rows).select("prediction")) == {(7.0,): count}
+    model = train_forest(rows, SMALL)
+    assert all(grove.getBootstrap() for grove in groves_of(model))
+    assert bag(predict(model, rows).select("prediction")) == {(7.0,): count}
+
+
+def test_any_number_of_categories_is_encoded(spark, features):
+    counties = spark.range(20_001).selectExpr("CAST(id AS string) AS pu_county")
+    rows = counties.crossJoin(features.drop("pu_county").limit(1))
+    vector = preparation.fit_preparation(rows, 0.0).transform(rows).first().features
+    assert len(vector) == len(NUMERIC_INPUTS) + 20_001 + 3
+
+
+def test_predictions_that_are_due_without_a_model_are_an_error(odd, features, warehouse):
+    held_out = features.withColumn("split", F.lit("test"))
+    with pytest.raises(ModelNotFoundError):
+        predict(train_forest(held_out), held_out)
+    with pytest.raises(ModelNotFoundError):
+        forecasting.forecast_demand(warehouse, odd.clean(WEATHER), odd.clean(WEATHER).limit(0), odd.clean(ZONES))
+    forecasting.feature_table(warehouse, lambda: features.limit(0))
+    with pytest.raises(ModelNotFoundError):
+        forecasting.backtest_model(warehouse, features)
 
 
 def test_the_errors_are_those_worked_out_by_hand(predicted):
@@ -161,9 +188,48 @@ def test_the_saved_model_predicts_the_same_and_outlives_a_failed_training(featur
     trained = forecasting.train_demand_model(warehouse, features, SMALL)
     with stopped_after(commits=0):
         forecasting.train_demand_model(warehouse, features, dataclasses.replace(SMALL, num_trees=1, max_depth=1))
-    loaded = forecasting.load_demand_model(warehouse)
-    assert sum(len(grove.trees) for grove in loaded.groves) == SMALL.num_trees
-    assert bag(predict(loaded, split_features(features))) == bag(trained)
+    loaded = PipelineModel.load(warehouse.folder(forecasting.MODEL).path())
+    assert sum(len(grove.trees) for grove in groves_of(loaded)) == SMALL.num_trees
+    assert bag(loaded.transform(features).select(*KEYS, "prediction")) == bag(trained.select(*KEYS, "prediction"))
+
+
+def test_a_backtest_scores_only_new_days_and_leaves_the_model_alone(features, warehouse):
+    known = forecasting.feature_table(warehouse, lambda: features.where("pu_date < '2024-03-29'"))
+    forecasting.train_demand_model(warehouse, known, SMALL)
+    saved = warehouse.folder(forecasting.MODEL).path()
+    scored = PipelineModel.load(saved).transform(features).collect()
+
+    days = forecasting.backtest_model(warehouse, features).collect()
+
+    assert sorted(day.pu_date.day for day in days) == [29, 29, 29, 30, 30, 30]
+    assert warehouse.folder(forecasting.MODEL).path() == saved
+    for day in days:
+        rows = [row for row in scored if (row.pu_date, row.pu_county) == day[:2]]
+        actual, expected = np.array([(row.demand, row.prediction) for row in rows]).T
+        assert day[2:] == pytest.approx((24, actual.sum(), expected.sum(), rmse(rows), abs(actual - expected).mean()))
+
+
+def test_the_backtest_covers_the_days_that_the_updates_bring(spark, odd_dir):
+    new_days = f"""
+        SELECT pu_date, pu_county, count(*) AS hours, sum(demand)::BIGINT AS trips
+        FROM ({modelling_sql.UPDATED_HOURLY_DEMAND_SQL}) ANTI JOIN ({modelling_sql.DEMAND_FEATURES_SQL}) USING (pu_date)
+        WHERE pu_date IS NOT NULL GROUP BY ALL"""
+    tested = modelling.backtest_saved_model(spark, odd_dir)
+    assert_matches_sql(tested.select("pu_date", "pu_county", "hours", "trips"), odd_dir, new_days)
+
+
+def test_the_full_model_and_grid_are_accurate_on_thousands_of_rows(spark, larger_sample_dir):
+    demand = modelling.demand_features(spark, larger_sample_dir).toArrow()["demand"].to_numpy()
+    errors = {row.split: row for row in modelling.evaluate_demand_model(spark, larger_sample_dir).collect()}
+    assert sum(row.row_count for row in errors.values()) == len(demand) >= 5_000
+    assert all(row.r2 > 0.3 and row.mae <= row.rmse < 0.85 * demand.std() for row in errors.values())
+
+    grid = {point[:2]: point for point in modelling.demand_model_grid_search(spark, larger_sample_dir).collect()}
+    assert set(grid) == set(itertools.product(range(10, 81, 10), range(5, 26, 5)))
+    for split in errors:
+        (best,) = [point for point in grid.values() if point[f"best_on_{split}"]]
+        assert best[f"{split}_rmse"] == min(point[f"{split}_rmse"] for point in grid.values())
+        assert grid[80, 25][f"{split}_rmse"] == pytest.approx(errors[split].rmse)
 
 
 def test_the_wide_table_gives_the_same_features_which_are_reused_until_a_rebuild(odd):

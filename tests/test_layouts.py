@@ -1,5 +1,7 @@
 """Partitioned copies of the trips, and the measurements that compare them."""
 
+import re
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -7,9 +9,9 @@ from pyspark.sql import functions as F
 
 from kerbside.jobs import layouts, tuning
 from kerbside.jobs.layouts import BY_COUNTY, BY_DATE, COPIES, LAYOUT_TABLES, PLAIN
-from kerbside.plans import reporting, reporting_sql, storing
+from kerbside.plans import reporting, reporting_sql, storing, storing_sql
 from kerbside.tables import BASE_TABLES, TRIPS, ZONES
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, files_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -28,10 +30,35 @@ def test_each_folder_holds_one_value_and_each_value_has_one_folder(stored, layou
     assert len(pairs) == len(set(values)) == len(set(folders)) > 5
 
 
-def test_a_date_range_opens_no_other_day(stored):
-    report = layouts.report_date_range(stored, stored.read(ZONES), date(2024, 3, 4), date(2024, 3, 10))
-    days = {name.split("/")[-2] for name in report.inputFiles() if "trip_date=" in name}
-    assert days == {"trip_date=2024-03-04", "trip_date=2024-03-10"}
+def spoil_files(rows, unless):
+    """Corrupt files on purpose, so that a query fails if it opens one."""
+    spoilt = [path for path in files_of(rows) if not unless(path)]
+    assert spoilt
+    for path in spoilt:
+        path.write_bytes(b"not Parquet")
+
+
+def test_a_date_range_opens_no_other_day(odd, warehouse):
+    layouts.partition_by_date(warehouse, odd.clean(TRIPS))
+    days = {"trip_date=2024-03-04", "trip_date=2024-03-10"}
+    spoil_files(layouts.read_layout(warehouse, BY_DATE), unless=lambda path: path.parent.name in days)
+    report = layouts.report_date_range(warehouse, odd.clean(ZONES), date(2024, 3, 4), date(2024, 3, 10))
+    assert_matches_sql(report, odd.folder, storing_sql.DATE_RANGE_REPORT_SQL)
+
+
+def test_every_county_is_stored_under_its_own_name_and_read_without_the_others(spark, warehouse, plan_of):
+    names = ["Doña Ana", "Doéa Ana", "Kings, East", "x" * 300, "x" * 299, " a/b ", "007"]
+    zones = spark.createDataFrame([(n, name, "zone") for n, name in enumerate(names)], ["location_id", "county", "zone"])
+    layouts.partition_by_county(warehouse, spark.range(len(names)).toDF("pu_location_id"), zones)
+    warehouse.register_views()
+    for row in enumerate(names):
+        query = f"SELECT pu_location_id, county FROM {LAYOUT_TABLES[BY_COUNTY]} WHERE county = ?"
+        assert spark.sql(query, [row[1]]).collect() == [row]
+
+    spoil_files(layouts.read_layout(warehouse, BY_COUNTY), unless=lambda path: "Kings" in path.parent.name)
+    one_county = layouts.read_county(warehouse, "Kings, East")
+    assert re.search(r"PartitionFilters: \[.*county_key#\d+ = Kings__East-", plan_of(one_county))
+    assert one_county.collect() == [(2, "Kings, East")]
 
 
 def test_a_new_copy_leaves_no_partition_of_the_old_one(odd, warehouse):
@@ -73,19 +100,64 @@ def test_the_standard_questions_do_not_depend_on_layout_or_join_method(spark, od
     assert_matches_sql(answers, odd_dir, reporting_sql.DEMAND_QUERY_SUITE_SQL)
 
 
-@pytest.mark.parametrize(
-    ("benchmark", "alternatives"),
-    [
-        (tuning.benchmark_layouts, 12),
-        (tuning.benchmark_joins_and_cache, 20),
-        (tuning.benchmark_adaptive_execution, 12),
-        (tuning.sweep_scan_and_shuffle, 16),
-    ],
-)
-def test_a_benchmark_times_each_alternative_and_leaves_the_session_alone(spark, stored, benchmark, alternatives):
-    before = spark.conf.getAll
-    timings = benchmark(stored, runs=1).collect()
-    assert len({row[:-4] for row in timings}) == len(timings) == alternatives
-    assert all(0 < row.min_seconds <= row.mean_seconds <= row.max_seconds for row in timings)
-    assert spark.conf.getAll == before
-    assert not stored.read(TRIPS).storageLevel.useMemory
+@pytest.fixture
+def timed_plans(spark, stored, plan_of, monkeypatch):
+    """Runs a benchmark and gives the labels of each alternative with the plan that it was timed with."""
+    labels, plans, seconds, evaluate = [], [], tuning.Alternative.seconds, tuning.evaluate
+
+    def note_labels(alternative):
+        labels.append(alternative.labels)
+        return seconds(alternative)
+
+    def note_plan(answer):
+        plans.append(f"{plan_of(answer.select('*'))} split={spark.conf.get('spark.sql.files.maxPartitionBytes')}")
+        evaluate(answer)
+
+    def run(benchmark, alternatives):
+        before = spark.conf.getAll
+        timings = benchmark(stored, runs=1).collect()
+        assert len({row[:-4] for row in timings}) == len(timings) == len(plans) == alternatives
+        assert all(0 < row.min_seconds <= row.mean_seconds <= row.max_seconds for row in timings)
+        assert spark.conf.getAll == before
+        assert not stored.read(TRIPS).storageLevel.useMemory
+        return zip(labels, plans, strict=True)
+
+    monkeypatch.setattr(tuning.Alternative, "seconds", note_labels)
+    monkeypatch.setattr(tuning, "evaluate", note_plan)
+    return run
+
+
+def test_each_layout_is_timed_on_its_own_files(timed_plans):
+    for labels, plan in timed_plans(tuning.benchmark_layouts, 12):
+        assert (LAYOUT_TABLES[BY_DATE] in plan) == (labels["layout"] == BY_DATE)
+
+
+def test_join_methods_and_caching_are_timed_as_labelled(timed_plans):
+    for labels, plan in timed_plans(tuning.benchmark_joins_and_cache, 20):
+        assert ("BroadcastHashJoin" in plan) == (labels["join_method"] == "broadcast")
+        assert ("SortMergeJoin" in plan) == (labels["join_method"] == "shuffle")
+        assert ("InMemoryTableScan" in plan) == labels["cached"]
+
+
+def test_adaptive_execution_is_timed_off_and_on(timed_plans):
+    for labels, plan in timed_plans(tuning.benchmark_adaptive_execution, 12):
+        assert ("AdaptiveSparkPlan" in plan) == labels["adaptive"]
+        assert "Broadcast" not in plan
+
+
+def test_the_sweep_runs_at_each_split_size_and_shuffle_width(timed_plans):
+    for labels, plan in timed_plans(tuning.sweep_scan_and_shuffle, 16):
+        assert re.search(rf"Exchange hashpartitioning\(.*, {labels['shuffle_partitions']}\)", plan)
+        assert plan.endswith(f"split={labels['split_megabytes']}m")
+
+
+@pytest.mark.parametrize("archive", ["odd_dir", "empty_dir"])
+def test_the_county_benchmark_times_whole_writes_and_reports(spark, request, archive):
+    folder = request.getfixturevalue(archive)
+    answers = run_sql(folder, storing_sql.REPORTS_ACROSS_LAYOUTS_SQL).to_pylist()
+    expected = Counter((row["layout"], row["report"]) for row in answers)
+    expected[PLAIN, "write"] = expected[BY_DATE, "write"] = len(run_sql(folder, storing_sql.PARTITION_TRIPS_BY_DATE_SQL))
+    expected[BY_COUNTY, "write"] = len(run_sql(folder, storing_sql.PARTITION_TRIPS_BY_COUNTY_SQL))
+    steps = storing.county_layout_benchmark(spark, folder).collect()
+    assert len({step[:2] for step in steps}) == len(steps) == 12
+    assert all(step.row_count == expected[step[:2]] and step.seconds > 0 for step in steps)

@@ -60,17 +60,17 @@ def test_a_refresh_after_a_stop_rebuilds_only_what_was_not_finished(odd, stopped
     assert files_of(warehouse, finished) == finished
 
 
-def test_a_delivery_rewrites_only_its_own_days_and_counts_once(odd, warehouse):
+def test_a_delivery_changes_only_its_own_days_and_counts_once(odd, warehouse):
     def deliver():
         delivered = odd.converted_updates(TRIPS).drop(DROP_NO)
         return products.add_trips_to_daily_demand(
             warehouse, delivered, odd.valid(TRIPS), odd.clean(ZONES), odd.specs[TRIPS], "may"
         )
 
-    table, quiet_day = warehouse.table(DAILY_DEMAND.name), [date(2024, 3, 10)]
+    table, quiet_day = warehouse.table(DAILY_DEMAND.name), "trip_date = '2024-03-10'"
     products.store_product(warehouse, DAILY_DEMAND, odd.county_hours())
-    files = table.read(partitions=quiet_day).inputFiles()
+    rows_with_lineage = bag(table.read().where(quiet_day))
 
     assert {row.trip_date for row in deliver().collect()} == {None, date(2024, 3, 4), date(2024, 5, 1)}
     assert deliver().isEmpty()
-    assert files == table.read(partitions=quiet_day).inputFiles() != []
+    assert rows_with_lineage == bag(table.read().where(quiet_day)) != {}

@@ -1,18 +1,23 @@
 """Approximate profiles stay within their error; samples and numberings are fair and repeatable."""
 
+import json
 import math
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
 
 from kerbside.operators.numbering import number_rows
+from kerbside.operators.profiling import describe_columns
 from kerbside.operators.sampling import sample_file_rows
 from kerbside.plans import monitoring_sql, profiling, reporting
 from kerbside.plans.archive import Archive
 from kerbside.plans.monitoring import TABLE_COMMITS
 from kerbside.reports.monitoring import schema_versions
+from kerbside.reports.schemas import column_changes
 from kerbside.reports.sources import MONITOR_FIELDS
 from kerbside.session import session_settings
+from kerbside.sources.files import read_csv
 from kerbside.tables import AIR_QUALITY, TRIPS
 from tests.compare import assert_matches_sql, assert_summarizes, bag, run_sql
 
@@ -80,3 +85,56 @@ def test_copies_of_a_row_are_drawn_separately(spark, tmp_path):
 def test_schema_changes_are_found_across_the_edges_of_blocks(spark, larger_sample_dir, versions_per_block):
     registry = schema_versions(Archive(spark, larger_sample_dir).read(TABLE_COMMITS), versions_per_block)
     assert_matches_sql(registry, larger_sample_dir, monitoring_sql.SCHEMA_VERSIONS_FROM_HISTORY_SQL)
+
+
+@pytest.mark.parametrize("archive", ["sample_dir", "odd_dir", "empty_dir"])
+def test_loading_with_inferred_types_loses_no_value(spark, request, archive):
+    folder = request.getfixturevalue(archive)
+    given = run_sql(folder, "FROM raw_weather").to_pydict()
+    described = profiling.describe_inferred_weather(spark, folder).collect()
+    assert [row.column_name for row in described] == list(given)
+    for row in described:
+        values = [value for value in given[row.column_name] if value]
+        assert row.value_count == len(values)
+        mean = None if row.data_type == "string" else pytest.approx(fmean(map(float, values)), nan_ok=True)
+        assert row.mean == mean
+
+
+def test_types_are_inferred_from_all_values(spark, tmp_path):
+    lines = ["whole,decimal,word,comma,none,huge", "+1,85.0,1,1.5,,1e200", '-3, 1e1 ,trace,"12,5",,-1e200', ",,,,,"]
+    (tmp_path / "weather.csv").write_text("\n".join(lines))
+    assert describe_columns(read_csv(spark, str(tmp_path))).collect() == [
+        ("whole", "int", 2, -1, pytest.approx(8**0.5), -3, 1),
+        ("decimal", "double", 2, 47.5, pytest.approx(75 / 2**0.5), 10, 85),
+        ("word", "string", 2, None, None, None, None),
+        ("comma", "string", 2, None, None, None, None),
+        ("none", "string", 0, None, None, None, None),
+        ("huge", "double", 2, 0, pytest.approx(2**0.5 * 1e200), -1e200, 1e200),
+    ]
+
+
+@pytest.mark.parametrize("versions_per_block", [1, 3, 100])
+def test_column_changes_skip_unreadable_schemas_in_blocks_of_any_size(spark, versions_per_block):
+    def schema(*fields):
+        return json.dumps({"fields": [{"name": name, "type": sql_type} for name, sql_type in fields]})
+
+    history = [
+        "not JSON",
+        schema(("a", "integer"), ("b", "string")),
+        schema(("b", "string"), ("a", "integer"), ("a", "long")),
+        '{"fields": [{"name": "a"}]}',
+        '{"fields": 7}',
+        schema(("A", "integer"), ("b", {"type": "struct", "fields": []})),
+        schema(("A", "integer"), ("b", {"type": "struct", "fields": [{"name": "c", "type": "long"}]})),
+        f"[{schema()}]",
+        schema(),
+    ]
+    commits = spark.createDataFrame(list(enumerate(history)), "table_version long, schema_json string")
+    commits = commits.selectExpr("*", "'fares' AS table_name", "table_version AS committed_at")
+    assert sorted(row[2:] for row in column_changes(commits, versions_per_block).collect()) == [
+        (5, "A", "added", None, "integer"),
+        (5, "a", "removed", "integer", None),
+        (5, "b", "retyped", "string", "struct"),
+        (8, "A", "removed", "integer", None),
+        (8, "b", "removed", "struct", None),
+    ]

@@ -5,7 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from kerbside.operators.broadcast import broadcast_if_small
+from kerbside.operators.bloom import possibly_among
+from kerbside.operators.broadcast import BROADCAST, broadcast_if_small, with_join_method
 from kerbside.operators.enrichment import enrich, prepare_lookups
 from kerbside.operators.merge import new_rows
 from kerbside.plans import loading_sql, reporting
@@ -22,16 +23,6 @@ TINY_TASKS = {
 }
 
 
-@pytest.fixture
-def plan_of(spark, capsys):
-    def explain(rows):
-        with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
-            rows.explain()
-        return capsys.readouterr().out
-
-    return explain
-
-
 def largest_share(rows, task):
     sizes = [size for _, size in rows.select(task.alias("task")).groupBy("task").count().collect()]
     return max(sizes) / sum(sizes)
@@ -71,6 +62,34 @@ def test_a_merge_pushes_the_batchs_weeks_into_the_scan_of_the_table(odd, plan_of
     assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(pu_datetime,2024-04-2", plan)
 
 
+@pytest.mark.parametrize("stored_rows", [200_000, 2_000_000])
+def test_a_merge_shuffles_about_as_many_stored_rows_as_the_batch_resends(spark, plan_of, stored_rows):
+    trip = ("timestamp_seconds(id % 1000 * 10000) AS at", "id")
+    stored = spark.range(stored_rows).selectExpr(*trip)
+    # Resent and late rows fall into every stored week, and the hashes of the batch are far too many to broadcast.
+    batch = spark.range(-30_000, 30_000).selectExpr(*trip)
+    limit = 2 * batch.count()
+    assert 30_000 <= possibly_among(stored, batch, stored.columns, 60_000, limit).count() < 30_000 + stored_rows / 100
+    with session_settings(spark, NO_BROADCASTS):
+        inserted = new_rows(batch, stored, limit)
+        plan = plan_of(inserted)
+    assert inserted.count() == 30_000
+    assert re.search(r"BroadcastHashJoin.*LeftSemi.*\n(.*(Project|Filter).*\n)*.*Range \(0, ", plan)
+
+
+def test_the_stored_trips_of_one_day_lie_in_few_files(spark, sample):
+    with session_settings(spark, TINY_TASKS | {"spark.sql.shuffle.partitions": "12"}):
+        stored = sample.new_warehouse(TRIPS).read(TRIPS)
+    ranges = stored.groupBy(F.input_file_name()).agg(F.expr("min(pu_datetime) AS a"), F.expr("max(pu_datetime) AS z"))
+    assert ranges.count() == 12
+    assert ranges.where("a < '2024-03-05' AND z >= '2024-03-04'").count() <= 2
+
+
+def test_a_lookup_that_is_too_large_is_not_broadcast_even_on_request(spark, plan_of):
+    lookup = with_join_method(spark.range(100), BROADCAST, max_bytes=100)
+    assert "SortMergeJoin" in plan_of(spark.range(10).join(lookup, "id"))
+
+
 @pytest.mark.parametrize("limit", [2**30, 0], ids=["small batch", "large batch"])
 def test_the_copies_of_one_batch_row_are_merged_by_several_tasks(spark, limit):
     batch = spark.range(0, 200_000, 1, 10).selectExpr("IF(id % 2000 = 0, id, -1) AS id")

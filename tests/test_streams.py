@@ -7,6 +7,7 @@ import time
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,7 +110,7 @@ def test_each_trip_is_counted_once(odd, trip_files, run_with_a_stop, commits):
     warehouse = odd.new_warehouse(ZONES)
     zones = warehouse.read(ZONES)
     run_with_a_stop(lambda: trips.stream_hourly_demand(warehouse, trip_files, zones, FILE_BY_FILE), commits)
-    stored = warehouse.read(trips.HOURLY_DEMAND).drop(MONTH)
+    stored = warehouse.read(trips.HOURLY_DEMAND)
     assert_matches_sql(stored, odd.folder, streaming_sql.STREAM_HOURLY_COUNTY_DEMAND_SQL)
 
 
@@ -119,7 +120,7 @@ def test_dropping_either_demand_table_starts_the_count_over(odd, trip_files):
     for name in (trips.COUNTED_TRIPS, trips.HOURLY_DEMAND):
         warehouse.table(name).drop()
         trips.stream_hourly_demand(warehouse, trip_files, warehouse.read(ZONES)).awaitTermination()
-        stored = warehouse.read(trips.HOURLY_DEMAND).drop(MONTH)
+        stored = warehouse.read(trips.HOURLY_DEMAND)
         assert_matches_sql(stored, odd.folder, streaming_sql.STREAM_HOURLY_COUNTY_DEMAND_SQL)
 
 
@@ -130,14 +131,14 @@ def test_dropping_the_streamed_trips_starts_their_quarantine_over(odd, warehouse
     assert_matches_sql(quarantine_of(warehouse, trips.CLEAN_TRIPS).read(), odd.folder, loading_sql.QUARANTINE_TRIPS_SQL)
 
 
-def test_compacting_between_two_runs_counts_no_trip_again(odd, trip_files, stopped_after):
+def test_rewriting_between_two_runs_counts_no_trip_again(odd, trip_files, stopped_after):
     warehouse = odd.new_warehouse(ZONES)
     with stopped_after(commits=5):
         trips.stream_hourly_demand(warehouse, trip_files, warehouse.read(ZONES), FILE_BY_FILE).awaitTermination()
     for name in (trips.COUNTED_TRIPS, trips.HOURLY_DEMAND):
-        warehouse.table(name).compact()
+        warehouse.table(name).rewrite(lambda rows: rows, "gather")
     trips.stream_hourly_demand(warehouse, trip_files, warehouse.read(ZONES), FILE_BY_FILE).awaitTermination()
-    stored = warehouse.read(trips.HOURLY_DEMAND).drop(MONTH)
+    stored = warehouse.read(trips.HOURLY_DEMAND)
     assert_matches_sql(stored, odd.folder, streaming_sql.STREAM_HOURLY_COUNTY_DEMAND_SQL)
 
 
@@ -148,8 +149,31 @@ def test_readings_from_two_folders_are_folded_in_once(odd, warehouse, tmp_path,
         dealt_out(odd.read(UPDATES[AIR_QUALITY]), odd.update_specs[AIR_QUALITY], tmp_path / "updates"),
     ]
     run_with_a_stop(lambda: air.stream_county_readings(warehouse, specs, FILE_BY_FILE), commits)
-    stored = warehouse.read(air.COUNTY_READINGS).drop(MONTH)
-    assert_matches_sql(stored, odd.folder, streaming_sql.STREAM_COUNTY_AIR_READINGS_SQL)
+    expected = streaming_sql.STREAM_COUNTY_AIR_READINGS_SQL
+    assert_matches_sql(air.current_county_readings(warehouse), odd.folder, expected)
+    air.fold_county_readings(warehouse)
+    assert_matches_sql(warehouse.read(air.COUNTY_READINGS), odd.folder, expected)
+
+
+def test_a_delivery_with_late_readings_writes_no_more_rows_than_it_has(sample, warehouse, tmp_path, stopped_after):
+    drops = dataclasses.replace(sample.update_specs[AIR_QUALITY], source=f"{tmp_path}/drops/*")
+    specs = [sample.deliver(AIR_QUALITY), drops]
+
+    def take_in():
+        air.stream_county_readings(warehouse, specs).awaitTermination()
+        return sum(pq.read_metadata(path).num_rows for path in Path(warehouse.root).rglob("*.parquet"))
+
+    written = take_in()
+    for drop_no in range(1, 5):
+        delivery = sample.read(UPDATES[AIR_QUALITY]).where(F.col(DROP_NO) == drop_no).drop(DROP_NO)
+        export_files(delivery, f"{tmp_path}/drops/{drop_no}", "csv")
+        before, written = written, take_in()
+        assert 0 < written - before <= delivery.count()
+
+    with stopped_after(commits=1):
+        air.fold_county_readings(warehouse)
+    air.fold_county_readings(warehouse)
+    assert_matches_sql(warehouse.read(air.COUNTY_READINGS), sample.folder, streaming_sql.STREAM_COUNTY_AIR_READINGS_SQL)
 
 
 def test_a_stream_that_lost_its_progress_stops_rather_than_skip_rows(spark, warehouse):

@@ -3,6 +3,7 @@
 import dataclasses
 import hashlib
 import json
+import os
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 
@@ -10,12 +11,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kerbside.jobs import ledgers, updates
+from kerbside.jobs import cleaning, ledgers, updates
 from kerbside.operators.broadcast import BROADCAST_BYTES
 from kerbside.operators.merge import MAX_TIME_RANGES, new_rows
 from kerbside.operators.rules import rejected_rows
 from kerbside.plans import updating, updating_sql
-from kerbside.sources.files import from_records
+from kerbside.plans.archive import DROP_NO, UPDATES
+from kerbside.sources.files import export_files, from_records
 from kerbside.tables import AIR_QUALITY, TRIPS, WEATHER, WIDE_TRIPS
 from tests.compare import assert_matches_sql, bag
 
@@ -53,7 +55,7 @@ def test_a_column_that_the_batch_lacks_counts_as_null(spark):
     assert bag(new_rows(target.select("a"), target)) == {(2, None): 1}
 
 
-@pytest.mark.parametrize("commits", [1, 2, 3, 5])
+@pytest.mark.parametrize("commits", [1, 2, 3, 4, 5, 6, 8])
 def test_drops_are_loaded_and_logged_once_wherever_the_stop_falls(odd, stopped_after, commits):
     warehouse, spec = odd.new_warehouse(TRIPS), odd.deliver_drops(TRIPS)
     with stopped_after(commits):
@@ -63,7 +65,7 @@ def test_drops_are_loaded_and_logged_once_wherever_the_stop_falls(odd, stopped_a
     assert warehouse.read(TRIPS).count() == max(entry.rows_after for entry in log.collect())
 
 
-@pytest.mark.parametrize("commits", [2, 4, 5, 6])
+@pytest.mark.parametrize("commits", [2, 4, 5, 6, 7, 8, 9])
 def test_a_restarted_cycle_applies_and_logs_its_batch_once(odd, stopped_after, commits):
     warehouse, specs = odd.new_warehouse(WEATHER), [odd.deliver_updates(WEATHER)]
     with stopped_after(commits):
@@ -74,6 +76,32 @@ def test_a_restarted_cycle_applies_and_logs_its_batch_once(odd, stopped_after, c
     assert bag(ledgers.read_registry(warehouse).select("schema_version")) == {(0,): 1, (1,): 1}
 
 
+def test_each_delivered_file_is_loaded_once_whatever_happens_around_it(sample, tmp_path):
+    warehouse, rows = sample.new_warehouse(WEATHER), sample.read(UPDATES[WEATHER])
+    inbox = tmp_path / "in box"
+    spec = dataclasses.replace(sample.update_specs[WEATHER], source=str(inbox))
+    first, second = (rows.where(condition).drop(DROP_NO) for condition in ("drop_no < 4", "drop_no = 4"))
+
+    def processed_per_load():
+        return [load.processed_records for load in updates.run_update_cycle(warehouse, [spec]).collect()]
+
+    export_files(first, f"{inbox}/first", "csv")
+    assert processed_per_load() == [first.count()]
+    cleaned = cleaning.clean_table(warehouse, spec)
+
+    (inbox / "only a header 100%.csv").write_text(",".join(first.columns) + "\n")
+    for delivered in inbox.glob("first/*.csv"):
+        os.utime(delivered, (0, 0))
+    assert processed_per_load() == [first.count()]
+    assert warehouse.table(WEATHER).commit() == cleaned
+
+    export_files(second, f"{inbox}/second", "csv")
+    assert processed_per_load() == processed_per_load() == [first.count(), second.count()]
+
+    warehouse.table(WEATHER).replace(sample.clean(WEATHER), change_schema=True)
+    assert processed_per_load() == [first.count(), second.count(), rows.count()]
+
+
 def test_a_folder_without_deliveries_is_no_load(odd, tmp_path):
     nothing = dataclasses.replace(odd.update_specs[TRIPS], source=f"{tmp_path}/*.parquet")
     assert updates.run_update_cycle(odd.new_warehouse(TRIPS), [nothing]).isEmpty()

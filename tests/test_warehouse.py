@@ -43,18 +43,41 @@ def test_the_rows_of_a_retried_task_are_stored_and_counted_once(spark, warehouse
     assert table.commit().rows_after == table.read().count() == 50_000
 
 
-def test_compaction_keeps_rows_and_progress_in_fewer_files(spark, table):
+def test_a_rewrite_keeps_the_progress_of_streams(spark, table):
     table.append(spark.range(3), properties={"stream": 7})
     before = bag(table.read())
-    assert table.compact().properties == {"stream": 7}
+    assert table.rewrite(lambda rows: rows.coalesce(1), "gather").properties == {"stream": 7}
     assert (bag(table.read()), len(table.read().inputFiles())) == (before, 1)
 
 
+def test_a_commit_does_not_grow_with_those_before_it(spark, table):
+    for batch in range(12):
+        table.append(spark.range(1), properties={"stream": batch})
+    sizes = [record.stat().st_size for record in sorted(Path(table.location, "versions").glob("*.json"))]
+    assert sizes[-1] - sizes[1] < 5
+
+
+@pytest.mark.parametrize(("commits", "expected"), [(0, [0, 1, 2, 3, 9]), (1, [0, 1, 2, 3, 8, 9])])
+def test_plain_spark_finds_exactly_the_committed_rows_by_path(spark, table, stopped_after, commits, expected):
+    with stopped_after(commits):
+        table.append(spark.range(8, 9))
+    table.append(spark.range(9, 10))
+    assert ids(spark.read.parquet(table.path())) == expected
+
+
+def test_a_table_goes_by_its_name_until_it_is_dropped(spark, warehouse, table):
+    warehouse.register_views()
+    assert ids(spark.table("numbers")) == [0, 1, 2, 3]
+    table.drop()
+    warehouse.register_views()
+    assert not spark.catalog.tableExists("numbers")
+
+
 def test_a_table_can_be_rewritten_from_itself_while_readers_keep_their_version(table):
     earlier = table.read()
     table.retain(lambda rows: rows.where("id > 1"), "delete")
     assert ids(table.read()) == [2, 3]
-    assert ids(earlier) == ids(table.read(version=0)) == [0, 1, 2, 3]
+    assert ids(earlier) == [0, 1, 2, 3]
 
 
 def test_a_rewrite_never_loses_rows_that_arrive_meanwhile(spark, table):
@@ -79,7 +102,6 @@ def test_appended_columns_are_null_in_the_rows_that_lack_them(spark, table):
     assert table.append(spark.range(7, 8).selectExpr("'new' AS note", "id")).schema_version == 1
     assert table.append(spark.range(8, 9)).schema_version == 1
     assert bag(table.read().where("id > 2")) == {(3, None): 1, (7, "new"): 1, (8, None): 1}
-    assert ids(table.read_written(1)) == [7]
 
 
 def test_the_history_has_only_the_writes_that_changed_something(spark, table):
@@ -91,15 +113,14 @@ def test_the_history_has_only_the_writes_that_changed_something(spark, table):
     assert history == [(0, "replace", 4, 0, 4), (1, "append", 2, 0, 6), (2, "delete", 0, 2, 4)]
 
 
-def test_replacing_partitions_keeps_the_files_of_the_others(spark, warehouse):
+def test_appending_to_partitions_keeps_the_earlier_files(spark, warehouse):
     table = warehouse.table("parts")
     table.replace(spark.range(6).selectExpr("id", "nullif(id % 3, 0) AS part"), partition_by="part")
-    untouched = table.read(partitions=[1, 2]).inputFiles()
+    untouched = table.read().inputFiles()
 
-    commit = table.replace_partitions(spark.range(9, 10).selectExpr("id", "CAST(NULL AS bigint) AS part"), "fix")
+    commit = table.append(spark.range(9, 10).selectExpr("id", "CAST(NULL AS bigint) AS part"))
 
-    assert (ids(table.read()), commit.rows_after) == ([1, 2, 4, 5, 9], 5)
-    assert ids(table.read(partitions=[None])) == [9]
+    assert (ids(table.read().where("part IS NULL")), commit.rows_after) == ([0, 3, 9], 7)
     assert set(untouched) < set(table.read().inputFiles())
 
 
