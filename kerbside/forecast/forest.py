@@ -93,7 +93,7 @@ def train_forests(split_rows: DataFrame, forests: Sequence[ForestSettings]) -> d
     # The deepest take longest, so they start first.
     wanted = sorted({grove for forest in forests for grove in forest.groves()}, key=lambda grove: -grove.max_depth)
     grown = dict(zip(wanted, run_together(vectors.sparkSession, grow, wanted), strict=True))
-    return {each: DemandModel(preparation, [grown[grove] for grove in each.groves()], *demand_range) for each in forests}
+    return {forest: DemandModel(preparation, [*map(grown.get, forest.groves())], *demand_range) for forest in forests}
 
 
 def _grow(grove: ForestSettings, vectors: DataFrame) -> RandomForestRegressionModel:

@@ -53,9 +53,9 @@ def fit_preparation(features: DataFrame, fallback: float) -> PipelineModel:
     stages = list(fit_median_fill(features, fallback).stages)
     labels = _category_labels(features)
     seen = [name for name in CATEGORY_INPUTS if name in labels]
+    for name in seen:
+        stages.append(StringIndexerModel.from_labels(labels[name], name, f"{name}_index", handleInvalid="keep"))
     if seen:
-        known = [labels[name] for name in seen]
-        stages.append(StringIndexerModel.from_arrays_of_labels(known, seen, _named(seen, "index"), handleInvalid="keep"))
         # The dropped last place is that of null and unseen values, which thus become all zeros.
         stages.append(OneHotEncoder(inputCols=_named(seen, "index"), outputCols=_named(seen, "places"), dropLast=True))
     parts = [*_named(NUMERIC_INPUTS, "imputed"), *_named(seen, "places")]

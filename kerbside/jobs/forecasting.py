@@ -72,7 +72,8 @@ def load_demand_model(warehouse: Warehouse) -> PipelineModel | None:
 def forecast_demand(warehouse: Warehouse, delivered: DataFrame, known: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips per county that the saved model expects in each hour of clean ``delivered`` weather not yet ``known``."""
     inputs = forecast_inputs(delivered.join(known, "datetime", "left_anti"), zones)
-    return predict(load_demand_model(warehouse), inputs).select("datetime", "pu_county", "prediction", "prediction_count")
+    predicted = predict(load_demand_model(warehouse), inputs)
+    return predicted.select("datetime", "pu_county", "prediction", "prediction_count")
 
 
 def backtest_model(warehouse: Warehouse, current: DataFrame) -> DataFrame:

@@ -29,7 +29,8 @@ def possibly_among(rows: DataFrame, others: DataFrame, columns: Sequence[str], c
     block = F.pmod(F.shiftright(digest, 6 * BITS_PER_ROW + 6), blocks)
 
     words = others.groupBy(block.alias("filter_block"), word.alias("word")).agg(F.bit_or(mask).alias("bits"))
-    sparse = words.groupBy("filter_block").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("set"))
+    set_words = F.map_from_entries(F.collect_list(F.struct("word", "bits")))
+    sparse = words.groupBy("filter_block").agg(set_words.alias("set"))
     dense = F.transform(F.sequence(F.lit(0), F.lit(WORDS_PER_BLOCK - 1)), lambda at: F.zeroifnull(F.col("set")[at]))
     bloom = F.broadcast(sparse.select("filter_block", dense.alias("filter_words")))
     all_bits_set = F.col("filter_words")[word].bitwiseAND(mask) == mask

@@ -27,7 +27,7 @@ def convert(raw: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFr
 
 
 def convert_what_fits(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """``convert`` for validation. A column without its source is left out, and one that cannot be cast keeps its type."""
+    """``convert`` for validation. A column without its source is left out; one that cannot be cast keeps its type."""
     field_types = _field_types(raw)
 
     def converted_or_given(column: ColumnSpec) -> Column:

@@ -48,7 +48,7 @@ def test_a_date_range_opens_no_other_day(odd, warehouse):
 
 def test_every_county_is_stored_under_its_own_name_and_read_without_the_others(spark, warehouse, plan_of):
     names = ["Doña Ana", "Doéa Ana", "Kings, East", "x" * 300, "x" * 299, " a/b ", "007"]
-    zones = spark.createDataFrame([(n, name, "zone") for n, name in enumerate(names)], ["location_id", "county", "zone"])
+    zones = spark.createDataFrame(list(enumerate(names)), ["location_id", "county"])
     layouts.partition_by_county(warehouse, spark.range(len(names)).toDF("pu_location_id"), zones)
     warehouse.register_views()
     for row in enumerate(names):
@@ -156,7 +156,8 @@ def test_the_county_benchmark_times_whole_writes_and_reports(spark, request, arc
     folder = request.getfixturevalue(archive)
     answers = run_sql(folder, storing_sql.REPORTS_ACROSS_LAYOUTS_SQL).to_pylist()
     expected = Counter((row["layout"], row["report"]) for row in answers)
-    expected[PLAIN, "write"] = expected[BY_DATE, "write"] = len(run_sql(folder, storing_sql.PARTITION_TRIPS_BY_DATE_SQL))
+    for layout in (PLAIN, BY_DATE):
+        expected[layout, "write"] = len(run_sql(folder, storing_sql.PARTITION_TRIPS_BY_DATE_SQL))
     expected[BY_COUNTY, "write"] = len(run_sql(folder, storing_sql.PARTITION_TRIPS_BY_COUNTY_SQL))
     steps = storing.county_layout_benchmark(spark, folder).collect()
     assert len({step[:2] for step in steps}) == len(steps) == 12
