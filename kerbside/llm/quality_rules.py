@@ -78,8 +78,9 @@ def apply_quality_rules(
 
     Words are runs of anything but ASCII white space. ``base_failed`` marks texts with too few words, or with too
     many that stand in a five-word window which the text repeats. The others are kept unless a distance is too
-    great for their length. Distances are null, and reject nothing, if the text is below the guard or there is no
-    reference. Of equally near references the first counts.
+    great for their length. The nearest reference counts, so a wrong or null ``lang`` does no harm, and of equally
+    near ones the first. Distances are null, and reject nothing, if the text is below the guard, if its ``lang``
+    names a language without a reference, or if there is no reference at all.
 
     A null or empty text has no words and fails. Each row is judged on its own, also with a null or repeated id.
     """
@@ -175,10 +176,10 @@ def _tally_classes(lang: pa.Scalar, words: Words) -> pa.RecordBatch:
 
 def _report(docs: DataFrame, references: Sequence[LanguageReference], limits: Limits) -> Column:
     judge = text_function(docs.sparkSession, partial(_judge, references, limits), REPORT_TYPE)
-    return judge(F.col("text").cast("string"))
+    return judge(F.col("text").cast("string"), F.col("lang").cast("string"))
 
 
-def _judge(references: Sequence[LanguageReference], limits: Limits, texts: pa.Array) -> pa.StructArray:
+def _judge(references: Sequence[LanguageReference], limits: Limits, texts: pa.Array, langs: pa.Array) -> pa.StructArray:
     words = Words(texts)
     byte_counts = _byte_counts(words)
     classes = _class_counts(byte_counts)
@@ -198,8 +199,9 @@ def _judge(references: Sequence[LanguageReference], limits: Limits, texts: pa.Ar
         nearest[nearer], strain[nearer] = place, worst[nearer]
         distances[:, nearer] = by_class[nearer], by_word[nearer]
 
-    unmeasured = (words.counts < limits.guard_words) | (not references)
     names = pa.array([reference.lang for reference in references], pa.string())
+    foreign = pc.and_not(langs.is_valid(), pc.is_in(langs, names)).to_numpy(zero_copy_only=False)
+    unmeasured = (words.counts < limits.guard_words) | foreign | (not references)
     return as_struct(
         n_words=words.counts,
         word_chars=np.delete(byte_counts, list(WHITESPACE + CONTINUATION_BYTES), axis=1).sum(axis=1),

@@ -50,6 +50,12 @@ def test_each_histogram_rejects_its_kind_of_junk_unless_the_text_is_short(spark,
     assert rows[5].word_distance is None
 
 
+def test_a_language_without_a_reference_is_not_held_to_the_others(spark, references):
+    latin = prose(200, "Latin", ("et", "non", "est", "ad"))
+    docs = documents(spark, [(1, latin, "la"), (2, latin, None), (3, prose(200, "English"), None)])
+    assert set(by_id(drop_low_quality(docs, references))) == {1, 3}
+
+
 def test_a_third_of_junk_copies_does_not_become_the_norm(spark):
     junk = " ".join(f"{word}###" for word in words(300, "junk"))
     docs = documents(spark, two_languages()[:20] + [(100 + n, junk) for n in range(10)])

@@ -56,7 +56,11 @@ def test_full_digests_sort_out_colliding_prefixes(spark):
     rules = [(host, path, "block" if number % 2 else "allow") for number, (host, path) in enumerate(places[3::5])]
 
     def brute_force(host, path):
-        fitting = [(len(h + p), len(h), h + p, v) for h, p, v in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        fitting = [
+            (len(suffix + prefix), len(suffix), suffix + prefix, verdict)
+            for suffix, prefix, verdict in rules
+            if f".{host}".endswith(f".{suffix}") and path.startswith(prefix)
+        ]
         return (host, path, *max(fitting, default=(0, 0, None, "allow"))[2:])
 
     judged = judge(spark, [f"https://{host}{path}" for host, path in places], rules, prefix_bytes=1)
