@@ -37,6 +37,30 @@ def near_duplicate_groups(docs: DataFrame, *, width: int = 5, percent: int = 80,
     )
 
 
+def similar_pairs(docs: DataFrame, *, width: int = 5, percent: int = 80, fragments: int = 8) -> DataFrame:
+    """The links behind ``near_duplicate_groups``: ``doc_id``, the greater ``other_id``, and their ``jaccard``.
+
+    Of documents with equal sets, the least id stands for all and the others are linked to it alone. Between
+    different sets no link is left out, so ask for groups instead where thousands of texts resemble each other.
+    Rows with a null id are passed over.
+    """
+    sets = store(shingle_sets(docs.where(F.col("doc_id").isNotNull()), width, percent, fragments))
+    nodes = _distinct_sets(sets)
+    each_alone = nodes.drop("segments").withColumn("root", F.col("node"))
+    links = _links(_pairs_across_components(each_alone, percent), nodes, percent)
+
+    members = sets.where(F.size("prefix") > 0)
+    firsts = store(members.groupBy("node").agg(F.min("doc_id").alias("first")))
+    copies = members.join(firsts, "node").select("first", F.col("doc_id").alias("second"), F.lit(1.0).alias("jaccard"))
+    named = links.join(firsts.toDF("a", "first"), "a").join(firsts.toDF("b", "second"), "b")
+    return (
+        copies.unionByName(named.drop("a", "b"))
+        .where(F.col("first") != F.col("second"))
+        .groupBy(F.least("first", "second").alias("doc_id"), F.greatest("first", "second").alias("other_id"))
+        .agg(F.max("jaccard").alias("jaccard"))
+    )
+
+
 def drop_near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80, fragments: int = 8) -> DataFrame:
     """One row of each of the ``near_duplicate_groups``, unchanged: that with the least id, a null id last.
 
@@ -55,11 +79,8 @@ def drop_near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80,
 
 def _group(docs: DataFrame, width: int, percent: int, fragments: int) -> DataFrame:
     """Each row's id, key and set size, with the ``keeper`` and size of its component unless it is alone."""
-    if not 0 < percent <= 100:
-        raise ValueError(f"percent must lie between 1 and 100, not {percent}")
     sets = store(shingle_sets(docs, width, percent, fragments))
-    linkable = sets.where(F.size("prefix") > 0).drop("doc_id", "key")
-    roots = _components(store(linkable.dropDuplicates(["node"])), percent)
+    roots = _components(_distinct_sets(sets), percent)
 
     members = _with_root(sets.select("doc_id", "key", "node", "size"), roots)
     order = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "key")
@@ -68,13 +89,18 @@ def _group(docs: DataFrame, width: int, percent: int, fragments: int) -> DataFra
     return members.join(store(groups.where(F.col("component_size") > 1)), "root", "left")
 
 
+def _distinct_sets(sets: DataFrame) -> DataFrame:
+    """One node for each set that shares enough shingles to have a link."""
+    return store(sets.where(F.size("prefix") > 0).drop("doc_id", "key").dropDuplicates(["node"]))
+
+
 def _components(nodes: DataFrame, percent: int) -> DataFrame:
     prefixes = nodes.drop("segments")
     roots = connected_components(_links(_pairs_with_hubs(prefixes, percent), nodes, percent))
     remaining = store(_pairs_across_components(_with_root(prefixes, roots), percent))
     if remaining.isEmpty():
         return roots
-    return connected_components(_links(remaining, nodes, percent).union(roots))
+    return connected_components(_links(remaining, nodes, percent).drop("jaccard").union(roots))
 
 
 def _pairs_with_hubs(prefixes: DataFrame, percent: int) -> DataFrame:
@@ -117,7 +143,8 @@ def _links(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     partial_overlap = F.size(F.array_intersect("segment_a", "segment_b"))
     summed = met.groupBy("a", "b", "size_a", "size_b").agg(F.sum(partial_overlap).alias("overlap"))
     union = F.col("size_a") + F.col("size_b") - F.col("overlap")
-    return store(summed.where(100 * F.col("overlap") >= percent * union).select("a", "b"))
+    similar = summed.where(100 * F.col("overlap") >= percent * union)
+    return store(similar.select("a", "b", (F.col("overlap") / union).alias("jaccard")))
 
 
 def _postings(prefixes: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kerbside.llm import jaccard
 from kerbside.llm.components import connected_components
-from kerbside.llm.jaccard import drop_near_duplicates, near_duplicate_groups
+from kerbside.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tests.compare import bag
 from tests.llm.corpus import documents, words
 
@@ -22,11 +22,19 @@ def least_reachable(nodes, links):
     return {node: min(members) for node, members in group.items()}
 
 
-def brute_force(texts, width, percent):
+def sets_and_links(texts, width, percent):
     split = [text.lower().split() for text in texts]
     sets = [{tuple(text[at : at + width]) for at in range(max(len(text) - width + 1, bool(text)))} for text in split]
-    pairs = itertools.combinations(enumerate(sets), 2)
-    links = [(a, b) for (a, x), (b, y) in pairs if x and 100 * len(x & y) >= percent * len(x | y)]
+    similar = {
+        (a, b): len(x & y) / len(x | y)
+        for (a, x), (b, y) in itertools.combinations(enumerate(sets), 2)
+        if x and 100 * len(x & y) >= percent * len(x | y)
+    }
+    return sets, similar
+
+
+def brute_force(texts, width, percent):
+    sets, links = sets_and_links(texts, width, percent)
     return {node: (len(sets[node]), root) for node, root in least_reachable(range(len(sets)), links).items()}
 
 
@@ -56,6 +64,16 @@ def test_components_are_those_of_all_pairs(spark, monkeypatch, width, percent, f
     assert groups(spark, texts, width=width, percent=percent, fragments=fragments) == brute_force(texts, width, percent)
 
 
+def test_no_link_between_different_sets_is_lost(spark):
+    texts = drifting_copies("pairs")
+    sets, links = sets_and_links(texts, 5, 80)
+    firsts = set(map(sets.index, sets))
+    expected = {(a, b): value for (a, b), value in links.items() if a in firsts and (b in firsts or value == 1)}
+    found = similar_pairs(documents(spark, [*enumerate(texts), (None, texts[0]), (1, texts[1])])).collect()
+    assert {row[:2]: row.jaccard for row in found} == expected
+    assert len(found) == len(expected)
+
+
 def test_the_threshold_itself_links(spark):
     first, second = words(104, "first"), words(104, "second")
     texts = [" ".join(text) for text in (first, first[:84], second, second[:83])]
@@ -89,4 +107,5 @@ def test_one_row_of_each_group_stays_with_all_its_columns(odd_docs):
 def test_a_null_id_gives_way_to_any_other(spark):
     docs = documents(spark, [(None, "one text"), (9, "One text"), (None, "another"), (None, "ANOTHER")])
     assert bag(near_duplicate_groups(docs)) == {(None, 1, 9, 2): 1, (9, 1, 9, 2): 1, (None, 1, None, 2): 2}
-    assert bag(drop_near_duplicates(docs).select("doc_id", F.lower("text"))) == {(9, "one text"): 1, (None, "another"): 1}
+    kept = drop_near_duplicates(docs).select("doc_id", F.lower("text"))
+    assert bag(kept) == {(9, "one text"): 1, (None, "another"): 1}
