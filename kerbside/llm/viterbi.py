@@ -14,12 +14,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from kerbside.llm.arrays import GOLDEN, SortedKeys, as_lists, bounds_of, gather, mix, runs
+from kerbside.llm.arrays import GOLDEN, SortedKeys, as_lists, bounds_of, gather, mix, runs, window_hashes
 from kerbside.llm.piece_model import BYTE, NORMAL, UNKNOWN, PieceModel
 
 # SentencePiece scores a character without a piece this far below the worst piece.
 UNKNOWN_PENALTY = 10
-# Longer words are rare, so they are padded to a power of two to share a matrix.
+# Longer words are rare, so those below the same power of two are padded to share a matrix.
 EXACT_LENGTHS = 32
 CHARACTERS_PER_MATRIX = 2**17
 NEIGHBOUR_CACHE_BITS = 21
@@ -46,34 +46,42 @@ class Segmenter:
             going = np.flatnonzero(np.diff(bounds) > depth)
             hashes[going] = _extend(hashes[going], codes[bounds[going] + depth])
         self._keys, self._ids = SortedKeys(hashes), np.array(list(pieces.values()), np.int32)
+        self._inner_pairs = SortedKeys(np.unique(np.delete(_pair_hashes(codes), bounds[1:-1] - 1)))
 
     def __call__(self, words: pa.StringArray) -> pa.ListArray:
         """The ids of each word. A character without a piece becomes the pieces of its UTF-8 bytes."""
         codes, bounds = _code_points(words)
+        # Every path parts two characters that stand together in no piece. That cuts up most texts without spaces.
+        cuts = np.ones(len(codes) + 1, bool)
+        cuts[1:-1] = self._inner_pairs.find(_pair_hashes(codes)) < 0
+        cuts[bounds] = True
+        ending_at = self._best_paths(codes, np.flatnonzero(cuts))
+
+        unknown = ending_at == self._unknown
+        sizes = (ending_at >= 0).astype(np.int64)
+        sizes[unknown] = np.searchsorted([0, 0x80, 0x800, 0x10000], codes[unknown], "right")
+        ids = np.repeat(ending_at, sizes)
+        spelled = codes[unknown].tobytes().decode("utf-32-le").encode()
+        ids[ids == self._unknown] = self._bytes[np.frombuffer(spelled, np.uint8)]
+        return as_lists(ids, np.diff(bounds_of(sizes)[bounds]))
+
+    def _best_paths(self, codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For each character, the piece that ends with it on its word's best path, or -1."""
         lengths = np.diff(bounds)
         widths = np.where(lengths <= EXACT_LENGTHS, lengths, 2 ** np.frexp(lengths)[1])
         order = np.argsort(widths)
         ending_at = np.full(len(codes), -1, np.int32)
         for first, count in zip(*runs(widths[order])):
-            width = widths[order[first]]
-            matrices = min(count * width // CHARACTERS_PER_MATRIX + 1, count)
+            matrices = min(count * widths[order[first]] // CHARACTERS_PER_MATRIX + 1, count)
             for group in np.array_split(order[first : first + count], matrices):
-                starts = bounds[group]
-                matrix = gather(codes, starts[:, None] + np.arange(width), starts, bounds[group + 1])
+                rows, starts, ends = np.arange(len(group)), bounds[group], lengths[group]
+                matrix = gather(codes, starts[:, None] + np.arange(ends.max()), starts, starts + ends)
                 pieces, steps = self._advance(matrix)
-                rows, ends = np.arange(len(group)), lengths[group]
                 while len(rows):
                     ending_at[starts[rows] + ends - 1] = pieces[ends, rows]
                     ends = ends - steps[ends, rows]
                     rows, ends = rows[ends > 0], ends[ends > 0]
-
-        unknown = ending_at == self._unknown
-        sizes = (ending_at >= 0).astype(np.int64)
-        sizes[unknown] = np.searchsorted([0, 0x80, 0x800, 0x10000], codes[unknown], "right")
-        ids = np.repeat(ending_at, sizes)
-        spelled = codes[unknown].tobytes().decode("utf-32-le").encode()
-        ids[ids == self._unknown] = self._bytes[np.frombuffer(spelled, np.uint8)]
-        return as_lists(ids, np.diff(bounds_of(sizes)[bounds]))
+        return ending_at
 
     def _lattice(self, words: np.ndarray) -> np.ndarray:
         """By last character, length and word: the piece that the substring is, or -1."""
@@ -144,3 +152,7 @@ def _code_points(words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
 
 def _extend(hashes: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return mix(hashes + GOLDEN + codes)
+
+
+def _pair_hashes(codes: np.ndarray) -> np.ndarray:
+    return window_hashes(codes.astype(np.uint64), 2)

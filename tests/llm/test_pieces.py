@@ -1,5 +1,6 @@
 """Encoding and decoding equal those of the sentencepiece library."""
 
+import base64
 import random
 import struct
 from functools import cache
@@ -84,6 +85,12 @@ def test_documents_get_the_ids_of_the_library_and_come_back(request, docs):
     assert bag(decode_pieces(encoded, path)) == texts
 
 
+def test_a_megabyte_without_spaces_gets_the_ids_of_the_library():
+    codec, library = both(tokenizer_file(PIECE_MODEL))
+    text = base64.b64encode(random.Random(0).randbytes(750_000)).decode()
+    assert codec.encode(strings([text])).to_pylist() == [library.encode(text)]
+
+
 def test_odd_ids_decode_to_something(spark):
     path = tokenizer_file(PIECE_MODEL)
     the, lone_byte = map(both(path)[1].piece_to_id, ("▁the", "<0xC3>"))
