@@ -27,6 +27,8 @@ BENCHMARK_BLOCK_BYTES = 2 * 2**20
 # since a copy with few edits has few in at least one part.
 WINDOW_SIZES = (4, 6, 8, 10, 12, 15, 19, 24, 30, 38, 48, 60)
 PART_WORDS = 74
+# A table holds items of so many words in all. With more, ordinary text would have enough of their word pairs.
+TABLE_WORDS = 4000
 ALIGNMENT_CELLS = 2**20
 
 MATCHES_TYPE = "array<struct<item_id: long, edits: long, start: long, end: long>>"
@@ -93,8 +95,8 @@ def _plain_words(texts: pa.Array) -> Words:
     return Words(pc.replace_substring_regex(folded, signs_beyond_ascii, " "), WITHOUT_PUNCTUATION)
 
 
-class _SizeClass:
-    """The LSH table of the items, or parts of items, that are embedded in windows of one size."""
+class _Table:
+    """The LSH table of some items, or parts of items, that are embedded in windows of one size."""
 
     def __init__(self, size: int, items: Words, parts: Sequence[tuple[int, int]], tolerance: Tolerance) -> None:
         starts, lengths = np.array(parts).T
@@ -111,12 +113,10 @@ class _SizeClass:
 
         keys = np.concatenate([keys for _, keys in self._embed(items, starts)])
         order = np.argsort(keys, axis=None)
-        self._first, self._sizes = runs(keys.ravel()[order])
-        self._keys = SortedKeys(keys.ravel()[order[self._first]])
-        self._parts = starts[order // keys.shape[1]]
+        self._keys, self._parts = keys.ravel()[order], starts.astype(np.int32)[order // keys.shape[1]]
 
     def windows(self, hits: np.ndarray, words: int) -> np.ndarray:
-        """The words from which enough of the ``hits``, the places of this class's word pairs, are within reach."""
+        """The words from which enough of the ``hits``, the places of this table's word pairs, are within reach."""
         if self.least_pairs <= 0:
             return np.arange(words)
         last = hits[self.least_pairs - 1 :]
@@ -127,10 +127,11 @@ class _SizeClass:
     def collisions(self, words: Words, windows: np.ndarray) -> Iterator[np.ndarray]:
         """Pairs of a window's first word and the first word of a part with which it shares a key."""
         for starts, keys in self._embed(words, windows):
-            found = self._keys.find(keys.ravel())
-            starts, found = starts[np.flatnonzero(found >= 0) // keys.shape[1]], found[found >= 0]
-            sizes = self._sizes[found]
-            pairs = np.unique(np.repeat(starts, sizes) << 32 | self._parts[ranges(self._first[found], sizes)])
+            first = np.searchsorted(self._keys, keys)
+            found = self._keys.take(first, mode="clip") == keys
+            sizes = np.searchsorted(self._keys, keys[found], "right") - first[found]
+            starts = np.repeat(starts[found.nonzero()[0]], sizes)
+            pairs = np.unique(starts << 32 | self._parts[ranges(first[found], sizes)])
             yield np.stack([pairs >> 32, pairs & 0xFFFFFFFF])
 
     def _embed(self, words: Words, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -152,13 +153,17 @@ class _Index:
             if count >= tolerance.min_item_words:
                 for part in np.array_split(np.arange(start, start + count), -(-count // PART_WORDS)):
                     parts[max(size for size in WINDOW_SIZES if size <= len(part))].append((part[0], len(part)))
-        self._classes = [_SizeClass(size, self._items, members, tolerance) for size, members in parts.items()]
+        self._tables = [
+            _Table(size, self._items, members[at : at + TABLE_WORDS // size], tolerance)
+            for size, members in parts.items()
+            for at in range(0, len(members), TABLE_WORDS // size)
+        ]
 
         distinct, places = np.unique(window_hashes(self._items.hashes, 2), return_inverse=True)
         self._pairs = SortedKeys(distinct)
-        self._pair_in_class = np.zeros((len(self._classes), len(distinct)), bool)
-        for row, size_class in zip(self._pair_in_class, self._classes):
-            row[places[size_class.pairs]] = True
+        self._pair_in_table = np.zeros((len(self._tables), len(distinct)), bool)
+        for row, table in zip(self._pair_in_table, self._tables):
+            row[places[table.pairs]] = True
 
     def find(self, texts: pa.Array) -> pa.ListArray:
         words = _plain_words(texts)
@@ -173,8 +178,8 @@ class _Index:
         pairs = self._pairs.find(window_hashes(words.hashes, 2))
         hits = np.flatnonzero(pairs >= 0)
         collisions = [np.empty((2, 0), np.int64)]
-        for size_class, has_pair in zip(self._classes, self._pair_in_class):
-            collisions += size_class.collisions(words, size_class.windows(hits[has_pair[pairs[hits]]], len(words)))
+        for table, has_pair in zip(self._tables, self._pair_in_table):
+            collisions += table.collisions(words, table.windows(hits[has_pair[pairs[hits]]], len(words)))
         windows, parts = np.concatenate(collisions, axis=1)
         items = self._items.owners[parts]
         starts = windows - (parts - self._items.bounds[items])

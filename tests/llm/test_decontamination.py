@@ -65,6 +65,14 @@ def test_recall_and_precision_against_brute_force(spark):
     assert np.mean(caught[20]) >= 0.95
 
 
+def test_a_large_benchmark_is_searched_in_many_tables(spark):
+    items = [(n, prose(20 + n % 30, n)) for n in range(3000)]
+    docs = documents(spark, [(n, f"{prose(40, n + 0.25)} {text} {prose(40, n + 0.5)}") for n, text in items[::37]])
+    rows = find_contamination(docs, benchmark(spark, items)).collect()
+    assert len(rows) == len(items[::37])
+    assert all([match[:2] for match in row.matches] == [(row.doc_id, 0)] for row in rows)
+
+
 def test_every_verbatim_quote_of_the_sample_is_found(spark, larger_sample_dir):
     items = read_table(spark, larger_sample_dir, "benchmark").collect()
     docs = read_table(spark, larger_sample_dir, "documents").collect()
