@@ -15,7 +15,7 @@ from kerbside.llm.components import connected_components
 from kerbside.llm.runtime import join_keys, row_key, store
 from kerbside.llm.shingles import SIGNATURE_LONGS, shingle_sets
 
-# The holders of a prefix shingle are split into cells of about this size, and each outsider visits every cell.
+# The equally large holders of a prefix shingle are split into cells of about so many.
 HOLDERS_PER_CELL = 1000
 
 
@@ -116,19 +116,28 @@ def _pairs_with_hubs(prefixes: DataFrame, percent: int) -> DataFrame:
 
 
 def _pairs_across_components(prefixes: DataFrame, percent: int) -> DataFrame:
-    """Each pair has an outsider: a set that is not of the component to which most holders of the shingle belong."""
+    """Each pair has an outsider: a set that is not of the component to which most holders of the shingle belong.
+
+    An outsider visits only the holders of those sizes with which it could link, so a copy that has drifted too far
+    from a large group is compared with none of its members.
+    """
     postings = _postings(prefixes)
     contested = postings.groupBy("shingle", "root").count().groupBy("shingle").agg(
-        F.max(F.struct("count", "root"))["root"].alias("majority"),
-        F.ceil(F.sum("count") / HOLDERS_PER_CELL).alias("cells"),
-        F.count("*").alias("components"),
+        F.max(F.struct("count", "root"))["root"].alias("majority"), F.count("*").alias("components")
     )
     holders = store(postings.join(store(contested.where(F.col("components") > 1)), "shingle"))
+    cells = F.ceil(F.count("*") / HOLDERS_PER_CELL).alias("cells")
+    by_size = store(holders.groupBy("shingle", "size").agg(F.max("rest").alias("rest"), cells))
+
     outsiders = holders.where(F.col("root") != F.col("majority"))
-    visiting = outsiders.withColumn("cell", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)))
-    resident = holders.withColumn("cell", F.pmod("node", "cells"))
+    promising = outsiders.alias("a").join(by_size.alias("b"), "shingle").where(_enough_left(percent))
+    every_cell = F.explode(F.sequence(F.lit(0), F.col("cells") - 1))
+    visiting = promising.select("a.*", F.col("b.size").alias("of_size"), every_cell.alias("cell"))
+    resident = holders.join(by_size.drop("rest"), ["shingle", "size"]).withColumns(
+        {"of_size": F.col("size"), "cell": F.pmod("node", "cells")}
+    )
     apart = (F.col("b.root") == F.col("b.majority")) | (F.col("a.root") < F.col("b.root"))
-    pairs = visiting.alias("a").join(resident.alias("b"), ["shingle", "cell"])
+    pairs = visiting.alias("a").join(resident.alias("b"), ["shingle", "of_size", "cell"])
     return _distinct_pairs(pairs.where(apart & _enough_left(percent) & _signatures_agree(percent)))
 
 

@@ -4,6 +4,7 @@ import itertools
 import random
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from kerbside.llm import jaccard
@@ -89,6 +90,18 @@ def test_a_large_group_of_near_copies_is_not_paired_off(spark, monkeypatch):
     assert sum(counted) < 15 * len(texts)
 
 
+def test_tasks_that_run_again_change_nothing(spark):
+    def fail_at_the_end_of_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    texts = drifting_copies("retried")[:60]
+    docs = documents(spark, enumerate(texts))
+    found = near_duplicate_groups(docs.mapInArrow(fail_at_the_end_of_the_first_attempt, docs.schema)).collect()
+    assert {row.doc_id: row[1:3] for row in found} == brute_force(texts, 5, 80)
+
+
 def test_long_chains_become_one_component(spark):
     shuffled = random.Random(1).sample(range(100, 200), 100)
     links = [*itertools.pairwise(range(100)), *itertools.pairwise(shuffled), (300, 300), (301, 302), (302, 301)]
