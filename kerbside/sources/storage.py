@@ -10,6 +10,7 @@ from bisect import bisect_left
 from collections.abc import Callable
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -80,10 +81,14 @@ class FileSystem:
         if self._fs.exists(destination):
             return False
         self._fs.mkdirs(destination.getParent())
-        renamed = self._fs.rename(self._path(source), destination)
-        if not (renamed or self._fs.exists(destination)):
-            raise OSError(f"{source} could not be renamed to {target}")
-        return renamed
+        try:
+            if not self._fs.rename(self._path(source), destination):
+                raise OSError(f"{source} could not be renamed to {target}")
+        except (OSError, Py4JJavaError):
+            if self._fs.exists(destination):
+                return False
+            raise
+        return True
 
 
 class VersionLog:
