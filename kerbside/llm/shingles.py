@@ -4,6 +4,9 @@ Most shingles occur once in a corpus and can add to no overlap, so only their nu
 are, each batch of texts sends its distinct shingles to shards, which are ranges of the hash order. A shard adds up
 the counts, numbers the shared shingles and answers each batch. A shingle thus costs its shard one entry for each
 batch, however many documents hold it, and entries travel as packed blocks instead of rows.
+
+Even that is too much for a shingle that most batches of a huge corpus have. Such shingles are numbered beforehand
+and bypass the shards. Which they are decides only their route and their place in the order, never a result.
 """
 
 from collections.abc import Iterator
@@ -17,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm.arrays import (
+    SortedKeys,
     as_lists,
     bounds_of,
     gather,
@@ -35,9 +39,16 @@ from kerbside.session import SHUFFLE_WIDTH_SETTING
 
 TEXT_BYTES_PER_SHARD = 4 * 2**20
 SIGNATURE_LONGS = 4
+# A shingle bypasses the shards if so many documents of a small sample have it, about a quarter of a million of all.
+BYPASS_SAMPLE = 2**-14
+BYPASS_HOLDERS = 16
+MAX_BYPASSING = 2**19
+# Added to their counts in the sample, which ranks them after all others.
+BYPASS_COUNT = 2**48
 
 # A block lists `entries` shingles with their holders and counts. A holder is a document of the batch or, past the
 # last of those, a group of them. One more row for each batch, its roster, names the documents and the groups.
+# Rows with a negative shard need no answer and are only passed on.
 BLOCK_SCHEMA = """
     batch long, shard long, entries long, gaps binary, holders binary, counts binary,
     documents array<struct<doc_id: long, key: long, node: long, size: long>>
@@ -67,49 +78,69 @@ def shingle_sets(docs: DataFrame, width: int, percent: int, fragments: int) -> D
     def assemble(blocks: pa.Table) -> pa.Table:
         return _assemble(blocks, percent, shards, fragments)
 
+    bypassing = _most_common(docs.sample(BYPASS_SAMPLE, seed=0), width)
     # Sorted, so that a task which runs again forms the same batches.
     ordered = docs.withColumn("key", row_key(docs)).sortWithinPartitions("key")
-    asked = map_slices(ordered, partial(_ask, width=width, shards=shards), BLOCK_SCHEMA)
+    asked = map_slices(ordered, partial(_ask, width=width, shards=shards, bypassing=bypassing), BLOCK_SCHEMA)
     answered = asked.groupBy("shard").applyInArrow(_answer, BLOCK_SCHEMA)
     return answered.groupBy("batch").applyInArrow(assemble, SET_SCHEMA)
 
 
-def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash and text of every shingle. A text with fewer words than ``width`` is one shingle."""
+def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ascending hashes of the distinct shingles, how many texts hold each, and those texts for one after another.
+
+    A text with fewer words than ``width`` is one shingle.
+    """
     words = Words(pc.ascii_lower(texts))
     starts = words.window_starts(width)
     short = np.flatnonzero((words.counts > 0) & (words.counts < width))
     first, end = words.bounds[short], words.bounds[short + 1]
     padded = gather(words.hashes, first[:, None] + np.arange(width), first, end).ravel()
     hashes = [window_hashes(words.hashes, width)[starts], window_hashes(padded, width)[::width]]
-    return np.concatenate(hashes), np.concatenate([words.owners[starts], short])
+    distinct, places = np.unique(np.concatenate(hashes), return_inverse=True)
+    postings = sorted_distinct(places << 32 | np.concatenate([words.owners[starts], short]))
+    return distinct, runs(postings >> 32)[1], postings & 0xFFFFFFFF
+
+
+def _most_common(sample: DataFrame, width: int) -> pa.Table:
+    def count(batches):
+        for docs in batches:
+            hashes, holders, _ = _shingles(docs["text"], width)
+            yield pa.record_batch({"hash": hashes.view(np.int64), "holders": holders})
 
+    counts = map_slices(sample, count, "hash long, holders long").groupBy("hash").agg(F.sum("holders").alias("holders"))
+    return counts.where(F.col("holders") >= BYPASS_HOLDERS).orderBy(F.desc("holders")).limit(MAX_BYPASSING).toArrow()
 
-def _ask(batches: Iterator[pa.RecordBatch], width: int, shards: int) -> Iterator[pa.RecordBatch]:
-    floors = np.arange(shards, dtype=np.uint64) * np.uint64((2**64 - 1) // shards)
+
+def _ask(batches: Iterator[pa.RecordBatch], width: int, shards: int, bypassing: pa.Table) -> Iterator[pa.RecordBatch]:
+    numbered = SortedKeys(bypassing["hash"].to_numpy().view(np.uint64))
+    their_counts = BYPASS_COUNT + bypassing["holders"].to_numpy()
     for batch, docs in enumerate(batches, start=TaskContext.get().partitionId() << 32):
-        hashes, owners = _shingles(docs["text"], width)
-        distinct, places = np.unique(hashes, return_inverse=True)
-        postings = sorted_distinct(places << 32 | owners)
-        places, owners = postings >> 32, postings & 0xFFFFFFFF
-        first, counts = runs(places)
+        hashes, counts, owners = _shingles(docs["text"], width)
         grouped = counts > 1
-        holders = owners[first]
+        holders = owners[bounds_of(counts)[:-1]]
         holders[grouped] = len(docs) + np.arange(grouped.sum())
 
-        entries = np.diff(np.searchsorted(distinct, floors), append=len(distinct))
-        used = np.flatnonzero(entries)
-        offsets = distinct - np.repeat(floors, entries)
-        yield _blocks(np.full(len(used), batch), used, entries[used], offsets, holders, counts)
+        ranks = numbered.find(hashes)
+        asked, known = np.flatnonzero(ranks < 0), np.flatnonzero(ranks >= 0)
+        homes, offsets = np.divmod(hashes[asked], np.uint64(2**64 // shards + 1))
+        first, entries = runs(homes)
+        homes = homes[first].view(np.int64)
+        yield _blocks(np.full(len(homes), batch), homes, entries, offsets, holders[asked], counts[asked])
+
+        passage = -1 - mix(np.array([batch], np.uint64)).view(np.int64) % shards
+        if len(known):
+            known = known[np.argsort(ranks[known])]
+            yield _blocks([batch], passage, [len(known)], ranks[known], holders[known], their_counts[ranks[known]])
 
         nodes = np.zeros(len(docs), np.uint64)
-        np.add.at(nodes, owners, distinct[places])
+        np.add.at(nodes, owners, np.repeat(hashes, counts))
         fields = [docs["doc_id"], docs["key"], nodes.view(np.int64), np.bincount(owners, minlength=len(docs))]
         members = owners[np.repeat(grouped, counts)]
         yield pa.record_batch(
             {
                 "batch": [batch],
-                "shard": mix(np.array([batch], np.uint64)).view(np.int64) % shards,
+                "shard": passage,
                 "entries": [grouped.sum()],
                 "gaps": [b""],
                 "holders": pack(members, [len(members)]),
@@ -119,9 +150,11 @@ def _ask(batches: Iterator[pa.RecordBatch], width: int, shards: int) -> Iterator
         )
 
 
-def _answer(rows: pa.Table) -> pa.Table:
+def _answer(blocks: pa.Table) -> pa.Table:
     """Keep a shard's shared shingles, with their rank in the shard for their hash and their count in the corpus."""
-    rosters, blocks = _rosters_and_blocks(rows)
+    batches, shards = blocks["batch"].to_numpy(), blocks["shard"].to_numpy()
+    if shards[0] < 0:
+        return blocks
     entries, hashes, holders, counts = _entries(blocks)
     _, places = np.unique(hashes, return_inverse=True)
     totals = np.bincount(places, counts).astype(np.int64)
@@ -129,14 +162,12 @@ def _answer(rows: pa.Table) -> pa.Table:
     shared = totals[places] > 1
     kept = np.bincount(owners_of(entries)[shared], minlength=len(entries))
     places, used = places[shared], kept > 0
-    batches, shards = blocks["batch"].to_numpy()[used], blocks["shard"].to_numpy()[used]
-    answers = _blocks(batches, shards, kept[used], ranks[places], holders[shared], totals[places])
-    return pa.concat_tables([pa.table(answers).cast(rosters.schema), rosters])
+    return pa.table(_blocks(batches[used], shards[used], kept[used], ranks[places], holders[shared], totals[places]))
 
 
 def _assemble(rows: pa.Table, percent: int, shards: int, fragments: int) -> pa.Table:
     """Hand the answers for one batch out to its documents."""
-    roster, blocks = _rosters_and_blocks(rows)
+    roster, blocks = rows.filter(rows["documents"].is_valid()), rows.filter(rows["documents"].is_null())
     documents = pa.Table.from_struct_array(roster["documents"].combine_chunks().flatten())
     count, sizes = len(documents), documents["size"].to_numpy()
     group_sizes = unpack(roster["counts"].combine_chunks(), roster["entries"].to_numpy()).view(np.int64)
@@ -145,7 +176,8 @@ def _assemble(rows: pa.Table, percent: int, shards: int, fragments: int) -> pa.T
 
     blocks = blocks.sort_by("shard")
     entries, ranks, holders, frequencies = _entries(blocks)
-    tokens = np.repeat(blocks["shard"].to_numpy() << 32, entries) | ranks
+    # The global order starts with the shingles that bypassed the shards, and then goes through those.
+    tokens = np.repeat((blocks["shard"].to_numpy() + 1).clip(0) << 32, entries) | ranks
     owners = members[ranges(bounds_of(group_sizes)[holders], group_sizes[holders])]
     shared = np.bincount(owners, minlength=count)
     least_overlap = np.maximum(-(-percent * sizes // 100), 1)
@@ -154,7 +186,8 @@ def _assemble(rows: pa.Table, percent: int, shards: int, fragments: int) -> pa.T
     postings = np.sort((owners << 32 | owners_of(group_sizes[holders]))[linkable[owners]])
     owners, entry = postings >> 32, postings & 0xFFFFFFFF
     tokens = tokens[entry]
-    segment_sizes = np.bincount(owners * fragments + (tokens >> 32) * fragments // shards, minlength=count * fragments)
+    fragment = (tokens >> 32) * fragments // (shards + 1)
+    segment_sizes = np.bincount(owners * fragments + fragment, minlength=count * fragments)
     rarest_first = tokens[np.lexsort((frequencies[entry], owners))]
     prefix_sizes = np.maximum(shared - least_overlap + 1, 0)
     bits = 64 * SIGNATURE_LONGS
@@ -190,7 +223,3 @@ def _entries(blocks: pa.Table) -> tuple[np.ndarray, ...]:
     )
     sums = bounds_of(gaps)
     return entries, sums[1:] - np.repeat(sums[bounds_of(entries)[:-1]], entries), holders, counts
-
-
-def _rosters_and_blocks(rows: pa.Table) -> tuple[pa.Table, pa.Table]:
-    return rows.filter(rows["documents"].is_valid()), rows.filter(rows["documents"].is_null())

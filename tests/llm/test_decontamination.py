@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from kerbside.llm import decontamination
-from kerbside.llm.decontamination import Tolerance, drop_contaminated, find_contamination
+from kerbside.llm.decontamination import drop_contaminated, find_contamination
 from kerbside.llm.edit_distance import best_alignments
 from kerbside.llm.plans import benchmark_contamination, read_table
 from tests.compare import bag

@@ -7,7 +7,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from kerbside.llm import jaccard
+from kerbside.llm import jaccard, shingles
 from kerbside.llm.components import connected_components
 from kerbside.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tests.compare import bag
@@ -65,6 +65,13 @@ def test_components_are_those_of_all_pairs(spark, monkeypatch, width, percent, f
     assert groups(spark, texts, width=width, percent=percent, fragments=fragments) == brute_force(texts, width, percent)
 
 
+def test_common_shingles_bypass_the_shards_and_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(shingles, "BYPASS_SAMPLE", 0.5)
+    texts = drifting_copies("common")
+    assert len(shingles._most_common(documents(spark, enumerate(texts[::2])), 5)) > 10
+    assert groups(spark, texts) == brute_force(texts, 5, 80)
+
+
 def test_no_link_between_different_sets_is_lost(spark):
     texts = drifting_copies("pairs")
     sets, links = sets_and_links(texts, 5, 80)

@@ -5,7 +5,6 @@ import random
 import struct
 from functools import cache
 
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
