@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 from kerbside.config import TableSpec
-from kerbside.functions.parsing import quoted
+from kerbside.functions.parsing import finite, quoted
 from kerbside.session import WRITE_SETTINGS, session_settings
 
 CSV_DIALECT = {"header": True, "escape": '"'}
@@ -39,14 +39,16 @@ def read_source(spark: SparkSession, spec: TableSpec) -> DataFrame:
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, line_breaks: bool = False) -> DataFrame:
     """Header CSV files with the given schema, or else with the types that Spark infers from all rows.
 
-    Spark infers a number from some texts that it then cannot read, such as '12,5'. Their columns stay text.
+    Spark infers a number from some texts that it then cannot read, such as '12,5', and from 'NaN'. Their columns
+    stay text.
     """
 
     def load(**options):
         return spark.read.options(**CSV_READING, multiLine=line_breaks).csv(path, **options)
 
     def values_per_column(rows):
-        return rows.agg(*(F.count(quoted(name)) for name in rows.columns)).first()
+        values = (finite(name, sql_type) if sql_type == "double" else quoted(name) for name, sql_type in rows.dtypes)
+        return rows.agg(*map(F.count, values)).first()
 
     if schema is None:
         typed = load(inferSchema=True)

@@ -96,7 +96,7 @@ def test_loading_with_inferred_types_loses_no_value(spark, request, archive):
     for row in described:
         values = [value for value in given[row.column_name] if value]
         assert row.value_count == len(values)
-        mean = None if row.data_type == "string" else pytest.approx(fmean(map(float, values)), nan_ok=True)
+        mean = None if row.data_type == "string" else pytest.approx(fmean(map(float, values)))
         assert row.mean == mean
 
 
