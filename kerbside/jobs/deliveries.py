@@ -8,7 +8,7 @@ carries the load's number, so after a stop the load can be finished, or else tak
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.jobs.ledgers import open_ledger
+from kerbside.jobs.ledgers import append_records, open_ledger
 from kerbside.sources.files import list_files
 from kerbside.sources.storage import FileSystem
 from kerbside.sources.warehouse import Values, Warehouse
@@ -29,17 +29,19 @@ class FileLedger:
         """Path and length of the files in a folder or glob that are not loaded yet."""
         spark = self._table.spark
         files = list_files(spark, [source] if FileSystem(spark, source).matches(source) else [])
-        loaded = self._ledger.read().where(F.col("table_origin") == self._origin)
-        return files.select("path", "length").join(loaded, ["path", "length"], "left_anti")
+        if not self._ledger.is_empty():
+            loaded = self._ledger.read().where(F.col("table_origin") == self._origin)
+            files = files.join(loaded, ["path", "length"], "left_anti")
+        return files.select("path", "length")
 
     def begin(self, source: str, labels: Values) -> list[str]:
         """Start a load of the unloaded files and return their paths. Without any, nothing is recorded."""
-        load_no = self._ledger.commit().table_version + 1
-        files = self.unloaded(source).selectExpr("*", f"{self._origin}L AS table_origin", f"{load_no}L AS load_no")
-        running = {**labels, "load_no": load_no, "after_version": self._table.commit().table_version}
-        if self._ledger.append(files.hint("rebalance"), properties={"running": running}) is None:
-            return []
-        return sorted(row.path for row in self._ledger.read().where(F.col("load_no") == load_no).collect())
+        files = sorted(self.unloaded(source).collect())
+        if files:
+            load = {"table_origin": self._origin, "load_no": self._ledger.commit().table_version + 1}
+            running = {**labels, **load, "after_version": self._table.commit().table_version}
+            append_records(self._ledger, [{**file.asDict(), **load} for file in files], {"running": running})
+        return [file.path for file in files]
 
     @property
     def receipt(self) -> Values:

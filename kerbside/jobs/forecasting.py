@@ -2,16 +2,19 @@
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.ml.pipeline import PipelineSharedReadWrite
+from pyspark.ml.util import DefaultParamsWriter
+from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.forecast.features import WEATHER_INPUTS, demand_features, forecast_inputs, split_features
 from kerbside.forecast.forest import DEFAULT_FOREST, ForestSettings, train_forest
 from kerbside.forecast.scoring import daily_errors, predict, prediction_errors
 from kerbside.operators.enrichment import with_weather
 from kerbside.reports.trips import county_hours, hourly_totals
-from kerbside.session import at_once, materialize
+from kerbside.session import at_once, materialize, run_together
 from kerbside.sources.warehouse import Warehouse
 from kerbside.tables import WIDE_TRIPS
 
@@ -56,7 +59,7 @@ def train_demand_model(
     predicted, _ = at_once(
         warehouse.spark,
         lambda: materialize(predict(model, split_rows)),
-        lambda: warehouse.folder(MODEL).replace(model.save),
+        lambda: warehouse.folder(MODEL).replace(partial(_save_pipeline, warehouse.spark, model)),
     )
     for errors in prediction_errors(predicted).collect():
         log.info("Demand model errors: %s", errors.asDict())
@@ -80,3 +83,16 @@ def backtest_model(warehouse: Warehouse, current: DataFrame) -> DataFrame:
     """The saved model's daily errors on the ``current`` feature rows of dates that the training table lacks."""
     new_days = current.where("pu_date IS NOT NULL").join(warehouse.read(FEATURES), "pu_date", "left_anti")
     return daily_errors(predict(load_demand_model(warehouse), new_days))
+
+
+def _save_pipeline(spark: SparkSession, model: PipelineModel, path: str) -> None:
+    """Write what ``model.save`` writes, but all stages at once; each takes a few small jobs."""
+
+    def save_stage(number: int) -> None:
+        stage = model.stages[number]
+        stage.save(PipelineSharedReadWrite.getStagePath(stage.uid, number, len(model.stages), f"{path}/stages"))
+
+    run_together(spark, save_stage, range(len(model.stages)))
+    # Under the JVM's name for the class, applications in any of Spark's languages can load it.
+    kind, stages = {"class": "org.apache.spark.ml.PipelineModel"}, {"stageUids": [stage.uid for stage in model.stages]}
+    DefaultParamsWriter.saveMetadata(model, path, spark, kind, stages)

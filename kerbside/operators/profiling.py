@@ -30,7 +30,7 @@ def numeric_profile(numbers: DataFrame) -> DataFrame:
             {
                 "column_name": name,
                 "value_count": F.count(name),
-                "skipped_count": F.count_if(F.isnull(name)),
+                "skipped_count": F.count("*") - F.count(name),
                 **_moments(F.col(name)),
             }
             for name in numbers.columns
@@ -148,10 +148,8 @@ def _kind_of_text(name: str) -> Column:
 
 
 def _moments(values: Column) -> dict[str, Column]:
-    """Where sums or squares overflow, the values are taken again on a smaller scale."""
-
-    def finite(aggregate):
-        return F.when(F.abs(aggregate(values)) < math.inf, aggregate(values)).otherwise(aggregate(values / HUGE) * HUGE)
-
-    extremes = {"min_value": F.min(values), "max_value": F.max(values)}
-    return {"mean": finite(F.avg), "stddev": finite(F.stddev_samp), **extremes}
+    """Where squares overflow, the deviation comes from those on a smaller scale. The sum itself must fit a double."""
+    count, mean, stddev = F.count(values), F.avg(values), F.stddev_samp(values)
+    squares = F.sum((values / HUGE) * (values / HUGE)) - count * (mean / HUGE) * (mean / HUGE)
+    stddev = F.when(stddev >= math.inf, F.sqrt(F.try_divide(squares, count - 1)) * HUGE).otherwise(stddev)
+    return {"mean": mean, "stddev": stddev, "min_value": F.min(values), "max_value": F.max(values)}

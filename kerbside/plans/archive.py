@@ -1,6 +1,7 @@
 """A folder that keeps each raw source, and each source's updates, as one Parquet table."""
 
 import dataclasses
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,12 +89,13 @@ class Archive:
         export_files(self.read(UPDATES[table]), folder, spec.format, partition_by=[DROP_NO])
         return dataclasses.replace(spec, source=folder, line_breaks=True)
 
-    def new_warehouse(self, *clean_tables: str) -> Warehouse:
-        """A scratch warehouse that starts with the clean rows of these tables."""
+    def new_warehouse(self, *clean_tables: str, for_merges: bool = False) -> Warehouse:
+        """A scratch warehouse that starts with the clean rows of these tables. Only merges need them in time order."""
         warehouse = Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))
 
         def load(table: str) -> None:
-            warehouse.table(table).replace(in_time_order(self.clean(table)), "load")
+            rows = self.clean(table)
+            warehouse.table(table).replace(in_time_order(rows) if for_merges else rows, "load")
 
         run_together(self.spark, load, clean_tables)
         return warehouse
@@ -101,8 +103,12 @@ class Archive:
     def warehouse_and_updates(self, *clean_tables: str) -> tuple[Warehouse, list[TableSpec]]:
         """``new_warehouse``, and the specs of the update folders that wait to be merged into its tables."""
         deliveries = (partial(self.deliver_updates, table) for table in clean_tables if table in UPDATES)
-        *specs, warehouse = at_once(self.spark, *deliveries, partial(self.new_warehouse, *clean_tables))
-        return warehouse, specs
+        return self._awaiting(deliveries, clean_tables)
+
+    def warehouse_and_drops(self, *clean_tables: str) -> tuple[Warehouse, list[TableSpec]]:
+        """The same, with one subfolder per drop in each update folder."""
+        deliveries = (partial(self.deliver_drops, table) for table in clean_tables if table in UPDATES)
+        return self._awaiting(deliveries, clean_tables)
 
     def warehouse_of_wide_trips(self) -> Warehouse:
         """A scratch warehouse that holds only the wide table."""
@@ -110,6 +116,13 @@ class Archive:
         warehouse.table(WIDE_TRIPS).replace(self.wide_trips(), "enrich")
         return warehouse
 
+    def _awaiting(
+        self, deliveries: Iterable[Callable[[], TableSpec]], clean_tables: Iterable[str]
+    ) -> tuple[Warehouse, list[TableSpec]]:
+        store = partial(self.new_warehouse, *clean_tables, for_merges=True)
+        warehouse, *specs = at_once(self.spark, store, *deliveries)
+        return warehouse, specs
+
     def _as_delivered(self, spec: TableSpec, name: str) -> TableSpec:
         if spec.format == "parquet":
             return self._in_place(spec, name)

@@ -12,7 +12,7 @@ from kerbside.tables import AIR_QUALITY, TRIPS, ZONES
 def stream_trip_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean trips, plus one copy of each arriving update row that they did not hold."""
     archive = Archive(spark, data_dir)
-    warehouse = archive.new_warehouse(TRIPS)
+    warehouse = archive.new_warehouse(TRIPS, for_merges=True)
     trips.stream_updates(warehouse, archive.deliver_updates(TRIPS)).awaitTermination()
     return warehouse.read(TRIPS)
 

@@ -1,14 +1,11 @@
 """Incremental loads, and the ledgers that record them."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.config import TableSpec
 from kerbside.jobs import build, cleaning, cycles, ledgers, products, updates
 from kerbside.operators.reshape import stack, with_all_columns
 from kerbside.plans.archive import DROP_NO, Archive
-from kerbside.session import at_once, run_together
+from kerbside.session import run_together
 from kerbside.sources.warehouse import Warehouse
 from kerbside.tables import AIR_QUALITY, BASE_TABLES, TRIPS, UPDATED_TABLES, WEATHER, WIDE_TRIPS
 
@@ -21,9 +18,7 @@ def run_update_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_weekly_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take a built warehouse through its drops one by one; returns what each cycle did to every table."""
-    archive = Archive(spark, data_dir)
-    deliveries = (partial(archive.deliver_drops, table) for table in UPDATED_TABLES)
-    *specs, warehouse = at_once(spark, *deliveries, partial(archive.new_warehouse, *BASE_TABLES))
+    warehouse, specs = Archive(spark, data_dir).warehouse_and_drops(*BASE_TABLES)
     build.build_wide_table(warehouse)
     products.publish_products(warehouse)
     return cycles.run_delivery_cycles(warehouse, specs)
@@ -56,14 +51,14 @@ def validate_update_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_weather_drops_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored weather after loading drop by drop; the first adds ``humidity``, which later ones compare."""
-    warehouse, spec = _awaiting_drops(Archive(spark, data_dir), WEATHER)
+    warehouse, (spec,) = Archive(spark, data_dir).warehouse_and_drops(WEATHER)
     updates.load_drops(warehouse, spec)
     return with_all_columns(warehouse.read(WEATHER), spec.column_types)
 
 
 def resume_trip_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop with the first trip drop stored but not logged, then restart. Returns the log."""
-    stopped, spec = _awaiting_drops(Archive(spark, data_dir), TRIPS)
+    stopped, (spec,) = Archive(spark, data_dir).warehouse_and_drops(TRIPS)
     if drops := updates.waiting_drops(stopped, spec):
         updates.store_drop(stopped, spec, drops[0])
     restarted = Warehouse(spark, stopped.root)
@@ -110,8 +105,3 @@ def _merged(archive: Archive, table: str) -> DataFrame:
     warehouse, (delivery,) = archive.warehouse_and_updates(table)
     updates.merge_update_folder(warehouse, delivery)
     return warehouse.read(table)
-
-
-def _awaiting_drops(archive: Archive, table: str) -> tuple[Warehouse, TableSpec]:
-    spec, warehouse = at_once(archive.spark, lambda: archive.deliver_drops(table), lambda: archive.new_warehouse(table))
-    return warehouse, spec
