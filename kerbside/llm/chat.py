@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kerbside.llm.roles import START, Move, TurnAutomaton
-from kerbside.llm.runtime import BROADCAST_KEY_BYTES, ship_package, store, text_function
+from kerbside.llm.runtime import BROADCAST_KEY_BYTES, prepare_workers, store, text_function
 from kerbside.operators.broadcast import broadcast_if_small
 
 PARTS_PER_BATCH = 256
@@ -75,7 +75,7 @@ def format_conversations(
         cut = _gather(_number_parts(turns.join(long_ids, is_long, "semi"), turns_per_part))
         parts = parts.unionByName(_with_states_at_cuts(store(cut), automaton))
 
-    ship_package(turns.sparkSession)
+    prepare_workers(turns.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(CHAT_SCHEMA))
     return parts.mapInArrow(partial(_render_parts, automaton=automaton, template=template, schema=schema), CHAT_SCHEMA)
 

@@ -20,6 +20,7 @@ from kerbside.sources.storage import FileSystem
 
 # Array code needs some twenty times the bytes of the texts that it works on, so it gets them in slices.
 SLICE_BYTES = 2 * 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 COUNTERS_PER_ROW = 2**13
 BROADCAST_KEY_BYTES = 16 * 2**20
 PACKAGE_ARCHIVE = "kerbside-code.zip"
@@ -64,7 +65,7 @@ def text_function(spark: SparkSession, compute: Callable[..., pa.Array], result_
 
     ``compute`` is broadcast with the model that it holds, so each worker loads that once for all its tasks.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(compute)
 
     def on_slices(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
@@ -81,7 +82,7 @@ def map_slices(
     docs: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` over batches whose ``text`` is of bounded size."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def on_slices(batches):
         _reuse_freed_memory()
@@ -119,7 +120,17 @@ def count_into_table(docs: DataFrame, count: Callable[[np.ndarray, pa.Array], No
     return table.ravel()[:size]
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Give the executors the code, and small Arrow batches unless the session has chosen a size.
+
+    An executor holds each batch several times outside its heap, so the default of 64 MB is costly and gains nothing.
+    """
+    _ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Send the library's code to the executors once, unless it already came as an archive."""
     context, package = spark.sparkContext, Path(kerbside.__file__).parent
     if not package.is_dir() or any(name.endswith(PACKAGE_ARCHIVE) for name in context.listFiles):
