@@ -15,7 +15,14 @@ WORDS_PER_BLOCK = 64
 
 
 def possibly_among(rows: DataFrame, others: DataFrame, columns: Sequence[str], count: int, max_bytes: int) -> DataFrame:
-    """All ``rows`` that equal one of the ``count`` ``others`` in the columns, and a few that don't.
+    """All ``rows`` that equal one of the ``count`` ``others`` in the columns, and a few that don't."""
+    return sift(rows, others, columns, count, max_bytes)[0]
+
+
+def sift(
+    rows: DataFrame, others: DataFrame, columns: Sequence[str], count: int, max_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that are ``possibly_among`` the others, and the rest.
 
     A Bloom filter of the others is aggregated on the executors and broadcast. It never exceeds ``max_bytes`` by more
     than a block; where that is too little, more rows pass.
@@ -34,4 +41,5 @@ def possibly_among(rows: DataFrame, others: DataFrame, columns: Sequence[str], c
     dense = F.transform(F.sequence(F.lit(0), F.lit(WORDS_PER_BLOCK - 1)), lambda at: F.zeroifnull(F.col("set")[at]))
     bloom = F.broadcast(sparse.select("filter_block", dense.alias("filter_words")))
     all_bits_set = F.col("filter_words")[word].bitwiseAND(mask) == mask
-    return rows.join(bloom, (block == F.col("filter_block")) & all_bits_set, "left_semi")
+    passes = (block == F.col("filter_block")) & all_bits_set
+    return rows.join(bloom, passes, "left_semi"), rows.join(bloom, passes, "left_anti")

@@ -79,7 +79,7 @@ def test_a_merge_shuffles_about_as_many_stored_rows_as_the_batch_resends(spark,
 
 def test_the_stored_trips_of_one_day_lie_in_few_files(spark, sample):
     with session_settings(spark, TINY_TASKS | {"spark.sql.shuffle.partitions": "12"}):
-        stored = sample.new_warehouse(TRIPS).read(TRIPS)
+        stored = sample.new_warehouse(TRIPS, for_merges=True).read(TRIPS)
     ranges = stored.groupBy(F.input_file_name()).agg(F.expr("min(pu_datetime) AS a"), F.expr("max(pu_datetime) AS z"))
     assert ranges.count() == 12
     assert ranges.where("a < '2024-03-05' AND z >= '2024-03-04'").count() <= 2
