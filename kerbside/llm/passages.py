@@ -32,6 +32,8 @@ from kerbside.llm.arrays import (
 from kerbside.llm.runtime import id_and_text, map_slices, row_key, store, text_function
 from kerbside.llm.suffixes import match_windows, minimisers
 from kerbside.llm.words import Words
+from kerbside.operators.bloom import sift
+from kerbside.operators.broadcast import BROADCAST_BYTES
 
 SUFFIXES_PER_CELL = 1000
 
@@ -71,8 +73,10 @@ def _cut(docs: DataFrame, window: int, anchor: int) -> DataFrame:
         raise ValueError(f"anchor_words must lie between 1 and min_words, not {anchor}")
     keyed = id_and_text(docs)
     keyed = keyed.withColumn("key", row_key(keyed))
+    anchors = _shared_anchors(keyed, window, anchor)
+    sharing, _ = _concerned(keyed, anchors)
     suffixes = map_slices(
-        keyed.dropDuplicates(["key"]).join(_shared_anchors(keyed, window, anchor), "key"),
+        sharing.dropDuplicates(["key"]).join(anchors, "key"),
         partial(_take_suffixes, window=window, anchor=anchor),
         SUFFIX_SCHEMA,
     )
@@ -81,10 +85,16 @@ def _cut(docs: DataFrame, window: int, anchor: int) -> DataFrame:
 
     # Marked so that a filter on its result is not pushed below it, which would cut every text twice.
     cut = text_function(docs.sparkSession, _remove_spans, CUT_TYPE).asNondeterministic()
-    rows = docs.select(F.struct("*").alias("row"), row_key(docs).alias("key")).join(spans, "key", "left")
+    touched, untouched = _concerned(docs.select(F.struct("*").alias("row"), row_key(docs).alias("key")), spans)
+    rows = touched.join(spans, "key", "left").unionByName(untouched, allowMissingColumns=True)
     return rows.select("row", cut(F.col("row.text").cast("string"), "spans").alias("cut"))
 
 
+def _concerned(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents that may have a row among the findings, and the others, whose texts need no shuffle."""
+    return sift(docs, findings, ["key"], findings.count(), BROADCAST_BYTES)
+
+
 def _shared_anchors(docs: DataFrame, window: int, anchor: int) -> DataFrame:
     """For each document that has any, the anchors that another has too, with their numbers of cells."""
     anchors_of = text_function(docs.sparkSession, partial(_anchors, window=window, anchor=anchor), "array<long>")
