@@ -4,7 +4,8 @@ A turn may be merged into the one before, be given another role, or get empty tu
 
 A conversation may be too long for one task, so it is cut into parts. Each part reports its least cost from every
 state of the automaton to every other. Those small matrices decide the states at the cuts, and then the parts are
-repaired on their own, together at the same cost as the whole.
+repaired on their own, together at the same cost as the whole. Too many matrices for one task are multiplied in groups,
+whose products are treated like parts in turn.
 """
 
 from collections.abc import Iterator
@@ -19,11 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from kerbside.llm.roles import START, Move, TurnAutomaton
+from kerbside.llm.roles import START, Move, TurnAutomaton, in_sequence
 from kerbside.llm.runtime import BROADCAST_KEY_BYTES, prepare_workers, store, text_function
 from kerbside.operators.broadcast import broadcast_if_small
 
 PARTS_PER_BATCH = 256
+MATRICES_PER_GROUP = 10_000
 CHAT_SCHEMA = """
     conv_id long, part long, text string, messages array<struct<role: string, start: long, end: long>>,
     n_turns long, n_merges long, n_insertions long, n_relabels long, repair_cost double
@@ -70,7 +72,7 @@ def format_conversations(
     long_ids = broadcast_if_small(sizes.where(F.col("count") > turns_per_part), BROADCAST_KEY_BYTES)
     is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
     whole = _gather(turns.join(long_ids, is_long, "anti").withColumn("part", F.lit(0).cast("long")))
-    parts = whole.withColumns({"first": F.lit(0).cast("long"), "last": F.lit(None).cast("long")})
+    parts = _from_start_to_end(whole)
     if not long_ids.isEmpty():
         cut = _gather(_number_parts(turns.join(long_ids, is_long, "semi"), turns_per_part))
         parts = parts.unionByName(_with_states_at_cuts(store(cut), automaton))
@@ -96,20 +98,45 @@ def _number_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
 
 
 def _with_states_at_cuts(parts: DataFrame, automaton: TurnAutomaton) -> DataFrame:
+    costs = text_function(parts.sparkSession, partial(_transfer_costs, automaton), "array<double>")
+    transfers = parts.select("conv_id", "part", costs("roles").alias("costs"))
+    return _with_states(parts, "part", _cheapest_states(transfers, automaton))
+
+
+def _cheapest_states(transfers: DataFrame, automaton: TurnAutomaton) -> DataFrame:
+    """From each part's matrix of ``costs``, the states around it on its conversation's cheapest path."""
+    size = len(automaton.states)
+
+    def matrices(group: pa.Table) -> np.ndarray:
+        return group["costs"].combine_chunks().flatten().to_numpy().reshape(-1, size, size)
+
+    def multiply(group: pa.Table) -> pa.Table:
+        costs = in_sequence(matrices(group.sort_by("part")))
+        return pa.table({"conv_id": group["conv_id"][:1], "part": group["group"][:1], "costs": [costs.ravel()]})
+
+    def choose(group: pa.Table) -> pa.Table:
+        group, first, last = group.sort_by("part"), group["first"][0].as_py(), group["last"][0].as_py()
+        states = automaton.cheapest_states(matrices(group), first, last)
+        bounds = {"first": states[:-1], "last": pa.array([*states[1:-1], last], pa.int64())}
+        return pa.table({"of_id": group["conv_id"], "of_part": group["part"], **bounds})
+
+    grouped = transfers.withColumn("group", F.expr(f"part DIV {MATRICES_PER_GROUP}"))
+    if grouped.where(F.col("group") > 0).isEmpty():
+        bounded = _from_start_to_end(grouped)
+    else:
+        products = grouped.groupBy("conv_id", "group").applyInArrow(multiply, transfers.schema.toNullable())
+        bounded = _with_states(grouped, "group", _cheapest_states(store(products), automaton))
+    return bounded.groupBy("conv_id", "group").applyInArrow(choose, "of_id long, of_part long, first long, last long")
+
+
+def _with_states(rows: DataFrame, part: str, states: DataFrame) -> DataFrame:
     """Add the state before each part, ``first``, and after it, ``last``, which stays null for the final part."""
+    same_part = F.col("conv_id").eqNullSafe(F.col("of_id")) & (F.col(part) == F.col("of_part"))
+    return rows.join(states, same_part).drop("of_id", "of_part")
 
-    def choose(transfers: pa.Table) -> pa.Table:
-        transfers, size = transfers.sort_by("part"), len(automaton.states)
-        costs = transfers["costs"].combine_chunks().flatten().to_numpy().reshape(-1, size, size)
-        states = automaton.cheapest_states(costs)
-        bounds = {"first": states[:-1], "last": pa.array([*states[1:-1], None], pa.int64())}
-        return pa.table({"of_id": transfers["conv_id"], "of_part": transfers["part"], **bounds})
 
-    costs = text_function(parts.sparkSession, partial(_transfer_costs, automaton), "array<double>")
-    transfers = parts.select("conv_id", "part", costs("roles").alias("costs"))
-    states = transfers.groupBy("conv_id").applyInArrow(choose, "of_id long, of_part long, first long, last long")
-    same_part = F.col("conv_id").eqNullSafe(F.col("of_id")) & (F.col("part") == F.col("of_part"))
-    return parts.join(states, same_part).drop("of_id", "of_part")
+def _from_start_to_end(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"first": F.lit(0).cast("long"), "last": F.lit(None).cast("long")})
 
 
 def _transfer_costs(automaton: TurnAutomaton, roles: pa.Array) -> pa.Array:

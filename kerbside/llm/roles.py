@@ -1,9 +1,9 @@
 """The cheapest way to make a sequence of chat roles legal, by dynamic programming over an automaton."""
 
 from collections import deque
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +19,11 @@ CHAT_ORDER = {
 }
 
 
+def in_sequence(steps: Iterable[np.ndarray]) -> np.ndarray:
+    """The least cost from each state to each over several steps: the min-plus product of their matrices."""
+    return reduce(lambda before, step: (before[:, :, None] + step).min(axis=1), steps)
+
+
 class Move(NamedTuple):
     """What happens to one turn: empty turns go before it, it speaks as ``role``, and it may join the turn before."""
 
@@ -63,10 +68,7 @@ class TurnAutomaton:
 
     def transfer_costs(self, labels: Sequence[str | None]) -> np.ndarray:
         """The same for several turns in a row."""
-        costs = self.step_costs(labels[0])
-        for label in labels[1:]:
-            costs = (costs[:, :, None] + self.step_costs(label)).min(axis=1)
-        return costs
+        return in_sequence(map(self.step_costs, labels))
 
     def cheapest_states(self, steps: Sequence[np.ndarray], first: int = 0, last: int | None = None) -> list[int]:
         """The states before and after all steps, from ``first`` to ``last`` or else to a completed conversation."""

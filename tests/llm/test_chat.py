@@ -7,6 +7,7 @@ from functools import cache
 
 import pytest
 
+from kerbside.llm import chat
 from kerbside.llm.chat import format_conversations
 from kerbside.llm.plans import formatted_chats
 from kerbside.llm.roles import CHAT_ORDER, START, TurnAutomaton
@@ -55,7 +56,9 @@ def test_every_short_sequence_is_repaired_at_the_least_cost(spark, costs):
         assert [(role, row.text[start:end]) for role, start, end in row.messages] == messages
 
 
-def test_a_long_conversation_costs_the_same_in_parts(spark):
+@pytest.mark.parametrize("matrices_per_group", [10_000, 4])
+def test_a_long_conversation_costs_the_same_in_parts(spark, monkeypatch, matrices_per_group):
+    monkeypatch.setattr(chat, "MATRICES_PER_GROUP", matrices_per_group)
     draw = random.Random(4)
     rows = numbered([draw.choices([*ROLES, "narrator"], k=size) for size in (300, 8, 7)])
     rows = turns(spark, rows + rows[:40] + [(None, *row[1:]) for row in rows[:20]])
