@@ -3,8 +3,13 @@
 Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the corpus folder, and works on all that the stage before
 has kept. All but the last return the columns that they were given, extra ones included. An empty table stays empty.
 The operator that a stage calls says what becomes of nulls, ties and repeated rows.
+
+    spark-submit corpus_pipeline.py CORPUS OUTPUT
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +19,9 @@ from kerbside.llm.passages import cut_repeated_passages
 from kerbside.llm.pieces import encode_pieces
 from kerbside.llm.plans import PIECE_MODEL, read_table, tokenizer_file
 from kerbside.llm.quality_rules import drop_low_quality, learn_references
-from kerbside.llm.runtime import store
+from kerbside.llm.runtime import store, write_table
+from kerbside.session import build_session, size_shuffles
+from kerbside.sources.storage import FileSystem, VersionedFolder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +67,35 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> dict[str, str]:
+    """``run``, with results that outlast the application. Returns each stage's Parquet folder within ``output``.
+
+    A stage counts as done once all of it is written, and is then not run again, so a job that was stopped goes on
+    where it was. Another corpus therefore needs another ``output``.
+    """
+    docs, folders = read_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        result = VersionedFolder(FileSystem(spark, output), f"{output}/{name}")
+        if not result.exists():
+            result.replace(partial(write_table, stage(spark, docs, sf_dir)))
+        folders[name] = result.path()
+        docs = spark.read.parquet(folders[name])
+    return folders
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, de-duplicate, decontaminate and encode a text corpus.")
+    parser.add_argument("corpus", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder for the stages' results; those already in it are not run again")
+    arguments = parser.parse_args()
+
+    spark = build_session()
+    size_shuffles(spark, lambda: FileSystem(spark, arguments.corpus).size(f"{arguments.corpus}/documents.parquet"))
+    for name, folder in run_into(spark, arguments.corpus, arguments.output).items():
+        print(name, spark.read.parquet(folder).count(), folder, sep="\t")
+
+
+if __name__ == "__main__":
+    main()

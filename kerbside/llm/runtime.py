@@ -40,11 +40,16 @@ def store(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
-    with session_settings(spark, STORE_SETTINGS):
-        rows.write.parquet(folder, compression="zstd")
+    write_table(rows, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def write_table(rows: DataFrame, folder: str) -> None:
+    """Write ``rows`` as Parquet to a new folder; an existing one is an error."""
+    with session_settings(rows.sparkSession, STORE_SETTINGS):
+        rows.write.parquet(folder, compression="zstd")
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 

@@ -1,10 +1,12 @@
 """Each stage's decisions take effect, and clean documents pass all of them unchanged. The corpus is made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from kerbside.llm.pieces import decode_pieces
 from kerbside.llm.plans import PIECE_MODEL, tokenizer_file
+from tests.compare import bag
 from tests.llm.corpus import ODD_ROWS, documents, prose, words
 
 
@@ -44,3 +46,25 @@ def test_cut_texts_are_counted_anew(spark):
 
 def test_an_empty_corpus_gives_no_rows(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
+
+
+def test_a_stopped_job_goes_on_with_the_stage_that_it_was_writing(spark, sample_dir, tmp_path, monkeypatch):
+    started = []
+
+    def without(doc_id, condition="true"):
+        def stage(spark, docs, sf_dir):
+            started.append(doc_id)
+            return docs.where(F.col("doc_id") != doc_id).where(condition)
+
+        return f"without_{doc_id}", stage
+
+    stop = "assert_true(doc_id < 100, 'stopped for the test') IS NULL"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [without(1), without(2, stop), without(3)])
+    with pytest.raises(Exception, match="stopped for the test"):
+        corpus_pipeline.run_into(spark, sample_dir, str(tmp_path))
+
+    corpus_pipeline.STAGES[1] = without(2)
+    folders = corpus_pipeline.run_into(spark, sample_dir, str(tmp_path))
+    assert corpus_pipeline.run_into(spark, sample_dir, str(tmp_path)) == folders
+    assert started == [1, 2, 2, 3]
+    assert bag(spark.read.parquet(folders["without_3"])) == bag(corpus_pipeline.run(spark, sample_dir))
