@@ -39,6 +39,8 @@ CHARACTER_CLASSES = {
 }
 REPEAT_WINDOW = 5
 SHARE_STEPS = 1000
+# A common word is at least one in so many words of its language.
+COMMON_ONE_IN = 1000
 
 REPORT_TYPE = """
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean,
@@ -97,11 +99,13 @@ def learn_references(
 ) -> list[LanguageReference]:
     """A reference for each of the largest values of ``lang``, null included, from all of its texts with words.
 
-    Junk barely moves it: a class gets its median share, and words are chosen by the number of texts they are in.
+    Junk barely moves it: a class gets its median share, and common words are chosen by the number of texts they are
+    in. A language may have fewer than ``common_words``, or none if it is written without spaces. All counts are exact.
     """
     texts = docs.select(F.col("lang").cast("string"), F.col("text").cast("string"))
     keys = ["lang", "word", "kind", "share"]
-    tallies = map_slices(texts, _tally, "lang string, word binary, kind long, share long, texts long, uses long")
+    tally = partial(_tally, candidates=_candidate_words(texts, max_languages))
+    tallies = map_slices(texts, tally, "lang string, word binary, kind long, share long, texts long, uses long")
     tallies = store(tallies.groupBy(*keys).agg(F.sum("texts").alias("texts"), F.sum("uses").alias("uses")))
 
     medians = tallies.where(F.col("kind").isNotNull()).groupBy("lang", "kind").agg(
@@ -115,14 +119,16 @@ def learn_references(
         .where(F.col("texts") >= min_documents)
     )
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("texts"), F.desc("uses"), "word"))
+    sizes = languages.select(F.col("lang").alias("spoken_in"), "all_words")
     common = (
-        tallies.where(F.col("word").isNotNull())
+        _at_least_one_in(COMMON_ONE_IN, tallies, sizes)
         .withColumn("rank", rank)
         .where(F.col("rank") <= common_words)
         .groupBy(F.col("lang").alias("spoken_in"))
         .agg(F.sort_array(F.collect_list(F.struct("rank", F.col("word").cast("string"), "uses"))).alias("common"))
     )
-    joined = languages.join(common, F.col("lang").eqNullSafe(F.col("spoken_in")))
+    joined = languages.join(common, F.col("lang").eqNullSafe(F.col("spoken_in")), "left")
+    joined = joined.withColumn("common", F.coalesce("common", F.array()))
     return [
         LanguageReference(
             row.lang,
@@ -145,33 +151,77 @@ def jensen_shannon_distance(counts: np.ndarray, reference: np.ndarray) -> np.nda
     return np.sqrt(divergence.clip(0, 1))
 
 
-def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per language: the texts and uses of each word, and the texts and their words for each share of a class."""
+def _candidate_words(texts: DataFrame, max_languages: int) -> np.ndarray:
+    """Hashes of all common words and some others, found without shuffling the vocabulary.
+
+    A batch reports only the words that have half a common word's share in it. What goes unreported of any word is
+    thus less than that half, so the other half of a common word's uses is reported. No more than
+    ``2 * COMMON_ONE_IN`` words of a language can have as many.
+    """
+    reports = map_slices(texts, _report_frequent_words, "lang string, word long, texts long, uses long")
+    reports = store(reports.groupBy("lang", "word").agg(F.sum("texts").alias("texts"), F.sum("uses").alias("uses")))
+    largest = reports.where(F.col("word").isNull()).orderBy(F.desc("texts"), "lang").limit(max_languages)
+    sizes = largest.select(F.col("lang").alias("spoken_in"), F.col("uses").alias("all_words"))
+    candidates = _at_least_one_in(2 * COMMON_ONE_IN, reports, F.broadcast(sizes)).select("word").toArrow()
+    return np.unique(candidates["word"].to_numpy().view(np.uint64))
+
+
+def _at_least_one_in(words: int, counts: DataFrame, sizes: DataFrame) -> DataFrame:
+    often = F.col("lang").eqNullSafe(F.col("spoken_in")) & (words * F.col("uses") >= F.col("all_words"))
+    return counts.where(F.col("word").isNotNull()).join(sizes, often, "semi")
+
+
+def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, Words]]:
     for batch in batches:
         for lang in pc.unique(batch["lang"]):
             words = Words(batch["text"].filter(pc.is_in(batch["lang"], pa.repeat(lang, 1))))
             if len(words):
-                yield _tally_words(lang, words)
-                yield _tally_classes(lang, words)
-
-
-def _tally_words(lang: pa.Scalar, words: Words) -> pa.RecordBatch:
-    codes, distinct = words.dictionary()
-    pairs = np.sort(words.owners * len(distinct) + codes)
-    texts = np.bincount(pairs[runs(pairs)[0]] % len(distinct))
-    absent = pa.nulls(len(distinct), pa.int64())
-    keys = {"lang": pa.repeat(lang, len(distinct)), "word": distinct, "kind": absent, "share": absent}
-    return pa.record_batch({**keys, "texts": texts, "uses": np.bincount(codes)})
+                yield lang, words
+
+
+def _report_frequent_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per language: the uses of each frequent word, after a row without a word for all texts and words."""
+    for lang, words in _by_language(batches):
+        hashes = np.sort(words.hashes).view(np.int64)
+        first, uses = runs(hashes)
+        frequent = 2 * COMMON_ONE_IN * uses >= len(words)
+        listed = pa.array([None, *hashes[first[frequent]].tolist()], pa.int64())
+        counts = {
+            "texts": np.pad([np.count_nonzero(words.counts)], (0, frequent.sum())),
+            "uses": np.append(len(words), uses[frequent]),
+        }
+        yield pa.record_batch({"lang": pa.repeat(lang, len(listed)), "word": listed, **counts})
+
+
+def _tally(batches: Iterator[pa.RecordBatch], candidates: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Per language: the texts and uses of each candidate, and the texts and their words for each share of a class."""
+    known = SortedKeys(candidates)
+    for lang, words in _by_language(batches):
+        yield _tally_words(lang, words, known)
+        yield _tally_classes(lang, words)
+
+
+def _tally_words(lang: pa.Scalar, words: Words, candidates: SortedKeys) -> pa.RecordBatch:
+    codes = candidates.find(words.hashes)
+    places = np.flatnonzero(codes >= 0)
+    codes, places = np.divmod(np.sort(codes[places] * len(words) + places), len(words))
+    first, uses = runs(codes)
+    once_per_text, _ = runs(codes * len(words.counts) + words.owners[places])
+    spellings = [words.data[words.starts[place] : words.ends[place]].tobytes() for place in places[first]]
+    absent = pa.nulls(len(uses), pa.int64())
+    keys = {"lang": pa.repeat(lang, len(uses)), "word": pa.array(spellings, pa.binary()), "kind": absent}
+    return pa.record_batch({**keys, "share": absent, "texts": runs(codes[once_per_text])[1], "uses": uses})
 
 
 def _tally_classes(lang: pa.Scalar, words: Words) -> pa.RecordBatch:
     filled = words.counts > 0
     shares = np.rint(SHARE_STEPS * _shares(_class_counts(_byte_counts(words))[filled])).astype(np.int64)
     text, kind = np.indices(shares.shape).reshape(2, -1)
-    keys = {"lang": pa.repeat(lang, shares.size), "word": pa.nulls(shares.size, pa.binary()), "kind": kind}
-    return pa.record_batch(
-        {**keys, "share": shares.ravel(), "texts": np.ones_like(text), "uses": words.counts[filled][text]}
-    )
+    cells, cell, texts = np.unique(kind * (SHARE_STEPS + 1) + shares.ravel(), return_inverse=True, return_counts=True)
+    kinds, steps = np.divmod(cells, SHARE_STEPS + 1)
+    uses = np.bincount(cell, words.counts[filled][text]).astype(np.int64)
+    keys = {"lang": pa.repeat(lang, len(cells)), "word": pa.nulls(len(cells), pa.binary()), "kind": kinds}
+    return pa.record_batch({**keys, "share": steps, "texts": texts, "uses": uses})
 
 
 def _report(docs: DataFrame, references: Sequence[LanguageReference], limits: Limits) -> Column:

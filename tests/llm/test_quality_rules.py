@@ -1,8 +1,11 @@
 """The divergence rules reject junk and keep prose. The junk is made up for the tests."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
+from kerbside.llm import quality_rules
 from kerbside.llm.plans import quality_verdicts, read_table
 from kerbside.llm.quality_rules import apply_quality_rules, drop_low_quality, jensen_shannon_distance, learn_references
 from tests.compare import bag
@@ -33,6 +36,35 @@ def test_references_hold_the_shares_of_the_common_words(references):
     assert (sum(german.word_shares), sum(german.class_shares)) == pytest.approx((1, 1))
 
 
+@pytest.mark.parametrize("partitions", [1, 24])
+def test_common_words_are_counted_exactly_however_unevenly_they_are_spread(spark, partitions):
+    draw = np.random.default_rng(0)
+    texts = [[f"w{rank + n % 3 * 20}" for rank in draw.zipf(1.2, 4000)] for n in range(24)]
+    uses = Counter(word for text in texts for word in text)
+    expected = {word: count / uses.total() for word, count in uses.items() if 1000 * count >= uses.total()}
+    (reference,) = learn_references(documents(spark, enumerate(map(" ".join, texts)), partitions), common_words=1000)
+    assert dict(zip(reference.words, reference.word_shares)) == pytest.approx(expected)
+    holders = Counter(word for text in texts for word in set(text))
+    assert reference.words == sorted(expected, key=lambda word: (-holders[word], -uses[word], word))
+
+
+def test_rare_words_never_leave_their_tasks(spark, monkeypatch):
+    stored, store = [], quality_rules.store
+    monkeypatch.setattr(quality_rules, "store", lambda rows: stored.append(store(rows)) or stored[-1])
+    learn_references(documents(spark, [(n, prose(5000, n)) for n in range(12)]))
+    assert [table.where("word IS NOT NULL").count() for table in stored] == [8, 8]
+
+
+def test_a_language_without_spaces_is_judged_by_its_characters(spark):
+    draw = np.random.default_rng(0)
+    sentences = draw.integers(0x4E00, 0x9FFF, (30, 60, 15))
+    rows = [(n, "\n".join("".join(map(chr, line)) for line in text), "zh") for n, text in enumerate(sentences)]
+    docs = documents(spark, [*rows, (99, " ".join(map(str, range(1000, 1060))), "zh")])
+    references = learn_references(docs)
+    assert [(reference.lang, reference.words) for reference in references] == [("zh", [])]
+    assert set(by_id(drop_low_quality(docs, references))) == set(range(30))
+
+
 def test_each_histogram_rejects_its_kind_of_junk_unless_the_text_is_short(spark, references):
     texts = {
         1: prose(200, "fine"),
