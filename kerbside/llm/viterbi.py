@@ -6,15 +6,21 @@ sorted keys of the pieces, and at each position a vectorised maximum stores the
 For a unigram model the best path is the model's encoding. A BPE model's scores are merge ranks, so the best of all
 paths would not be. There a piece may follow another only if merging would keep the two apart. Exactly one path has
 only such neighbours, and it is the one that merging ends in.
+
+A very long word, such as a gene sequence, advances as overlapping blocks. Best paths soon forget where they began
+(Maleki, Musuvathi and Mytkowicz, 2014), so by the end of the overlap a block has mostly reached the very state in
+which the one before it ended. One that has not is searched again from that state, which keeps the result exact.
 """
 
+from collections.abc import Iterator
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from kerbside.llm.arrays import GOLDEN, SortedKeys, as_lists, bounds_of, gather, mix, runs, window_hashes
+from kerbside.llm.arrays import GOLDEN, SortedKeys, as_lists, bounds_of, gather, mix, ranges, runs, window_hashes
 from kerbside.llm.piece_model import BYTE, NORMAL, UNKNOWN, PieceModel
 
 # SentencePiece scores a character without a piece this far below the worst piece.
@@ -22,8 +28,13 @@ UNKNOWN_PENALTY = 10
 # Longer words are rare, so those below the same power of two are padded to share a matrix.
 EXACT_LENGTHS = 32
 CHARACTERS_PER_MATRIX = 2**17
+LONG_WORD = 4096
+BLOCK_CHARACTERS = 192
 NEIGHBOUR_CACHE_BITS = 21
 
+# All that a search carries past a position: the relative scores and last pieces of the paths that a piece can extend.
+Frontier = tuple[tuple[float, ...], tuple[int, ...]]
+
 
 class Segmenter:
     def __init__(self, model: PieceModel) -> None:
@@ -35,6 +46,7 @@ class Segmenter:
         self._scores = np.array(model.scores)
         self._scores[self._unknown] = min(self._score_of.values()) - UNKNOWN_PENALTY
         self._longest = max(map(len, self._score_of))
+        self._overlap = 4 * self._longest
         self._neighbours = None
 
         # The beginnings of pieces are keys too, without an id, so that a search can stop where none goes on.
@@ -55,7 +67,13 @@ class Segmenter:
         cuts = np.ones(len(codes) + 1, bool)
         cuts[1:-1] = self._inner_pairs.find(_pair_hashes(codes)) < 0
         cuts[bounds] = True
-        ending_at = self._best_paths(codes, np.flatnonzero(cuts))
+        cuts = np.flatnonzero(cuts)
+        starts, lengths = cuts[:-1], np.diff(cuts)
+        long = lengths > max(LONG_WORD, self._overlap)
+        ending_at = np.full(len(codes), -1, np.int32)
+        for search, chosen in ((self._best_paths, ~long), (self._best_long_paths, long)):
+            for places, pieces in search(codes, starts[chosen], lengths[chosen]):
+                ending_at[places] = pieces
 
         unknown = ending_at == self._unknown
         sizes = (ending_at >= 0).astype(np.int64)
@@ -65,23 +83,57 @@ class Segmenter:
         ids[ids == self._unknown] = self._bytes[np.frombuffer(spelled, np.uint8)]
         return as_lists(ids, np.diff(bounds_of(sizes)[bounds]))
 
-    def _best_paths(self, codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """For each character, the piece that ends with it on its word's best path, or -1."""
-        lengths = np.diff(bounds)
+    def _best_paths(self, codes: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
+        """The characters with which a piece of their word's best path ends, and those pieces."""
         widths = np.where(lengths <= EXACT_LENGTHS, lengths, 2 ** np.frexp(lengths)[1])
         order = np.argsort(widths)
-        ending_at = np.full(len(codes), -1, np.int32)
         for first, count in zip(*runs(widths[order])):
             matrices = min(count * widths[order[first]] // CHARACTERS_PER_MATRIX + 1, count)
             for group in np.array_split(order[first : first + count], matrices):
-                rows, starts, ends = np.arange(len(group)), bounds[group], lengths[group]
+                rows, starts, ends = np.arange(len(group)), firsts[group], lengths[group]
                 matrix = gather(codes, starts[:, None] + np.arange(ends.max()), starts, starts + ends)
-                pieces, steps = self._advance(matrix)
+                _, pieces, steps = self._advance(matrix)
                 while len(rows):
-                    ending_at[starts[rows] + ends - 1] = pieces[ends, rows]
+                    yield starts[rows] + ends - 1, pieces[ends, rows]
                     ends = ends - steps[ends, rows]
                     rows, ends = rows[ends > 0], ends[ends > 0]
-        return ending_at
+
+    def _best_long_paths(self, codes: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
+        """``_best_paths`` in blocks. Periodic words never forget their start, but they repeat the same few searches."""
+        resume = lru_cache(1024)(self._resume)
+        last_pieces, last_steps = np.zeros((2, len(codes)), np.int32)
+        blocks = self._advance_blocks(codes, firsts, lengths)
+        for first, end in zip(firsts.tolist(), (firsts + lengths).tolist()):
+            done, frontier = first, None
+            for start in range(first, end - self._overlap, BLOCK_CHARACTERS):
+                block, best, pieces, steps = next(blocks)
+                if frontier and frontier != self._frontier(best, pieces, self._overlap):
+                    best, pieces, steps = resume(block.tobytes(), frontier)
+                stop = min(start + len(block), end)
+                new = slice(done - start + 1, stop - start + 1)
+                last_pieces[done:stop], last_steps[done:stop] = pieces[new], steps[new]
+                done, frontier = stop, self._frontier(best, pieces, len(block))
+            places = [end - 1]
+            while (before := places[-1] - last_steps.item(places[-1])) >= first:
+                places.append(before)
+            yield places, last_pieces[places]
+
+    def _advance_blocks(self, codes: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
+        """Each block of each word, with its search as if the word began there."""
+        counts = -((self._overlap - lengths) // BLOCK_CHARACTERS)
+        starts = np.repeat(firsts, counts) + BLOCK_CHARACTERS * ranges(np.zeros_like(counts), counts)
+        ends, width = np.repeat(firsts + lengths, counts), self._overlap + BLOCK_CHARACTERS
+        for at in range(0, len(starts), rows := CHARACTERS_PER_MATRIX // width):
+            group = slice(at, at + rows)
+            matrix = gather(codes, starts[group, None] + np.arange(width), starts[group], ends[group])
+            yield from zip(matrix, *(table.T for table in self._advance(matrix)))
+
+    def _frontier(self, best: np.ndarray, pieces: np.ndarray, position: int) -> Frontier:
+        reach = slice(position + 1 - self._longest, position + 1)
+        return tuple((best[reach] - best[position]).tolist()), tuple(pieces[reach].tolist())
+
+    def _resume(self, block: bytes, frontier: Frontier) -> list[np.ndarray]:
+        return [table[:, 0] for table in self._advance(np.frombuffer(block, "<u4")[None], frontier)]
 
     def _lattice(self, words: np.ndarray) -> np.ndarray:
         """By last character, length and word: the piece that the substring is, or -1."""
@@ -100,13 +152,19 @@ class Segmenter:
         lattice[0, lattice[0] < 0] = self._unknown
         return lattice.reshape(-1, width, count).swapaxes(0, 1)
 
-    def _advance(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """By position and word: the last piece of the best path that ends there, and its length."""
+    def _advance(self, words: np.ndarray, frontier: Frontier | None = None) -> tuple[np.ndarray, ...]:
+        """By position and word: the score of the best path that ends there, its last piece, and that one's length.
+
+        With a ``frontier``, a single block goes on from it at the end of its overlap.
+        """
         count, width = words.shape
         best = np.zeros((width + 1, count))
         pieces = np.full((width + 1, count), self._unknown, np.int32)
         steps = np.zeros((width + 1, count), np.int32)
-        for end, options in enumerate(self._lattice(words), start=1):
+        first = self._overlap + 1 if frontier else 1
+        if frontier:
+            best[first - self._longest : first, 0], pieces[first - self._longest : first, 0] = frontier
+        for end, options in enumerate(self._lattice(words)[first - 1 :], start=first):
             depth, word = np.nonzero(options[:end] >= 0)
             piece, start = options[depth, word], (end - 1 - depth) * count + word
             totals = best.ravel()[start] + self._scores[piece]
@@ -116,7 +174,7 @@ class Segmenter:
             paths[word, depth] = totals
             chosen, everyone = paths.argmax(axis=1), np.arange(count)
             best[end], pieces[end], steps[end] = paths[everyone, chosen], options[chosen, everyone], chosen + 1
-        return pieces, steps
+        return best, pieces, steps
 
     def _may_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """``_stay_apart`` for many pairs. Each slot of the cache holds a pair's number and, below it, its answer."""

@@ -4,13 +4,14 @@ import base64
 import random
 import struct
 from functools import cache
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from kerbside.llm import piece_model
+from kerbside.llm import piece_model, viterbi
 from kerbside.llm.piece_model import PieceModel
 from kerbside.llm.pieces import PieceCodec, decode_pieces, encode_pieces
 from kerbside.llm.plans import PIECE_MODEL, tokenizer_file
@@ -26,6 +27,11 @@ def both(path):
     return PieceCodec(PieceModel.read(path)), SentencePieceProcessor(model_file=path)
 
 
+@cache
+def segmenter(path):
+    return viterbi.Segmenter(PieceModel.read(path))
+
+
 def message(*fields):
     """A protocol buffer message of small numbers, floats and short byte strings."""
     wire = {int: lambda v: (0, bytes([v])), float: lambda v: (5, struct.pack("<f", v))}
@@ -90,6 +96,28 @@ def test_a_megabyte_without_spaces_gets_the_ids_of_the_library():
     assert codec.encode(strings([text])).to_pylist() == [library.encode(text)]
 
 
+@pytest.mark.parametrize("unit", ["a", " ", "-=", "haha.", "".join(random.Random(0).choices("acgt", k=10**6))], ids=len)
+def test_a_megabyte_that_cannot_be_cut_advances_in_blocks(monkeypatch, unit):
+    codec, library = both(tokenizer_file(PIECE_MODEL))
+    widths, lattice = [], viterbi.Segmenter._lattice
+    monkeypatch.setattr(viterbi.Segmenter, "_lattice", lambda *args: widths.append(args[1].shape[1]) or lattice(*args))
+    text = unit * (10**6 // len(unit))
+    assert codec.encode(strings([text])).to_pylist() == [library.encode(text)]
+    assert sum(widths) < len(text) / 50
+
+
+@settings(deadline=None, max_examples=60)
+@given(st.lists(st.tuples(st.text("abc", min_size=1, max_size=12), st.integers(1, 90)), min_size=1, max_size=4))
+def test_blocks_change_no_path(unigram_file, repeats):
+    text = "".join(unit * times for unit, times in repeats)
+    words = strings([text, " " + text[3:], "cab"])
+    for segment in map(segmenter, (unigram_file, tokenizer_file(PIECE_MODEL))):
+        with patch.object(viterbi, "LONG_WORD", len(text) + 1):
+            whole = segment(words)
+        with patch.multiple(viterbi, LONG_WORD=0, BLOCK_CHARACTERS=23):
+            assert segment(words) == whole
+
+
 def test_odd_ids_decode_to_something(spark):
     path = tokenizer_file(PIECE_MODEL)
     the, lone_byte = map(both(path)[1].piece_to_id, ("▁the", "<0xC3>"))
