@@ -2,22 +2,27 @@
 
 A language's reference is two histograms: of character classes, and of its most common words. A document is compared
 with the nearest reference by Jensen-Shannon distance, once it is long enough for a histogram to mean something.
+
+Every executor holds the references of the major languages. Those of all others stay a table, and a join hands each
+text its own language's, so a corpus may have any number of languages.
 """
 
+import json
 import string
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.llm.arrays import GOLDEN, SortedKeys, as_struct, covered, runs, window_hashes
 from kerbside.llm.runtime import map_slices, store, text_function
 from kerbside.llm.words import WHITESPACE, Words
+from kerbside.operators.broadcast import broadcast_if_small
 
 SYMBOLS = b"#*$%&|<>"
 CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
@@ -41,6 +46,8 @@ REPEAT_WINDOW = 5
 SHARE_STEPS = 1000
 # A common word is at least one in so many words of its language.
 COMMON_ONE_IN = 1000
+# So many languages with the most texts are the major ones.
+MAJOR_LANGUAGES = 256
 
 REPORT_TYPE = """
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean,
@@ -73,38 +80,35 @@ class Limits:
         return np.sqrt(distance**2 + self.chance_divergence * (bins - 1) / np.maximum(words, 1))
 
 
-def apply_quality_rules(
-    docs: DataFrame, references: Sequence[LanguageReference], limits: Limits = Limits()
-) -> DataFrame:
+def apply_quality_rules(docs: DataFrame, references: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """``doc_id``, the measures of each text, its distances from the nearest reference, and whether it is ``kept``.
 
     Words are runs of anything but ASCII white space. ``base_failed`` marks texts with too few words, or with too
     many that stand in a five-word window which the text repeats. The others are kept unless a distance is too
-    great for their length. The nearest reference counts, so a wrong or null ``lang`` does no harm, and of equally
-    near ones the first. Distances are null, and reject nothing, if the text is below the guard, if its ``lang``
-    names a language without a reference, or if there is no reference at all.
+    great for their length. A text is compared with its own language and all major ones. The nearest counts, so a
+    wrong or null ``lang`` does no harm, and of equally near ones the largest. Distances are null, and reject nothing,
+    if the text is below the guard, if its ``lang`` names a language without a reference, or if there is none at all.
 
     A null or empty text has no words and fails. Each row is judged on its own, also with a null or repeated id.
     """
-    return docs.select("doc_id", _report(docs, references, limits).alias("report")).select("doc_id", "report.*")
+    return _report(docs, references, limits).select("row.doc_id", "report.*")
 
 
-def drop_low_quality(docs: DataFrame, references: Sequence[LanguageReference], limits: Limits = Limits()) -> DataFrame:
-    """The rows that ``apply_quality_rules`` keeps, unchanged and without a shuffle."""
-    return docs.where(_report(docs, references, limits)["kept"])
+def drop_low_quality(docs: DataFrame, references: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """The rows that ``apply_quality_rules`` keeps, unchanged."""
+    return _report(docs, references, limits).where("report.kept").select("row.*")
 
 
-def learn_references(
-    docs: DataFrame, *, common_words: int = 16, min_documents: int = 5, max_languages: int = 256
-) -> list[LanguageReference]:
-    """A reference for each of the largest values of ``lang``, null included, from all of its texts with words.
+def learn_references(docs: DataFrame, *, common_words: int = 16, min_documents: int = 5) -> DataFrame:
+    """A row for each ``lang``, null included, with ``min_documents`` texts with words, learnt from all of those.
 
+    It has the fields of a ``LanguageReference`` and the number of ``texts``, and can be saved to judge other corpora.
     Junk barely moves it: a class gets its median share, and common words are chosen by the number of texts they are
     in. A language may have fewer than ``common_words``, or none if it is written without spaces. All counts are exact.
     """
     texts = docs.select(F.col("lang").cast("string"), F.col("text").cast("string"))
     keys = ["lang", "word", "kind", "share"]
-    tally = partial(_tally, candidates=_candidate_words(texts, max_languages))
+    tally = partial(_tally, *_candidate_words(texts))
     tallies = map_slices(texts, tally, "lang string, word binary, kind long, share long, texts long, uses long")
     tallies = store(tallies.groupBy(*keys).agg(F.sum("texts").alias("texts"), F.sum("uses").alias("uses")))
 
@@ -124,20 +128,21 @@ def learn_references(
         _at_least_one_in(COMMON_ONE_IN, tallies, sizes)
         .withColumn("rank", rank)
         .where(F.col("rank") <= common_words)
+        .withColumn("word", F.col("word").cast("string"))
         .groupBy(F.col("lang").alias("spoken_in"))
-        .agg(F.sort_array(F.collect_list(F.struct("rank", F.col("word").cast("string"), "uses"))).alias("common"))
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "uses"))).alias("common"))
     )
     joined = languages.join(common, F.col("lang").eqNullSafe(F.col("spoken_in")), "left")
     joined = joined.withColumn("common", F.coalesce("common", F.array()))
-    return [
-        LanguageReference(
-            row.lang,
-            _shares(np.array(row.medians)).tolist(),
-            [word for _, word, _ in row.common],
-            _shares(_with_rest(np.array([uses for *_, uses in row.common]), np.array(row.all_words))).tolist(),
-        )
-        for row in joined.orderBy(F.desc("texts"), "lang").take(max_languages)
-    ]
+    all_medians, all_uses = (F.aggregate(name, F.lit(0.0), lambda a, b: a + b) for name in ("medians", "common.uses"))
+    uses = F.array_append(F.col("common.uses").cast("array<double>"), F.col("all_words") - all_uses)
+    return joined.select(
+        "lang",
+        F.transform("medians", lambda median: median / F.greatest(all_medians, F.lit(1))).alias("class_shares"),
+        F.col("common.word").alias("words"),
+        F.transform(uses, lambda count: count / F.col("all_words")).alias("word_shares"),
+        "texts",
+    )
 
 
 def jensen_shannon_distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
@@ -151,8 +156,8 @@ def jensen_shannon_distance(counts: np.ndarray, reference: np.ndarray) -> np.nda
     return np.sqrt(divergence.clip(0, 1))
 
 
-def _candidate_words(texts: DataFrame, max_languages: int) -> np.ndarray:
-    """Hashes of all common words and some others, found without shuffling the vocabulary.
+def _candidate_words(texts: DataFrame) -> tuple[set[str | None], np.ndarray]:
+    """The major languages, and hashes of their common words and some others, found without shuffling the vocabulary.
 
     A batch reports only the words that have half a common word's share in it. What goes unreported of any word is
     thus less than that half, so the other half of a common word's uses is reported. No more than
@@ -160,10 +165,10 @@ def _candidate_words(texts: DataFrame, max_languages: int) -> np.ndarray:
     """
     reports = map_slices(texts, _report_frequent_words, "lang string, word long, texts long, uses long")
     reports = store(reports.groupBy("lang", "word").agg(F.sum("texts").alias("texts"), F.sum("uses").alias("uses")))
-    largest = reports.where(F.col("word").isNull()).orderBy(F.desc("texts"), "lang").limit(max_languages)
+    largest = reports.where(F.col("word").isNull()).orderBy(F.desc("texts"), "lang").limit(MAJOR_LANGUAGES)
     sizes = largest.select(F.col("lang").alias("spoken_in"), F.col("uses").alias("all_words"))
     candidates = _at_least_one_in(2 * COMMON_ONE_IN, reports, F.broadcast(sizes)).select("word").toArrow()
-    return np.unique(candidates["word"].to_numpy().view(np.uint64))
+    return {row.lang for row in largest.collect()}, np.unique(candidates["word"].to_numpy().view(np.uint64))
 
 
 def _at_least_one_in(words: int, counts: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -193,11 +198,16 @@ def _report_frequent_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         yield pa.record_batch({"lang": pa.repeat(lang, len(listed)), "word": listed, **counts})
 
 
-def _tally(batches: Iterator[pa.RecordBatch], candidates: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Per language: the texts and uses of each candidate, and the texts and their words for each share of a class."""
+def _tally(
+    major: set[str | None], candidates: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Per language: the texts and uses of each candidate, and the texts and their words for each share of a class.
+
+    In a language that is not major, every word is a candidate.
+    """
     known = SortedKeys(candidates)
     for lang, words in _by_language(batches):
-        yield _tally_words(lang, words, known)
+        yield _tally_words(lang, words, known if lang.as_py() in major else SortedKeys(np.unique(words.hashes)))
         yield _tally_classes(lang, words)
 
 
@@ -224,12 +234,27 @@ def _tally_classes(lang: pa.Scalar, words: Words) -> pa.RecordBatch:
     return pa.record_batch({**keys, "share": steps, "texts": texts, "uses": uses})
 
 
-def _report(docs: DataFrame, references: Sequence[LanguageReference], limits: Limits) -> Column:
-    judge = text_function(docs.sparkSession, partial(_judge, references, limits), REPORT_TYPE)
-    return judge(F.col("text").cast("string"), F.col("lang").cast("string"))
+def _report(docs: DataFrame, references: DataFrame, limits: Limits) -> DataFrame:
+    """Each ``row`` with its ``report``. The texts are shuffled only if the minor references are too many to send."""
+    as_json = F.to_json(F.struct(*(field.name for field in fields(LanguageReference))), {"ignoreNullFields": "false"})
+    described = store(references.select("lang", "texts", as_json.alias("reference")))
+    major = described.orderBy(F.desc("texts"), "lang").limit(MAJOR_LANGUAGES)
+    minor = broadcast_if_small(described.subtract(major))
 
+    shared = [_parse(row.reference) for row in major.collect()]
+    judge = text_function(docs.sparkSession, partial(_judge, shared, limits), REPORT_TYPE)
+    text, lang = F.col("row.text").cast("string"), F.col("row.lang").cast("string")
+    rows = docs.select(F.struct("*").alias("row")).join(minor, lang.eqNullSafe(F.col("lang")), "left")
+    return rows.select("row", judge(text, lang, "reference").alias("report"))
 
-def _judge(references: Sequence[LanguageReference], limits: Limits, texts: pa.Array, langs: pa.Array) -> pa.StructArray:
+
+def _parse(reference: str) -> LanguageReference:
+    return LanguageReference(**json.loads(reference))
+
+
+def _judge(
+    major: Sequence[LanguageReference], limits: Limits, texts: pa.Array, langs: pa.Array, minor: pa.Array
+) -> pa.StructArray:
     words = Words(texts)
     byte_counts = _byte_counts(words)
     classes = _class_counts(byte_counts)
@@ -238,20 +263,22 @@ def _judge(references: Sequence[LanguageReference], limits: Limits, texts: pa.Ar
 
     # The strain is the larger of the two distances, each as a share of what is allowed.
     nearest, strain, distances = np.zeros(len(texts), int), np.full(len(texts), np.inf), np.zeros((2, len(texts)))
-    for place, (reference, common) in enumerate(zip(references, _common_word_counts(words, references))):
-        by_class = jensen_shannon_distance(classes, np.array(reference.class_shares))
+    names = []
+    for reference, rows, common in _comparisons(major, minor, texts, words):
+        by_class = jensen_shannon_distance(classes[rows], np.array(reference.class_shares))
         by_word = jensen_shannon_distance(common, np.array(reference.word_shares))
         worst = np.maximum(
-            by_class / limits.allowed(limits.max_character_distance, classes.shape[1], words.counts),
-            by_word / limits.allowed(limits.max_word_distance, common.shape[1], words.counts),
+            by_class / limits.allowed(limits.max_character_distance, classes.shape[1], words.counts[rows]),
+            by_word / limits.allowed(limits.max_word_distance, common.shape[1], words.counts[rows]),
         )
-        nearer = worst < strain
-        nearest[nearer], strain[nearer] = place, worst[nearer]
-        distances[:, nearer] = by_class[nearer], by_word[nearer]
+        nearer = worst < strain[rows]
+        nearest[rows[nearer]], strain[rows[nearer]] = len(names), worst[nearer]
+        distances[:, rows[nearer]] = by_class[nearer], by_word[nearer]
+        names.append(reference.lang)
 
-    names = pa.array([reference.lang for reference in references], pa.string())
+    names = pa.array(names, pa.string())
     foreign = pc.and_not(langs.is_valid(), pc.is_in(langs, names)).to_numpy(zero_copy_only=False)
-    unmeasured = (words.counts < limits.guard_words) | foreign | (not references)
+    unmeasured = (words.counts < limits.guard_words) | foreign | np.isinf(strain)
     return as_struct(
         n_words=words.counts,
         word_chars=np.delete(byte_counts, list(WHITESPACE + CONTINUATION_BYTES), axis=1).sum(axis=1),
@@ -266,6 +293,18 @@ def _judge(references: Sequence[LanguageReference], limits: Limits, texts: pa.Ar
     )
 
 
+def _comparisons(
+    major: Sequence[LanguageReference], minor: pa.Array, texts: pa.Array, words: Words
+) -> Iterator[tuple[LanguageReference, np.ndarray, np.ndarray]]:
+    """Each reference, the texts that are compared with it, and their counts of its words."""
+    for reference, counts in zip(major, _common_word_counts(words, major)):
+        yield reference, np.arange(len(texts)), counts
+    minor = minor.dictionary_encode()
+    for place, reference in enumerate(map(_parse, minor.dictionary.to_pylist())):
+        rows = pc.indices_nonzero(pc.equal(minor.indices, place)).to_numpy()
+        yield reference, rows, next(_common_word_counts(Words(texts.take(rows)), [reference]))
+
+
 def _common_word_counts(words: Words, references: Sequence[LanguageReference]) -> Iterator[np.ndarray]:
     """For each reference, how often each text uses each of its words, and any other."""
     listed = [Words(pa.array(reference.words, pa.string())).hashes for reference in references]

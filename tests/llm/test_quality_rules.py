@@ -29,8 +29,9 @@ def test_known_distances():
 
 
 def test_references_hold_the_shares_of_the_common_words(references):
-    assert [reference.lang for reference in references] == ["en", "de"]
-    german, text = references[1], " ".join(text for _, text, lang in two_languages() if lang == "de").split()
+    by_lang = by_id(references, "lang")
+    assert {lang: reference.texts for lang, reference in by_lang.items()} == {"en": 20, "de": 10}
+    german, text = by_lang["de"], " ".join(text for _, text, lang in two_languages() if lang == "de").split()
     assert set(german.words) == set(GERMAN)
     assert german.word_shares[:-1] == pytest.approx([text.count(word) / len(text) for word in german.words])
     assert (sum(german.word_shares), sum(german.class_shares)) == pytest.approx((1, 1))
@@ -42,7 +43,8 @@ def test_common_words_are_counted_exactly_however_unevenly_they_are_spread(spark
     texts = [[f"w{rank + n % 3 * 20}" for rank in draw.zipf(1.2, 4000)] for n in range(24)]
     uses = Counter(word for text in texts for word in text)
     expected = {word: count / uses.total() for word, count in uses.items() if 1000 * count >= uses.total()}
-    (reference,) = learn_references(documents(spark, enumerate(map(" ".join, texts)), partitions), common_words=1000)
+    docs = documents(spark, enumerate(map(" ".join, texts)), partitions)
+    (reference,) = learn_references(docs, common_words=1000).collect()
     assert dict(zip(reference.words, reference.word_shares)) == pytest.approx(expected)
     holders = Counter(word for text in texts for word in set(text))
     assert reference.words == sorted(expected, key=lambda word: (-holders[word], -uses[word], word))
@@ -61,7 +63,7 @@ def test_a_language_without_spaces_is_judged_by_its_characters(spark):
     rows = [(n, "\n".join("".join(map(chr, line)) for line in text), "zh") for n, text in enumerate(sentences)]
     docs = documents(spark, [*rows, (99, " ".join(map(str, range(1000, 1060))), "zh")])
     references = learn_references(docs)
-    assert [(reference.lang, reference.words) for reference in references] == [("zh", [])]
+    assert [(reference.lang, reference.words) for reference in references.collect()] == [("zh", [])]
     assert set(by_id(drop_low_quality(docs, references))) == set(range(30))
 
 
@@ -88,6 +90,26 @@ def test_a_language_without_a_reference_is_not_held_to_the_others(spark, referen
     assert set(by_id(drop_low_quality(docs, references))) == {1, 3}
 
 
+@pytest.mark.parametrize("major", [1, 2])
+def test_minor_languages_get_the_same_references_and_verdicts(spark, monkeypatch, major):
+    nameless = [(n, prose(300, n, ("et", "non", "est", "ad")), None) for n in range(30, 37)]
+    junk = [(100 + n, " ".join(words(200, n)).upper(), lang) for n, lang in enumerate(["en", "de", None])]
+    docs = documents(spark, two_languages() + nameless + junk)
+    expected = learn_references(docs)
+    clean = bag(apply_quality_rules(docs, expected).where("doc_id < 100"))
+
+    monkeypatch.setattr(quality_rules, "MAJOR_LANGUAGES", major)
+    references = learn_references(docs)
+    assert by_id(references, "lang") == by_id(expected, "lang")
+    assert bag(apply_quality_rules(docs, references).where("kept")) == clean
+
+
+def test_filtering_judges_each_text_once_and_does_not_shuffle_it(sample_docs, references, plan_of):
+    plan = plan_of(drop_low_quality(sample_docs, references))
+    assert plan.count("ArrowEvalPython") == 1
+    assert "hashpartitioning" not in plan
+
+
 def test_a_third_of_junk_copies_does_not_become_the_norm(spark):
     junk = " ".join(f"{word}###" for word in words(300, "junk"))
     docs = documents(spark, two_languages()[:20] + [(100 + n, junk) for n in range(10)])
@@ -101,7 +123,7 @@ def test_verdicts_agree_with_the_labels(spark, larger_sample_dir):
     assert rows[rows.quality == 0].kept.mean() <= 0.1
 
 
-def test_without_references_only_the_base_rules_drop_rows(odd_docs):
-    kept = drop_low_quality(odd_docs, [])
+def test_without_references_only_the_base_rules_drop_rows(odd_docs, references):
+    kept = drop_low_quality(odd_docs, references.limit(0))
     assert kept.columns == odd_docs.columns
     assert bag(kept) == bag(odd_docs.where(f"coalesce(doc_id, 6) IN (6, 7, 11, 12, {2**63 - 1}) AND text IS NOT NULL"))
