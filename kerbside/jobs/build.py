@@ -72,7 +72,9 @@ def _load_clean_table(warehouse: Warehouse, spec: TableSpec) -> Loaded:
     with cached(rows) if spec.format == "csv" else nullcontext():
         found = audit(rows, spec)
         clean = clean_rows(with_all_columns(rows, spec.column_types).select(spec.column_names), spec)
-        commit = warehouse.table(spec.name).replace(in_time_order(clean), "load", change_schema=True)
+        commit = warehouse.table(spec.name).replace(
+            in_time_order(clean), "load", change_schema=True, unique_keys=spec.primary_keys
+        )
     return Loaded(spec.name, found.rows, found.invalid_rows, found.rows - found.invalid_rows - commit.rows_after)
 
 

@@ -1,10 +1,12 @@
 """Validate and clean stored tables. A table with nothing to remove is left untouched."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
 from kerbside.config import TableSpec
+from kerbside.operators.bloom import sift
+from kerbside.operators.broadcast import BROADCAST_BYTES
 from kerbside.operators.dedupe import clean_rows, has_repeated_keys, keep_least
 from kerbside.operators.reshape import stack
 from kerbside.operators.rules import rejected_rows, valid_rows
@@ -23,12 +25,19 @@ def clean_tables(warehouse: Warehouse, specs: Iterable[TableSpec]) -> None:
 
 
 def clean_table(warehouse: Warehouse, spec: TableSpec) -> Commit | None:
-    """Remove invalid rows and repeated keys in a single rewrite."""
-    table = warehouse.table(spec.name)
-    rows = table.read()
-    if rejected_rows(rows, spec).isEmpty() and not has_repeated_keys(rows, spec.primary_keys):
+    """Remove invalid rows and repeated keys in a single rewrite.
+
+    The rules are applied to every row, but only rows that may share their key are shuffled.
+    """
+    table, keys = warehouse.table(spec.name), spec.primary_keys
+    if rejected_rows(table.read(), spec).isEmpty() and not _repeats_keys(table, keys):
         return None
-    return table.retain(lambda stored: in_time_order(clean_rows(stored, spec)), "clean")
+
+    def clean(stored: DataFrame) -> DataFrame:
+        contested, alone = _contested_and_alone(table, stored, keys)
+        return in_time_order(clean_rows(contested, spec)).unionByName(valid_rows(alone, spec))
+
+    return table.retain(clean, "clean", unique_keys=keys)
 
 
 def delete_invalid(warehouse: Warehouse, spec: TableSpec) -> Commit | None:
@@ -41,10 +50,15 @@ def delete_invalid(warehouse: Warehouse, spec: TableSpec) -> Commit | None:
 
 def deduplicate(warehouse: Warehouse, spec: TableSpec) -> Commit | None:
     """The second half of cleaning as a commit of its own."""
-    table = warehouse.table(spec.name)
-    if not has_repeated_keys(table.read(), spec.primary_keys):
+    table, keys = warehouse.table(spec.name), spec.primary_keys
+    if not _repeats_keys(table, keys):
         return None
-    return table.retain(lambda stored: in_time_order(keep_least(stored, spec.primary_keys)), "deduplicate")
+
+    def one_per_key(stored: DataFrame) -> DataFrame:
+        contested, alone = _contested_and_alone(table, stored, keys)
+        return in_time_order(keep_least(contested, keys)).unionByName(alone)
+
+    return table.retain(one_per_key, "deduplicate", unique_keys=keys)
 
 
 def quarantine_of(warehouse: Warehouse, table_name: str) -> Table:
@@ -59,3 +73,21 @@ def store_with_quarantine(warehouse: Warehouse, converted: DataFrame, spec: Tabl
     quarantine.replace(rejected_rows(converted, spec), "quarantine", change_schema=True)
     warehouse.table(spec.name).replace(valid_rows(converted, spec), "ingest")
     return quarantine.read()
+
+
+def _repeats_keys(table: Table, keys: Sequence[str]) -> bool:
+    contested, _ = _contested_and_alone(table, table.read(), keys)
+    return has_repeated_keys(contested, keys)
+
+
+def _contested_and_alone(table: Table, stored: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The table's ``stored`` rows that may share their key with another, and those that certainly don't.
+
+    A row that was stored as the only one of its key can share it only with a row that was appended since.
+    """
+    parts = table.unique_and_appended(keys)
+    if parts is None:
+        return stored, stored.limit(0)
+    unique, appended = parts
+    met_again, alone = sift(unique, appended, keys, appended.count(), BROADCAST_BYTES)
+    return appended.unionByName(met_again), alone

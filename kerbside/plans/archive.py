@@ -94,8 +94,8 @@ class Archive:
         warehouse = Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))
 
         def load(table: str) -> None:
-            rows = self.clean(table)
-            warehouse.table(table).replace(in_time_order(rows) if for_merges else rows, "load")
+            rows, keys = self.clean(table), self.specs[table].primary_keys
+            warehouse.table(table).replace(in_time_order(rows) if for_merges else rows, "load", unique_keys=keys)
 
         run_together(self.spark, load, clean_tables)
         return warehouse

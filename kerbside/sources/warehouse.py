@@ -8,7 +8,7 @@ overwritten or deleted. A table takes one writer at a time, on a file system tha
 import dataclasses
 import json
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from typing import Any
@@ -28,6 +28,7 @@ HISTORY_SCHEMA = (
 )
 # Opening a file per partition takes longer than writing a few rows to it, so even small writes use all cores.
 PARTITIONED_WRITE_SETTINGS = {**WRITE_SETTINGS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+WRITE_ID = "write_id"
 
 Values = Mapping[str, Any]
 
@@ -47,7 +48,7 @@ class Commit:
     ``folder`` holds the table, and ``appended`` names the subfolder that this commit added to it. ``properties`` are
     handed on from commit to commit until the table is replaced, which last happened at ``origin_version``.
     ``metrics`` describe this commit alone. ``schema_version`` rises by one with each commit that changes the names,
-    order or types of the columns.
+    order or types of the columns. ``unique`` names a subfolder, and the keys in which no two of its rows are equal.
     """
 
     table_name: str
@@ -65,6 +66,7 @@ class Commit:
     rows_after: int = 0
     properties: Values = field(default_factory=dict)
     metrics: Values = field(default_factory=dict)
+    unique: Values = field(default_factory=dict)
 
     @property
     def schema(self) -> StructType:
@@ -108,8 +110,16 @@ class Table:
 
     def read(self) -> DataFrame:
         commit = self.commit()
-        with bundled_listing(self.spark):
-            return self.spark.read.schema(commit.schema).parquet(self._settled(commit)).select(commit.schema.names)
+        return self._scan(commit).select(commit.schema.names)
+
+    def unique_and_appended(self, keys: Sequence[str]) -> tuple[DataFrame, DataFrame] | None:
+        """The rows that were stored as one per key, and those appended since; None if there are none of the first."""
+        commit = self.commit()
+        if commit.unique.get("keys") != sorted(keys):
+            return None
+        rows, names = self._scan(commit), commit.schema.names
+        is_unique = F.col(WRITE_ID) == commit.unique["subfolder"].removeprefix(f"{WRITE_ID}=")
+        return rows.where(is_unique).select(names), rows.where(~is_unique).select(names)
 
     def history(self) -> DataFrame:
         """One row per commit, with its operation and row metrics. A dropped table keeps its history."""
@@ -137,14 +147,18 @@ class Table:
         partition_by: str | None = None,
         change_schema: bool = False,
         properties: Values | None = None,
+        unique_keys: Sequence[str] = (),
     ) -> Commit:
-        """Make ``rows`` the whole table. Other columns than before are refused unless ``change_schema``."""
+        """Make ``rows`` the whole table. Other columns than before are refused unless ``change_schema``.
+
+        With ``unique_keys`` the caller vouches that no two of the rows are equal in these columns.
+        """
         start = self._fresh_start(rows.schema, partition_by)
         if not change_schema and self.exists() and (stored := self.commit()).schema_json != start.schema_json:
             raise SchemaChangeError(f"{self.name} holds {stored.schema.toDDL()}, not {start.schema.toDDL()}")
-        folder, count = self._new_folder(rows, partition_by)
+        written, count = self._new_folder(rows, partition_by, unique_keys)
         return self._publish(
-            start, operation=operation, folder=folder, rows_added=count, rows_after=count, properties=properties or {}
+            start, operation=operation, rows_added=count, rows_after=count, properties=properties or {}, **written
         )
 
     def append(
@@ -181,9 +195,14 @@ class Table:
         """Replace the rows by what ``change`` makes of them. The table keeps its columns and properties."""
         return self._publish(self._rewritten(change, operation, properties))
 
-    def retain(self, select: Callable[[DataFrame], DataFrame], operation: str) -> Commit | None:
-        """Keep only the rows that ``select`` picks. If all are kept, nothing is committed."""
-        draft = self._rewritten(select, operation)
+    def retain(
+        self, select: Callable[[DataFrame], DataFrame], operation: str, unique_keys: Sequence[str] = ()
+    ) -> Commit | None:
+        """Keep only the rows that ``select`` picks. If all are kept, nothing is committed.
+
+        ``unique_keys`` are as for ``replace``.
+        """
+        draft = self._rewritten(select, operation, unique_keys=unique_keys)
         return self._publish(draft) if draft.rows_removed else None
 
     def note(self, properties: Values) -> Commit:
@@ -201,6 +220,10 @@ class Table:
         record = self._log.latest()
         return Commit(**record) if record else _BEFORE_FIRST_COMMIT
 
+    def _scan(self, commit: Commit) -> DataFrame:
+        with bundled_listing(self.spark):
+            return self.spark.read.schema(commit.schema).parquet(self._settled(commit))
+
     def _fresh_start(self, schema: StructType, partition_by: str | None) -> Commit:
         """The draft of a commit that keeps none of the table's rows and properties."""
         last, schema_json = self._latest(), _schema_json(schema)
@@ -217,17 +240,25 @@ class Table:
         )
 
     def _rewritten(
-        self, change: Callable[[DataFrame], DataFrame], operation: str, properties: Values | None = None
+        self,
+        change: Callable[[DataFrame], DataFrame],
+        operation: str,
+        properties: Values | None = None,
+        unique_keys: Sequence[str] = (),
     ) -> Commit:
         base = self.commit()
-        folder, count = self._new_folder(change(self.read()), base.partition_by)
-        return dataclasses.replace(_next_commit(base, operation, count, properties), folder=folder)
+        written, count = self._new_folder(change(self.read()), base.partition_by, unique_keys)
+        return dataclasses.replace(_next_commit(base, operation, count, properties), **written)
 
-    def _new_folder(self, rows: DataFrame, partition_by: str | None) -> tuple[str, int]:
-        """A folder with the rows, and their count. Spark writes a file even for none; that one is left behind."""
+    def _new_folder(self, rows: DataFrame, partition_by: str | None, unique_keys: Sequence[str]) -> tuple[Values, int]:
+        """Write the rows to a new folder; return the commit's fields that describe it, and the row count.
+
+        Spark writes a file even for no rows; that one is left behind.
+        """
         folder = uuid.uuid4().hex
-        _, count = _write(rows, f"{self._data}/{folder}", partition_by)
-        return folder if count else uuid.uuid4().hex, count
+        subfolder, count = _write(rows, f"{self._data}/{folder}", partition_by)
+        unique = {"subfolder": subfolder, "keys": sorted(unique_keys)} if count and unique_keys else {}
+        return {"folder": folder if count else uuid.uuid4().hex, "unique": unique}, count
 
     def _publish(self, draft: Commit, **changes: Any) -> Commit:
         # A draft carries its predecessor's time, so that a clock set back cannot reorder the history.
@@ -296,7 +327,7 @@ def in_time_order(rows: DataFrame) -> DataFrame:
 def _write(rows: DataFrame, parent: str, partition_by: str | None) -> tuple[str, int]:
     """Write ``rows`` to a new subfolder; return its name and the row count."""
     # Named like a partition, so that Spark finds the files of all writes below the table's folder.
-    name = f"write_id=w{uuid.uuid4().hex}"
+    name = f"{WRITE_ID}=w{uuid.uuid4().hex}"
     if partition_by:
         rows = _arranged_for_files(rows, partition_by)
     # Observed in the writing stage, where a retried task is counted once.

@@ -53,6 +53,45 @@ def test_cleaning_a_clean_table_writes_nothing(odd):
     assert warehouse.table(TRIPS).retired_files().isEmpty()
 
 
+def fares(spark, *rows):
+    records = [dict(zip(SPEC.column_names, row, strict=True)) for row in rows]
+    return from_records(spark, records, "id int, fare float, note string")
+
+
+def test_appended_rows_compete_with_cleaned_ones_and_with_each_other(spark, warehouse):
+    table = warehouse.table(SPEC.name)
+    table.replace(fares(spark, (None, 5, "a"), (1, 5, "a"), (1, 6, "a"), (2, 5, "a"), (3, 5, "a"), (4, 5, "a")))
+    cleaning.clean_table(warehouse, SPEC)
+    batch = fares(spark, (None, 4, "b"), (1, 4, "b"), (2, 5, "a"), (3, -1, "b"), (5, 1, "b"), (5, 1, "b"))
+    table.append(batch.withColumn("tip", F.lit(7)))
+    assert cleaning.clean_table(warehouse, SPEC).rows_removed == 5
+    assert bag(table.read()) == Counter(
+        [(None, 4, "b", 7), (1, 4, "b", 7), (2, 5, "a", 7), (3, 5, "a", None), (4, 5, "a", None), (5, 1, "b", 7)]
+    )
+
+
+def test_a_cleaned_table_is_examined_whole_after_a_change_of_rules_keys_or_rows(spark, warehouse):
+    table = warehouse.table(SPEC.name)
+    table.replace(fares(spark, (1, 1, "a"), (1, 2, "a"), (2, 2, "a"), (3, 9, "b")))
+    cleaning.clean_table(warehouse, SPEC)
+    assert cleaning.clean_table(warehouse, dataclasses.replace(SPEC, row_rules={"cap": "fare < 9"})).rows_removed == 1
+    by_note = dataclasses.replace(SPEC, primary_keys=("note",))
+    assert cleaning.clean_table(warehouse, by_note).rows_removed == 1
+    table.rewrite(lambda rows: rows.union(rows), "double")
+    assert cleaning.clean_table(warehouse, by_note).rows_removed == 1
+    assert bag(table.read()) == {(1, 1, "a"): 1}
+
+
+def test_a_table_that_cleaning_emptied_takes_rows_and_is_cleaned_again(spark, warehouse):
+    table = warehouse.table(SPEC.name)
+    table.replace(fares(spark, (1, -1, "a")))
+    assert cleaning.clean_table(warehouse, SPEC).rows_after == 0
+    assert cleaning.clean_table(warehouse, SPEC) is None
+    table.append(fares(spark, (1, 2, "a"), (1, 1, "a")))
+    cleaning.clean_table(warehouse, SPEC)
+    assert bag(table.read()) == {(1, 1, "a"): 1}
+
+
 def test_quarantined_and_valid_rows_together_are_the_input(odd, warehouse):
     rejected = cleaning.store_with_quarantine(warehouse, odd.converted(TRIPS), odd.specs[TRIPS])
     assert bag(rejected.drop("failed_rules")) + bag(warehouse.read(TRIPS)) == bag(odd.converted(TRIPS))

@@ -5,6 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from kerbside.config import table_specs
+from kerbside.jobs import cleaning
 from kerbside.operators.bloom import possibly_among
 from kerbside.operators.broadcast import BROADCAST, broadcast_if_small, with_join_method
 from kerbside.operators.enrichment import enrich, prepare_lookups
@@ -12,7 +14,7 @@ from kerbside.operators.merge import new_rows
 from kerbside.plans import loading_sql, reporting
 from kerbside.session import session_settings
 from kerbside.tables import AIR_QUALITY, TRIPS, WEATHER, ZONES
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, bag
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Makes a few thousand rows as large to adaptive execution as a few hundred megabytes are by default.
@@ -28,6 +30,16 @@ def largest_share(rows, task):
     return max(sizes) / sum(sizes)
 
 
+def rows_shuffled_by(spark, work):
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    work()
+    context.listenerBus().waitUntilEmpty()
+    # A long session forgets its skipped stages first; they shuffled nothing.
+    stages = filter(spark.sparkContext.statusTracker().getStageInfo, range(first, context.dagScheduler().nextStageId()))
+    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def test_counting_trips_combines_copies_before_the_shuffle_and_sorts_none(spark, sample_dir, plan_of):
     plan = plan_of(reporting.month_trips(spark, sample_dir))
     assert re.search(r"Exchange hashpartitioning\(pu_datetime.*\n.*HashAggregate\(keys=\[pu_datetime", plan)
@@ -77,6 +89,23 @@ def test_a_merge_shuffles_about_as_many_stored_rows_as_the_batch_resends(spark,
     assert re.search(r"BroadcastHashJoin.*LeftSemi.*\n(.*(Project|Filter).*\n)*.*Range \(0, ", plan)
 
 
+@pytest.mark.parametrize("step", [cleaning.clean_table, cleaning.deduplicate])
+def test_cleaning_again_shuffles_the_appended_rows_and_few_others(spark, warehouse, step):
+    def trips(ids, fare):
+        times = ("timestamp_seconds(id * 100) AS pu_datetime", "timestamp_seconds(id * 100 + 60) AS do_datetime")
+        places = ("1 AS pu_location_id", "2 AS do_location_id")
+        return ids.selectExpr(*times, *places, f"{fare}F AS fare_amount", "1F AS trip_distance")
+
+    table, spec = warehouse.table(TRIPS), table_specs()[TRIPS]
+    table.replace(trips(spark.range(100_000).union(spark.range(1)), 9))
+    assert rows_shuffled_by(spark, lambda: step(warehouse, spec)) >= 100_000
+    for fare in (8, 7):
+        # Corrected fares fall into every stored week.
+        table.append(trips(spark.range(0, 100_000, 200), fare))
+        assert rows_shuffled_by(spark, lambda: step(warehouse, spec)) < 10_000
+        assert bag(table.read().groupBy("fare_amount").count()) == {(9, 99_500): 1, (fare, 500): 1}
+
+
 def test_the_stored_trips_of_one_day_lie_in_few_files(spark, sample):
     with session_settings(spark, TINY_TASKS | {"spark.sql.shuffle.partitions": "12"}):
         stored = sample.new_warehouse(TRIPS, for_merges=True).read(TRIPS)
